@@ -1,8 +1,9 @@
 """Tillhouse: a retail data warehouse on PySpark and plain Parquet.
 
-``functions`` holds column expressions, ``operators`` general DataFrame transformations and ``sources``
-the tables' declarations and storage. ``plans`` and ``streaming`` combine them into the jobs that a data
-team runs; every job is a function of ``(spark, data_dir)`` that returns a DataFrame.
+``functions`` holds column expressions, ``operators`` general DataFrame transformations, ``sources`` the
+tables' declarations and storage, and ``warehouse`` the star schema with its loaders. ``plans`` and
+``streaming`` combine them into the jobs that a data team runs. Every job is a function of
+``(spark, data_dir)`` that returns a DataFrame; ``python -m tillhouse list`` names them all.
 """
 
 __version__ = "0.1.0"

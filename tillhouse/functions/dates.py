@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2032, 12, 31)
 
-# The valid_to of a version that has not ended.
+# Stand-ins for "always has been" and "has not ended", in versions and load marks.
+OPEN_START = date(1900, 1, 1)
 OPEN_END = date(9999, 12, 31)
 
 FISCAL_START_MONTH = 2
@@ -51,9 +52,28 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + micros * MICROSECOND
 
 
+def to_micros(moment: datetime) -> int:
+    """The number of microseconds from 1970 to an instant."""
+    return (in_utc(moment) - EPOCH) // MICROSECOND
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal, exact to the microsecond."""
-    return F.timestamp_micros(F.lit((in_utc(moment) - EPOCH) // MICROSECOND))
+    return F.expr(f"timestamp_micros({to_micros(moment)})")
+
+
+def within(timestamp: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether an instant lies from ``start`` up to, not including, ``end``; a missing bound is open.
+
+    The bare column is compared, so the filter reaches the Parquet scan.
+    """
+    from_start = F.col(timestamp) >= instant(start) if start else F.lit(True)
+    return from_start & (F.col(timestamp) < instant(end)) if end else from_start
+
+
+def next_month(day: date) -> date:
+    """The first day of the following month."""
+    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
 def period_number(timestamp: Column | str, length: timedelta) -> Column:
@@ -92,11 +112,6 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def month_key(day_key: Column) -> Column:
-    """The yyyymm part of a date key."""
-    return F.floor(day_key / 100).cast("int")
-
-
 def in_calendar(day: Column) -> Column:
     """Whether the date dimension has a row for the day."""
     return day.between(CALENDAR_START, CALENDAR_END)

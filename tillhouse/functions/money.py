@@ -24,12 +24,11 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     """A quotient rounded once, halves away from zero; null if the denominator is null or zero.
 
     Spark's decimal ``avg`` and ``/`` round to a working scale first, which can carry a value just below
-    a half over it. Integer division has no such step.
+    a half over it. Here the quotient is cut off exactly after the one further digit that decides.
     """
-    divisor = F.when(denominator != 0, F.abs(denominator))
-    steps = F.call_function("div", F.abs(numerator) * (2 * 10**places) + divisor, divisor * 2)
-    same_sign = (numerator < 0) == (denominator < 0)
-    return F.when(same_sign, steps).otherwise(-steps) * F.lit(Decimal(1).scaleb(-places))
+    scaled = numerator * 10 ** (places + 1)
+    whole = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator).cast("decimal(31,0)")
+    return F.round(whole * F.lit(Decimal(1).scaleb(-places - 1)), places)
 
 
 def mean_amount(amount: Column, count: Column) -> Column:

@@ -22,7 +22,8 @@ def differs(left: Column, right: Column) -> Column:
 
 def first_violation(requirements: Mapping[str, Column]) -> Column:
     """The name of the first requirement that a row does not meet, or null. Unknown counts as not met."""
-    return F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()))
+    broken = (F.when(~met.eqNullSafe(True), name) for name, met in requirements.items())
+    return F.coalesce(*broken, F.lit(None).cast("string"))
 
 
 def row_to_json(columns: Iterable[Column | str]) -> Column:

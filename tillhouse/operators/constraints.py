@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,31 +17,24 @@ class ConstraintViolation(Exception):
         super().__init__(f"{subject} failed: {details}")
 
 
-def count_failures(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
-    """One row per named condition with ``check_name``, rows ``checked`` and rows ``failed``, in one pass."""
-    results = [
-        F.struct(
-            F.lit(name).alias("check_name"), F.count("*").alias("checked"), F.count_if(failure).alias("failed")
-        )
-        for name, failure in failures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """One row per named SQL condition with ``check_name``, rows ``checked`` and rows ``failed``, in one pass.
+
+    As in a database, a row fails only if the condition is false; a null passes.
+    """
+    results = ", ".join(f"'{name}', count_if(NOT ({rule}))" for name, rule in rules.items())
+    totals = rows.selectExpr("count(*) AS checked", f"map({results}) AS results")
+    return totals.selectExpr("checked", "explode(results) AS (check_name, failed)").select("check_name", "checked", "failed")
 
 
 def missing_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Count the nulls in each column; the checks are named after the columns."""
-    return count_failures(rows, {name: F.col(name).isNull() for name in columns})
-
-
-def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Count the rows for which each named SQL condition is false. As in a database, a null passes."""
-    return count_failures(rows, {name: ~F.expr(rule) for name, rule in rules.items()})
+    return broken_rules(rows, {name: f"`{name}` IS NOT NULL" for name in columns})
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows hold, with their number of ``copies``. Keys with a null never clash."""
-    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("copies"))
-    return counted.where(F.col("copies") > 1)
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
 
 
 def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
@@ -49,13 +42,8 @@ def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> Da
 
     The child is counted per value first, so a hot value reaches the join as a single row.
     """
-    used = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_key"))
-    return used.agg(F.count("*").alias("child_rows")).join(parent_keys.toDF("missing_key"), "missing_key", "left_anti")
-
-
-def count_as_check(violations: DataFrame, name: str) -> DataFrame:
-    """A list of violations as one row with ``check_name`` and ``failed``."""
-    return violations.agg(F.lit(name).alias("check_name"), F.count("*").alias("failed"))
+    used = child.select(column).dropna().groupBy(column).count().toDF("missing_key", "child_rows")
+    return used.join(parent_keys.toDF("missing_key"), "missing_key", "left_anti")
 
 
 def with_status(checks: DataFrame) -> DataFrame:
@@ -63,8 +51,8 @@ def with_status(checks: DataFrame) -> DataFrame:
     return checks.withColumn("status", F.when(F.col("failed") == 0, "PASS").otherwise("FAIL"))
 
 
-def require_passing(checks: DataFrame, subject: str) -> None:
-    """Raise ``ConstraintViolation`` unless every check, one per row, has no failures."""
-    failures = dict(checks.where(F.col("failed") > 0).select("check_name", "failed").collect())
-    if failures:
-        raise ConstraintViolation(subject, failures)
+def require_passing(failures: Mapping[str, int], subject: str) -> None:
+    """Raise ``ConstraintViolation`` unless every named check has no failures."""
+    failed = {name: count for name, count in failures.items() if count}
+    if failed:
+        raise ConstraintViolation(subject, failed)

@@ -7,32 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frequency import frequent_candidates
 from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 
 # A key is salted from this share of the rows on, so at most 1 / HOT_SHARE keys ever are.
 HOT_SHARE = 0.005
 
-
-def frequent_candidates(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str, list]:
-    """Per column, at most ``1 / share`` values, among them all that more than that share of rows hold.
-
-    This takes one pass with a summary of fixed size per task, and no shuffle of the rows.
-    """
-    return dict(zip(columns, rows.freqItems(list(columns), share).first()))
+# A batch's ids are described by at most this many ranges, each built from blocks of 2**24 ids.
+_MAX_RANGES = 61
+_BLOCK_BITS = 24
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key, however unevenly the rows use the keys.
 
-    The table is broadcast if its size is within the session's threshold. Otherwise both sides are
-    shuffled, with the hot keys salted; finding those reads the key columns of ``rows`` one more time.
+    A table within the session's broadcast threshold is broadcast by Spark, and rows within it cannot
+    overload a task. Otherwise both sides are shuffled with the hot keys salted. Finding those computes
+    the key columns of ``rows`` one more time, so pass a scan or stored rows, not the result of a shuffle.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how)
 
 
@@ -43,8 +41,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     again, which a random one would not, and exact copies of a row are spread too, which a hash of the
     row would not do.
     """
-    fingerprint = F.xxhash64(*keys)
-    is_hot = fingerprint.isin(frequent_candidates(rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)["key"])
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hot = frequent_candidates(rows.selectExpr(f"{fingerprint} AS key"), ["key"], HOT_SHARE)["key"]
+    if not hot:
+        return rows.join(table, keys, how)
+    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})")
     salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -52,16 +53,17 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
 
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean column that says whether the row's key is among the parent's unique keys."""
-    flagged = lookup(rows, parent.select(key, F.lit(True).alias(flag)), key)
-    return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    """Add a column that is true if the row's key is among the parent's unique keys, and null if not."""
+    return lookup(rows, parent.selectExpr(key, f"true AS {flag}"), key)
 
 
-def key_range(batch: DataFrame, key: str) -> Column:
-    """A filter that keeps the values of ``key`` between the batch's lowest and highest.
+def key_ranges(batch: DataFrame, key: str) -> Column:
+    """A filter of a few ranges that hold all of the batch's values of a whole-number ``key``.
 
     Applying it to a large table before joining the batch loses no match. Since ids rise over time, it
-    lets Parquet statistics skip nearly all of that table when the batch is a recent one.
+    lets Parquet statistics skip nearly all of that table when the batch is a recent one, even if the
+    batch holds some stray ids.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+    group = F.pmod(F.shiftright(key, _BLOCK_BITS), F.lit(_MAX_RANGES))
+    ranges = batch.where(F.col(key).isNotNull()).groupBy(group).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"(`{key}` >= {low} AND `{key}` <= {high})" for _, low, high in ranges) or "false")

@@ -16,6 +16,6 @@ def clustered(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     return rows.repartitionByRange(*keys, row_id).sortWithinPartitions(*keys, row_id)
 
 
-def gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Arrange rows for a write partitioned by ``column``: few files for small values, many for hot ones."""
-    return rows.hint("rebalance", column)
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows into files of even size: few for a rare value of the columns, many for a hot one."""
+    return rows.hint("rebalance", *columns)

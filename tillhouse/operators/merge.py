@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rows import differs
 from tillhouse.operators.joins import lookup
 
 
@@ -17,35 +16,37 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], *measures: Column) -> DataFrame:
-    """The row of each key that is highest in ``order_by``, beside any aggregates over the key's rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Column) -> DataFrame:
+    """The row of each key that is highest in ``order_by``, with named aggregates over all the key's rows.
 
     The remaining columns break ties, in table order and with null lowest. This is an aggregate, not a
     window, so a hot key shrinks to one row per task before the shuffle.
     """
-    winner = F.max(_ranking(rows, keys, order_by))
-    return _unpack(rows.groupBy(*keys).agg(winner.alias("_row"), *measures), rows.columns)
+    ranked = _ranked_columns(rows, [*keys, *measures], order_by)
+    totals = (measure.alias(name) for name, measure in measures.items())
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"), *totals)
+    return winners.select(*(f"_row.{name}" if name in ranked else name for name in _unique(*rows.columns, *measures)))
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The row of each key that is lowest in ``order_by``; the counterpart of ``latest_per_key``."""
-    winner = F.min(_ranking(rows, keys, order_by))
-    return _unpack(rows.groupBy(*keys).agg(winner.alias("_row")), rows.columns)
+    ranked = _ranked_columns(rows, keys, order_by)
+    winners = rows.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_row"))
+    return winners.select(*(f"_row.{name}" if name in ranked else name for name in rows.columns))
 
 
-def _ranking(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
-    return F.struct(*order_by, *(name for name in rows.columns if name not in (*keys, *order_by)))
+def _ranked_columns(rows: DataFrame, left_out: Sequence[str], order_by: Sequence[str]) -> list[str]:
+    return [name for name in _unique(*order_by, *rows.columns) if name not in left_out]
 
 
-def _unpack(winners: DataFrame, columns: Sequence[str]) -> DataFrame:
-    measures = [name for name in winners.columns if name not in (*columns, "_row")]
-    return winners.select("*", "_row.*").select(*columns, *measures)
+def _unique(*names: str) -> list[str]:
+    return list(dict.fromkeys(names))
 
 
 def absent_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not in the target yet. A null in a key equals another null."""
-    stored = target.select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
-    return batch.join(stored, [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys], "left_anti")
+    stored = target.selectExpr(*(f"`{key}` AS `_stored_{key}`" for key in keys))
+    return batch.join(stored, F.expr(" AND ".join(f"`{key}` <=> `_stored_{key}`" for key in keys)), "left_anti")
 
 
 def update_where(table: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -55,35 +56,15 @@ def update_where(table: DataFrame, condition: Column, assignments: Mapping[str,
     )
 
 
-def update_from(target: DataFrame, changes: DataFrame, key: str, changed_flag: str | None = None) -> DataFrame:
+def update_from(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Overwrite the target's columns with those of the one change that has the same key, even with nulls.
 
-    No row is added or removed. ``changed_flag`` names a new column that says whether a value changed.
+    No row is added or removed, and any number of the target's rows may share a key.
     """
     columns = [name for name in changes.columns if name != key]
     paired = lookup(target, changes.select(key, F.struct(*columns).alias("_new")), key)
-    new = F.col("_new")
-    flags = {changed_flag: new.isNotNull() & differs(new, F.struct(*columns))} if changed_flag else {}
-    updated = update_where(paired.withColumns(flags), new.isNotNull(), {name: new[name] for name in columns})
-    return updated.select(*target.columns, *flags)
-
-
-def upsert(target: DataFrame, changes: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
-    """Replace the target's rows by the changes with the same key, and insert the other changes.
-
-    Both sides have one row per key. The added ``action`` column is ``inserted``, ``updated`` if one of
-    the ``compared`` columns got another value, or ``unchanged``.
-    """
-    values = [name for name in target.columns if name != key]
-    old, new = F.col("_old"), F.col("_new")
-    changed = differs(F.struct(*(old[name] for name in compared)), F.struct(*(new[name] for name in compared)))
-    action = F.when(old.isNull(), "inserted").when(new.isNotNull() & changed, "updated").otherwise("unchanged")
-    return (
-        target.select(key, F.struct(*values).alias("_old"))
-        .join(changes.select(key, F.struct(*values).alias("_new")), key, "full")
-        .select(key, F.coalesce(new, old).alias("_row"), action.alias("action"))
-        .select(key, "_row.*", "action")
-    )
+    assignments = {name: F.col(f"_new.{name}") for name in columns}
+    return update_where(paired, F.col("_new").isNotNull(), assignments).select(target.columns)
 
 
 def add_counts(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,5 +75,5 @@ def add_counts(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) ->
 
 def add_missing_columns(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each named column that the table lacks, as nulls of the given type."""
-    missing = {name: kind for name, kind in columns.items() if name not in table.columns}
-    return table.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+    missing = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items() if name not in table.columns)
+    return table.selectExpr("*", *missing)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
@@ -13,16 +13,27 @@ from tillhouse.runtime.scratch import materialize
 # monotonically_increasing_id holds the partition above its lowest 33 bits and the position within them.
 _POSITION_BITS = 33
 
+KEY_LANES = 4096
 
-def number_rows(rows: DataFrame, column: str, order_by: Sequence[str] = (), after: int = 0) -> DataFrame:
-    """Number rows consecutively from ``after + 1``, in the given order if there is one.
+
+def assign_keys(rows: DataFrame, key: str, *, identity: Sequence[str], after: int) -> DataFrame:
+    """Give rows unique positive keys above ``after``, in one shuffle. The keys may leave gaps.
+
+    Rows are hashed by their ``identity`` columns into lanes that take turns in the key range. If the
+    identity is unique, a row's key depends only on the set of rows, not on their order or partitioning.
+    """
+    lane = F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
+    return rows.withColumn(key, turn * KEY_LANES + lane + (max(after, 0) + 1))
+
+
+def number_rows(rows: DataFrame, column: str, *, order_by: Sequence[str], after: int = 0) -> DataFrame:
+    """Number rows without gaps from ``after + 1``, in the order of some unique columns.
 
     Each task numbers its own range of the sorted rows, and the sizes of the earlier ranges are added.
     The ranges are stored before they are measured, so a lost executor cannot move a row between them.
-    With a unique ``order_by``, the numbers do not depend on how the input is partitioned.
     """
-    ordered = rows.orderBy(*order_by) if order_by else rows
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
     part = F.shiftright("_place", _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
@@ -31,11 +42,7 @@ def number_rows(rows: DataFrame, column: str, order_by: Sequence[str] = (), afte
     return placed.withColumn(column, F.get(first_numbers, part) + position).drop("_place")
 
 
-def assign_keys(new_rows: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
-    """Give new rows consecutive positive keys above all stored ones. Negative keys are for default members."""
-    return number_rows(new_rows, key, order_by, after=max(highest_key(stored, key), 0))
-
-
 def highest_key(stored: DataFrame, key: str) -> int:
     """The highest key of a table, or 0 if it is empty."""
-    return stored.agg(F.max(key)).first()[0] or 0
+    highest = stored.select(key).orderBy(F.desc(key)).first()
+    return highest[0] if highest else 0

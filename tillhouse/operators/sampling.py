@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DRAW_BITS, draw
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import materialize
 
 _BAND_BITS = 16
@@ -36,7 +37,7 @@ def stratified_sample(rows: DataFrame, *, stratum: str, row_id: str, share: Frac
     )
     rank = F.row_number().over(Window.partitionBy(stratum, "_band").orderBy("draw", row_id))
     return (
-        drawn.join(materialize(bands), [stratum, "_band"])
+        lookup(drawn, materialize(bands), [stratum, "_band"], "inner")
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= F.col("_wanted"))
         .select(*rows.columns, "draw", "stratum_rows")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START
+from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, next_month
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.runtime.scratch import materialize
@@ -93,8 +93,7 @@ def month_end_versions(
     month ends are reduced to their winner first, which bounds each key's list by the number of months,
     and rows are multiplied by the months only after the last shuffle.
     """
-    start = first_month.replace(day=1)
-    end = (last_month.replace(day=1) + timedelta(days=31)).replace(day=1)
+    start, end = first_month.replace(day=1), next_month(last_month)
     months = (end.year - start.year) * 12 + end.month - start.month
     # A version covers a month's last day exactly if its bounds, cut back to month starts, cover the first.
     spans = versions.select(

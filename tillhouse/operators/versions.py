@@ -13,7 +13,7 @@ from tillhouse.functions.dates import OPEN_END
 from tillhouse.functions.rows import differs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import update_where
-from tillhouse.operators.numbering import assign_keys
+from tillhouse.operators.numbering import assign_keys, highest_key
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def versions_to_open(dimension: DataFrame, extract: DataFrame, rules: Versioning
         )
         .select([name for name in dimension.columns if name != rules.surrogate_key])
     )
-    return assign_keys(due, dimension, rules.surrogate_key, [rules.natural_key]).select(dimension.columns)
+    after = highest_key(dimension, rules.surrogate_key)
+    return assign_keys(due, rules.surrogate_key, identity=[rules.natural_key], after=after).select(dimension.columns)
 
 
 def supersede(dimension: DataFrame, opened: DataFrame, rules: Versioning) -> DataFrame:

@@ -1,0 +1,11 @@
+-- Join keys that hold at least a hundredth of their table. The job counts its candidates exactly.
+WITH uses (key_column, key_value) AS (
+    SELECT 'order_lines.order_id', order_id FROM order_lines
+    UNION ALL SELECT 'order_lines.product_id', product_id FROM order_lines
+    UNION ALL SELECT 'store_orders.customer_id', customer_id FROM store_orders
+    UNION ALL SELECT 'store_orders.store_id', store_id FROM store_orders
+)
+SELECT *, count(*) AS approx_rows, (sum(count(*)) OVER (PARTITION BY key_column))::BIGINT AS table_rows
+FROM uses
+GROUP BY key_column, key_value
+QUALIFY approx_rows * 100 >= table_rows

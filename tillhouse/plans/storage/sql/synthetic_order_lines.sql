@@ -1,0 +1,16 @@
+-- Drawn lines for every order. Each draw is the first eight hexadecimal digits of an MD5, over 2**32.
+WITH shelf AS (
+    SELECT product_id, unit_price, row_number() OVER (ORDER BY product_id) AS place FROM products
+), numbered AS (
+    SELECT order_id, unnest(generate_series(
+        1, floor(('0x' || md5(order_id || ':42:lines')[:8])::BIGINT / 2 ** 32 * 4 + 1.5)::BIGINT
+    ))::INTEGER AS line_number
+    FROM store_orders
+), drawn AS (
+    SELECT *, order_id || '.' || line_number AS line,
+        floor(('0x' || md5(line || ':42:product')[:8])::BIGINT / 2 ** 32 * (SELECT count(*) - 1 FROM shelf) + 1.5) AS place,
+        floor(('0x' || md5(line || ':42:quantity')[:8])::BIGINT / 2 ** 32 * 3 + 1.5)::INTEGER AS quantity
+    FROM numbered
+)
+SELECT order_id, line_number, product_id, quantity, (quantity * unit_price)::DECIMAL(12, 2) AS line_amount
+FROM drawn JOIN shelf USING (place)

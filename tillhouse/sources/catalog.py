@@ -1,31 +1,34 @@
 """A folder of tables that change by write, verify, publish.
 
-Plain Parquet has no transactions, and overwriting a folder destroys it for its readers and for a job
-that then fails. So Spark writes every change to a new folder, and a small JSON file, the release, names
-the folders that make up each table::
+Overwriting a Parquet folder destroys it for its readers, and for good if the job then fails. So Spark
+writes every change to a new folder, and a small JSON file, the release, names the folders that make up
+each table::
 
     <root>/releases/0000000007.json
     <root>/<table>/write_id=<id>/[<partition column>=<value>/]part-*.parquet
 
 Whatever one release changes becomes visible together, and a job that stops earlier has changed nothing.
 No stored file is ever altered or removed here; ``superseded_folders`` lists what can be retired. A root
-takes one writer at a time.
+takes one writing job at a time, which may write different tables from several threads.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.layout import gathered
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.scratch import scratch_folder
-from tillhouse.sources.formats import FORMATS
-from tillhouse.sources.table import Table
+from tillhouse.sources.files import Write, read_folders, write_folder
+from tillhouse.sources.table import Partitioning, Table
 
 
 class ConcurrentWrite(Exception):
@@ -46,11 +49,11 @@ class Catalog:
         self.root = root or scratch_folder(spark)
         self._after_write = after_write
         self._in_release = False
-        releases = Location(spark, f"{self.root}/releases").children()
-        self._number = int(releases[-1].removesuffix(".json")) if releases else 0
-        latest = json.loads(self._release_file(self._number).read_text()) if releases else {}
-        self._tables: dict[str, dict] = latest.get("tables", {})
-        self._progress: dict[str, int] = latest.get("progress", {})
+        latest = Location(spark, f"{self.root}/releases").children()[-1:]
+        self._number = int(latest[0].removesuffix(".json")) if latest else 0
+        content = json.loads(self._release_file(self._number).read_text()) if latest else {}
+        self._tables: dict[str, dict] = content.get("tables", {})
+        self._progress: dict[str, int] = content.get("progress", {})
 
     def tables(self) -> list[Table]:
         """The stored tables, with the columns and layout that they were last written with."""
@@ -60,14 +63,13 @@ class Catalog:
         """Whether the table was created, even without rows."""
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, none if it is absent. Later releases do not change the returned DataFrame."""
-        stored = self._stored(table.name) if self.exists(table) else table
-        if not self._folders(table):
-            return stored.empty(self.spark)
-        options = {**FORMATS[stored.file_format].read_options, "basePath": f"{self.root}/{table.name}"}
-        reader = self.spark.read.format(stored.file_format).schema(stored.schema).options(**options)
-        return reader.load(self.paths(table)).select(*stored.columns)
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table or of some of its partitions; none if it is absent.
+
+        Later releases do not change the returned DataFrame.
+        """
+        folders = [path for path in self.paths(table) if partitions is None or _partition_value(path) in partitions]
+        return read_folders(self.spark, self._stored(table.name) if self.exists(table) else table, folders)
 
     def read_or(self, table: Table, initial: DataFrame) -> DataFrame:
         """The table's rows, or the rows that it starts from if it was never written."""
@@ -75,11 +77,7 @@ class Catalog:
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's files, for readers outside this library."""
-        return [f"{self.root}/{folder}" for folder in self._folders(table)]
-
-    def partitions(self, table: Table) -> set[str]:
-        """The values, as text, that a partitioned table has rows for."""
-        return {_partition_value(folder) for folder in self._folders(table)}
+        return [f"{self.root}/{folder}" for folder in self._tables.get(table.name, {}).get("folders", ())]
 
     def progress(self, feed: str) -> int | None:
         """The position in a feed that the tables reflect, if one was recorded."""
@@ -89,12 +87,11 @@ class Catalog:
         """Folders of replaced or failed writes. They can go once no reader or writer is left from then."""
         unused = []
         for table in self.tables():
-            used = set(self._folders(table))
-            for write in Location(self.spark, f"{self.root}/{table.name}").children():
-                parts = self._parts(table, f"{table.name}/{write}")
-                spare = [part for part in parts if part not in used]
-                unused += [f"{table.name}/{write}"] if spare == parts else spare
-        return [f"{self.root}/{folder}" for folder in unused]
+            used = set(self.paths(table))
+            for write in self._subfolders(f"{self.root}/{table.name}") - used:
+                parts = self._subfolders(write)
+                unused += [write] if parts.isdisjoint(used) else parts - used
+        return sorted(unused)
 
     @contextmanager
     def release(self) -> Iterator[None]:
@@ -125,51 +122,73 @@ class Catalog:
                 if not self.exists(table):
                     self._record(table, [])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        self._record(table, self._write(table, rows))
-        return self.read(table)
+    def replace(self, table: Table, rows: DataFrame, reject: str | None = None) -> Write:
+        """Make the rows the table's whole content, setting aside those that meet the condition ``reject``."""
+        write = self._write(table, rows, reject)
+        self._record(table, write.folders)
+        return write
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, reject: str | None = None) -> Write:
         """Add rows. Constraints are verified among the new rows; keeping their keys unused is up to the caller."""
-        self._record(table, self._folders(table) + self._write(table, rows))
+        write = self._write(table, rows, reject)
+        self._record(table, self.paths(table) + (write.folders if write.count else []))
+        return write
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[str], reject: str | None = None
+    ) -> Write:
         """Make the rows the content of the named partitions, leaving the files of all others untouched."""
-        replaced = {str(value) for value in values}
-        written = self._write(table, rows)
-        stray = {_partition_value(folder) for folder in written} - replaced
+        write = self._write(table, rows, reject)
+        stray = set(map(_partition_value, write.folders)).difference(partitions)
         if stray:
             raise ValueError(f"rows for {table.name} lie outside the replaced partitions: {sorted(stray)}")
-        kept = [folder for folder in self._folders(table) if _partition_value(folder) not in replaced]
-        self._record(table, kept + written)
+        kept = [path for path in self.paths(table) if _partition_value(path) not in partitions]
+        self._record(table, kept + write.folders)
+        return write
+
+    def merge(self, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite just the partitions that a batch falls into; ``combine`` maps their rows to the new ones."""
+        touched = table.partitioning.values(batch)
+        if touched:
+            self.replace_partitions(table, combine(self.read(table, touched)), touched)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite each partition, or an unpartitioned table, whose rows lie in the folders of several writes."""
+        if table.partitioning:
+            writes = Counter(map(_partition_value, self.paths(table)))
+            scattered = {partition for partition, count in writes.items() if count > 1}
+            if scattered:
+                self.replace_partitions(table, self.read(table, scattered), scattered)
+        elif len(self.paths(table)) > 1:
+            self.replace(table, gathered(self.read(table)))
 
     def record_progress(self, feed: str, position: int) -> None:
         """Note how far a feed has been applied. Call it in the release that applies the feed's rows."""
         with self.release():
             self._progress[feed] = position
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/write_id=w{uuid4().hex}"
-        file_format = FORMATS[table.file_format]
-        path = f"{self.root}/{folder}"
-        writer = table.conform(rows).write.options(**file_format.write_options)
-        writer.save(path, table.file_format, partitionBy=table.partition_by)
-        if table.required or table.unique or table.checks:
-            table.verify(self.spark.read.load(path, table.file_format, table.schema, **file_format.read_options))
+    def _write(self, table: Table, rows: DataFrame, reject: str | None) -> Write:
+        write = write_folder(table, rows, f"{self.root}/{table.name}/write_id=w{uuid4().hex}", reject)
         if self._after_write:
             self._after_write(table)
-        return self._parts(table, folder)
+        return write
 
-    def _parts(self, table: Table, folder: str) -> list[str]:
-        if table.partition_by is None:
-            return [folder]
-        return [f"{folder}/{name}" for name in Location(self.spark, f"{self.root}/{folder}").children()]
-
-    def _record(self, table: Table, folders: list[str]) -> None:
-        layout = {"columns": table.types, "partition_by": table.partition_by, "file_format": table.file_format}
+    def _record(self, table: Table, paths: list[str]) -> None:
         with self.release():
-            self._tables[table.name] = {"layout": layout, "folders": folders}
+            self._tables[table.name] = {
+                "columns": table.types,
+                "partitioning": table.partitioning and asdict(table.partitioning),
+                "file_format": table.file_format,
+                "folders": [path.removeprefix(f"{self.root}/") for path in paths],
+            }
+
+    def _stored(self, name: str) -> Table:
+        entry = self._tables[name]
+        partitioning = entry["partitioning"] and Partitioning(**entry["partitioning"])
+        return Table(name, entry["columns"], partitioning=partitioning, file_format=entry["file_format"])
+
+    def _subfolders(self, folder: str) -> set[str]:
+        return {f"{folder}/{name}" for name in Location(self.spark, folder).children()}
 
     def _publish(self) -> None:
         content = json.dumps({"tables": self._tables, "progress": self._progress}, indent=1)
@@ -179,12 +198,6 @@ class Catalog:
             raise ConcurrentWrite(f"{self.root} has a newer release; open it again and repeat the job") from error
         self._number += 1
 
-    def _stored(self, name: str) -> Table:
-        return Table(name, **self._tables[name]["layout"])
-
-    def _folders(self, table: Table) -> list[str]:
-        return self._tables[table.name]["folders"] if self.exists(table) else []
-
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/releases/{number:010d}.json")
 

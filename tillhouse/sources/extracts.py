@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.runtime.filesystem import Location
 from tillhouse.sources.table import SchemaMismatch, Table, Unique
 
 # What every sold line must satisfy, wherever it is stored.
@@ -16,6 +17,9 @@ SALE_CHECKS = {
     "line_amount_non_negative": "line_amount >= 0",
 }
 
+ORDER_CHECKS = {"status_allowed": "status IN ('completed', 'cancelled', 'returned')"}
+RUN_CHECKS = {"status_allowed": "status IN ('running', 'success', 'failed')"}
+
 CUSTOMERS = Table(
     "customers",
     {
@@ -220,6 +224,11 @@ class Extracts:
         self.spark = spark
         self.data_dir = data_dir
 
+    def tables(self) -> list[Table]:
+        """The declared tables that the folder holds."""
+        present = Location(self.spark, self.data_dir).children()
+        return [table for table in ALL_EXTRACTS if f"{table.name}.parquet" in present]
+
     def path(self, table: Table) -> str:
         """Where the table's file or folder lies."""
         return f"{self.data_dir}/{table.name}.parquet"
@@ -240,11 +249,9 @@ class Extracts:
             raise SchemaMismatch(f"{table.name}: {'; '.join(faults)}")
         return self.read(table)
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, table: Table, batch_bytes: int = 2**38) -> DataFrame:
+        """A table as a stream of the files that arrive in it. A backlog is cut into batches, so a stop loses little."""
+        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
         # A stream source must be a folder or a pattern; the braces make a pattern of a single file too.
         return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
 

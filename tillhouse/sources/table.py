@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.constraints import broken_rules, count_as_check, repeated_keys, require_passing
+from tillhouse.operators.constraints import broken_rules, repeated_keys, require_passing
 from tillhouse.operators.merge import union_all
 
 
@@ -34,9 +34,32 @@ class Unique:
         return repeated_keys(rows.where(self.where) if self.where else rows, self.columns)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table's files are split into folders.
+
+    ``column`` is one of the table's own or, with an SQL ``expression``, one that only names the folders.
+    ``gather`` shuffles rows into files of even size first; turn it off if each write fills one partition.
+    """
+
+    column: str
+    expression: str | None = None
+    gather: bool = True
+
+    @classmethod
+    def by_id_range(cls, key: str, ids_per_range: int = 2**30, folders: int = 256) -> Partitioning:
+        """Neighbouring ids share a folder, so a batch of recent ids touches few of them."""
+        return cls("id_range", f"pmod(`{key}` div {ids_per_range}, {folders})")
+
+    def values(self, rows: DataFrame) -> set[str]:
+        """The partitions, as text, that the rows fall into."""
+        found = rows.selectExpr(f"CAST({self.expression or self.column} AS string)").distinct()
+        return {value for (value,) in found.collect()}
+
+
 @dataclass(frozen=True)
 class Table:
-    """What a table holds. Parquet enforces no constraint, so ``verify`` checks them with queries.
+    """What a table holds. Parquet enforces no constraint, so they are checked by queries on each write.
 
     ``columns`` maps names to Spark SQL types, each optionally followed by ``not null``. ``checks`` maps
     names to SQL conditions that no row may make false.
@@ -47,7 +70,7 @@ class Table:
     unique: Sequence[Unique] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
-    partition_by: str | None = None
+    partitioning: Partitioning | None = None
     file_format: str = "parquet"
 
     @classmethod
@@ -60,43 +83,49 @@ class Table:
         """The type of each column, without its constraint."""
         return {name: kind.removesuffix(" not null") for name, kind in self.columns.items()}
 
-    @property
-    def required(self) -> list[str]:
-        """The columns that may not be null."""
-        return [name for name, kind in self.columns.items() if kind.endswith(" not null")]
-
     @property
     def schema(self) -> str:
         """The columns as the DDL text that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns, in order and with their types; omitted ones take their defaults."""
-        values = {name: _literal(value) for name, value in self.defaults.items() if name not in rows.columns}
-        missing = [name for name in self.columns if name not in rows.columns and name not in values]
+    @property
+    def row_rules(self) -> dict[str, str]:
+        """The named SQL conditions on single rows: the required columns and the checks."""
+        required = (name for name, kind in self.columns.items() if kind.endswith(" not null"))
+        return {**{f"{name} not null": f"`{name}` IS NOT NULL" for name in required}, **self.checks}
+
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """This table's columns in order and with their types, then any ``extra``; omitted ones take their defaults."""
+        given = set(rows.columns)
+        omitted = [name for name in self.columns if name not in given]
+        missing = [name for name in omitted if name not in self.defaults]
         if missing:
             raise SchemaMismatch(f"{self.name} needs the columns {', '.join(missing)}")
-        filled = rows.withColumns(values) if values else rows
-        return filled.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()))
+        filled = rows.withColumns({name: _literal(self.defaults[name]) for name in omitted}) if omitted else rows
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return filled.selectExpr(*typed, *extra)
 
     def row(self, spark: SparkSession, **values: object) -> DataFrame:
         """One row of this table, from Python values and the defaults."""
-        literals = [_literal(value).alias(name) for name, value in values.items()]
-        return self.conform(spark.range(0, 1, 1, 1).select(*literals))
+        literals = {name: _literal(value) for name, value in values.items()}
+        return self.conform(spark.range(0, 1, 1, 1).withColumns(literals))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table without rows, in a form that the optimizer removes from joins and unions."""
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items()]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+    def verify_keys(self, rows: DataFrame) -> None:
+        """Raise ``ConstraintViolation`` if the rows repeat a key that must be unique."""
+        if self.unique:
+            clashes = union_all(key.violations(rows).select(F.lit(key.name).alias("key")) for key in self.unique)
+            require_passing(dict(clashes.groupBy("key").count().collect()), self.name)
 
     def verify(self, rows: DataFrame) -> None:
-        """Raise ``ConstraintViolation`` if the rows break a constraint of this table."""
-        rules = {**{f"{name} not null": f"`{name}` IS NOT NULL" for name in self.required}, **self.checks}
-        results = [count_as_check(unique.violations(rows), unique.name) for unique in self.unique]
-        if rules:
-            results.append(broken_rules(rows, rules).drop("checked"))
-        if results:
-            require_passing(union_all(results), self.name)
+        """Raise ``ConstraintViolation`` if the rows break any constraint of this table."""
+        if self.row_rules:
+            require_passing(dict(broken_rules(rows, self.row_rules).drop("checked").collect()), self.name)
+        self.verify_keys(rows)
 
 
 def _literal(value: object) -> Column:
