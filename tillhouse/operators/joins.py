@@ -13,6 +13,9 @@ from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 # A key is salted from this share of the rows on, so at most 1 / HOT_SHARE keys ever are.
 HOT_SHARE = 0.005
 
+# Salts are hashed to tasks; several per task even out the collisions.
+SALTS_PER_TASK = 4
+
 # A batch's ids are described by at most this many ranges, each built from blocks of 2**24 ids.
 _MAX_RANGES = 61
 _BLOCK_BITS = 24
@@ -21,35 +24,40 @@ _BLOCK_BITS = 24
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key, however unevenly the rows use the keys.
 
-    A table within the session's broadcast threshold is broadcast by Spark, and rows within it cannot
+    The table is broadcast if its size is within the broadcast limit, and rows within that limit cannot
     overload a task. Otherwise both sides are shuffled with the hot keys salted. Finding those computes
-    the key columns of ``rows`` one more time, so pass a scan or stored rows, not the result of a shuffle.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    the key columns of ``rows`` one more time, so look up small tables first and large ones last.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows' columns stay in front.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how)
+    if fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), keys, how)
+    elif fits_broadcast(rows):
+        joined = rows.join(table, keys, how)
+    else:
+        joined = _salted_join(rows, table, keys, how)
+    added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
+    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key's rows over all tasks, and copy its one table row to each of them.
 
-    The salt is the number of a row's input partition. A retried task gives its rows the same salt
-    again, which a random one would not, and exact copies of a row are spread too, which a hash of the
-    row would not do.
+    The salt is a hash of the row's first column, by convention its id, and of its input partition, which
+    spreads exact copies too. A retried task gives its rows the same salt again, as a random one would not.
     """
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     hot = frequent_candidates(rows.selectExpr(f"{fingerprint} AS key"), ["key"], HOT_SHARE)["key"]
     if not hot:
         return rows.join(table, keys, how)
     is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})")
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(rows.columns[0], F.spark_partition_id()), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how)
 
 
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:

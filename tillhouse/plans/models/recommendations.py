@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc, within
 from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
+from tillhouse.operators.clustering import with_cluster
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import cached, materialize
 from tillhouse.sources.extracts import Extracts
@@ -44,13 +44,15 @@ def purchases(data: Extracts, train_until: datetime) -> DataFrame:
 
 def taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
     """Add each customer's ``taste``: a cluster of the products ``owned``, in which rare ones say the most."""
+    if histories.isEmpty():
+        return histories.withColumn("taste", F.lit(0))
     stages = [
         HashingTF(inputCol="owned", outputCol="slots", numFeatures=TASTE_SLOTS, binary=True),
         IDF(inputCol="slots", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=groups, seed=seed, maxIter=10, initMode="random", predictionCol="taste"),
     ]
-    return Pipeline(stages=stages).fit(histories).transform(histories).select(*histories.columns, "taste")
+    points = Pipeline(stages=stages).fit(histories).transform(histories)
+    return with_cluster(points, "taste", clusters=groups, seed=seed, passes=10).select(*histories.columns, "taste")
 
 
 def group_rankings(shoppers: DataFrame, groups: int) -> DataFrame:
@@ -91,8 +93,7 @@ def product_recommendations(
         .where("size(owned) > 0")
     )
     with cached(histories):
-        grouped = histories.withColumn("taste", F.lit(0)) if histories.isEmpty() else taste_groups(histories, groups, seed)
-        shoppers = materialize(grouped)
+        shoppers = materialize(taste_groups(histories, groups, seed))
 
     shelves = (
         group_rankings(shoppers, groups)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
+from tillhouse.operators.clustering import with_cluster
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.extracts import Extracts
 from tillhouse.warehouse.orders import completed_orders
@@ -43,5 +43,4 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
     if newest is None:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", _standardized_logs(profiles))
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    return with_cluster(points, "cluster", clusters=clusters, seed=seed, passes=40).drop("features")

@@ -8,8 +8,10 @@ WITH RECURSIVE plain AS (
     SELECT customer_id, [email] AS trait FROM plain WHERE email != 'none@till.example'
     UNION ALL
     SELECT customer_id, [full_name, city] FROM plain WHERE full_name IS NOT NULL AND city IS NOT NULL
-), links AS (
-    SELECT a.customer_id AS here, b.customer_id AS there FROM traits a JOIN traits b USING (trait)
+), spokes AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY trait) AS hub FROM traits
+), links (here, there) AS (
+    SELECT customer_id, hub FROM spokes UNION SELECT hub, customer_id FROM spokes
 ), reached (customer_id, here) AS (
     SELECT customer_id, customer_id FROM customers
     UNION

@@ -25,6 +25,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The most bytes that a lookup broadcasts. If unset, that is spark.sql.autoBroadcastJoinThreshold, but at
+# least 1 MiB, so that turning Spark's own guesses off does not shuffle every sale to look up its store.
+BROADCAST_LIMIT_SETTING = "spark.tillhouse.broadcastBytes"
+_ALWAYS_SMALL_BYTES = 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; ``spark-submit`` supplies a missing master."""
@@ -59,9 +64,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether Spark's size estimate for the rows, which starts from their files, is within the broadcast limit."""
+    spark = rows.sparkSession
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if limit is None:
+        limit = max(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), _ALWAYS_SMALL_BYTES)
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -12,6 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import union_all, update_from
 from tillhouse.operators.numbering import assign_keys, highest_key
 from tillhouse.operators.versions import supersede, versions_to_open
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
 from tillhouse.warehouse.customers import CUSTOMER_VERSIONING, customer_timeline, with_first_day
@@ -80,12 +81,14 @@ def load_promotions(catalog: Catalog, data: Extracts) -> None:
 
 def load_customers(catalog: Catalog, data: Extracts, today: date) -> None:
     """Give new customers a version that covers all their orders, and changed ones a new version from today."""
-    stored, had_versions = catalog.read(DIM_CUSTOMER), bool(catalog.paths(DIM_CUSTOMER))
-    extract = with_first_day(data.customers, data.orders)
-    with catalog.release():
-        opened = catalog.append(DIM_CUSTOMER, versions_to_open(stored, extract, CUSTOMER_VERSIONING, today))
-        if opened.count and had_versions:
-            catalog.replace(DIM_CUSTOMER, supersede(stored, opened.read(), CUSTOMER_VERSIONING))
+    stored = catalog.read(DIM_CUSTOMER)
+    opened = versions_to_open(stored, with_first_day(data.customers, data.orders), CUSTOMER_VERSIONING, today)
+    if not catalog.paths(DIM_CUSTOMER):
+        catalog.append(DIM_CUSTOMER, opened)
+        return
+    opened = materialize(opened)
+    if not opened.isEmpty():
+        catalog.replace(DIM_CUSTOMER, supersede(stored, opened, CUSTOMER_VERSIONING))
 
 
 def load_customer_history(catalog: Catalog, data: Extracts) -> None:

@@ -78,8 +78,6 @@ def load_facts(catalog: Catalog, data: Extracts, today: date, lookback: timedelt
 
     mark = read_mark(catalog, FACT_SALES)
     orders = data.orders.where(COMPLETED).where(F.col("order_ts") > instant(mark - lookback))
-    if orders.isEmpty():
-        return RowCounts(0, 0, 0)
     lines = lines_near(data.lines, orders)
     unseen = resolve_sales(catalog, orders, lines, today).join(_loaded_near(catalog, lines), "order_line_id", "left_anti")
     return _store_with_mark(catalog, unseen.withColumn("recovered", F.col("order_ts") <= instant(mark)), store)
