@@ -6,7 +6,7 @@ Values are drawn from short lists, so that many rows collide. The ids are clear
 from datetime import timedelta
 from random import Random
 
-from tests.support import at, day, money
+from tests.support import at, day, money, product
 
 CUSTOMER_IDS = list(range(700_001, 700_016))
 STORE_IDS = [3, 701, 702]
@@ -16,6 +16,7 @@ LINE_IDS = list(range(7_000_001, 7_000_401))
 VERSION_KEYS = list(range(700_001, 700_101))
 UNKNOWN = -9
 
+STORE_NAME = 'Odd, "shop" | east\n'
 NAMES = ["Ada", " ADA ", "", 'Bo "the|pipe", Jr.\\', "Two\r\nlines", "Zoë", "Buying club 7", "ÅSA", "åsa"]
 EMAILS = [None, "", " ", "none@till.example", "ada@postbox.example", "ADA@POSTBOX.EXAMPLE", "bo@postbox.example "]
 CITIES = ["Ashmere", "ashmere", "Ashmere ", "Dunholt"]
@@ -67,7 +68,8 @@ def awkward_rows(seed=1):
         return order_id, key, sale_ts, *(pick([value] * 9 + [None]) for value in values), at(pick(INSTANTS))
 
     def version(key):
-        return key, someone(), *person()[:4], day(pick(DAYS)), day(pick([*DAYS, *["9999-12-31"] * 9])), pick([True, False])
+        span = day(pick(DAYS)), day(pick([*DAYS, *["9999-12-31"] * 9]))
+        return key, someone(), *person()[:4], *span, pick([True, False])
 
     def fact(key):
         members = pick([*VERSION_KEYS, UNKNOWN]), pick([*PRODUCT_IDS, UNKNOWN]), pick([*STORE_IDS, UNKNOWN])
@@ -94,8 +96,8 @@ def awkward_rows(seed=1):
     return {
         "customers": [(key, *person()) for key in CUSTOMER_IDS[:-3]],
         "customer_updates": saves + saves[:10],
-        "stores": [(701, 'Odd, "shop" | east\n', "east"), (702, 'Odd, "shop" | east\n', "East"), (703, "Shut", "Nowhere")],
-        "products": [(key, "Same", "Odd", money(price)) for key, price in zip(PRODUCT_IDS[1:], ["0.00", "2.50", "-1.00"])],
+        "stores": [(701, STORE_NAME, "east"), (702, STORE_NAME, "East"), (703, "Shut", "Nowhere")],
+        "products": [product(key, price) for key, price in zip(PRODUCT_IDS[1:], ["0.00", "2.50", "-1.00"])],
         "promotions": [(-1, "Impostor", "None", None, None, None, True)],
         "store_orders": orders,
         "order_lines": lines,

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import (
     within,
 )
 
-INSTANTS = [at(text) for text in ("1969-12-31 23:59:59.5", "2025-01-31 23:59:59.999999", "2025-02-01", "2025-03-09 02:30")]
+INSTANTS = [at("1969-12-31 23:59:59.5"), at("2025-01-31 23:59:59.999999"), at("2025-02-01"), at("2025-03-09 02:30")]
 
 
 def test_days_months_hours_and_text_are_utc_in_any_session_zone(spark):

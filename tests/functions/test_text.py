@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.functions.text import delimited_line, match_key
+from tillhouse.functions.text import delimited_line, match_key, one_field
 
 
 def test_match_key_removes_only_spaces_and_the_case_of_a_to_z(spark):
@@ -12,4 +12,5 @@ def test_match_key_removes_only_spaces_and_the_case_of_a_to_z(spark):
 
 def test_a_delimited_line_keeps_its_number_of_fields(spark):
     fields = frame(spark, [(None, "a|b\r\nc", 7)], first="string", second="string", third="int")
-    assert rows_of(fields, delimited_line([F.col(name) for name in fields.columns], "|")) == [("|a b  c|7",)]
+    line = delimited_line([F.col("first"), one_field("second", "|"), F.col("third")], "|")
+    assert rows_of(fields, line) == [("|a b  c|7",)]

@@ -1,10 +1,17 @@
-from fractions import Fraction
+import pytest
 
-from tests.support import rows_of
-from tillhouse.operators.frequency import heavy_hitters
+from tests.support import frame, rows_of
+from tillhouse.operators.frequency import distinct_in_block, heavy_hitters, id_block
 
 
-def test_a_value_exactly_on_the_threshold_is_found_among_thousands_of_rare_ones(spark):
-    skewed = "CASE WHEN id % 100 = 0 THEN -1 WHEN id < 100 THEN -2 WHEN id % 2 = 1 THEN NULL ELSE id END AS skewed"
-    rows = spark.range(0, 10_000, 1, 7).selectExpr("id AS even", skewed)
-    assert rows_of(heavy_hitters(rows, rows.columns, Fraction(1, 100))) == [("skewed", -1, 100, 10_000)]
+def test_a_value_exactly_on_the_threshold_is_found_among_more_rare_ones_than_the_sketch_holds(spark):
+    skewed = "CASE WHEN id % 100 = 0 THEN -1 WHEN id < 900 THEN -2 WHEN id % 2 = 1 THEN NULL ELSE id END AS skewed"
+    rows = spark.range(0, 100_000, 1, 3).selectExpr("id AS even", skewed)
+    assert rows_of(heavy_hitters(rows, rows.columns, 0.01)) == [("skewed", -1, pytest.approx(1000, abs=50), 100_000)]
+    assert heavy_hitters(rows.where("id < 0"), rows.columns, 0.01).isEmpty()
+
+
+def test_blocks_count_distinct_ids_exactly(spark):
+    ids = [*range(-70, 70), *range(-200, 200, 7), 2**63 - 1, -(2**63), 2**63 - 1, None]
+    blocks = frame(spark, [(key,) for key in ids], id="bigint").groupBy(id_block("id")).agg(distinct_in_block("id"))
+    assert sum(count or 0 for _, count in rows_of(blocks)) == len(set(ids) - {None})

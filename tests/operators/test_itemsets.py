@@ -11,7 +11,8 @@ from tillhouse.operators.itemsets import frequent_sets
 @pytest.mark.parametrize("wide_baskets", [4, 5], ids=["few wide baskets", "a frequent set of forty"])
 def test_sets_equal_counting_every_combination(spark, wide_baskets):
     random = Random(2)
-    baskets = [random.sample(range(35, 47), random.randint(1, 6)) for _ in range(150)] + [list(range(40))] * wide_baskets
+    baskets = [random.sample(range(35, 47), random.randint(1, 6)) for _ in range(150)]
+    baskets += [list(range(40))] * wide_baskets
     counts = Counter(items for basket in baskets for size in (2, 3) for items in combinations(sorted(basket), size))
 
     found = frequent_sets(frame(spark, [(basket,) for basket in baskets], items="array<bigint>"), 5, 3)

@@ -39,12 +39,13 @@ def test_each_row_gets_the_highest_version_that_covers_its_day(spark, busiest):
     assert bag(found) == Counter((*probe, max(covering(versions, *probe), default=None)) for probe in probes)
 
 
-def test_month_ends_get_the_highest_version_that_covers_them(spark):
-    versions = draw_versions(40)
+@pytest.mark.parametrize("first", [date(2024, 1, 9), date(2019, 2, 1)], ids=["three months", "over five years"])
+def test_month_ends_get_the_highest_version_that_covers_them(spark, first):
+    versions, last = draw_versions(40), date(2024, 3, 31)
     snapshots = month_end_versions(
-        as_frame(spark, versions), key="key", columns=["number"], first_month=date(2024, 1, 9), last_month=date(2024, 3, 1)
+        as_frame(spark, versions), key="key", columns=["number"], first_month=first, last_month=last
     )
-    probes = [(key, day) for key in KEYS for day in (date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31))]
+    probes = [(key, day) for key in KEYS for day in DAYS if first <= day <= last and (day + timedelta(days=1)).day == 1]
     assert bag(snapshots) == Counter((*probe, max(found)) for probe in probes if (found := covering(versions, *probe)))
 
 

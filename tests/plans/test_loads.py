@@ -5,7 +5,21 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from tests.support import DataFolder, at, bag, customer, day, line, money, order, product, rows_of, save, sql_rows, staged
+from tests.support import (
+    DataFolder,
+    at,
+    bag,
+    customer,
+    day,
+    line,
+    money,
+    order,
+    product,
+    rows_of,
+    save,
+    sql_rows,
+    staged,
+)
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.loads import archive, customers, dimensions, sales, sources
 from tillhouse.sources.catalog import Catalog
@@ -61,7 +75,8 @@ def test_an_older_change_that_arrives_later_does_not_win(spark, data, root):
         return dict(people), dict(rows_of(sources.order_status_merge(spark, data.path, root), "order_id", "status"))
 
     data.add(customers=[customer(1), customer(2)], store_orders=[order(1, "2025-01-01"), order(2, "2025-01-01")])
-    data.add(customer_updates=[save(1, 1, "2025-03-01", city="New")], order_updates=[(1, 1, at("2025-03-01"), "returned")])
+    data.add(customer_updates=[save(1, 1, "2025-03-01", city="New")])
+    data.add(order_updates=[(1, 1, at("2025-03-01"), "returned")])
     assert merged() == ({1: "New", 2: "Ashmere"}, {1: "returned", 2: "completed"})
     data.add(
         customer_updates=[save(1 + key, key, "2025-02-01", city="Old") for key in (1, 2)],

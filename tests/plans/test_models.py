@@ -51,7 +51,8 @@ def test_lost_and_doubled_days_are_flagged_but_weekends_and_one_huge_order_are_n
     for time in (at("2025-01-06") + timedelta(days=n) for n in range(84)):
         usual = (60 if time.weekday() == 5 else 40) + time.day % 5
         for number in range({lost: 0, doubled_orders: 2 * usual}.get(time, usual)):
-            length = 400 if (time, number) == (huge_order, 0) else (3 + number % 3) * (2 if time == doubled_lines else 1)
+            length = (3 + number % 3) * (2 if time == doubled_lines else 1)
+            length += 400 if (time, number) == (huge_order, 0) else 0
             lines += [line(len(lines) + n, len(orders)) for n in range(length)]
             orders.append((len(orders), 1, 1, time, "completed", time))
 

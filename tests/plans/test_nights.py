@@ -51,7 +51,10 @@ def test_a_resumed_backfill_ends_like_a_single_night(spark, data, tmp_path):
             order(6, "2025-03-01 08:00", customer_id=2),
         ],
         order_lines=[*(line(key, key) for key in range(1, 7)), line(7, 3, quantity=0)],
-        customer_updates=[save(1, 2, "2025-03-01 09:00", segment="Loyalty"), save(2, 1, "2025-03-04", segment="Premium")],
+        customer_updates=[
+            save(1, 2, "2025-03-01 09:00", segment="Loyalty"),
+            save(2, 1, "2025-03-04", segment="Premium"),
+        ],
         order_updates=[(1, 1, at("2025-03-01 10:00"), "returned"), (2, 2, at("2025-03-03"), "completed")],
         staged_sales=[
             staged(7, order_id=3, quantity=2, amount="5.00", received="2025-03-01 11:00"),

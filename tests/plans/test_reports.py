@@ -8,6 +8,7 @@ import pytest
 from tests.support import physical_plan, rows_of, sql_rows
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.quality.constraints import quality_report
+from tillhouse.plans.quality.profiles import JOIN_COLUMNS, approx_hot_join_keys
 from tillhouse.plans.sales.baskets import QUANTILES, approx_order_value_quantiles
 from tillhouse.plans.sales.customers import customers_without_orders, top_customers_per_store
 from tillhouse.plans.sales.orders import customer_orders, largest_orders, orders_with_store, store_period_orders
@@ -67,6 +68,20 @@ def test_estimated_buyers_are_close_in_every_period(spark, sample_dir):
     assert estimated == [(*row[:3], pytest.approx(row[3], rel=0.03)) for row in exact]
 
 
+def test_every_key_with_one_percent_is_reported_with_a_close_count(spark, sample_dir):
+    statement = " UNION ALL ".join(
+        f"SELECT '{table.name}.{key}', {key}, count(*), (sum(count(*)) OVER ())::BIGINT FROM {table.name} GROUP BY 2"
+        for table, keys in JOIN_COLUMNS
+        for key in keys
+    )
+    exact = {row[:2]: row[2:] for row in sql_rows(sample_dir("sf0.1"), statement)}
+    found = {row[:2]: row[2:] for row in rows_of(approx_hot_join_keys(spark, sample_dir("sf0.1")))}
+    assert {key for key, (count, total) in exact.items() if count >= 0.01 * total} <= found.keys()
+    for key, (estimate, total) in found.items():
+        assert exact[key] == (pytest.approx(estimate, abs=0.0005 * total), total)
+        assert estimate >= 0.0075 * total
+
+
 def test_lookups_reach_the_scan_and_read_only_their_columns(spark, mixed):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(customer_id,42)" in physical_plan(customer_orders(spark, mixed.path))
@@ -79,7 +94,7 @@ def test_orders_and_lines_are_each_shuffled_once_and_lines_only_as_totals(spark,
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(region_month_revenue(spark, mixed.path))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["region", "order_id", "order_id"]
-    assert "partial_sum(line_amount" in plan
+    assert re.search(r"keys=\[order_id.*partial_sum\(.*line_amount", plan)
 
 
 def test_each_task_keeps_only_its_best_customers_before_the_shuffle_by_store(spark, mixed):

@@ -23,7 +23,8 @@ def files_of(spark, root, name):
 
 
 def test_refreshing_a_month_leaves_the_others_files_and_drops_empty_groups(spark, data, root):
-    data.add_shop().add(store_orders=[order(1, "2025-01-31"), order(2, "2025-02-01")], order_lines=[line(1, 1), line(2, 2)])
+    data.add_shop().add(store_orders=[order(1, "2025-01-31"), order(2, "2025-02-01")])
+    data.add(order_lines=[line(1, 1), line(2, 2)])
     shop, catalog = Extracts(spark, data.path), Catalog(spark, root)
     january, _ = refresh_monthly_summary(catalog, shop).folders
 

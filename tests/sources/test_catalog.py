@@ -10,7 +10,7 @@ from tillhouse.sources.catalog import Catalog, ConcurrentWrite
 from tillhouse.sources.table import Partitioning, SchemaMismatch, Table, Unique
 
 STOCK = Table("stock", {"id": "bigint not null", "units": "int"}, defaults={"units": 1})
-GUARDED = replace(STOCK, unique=[Unique(["id"])], checks={"units_positive": "units > 0"})
+GUARDED = replace(STOCK, unique=[Unique(["id"]), Unique(["units"])], checks={"units_positive": "units > 0"})
 BY_UNITS = replace(STOCK, partitioning=Partitioning("units"))
 BY_TENS = replace(STOCK, partitioning=Partitioning.by_id_range("id", ids_per_range=10))
 
@@ -55,7 +55,8 @@ def test_readers_see_a_release_whole_or_not_at_all(spark, root, catalog, stock):
     ("rows", "failures"),
     [
         ([(None, 1), (2, 0), (3, -1), (4, None)], {"id not null": 1, "units_positive": 2}),
-        ([(2, 1), (2, 2), (2, 3)], {"unique id": 1}),
+        ([(2, 1), (2, 2), (2, 3), (66, 4)], {"unique id": 2}),
+        ([(2, 7), (3, 7), (4, None), (5, None)], {"unique units": 1}),
     ],
 )
 def test_a_broken_constraint_drops_the_whole_release(spark, root, catalog, stock, rows, failures):

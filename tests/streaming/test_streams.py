@@ -59,7 +59,8 @@ def test_a_crash_within_a_batch_neither_loses_nor_doubles_it(spark, data, root,
 
 def test_a_late_save_splits_a_version_that_a_repeated_state_had_hidden(spark, data, root):
     def cities():
-        return [city for _, city in sorted(rows_of(stream_customer_versions(spark, data.path, root), "valid_from", "city"))]
+        versions = stream_customer_versions(spark, data.path, root)
+        return [city for _, city in sorted(rows_of(versions, "valid_from", "city"))]
 
     data.add(customer_updates=[save(1, 1, "2025-01-01"), save(2, 1, "2025-03-01")])
     assert cities() == ["Ashmere"]

@@ -23,7 +23,9 @@ def test_result_matches_sql(spark, mixed, name):
     assert [step for step in UNSCALABLE_STEPS if step in physical_plan(result)] == []
 
 
-@pytest.mark.parametrize("name", ["customer_change_detection", "orders_with_customer_at_sale", "price_drift_by_product"])
+@pytest.mark.parametrize(
+    "name", ["fact_version_repair", "orders_with_customer_at_sale", "price_drift_by_product", "star_revenue"]
+)
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, mixed, no_broadcasts, name):
     assert_matches_sql(JOBS[name](spark, mixed.path), JOBS[name], mixed.path)
 

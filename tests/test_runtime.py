@@ -1,7 +1,9 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
+from tillhouse.runtime.parquet import plain_timestamps
 from tillhouse.runtime.scratch import materialize, shared_folder
 from tillhouse.runtime.session import run_together, session_settings
 
@@ -29,6 +31,16 @@ def test_settings_are_put_back_after_an_error(spark):
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up", None)) == ("8", None)
 
 
+def test_overlapping_writers_keep_the_timestamp_setting_until_the_last_has_left(spark):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with session_settings(spark, {setting: "INT96"}), ExitStack() as first:
+        first.enter_context(plain_timestamps(spark))
+        with plain_timestamps(spark):
+            first.close()
+            assert spark.conf.get(setting) == "TIMESTAMP_MICROS"
+        assert spark.conf.get(setting) == "INT96"
+
+
 def test_all_steps_end_before_the_first_error_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

@@ -4,7 +4,16 @@ import pytest
 
 from tests.support import at, frame, rows_of
 from tillhouse.sources.catalog import Catalog
-from tillhouse.warehouse.audit import AUDIT, LOAD_STEP, RowCounts, Run, audited, latest_reject_rate, record_run, staleness
+from tillhouse.warehouse.audit import (
+    AUDIT,
+    LOAD_STEP,
+    RowCounts,
+    Run,
+    audited,
+    latest_reject_rate,
+    record_run,
+    staleness,
+)
 
 NOW = at("2025-12-01 06:00")
 
@@ -33,7 +42,10 @@ def test_a_run_shows_as_running_and_one_that_was_killed_is_closed_by_the_next(sp
 )
 def test_alerts_at_their_limits(spark, hours_ago, status, read, rejected, is_stale, rejects_alert):
     finished = NOW - timedelta(hours=hours_ago)
-    runs = [(1, "other_step", NOW, NOW, 1, 0, 1, "success"), (2, LOAD_STEP, finished, finished, read, 0, rejected, status)]
+    runs = [
+        (1, "other_step", NOW, NOW, 1, 0, 1, "success"),
+        (2, LOAD_STEP, finished, finished, read, 0, rejected, status),
+    ]
     audit = frame(spark, runs, **AUDIT.types)
     assert rows_of(staleness(audit, NOW), "should_alert") == [(is_stale,)]
     assert rows_of(latest_reject_rate(audit), "should_alert") == [(rejects_alert,)]

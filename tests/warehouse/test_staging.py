@@ -49,8 +49,9 @@ def test_clean_lines_are_not_published_without_their_dead_letters(spark, tills,
         if table is DEAD_LETTERS:
             raise ConnectionError
 
+    failing = Catalog(spark, root, after_write=stop)
     with pytest.raises(ConnectionError):
-        validate_staging(Catalog(spark, root, after_write=stop), Extracts(spark, tills.path), "monday", at("2025-09-02"))
+        validate_staging(failing, Extracts(spark, tills.path), "monday", at("2025-09-02"))
     assert [table.name for table in Catalog(spark, root).tables()] == [AUDIT.name]
 
 
@@ -68,8 +69,11 @@ def test_each_copy_of_a_bad_line_is_kept_exactly_as_json(spark, tills, root):
 
 
 def test_a_replay_releases_a_line_once_and_refiles_the_rest(spark, tills, root):
+    def replay():
+        return dict(rows_of(dead_letter_replay(spark, tills.path, root), "order_line_id", "violation"))
+
     staging_validation(spark, tills.path, root)
-    first, second = (dict(rows_of(dead_letter_replay(spark, tills.path, root), "order_line_id", "violation")) for _ in "12")
+    first, second = replay(), replay()
 
     assert (first[7], first[8]) == (None, "unknown_store")
     assert second == {key: rule for key, rule in first.items() if rule}

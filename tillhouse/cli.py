@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta, timezone
 from itertools import groupby
 from pathlib import Path
 from typing import get_args, get_origin, get_type_hints
@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; spark-submit supplies its own")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -79,10 +79,11 @@ def _add_job(parser: argparse.ArgumentParser, function: Job) -> None:
     """Offer each of the job's own parameters as an option of the type that it is annotated with."""
     parser.set_defaults(job=function)
     parser.add_argument("--data", required=True, help="the folder with the source tables")
-    hints = get_type_hints(function)
+    hints, now = get_type_hints(function), datetime.now(timezone.utc)
+    clock = {"as_of": now, "today": now.date()}
     for parameter in _job_parameters(function):
         flag, hint = f"--{parameter.name.replace('_', '-')}", hints[parameter.name]
-        shared = {"default": parameter.default, "help": "default: %(default)s"}
+        shared = {"default": clock.get(parameter.name, parameter.default), "help": "default: %(default)s"}
         if hint is bool:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
         else:

@@ -19,7 +19,11 @@ def match_key(text: Column | str, *placeholders: str) -> Column:
     return F.when(~plain.isin("", *placeholders), plain)
 
 
+def one_field(text: Column | str, separator: str) -> Column:
+    """Text that is safe in a delimited line: line breaks and separators become spaces."""
+    return F.translate(text, f"{separator}\r\n", "   ")
+
+
 def delimited_line(fields: list[Column], separator: str) -> Column:
-    """Fields joined into one line. A null is left empty; line breaks and separators within become spaces."""
-    flat = (F.coalesce(F.translate(field.cast("string"), f"{separator}\r\n", "   "), F.lit("")) for field in fields)
-    return F.concat_ws(separator, *flat)
+    """Fields joined into one line, in which a null keeps its place as an empty field."""
+    return F.concat_ws(separator, *(F.coalesce(field.cast("string"), F.lit("")) for field in fields))

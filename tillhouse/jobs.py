@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import midnight
 
-# No job reads the machine's clock, so any run can be repeated. These are the defaults of their clock
-# parameters; a scheduler passes the day that it runs for.
+# Batch jobs take their clock as the parameter ``today`` or ``as_of``, so any run can be repeated. These
+# are the defaults in Python; the command line passes the present time instead.
 TODAY = date(2025, 12, 1)
 NOW = midnight(TODAY)
 

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime.scratch import cached
+from tillhouse.runtime.scratch import materialize
 
 
 def with_cluster(points: DataFrame, column: str, *, clusters: int, seed: int, passes: int) -> DataFrame:
@@ -15,9 +15,9 @@ def with_cluster(points: DataFrame, column: str, *, clusters: int, seed: int, pa
     Equal points become one weighted point. That shrinks every pass, and it guarantees the distinct
     starting centres without which MLlib fails. Features should be scaled to about unit size.
     """
-    with cached(points.groupBy("features").count()) as distinct:
-        count = min(clusters, distinct.count())
-        if count < 2:
-            return points.withColumn(column, F.lit(0))
-        search = KMeans(k=count, seed=seed, maxIter=passes, tol=0.02, initMode="random", weightCol="count")
-        return search.fit(distinct).setPredictionCol(column).transform(points)
+    distinct = materialize(points.groupBy("features").count())
+    count = min(clusters, distinct.count())
+    if count < 2:
+        return points.withColumn(column, F.lit(0))
+    search = KMeans(k=count, seed=seed, maxIter=passes, tol=0.02, initMode="random", weightCol="count")
+    return search.fit(distinct).setPredictionCol(column).transform(points)

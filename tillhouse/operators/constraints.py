@@ -24,7 +24,8 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """
     results = ", ".join(f"'{name}', count_if(NOT ({rule}))" for name, rule in rules.items())
     totals = rows.selectExpr("count(*) AS checked", f"map({results}) AS results")
-    return totals.selectExpr("checked", "explode(results) AS (check_name, failed)").select("check_name", "checked", "failed")
+    checks = totals.selectExpr("checked", "explode(results) AS (check_name, failed)")
+    return checks.select("check_name", "checked", "failed")
 
 
 def missing_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -1,43 +1,40 @@
-"""The values that dominate a column, found without counting all the others."""
+"""Counting the values of large columns without shuffling every one of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A frequent-items sketch of this size overestimates a count by less than 0.05% of all rows.
+TRACKED_VALUES = 6000
 
-def frequent_candidates(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str, list]:
-    """Per column, at most ``1 / share`` values, among them all that more than that share of rows hold.
-
-    This takes one pass with a summary of fixed size per task, and no shuffle of the rows.
-    """
-    return dict(zip(columns, rows.freqItems(list(columns), share).first()))
 
+def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """Each non-null ``value`` of a ``column`` whose estimated ``count`` is at least a share of the ``total`` rows.
 
-def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: Fraction) -> DataFrame:
-    """Each ``value`` of a whole-number ``column`` that at least a share of the ``total`` rows hold.
-
-    A second pass gives the candidates their exact ``count``, so the many rare values are never shuffled.
+    This takes one pass, in which each task keeps a sketch of fixed size. The columns must have one type,
+    and the share must be well above the sketch's error.
     """
-    total = rows.count()
-    candidates = frequent_candidates(rows, columns, float(share) / 2)
-    entries = [
-        f"named_struct('column', '{name}', 'value', IF(`{name}` IN ({_sql_list(values)}), `{name}`, NULL))"
-        for name, values in candidates.items()
-    ]
+    sketches = ", ".join(f"'{name}', approx_top_k(`{name}`, {ceil(1 / share)}, {TRACKED_VALUES})" for name in columns)
     return (
-        rows.selectExpr(f"inline(array({', '.join(entries)}))")
-        .dropna(subset="value")
-        .groupBy("column", "value")
-        .count()
-        .where(F.col("count") >= ceil(share * total))
-        .withColumn("total", F.lit(total).cast("bigint"))
+        rows.selectExpr(f"map({sketches}) AS tops", "count(*) AS total")
+        .selectExpr("explode(tops) AS (column, top)", "total")
+        .selectExpr("column", "inline(top) AS (value, count)", "total")
+        .where(f"value IS NOT NULL AND count >= total * {share}")
     )
 
 
-def _sql_list(numbers: Sequence[int | None]) -> str:
-    return ", ".join(str(number) for number in numbers if number is not None) or "NULL"
+def id_block(key: str) -> Column:
+    """Groups a whole-number id with its 63 neighbours, for ``distinct_in_block``."""
+    return F.shiftright(key, 6)
+
+
+def distinct_in_block(key: str) -> Column:
+    """The exact number of distinct ids in a group by ``id_block``, from one bit per id.
+
+    Summed over the blocks this is a count of distinct ids that shuffles up to 64 times fewer rows.
+    """
+    return F.expr(f"bit_count(bit_or(shiftleft(1L, CAST(`{key}` & 63 AS int))))")

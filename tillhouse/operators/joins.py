@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frequency import frequent_candidates
+from tillhouse.operators.frequency import heavy_hitters
 from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 
 # A key is salted from this share of the rows on, so at most 1 / HOT_SHARE keys ever are.
 HOT_SHARE = 0.005
 
+# Hot keys are looked for in a sample. That decides only which task a row goes to, never the result.
+_SAMPLED_SHARE = 0.02
+
 # Salts are hashed to tasks; several per task even out the collisions.
 SALTS_PER_TASK = 4
 
@@ -49,7 +52,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     spreads exact copies too. A retried task gives its rows the same salt again, as a random one would not.
     """
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot = frequent_candidates(rows.selectExpr(f"{fingerprint} AS key"), ["key"], HOT_SHARE)["key"]
+    sample = rows.select(keys).sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{fingerprint} AS key")
+    hot = [row.value for row in heavy_hitters(sample, ["key"], HOT_SHARE).collect()]
     if not hot:
         return rows.join(table, keys, how)
     is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})")

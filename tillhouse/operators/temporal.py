@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, next_month
+from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.runtime.scratch import materialize
@@ -17,6 +17,7 @@ from tillhouse.runtime.scratch import materialize
 SHORT_HISTORY = 32
 
 _WHOLE_HISTORY = -1
+_MONTHS_PER_NUMBER = 60
 
 
 def attach_version(
@@ -89,27 +90,32 @@ def month_end_versions(
 ) -> DataFrame:
     """One row per key and ``month_end`` that a version covers, with that version's ``columns``.
 
-    Of overlapping versions, the one that is highest in ``columns`` wins. Versions that cover the same
-    month ends are reduced to their winner first, which bounds each key's list by the number of months,
-    and rows are multiplied by the months only after the last shuffle.
+    Of overlapping versions, the one that is highest in ``columns`` wins. The months that a version covers
+    are bits of a number, from which those of higher versions are cleared. Versions with equal bits are
+    reduced to their winner first, so a key's window is short, and rows multiply only after the last shuffle.
     """
-    start, end = first_month.replace(day=1), next_month(last_month)
-    months = (end.year - start.year) * 12 + end.month - start.month
-    # A version covers a month's last day exactly if its bounds, cut back to month starts, cover the first.
-    spans = versions.select(
-        key,
-        F.struct(*columns).alias("version"),
-        F.greatest(F.trunc("valid_from", "month"), F.lit(start)).alias("valid_from"),
-        F.least(F.trunc("valid_to", "month"), F.lit(end)).alias("valid_to"),
-    ).where(F.col("valid_from") < F.col("valid_to"))
+    start = F.lit(first_month.replace(day=1))
+    months = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
+    block = min(months, _MONTHS_PER_NUMBER)
+
+    def months_before(day: str) -> Column:
+        """Bits for the block's months that end before a day."""
+        count = F.least(_month_number(day) - _month_number(start), F.lit(months)) - F.col("_offset")
+        within_block = F.least(F.greatest(count, F.lit(0)), F.lit(block))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), within_block) - 1
+
+    month_end = F.last_day(F.add_months(start, F.col("_offset") + F.col("_month")))
+    higher = Window.partitionBy(key, "_offset").orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        spans.groupBy(key, "valid_from", "valid_to")
-        .agg(F.max("version").alias("version"))
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("version", "valid_from", "valid_to")).alias("_spans"))
-        .withColumn("_month", F.explode(F.array(*(F.add_months(F.lit(start), n) for n in range(months)))))
-        .select(key, "_month", F.inline(F.array_compact(F.array(_highest_covering("_spans", F.col("_month"))))))
-        .select(key, F.last_day("_month").alias("month_end"), *columns)
+        versions.withColumn("_offset", F.explode(F.lit(list(range(0, months, block)))))
+        .withColumn("_covered", months_before("valid_to") - months_before("valid_from"))
+        .where("_covered > 0")
+        .groupBy(key, "_offset", "_covered")
+        .agg(F.max(F.struct(*columns)).alias("version"))
+        .withColumn("_won", F.col("_covered").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("_covered").over(higher)))))
+        .withColumn("_month", F.explode(F.sequence(F.lit(0), F.lit(block - 1))))
+        .where("getbit(_won, _month) = 1")
+        .select(key, month_end.alias("month_end"), "version.*")
     )
 
 

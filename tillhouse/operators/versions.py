@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import OPEN_END
 from tillhouse.functions.rows import differs
+from tillhouse.operators.constraints import require_passing
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import update_where
 from tillhouse.operators.numbering import assign_keys, highest_key
@@ -97,3 +98,9 @@ def versions_from_states(states: DataFrame, rules: Versioning) -> DataFrame:
             **refreshed,
         }
     )
+
+
+def require_one_current(versions: DataFrame, rules: Versioning) -> None:
+    """Raise ``ConstraintViolation`` unless every member has exactly one current version."""
+    faulty = versions.groupBy(rules.natural_key).agg(F.count_if("is_current").alias("current")).where("current != 1")
+    require_passing({f"one current version per {rules.natural_key}": faulty.count()}, "the history")

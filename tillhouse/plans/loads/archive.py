@@ -41,7 +41,8 @@ def _staged_facts(data: Extracts) -> DataFrame:
     usable = lookup(usable, data.stores.select("store_id"), "store_id", "left_semi")
     usable = lookup(usable, data.products.select("product_id"), "product_id", "left_semi")
     keyed = attach_version(usable, data.archive_customers, key="customer_id", day="sale_day", columns=["customer_key"])
-    first = earliest_per_key(keyed.dropna(subset="customer_key"), ["order_line_id"], ["received_at", *STAGED_SALES.columns])
+    covered = keyed.dropna(subset="customer_key")
+    first = earliest_per_key(covered, ["order_line_id"], ["received_at", *STAGED_SALES.columns])
     return first.withColumns(
         {"date_key": date_key("sale_day"), "product_key": F.col("product_id"), "store_key": F.col("store_id")}
     )

@@ -13,18 +13,25 @@ from tillhouse.jobs import job
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import update_from
 from tillhouse.operators.numbering import highest_key, number_rows
-from tillhouse.operators.versions import supersede, versions_to_open
+from tillhouse.operators.versions import require_one_current, supersede, versions_to_open
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import ARCHIVE_CUSTOMERS, Extracts
 from tillhouse.sources.table import Table
 from tillhouse.warehouse.customers import CUSTOMER_VERSIONING, apply_feed, customer_versions, first_order_days
-from tillhouse.warehouse.model import ONE_CURRENT_CUSTOMER, VALIDITY
+from tillhouse.warehouse.model import VALIDITY
 from tillhouse.warehouse.orders import CHANGE_ORDER
 
 # The day on which the customer list was extracted.
 EXTRACT_DAY = date(2025, 1, 1)
 
+CHANGE_FLAGS = {
+    "city_changed": "city",
+    "segment_changed": "segment",
+    "name_changed": "full_name",
+    "email_changed": "email",
+}
+
 CUSTOMER_HISTORY = Table(
     "customer_history",
     {
@@ -36,7 +43,6 @@ CUSTOMER_HISTORY = Table(
         "segment": "string not null",
         **VALIDITY,
     },
-    unique=[ONE_CURRENT_CUSTOMER],
 )
 
 CONTACTS_OVERWRITTEN = replace(
@@ -48,14 +54,13 @@ CONTACTS_OVERWRITTEN = replace(
 def customer_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge: which current versions differ from the extract, and does that call for a new version?"""
     data = Extracts(spark, data_dir)
-    flags = {"city_changed": "city", "segment_changed": "segment", "name_changed": "full_name", "email_changed": "email"}
-    extract = data.customers.selectExpr("customer_id", *(f"{name} AS new_{name}" for name in flags.values()))
+    extract = data.customers.selectExpr("customer_id", *(f"{name} AS new_{name}" for name in CHANGE_FLAGS.values()))
     return (
         lookup(data.archive_customers.where("is_current"), extract, "customer_id", "inner")
-        .withColumns({flag: differs(F.col(name), F.col(f"new_{name}")) for flag, name in flags.items()})
-        .where(" OR ".join(flags))
+        .withColumns({flag: differs(F.col(name), F.col(f"new_{name}")) for flag, name in CHANGE_FLAGS.items()})
+        .where(" OR ".join(CHANGE_FLAGS))
         .withColumn("needs_version", F.col("city_changed") | F.col("segment_changed"))
-        .select("customer_key", "customer_id", "new_city", "new_segment", *flags, "needs_version")
+        .select("customer_key", "customer_id", "new_city", "new_segment", *CHANGE_FLAGS, "needs_version")
     )
 
 
@@ -86,7 +91,8 @@ def customer_history_rebuild(spark: SparkSession, data_dir: str, root: str | Non
     start = F.when(F.col("version") == 1, F.least("signup_date", "first_order_day")).otherwise(F.col("valid_from"))
     versions = customer_versions(data.customers, data.customer_updates)
     dated = versions.join(first_order_days(data.orders), "customer_id", "left").withColumn("valid_from", start)
-    catalog.replace(CUSTOMER_HISTORY, dated)
+    with catalog.release():
+        require_one_current(catalog.replace(CUSTOMER_HISTORY, dated).read(), CUSTOMER_VERSIONING)
     return catalog.read(CUSTOMER_HISTORY)
 
 

@@ -24,7 +24,12 @@ UNCOVERED_DAYS = Table("uncovered_order_days", {"day": "date", "orders": "bigint
 
 @job
 def dim_date_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, *, first: date = CALENDAR_START, last: date = CALENDAR_END
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    *,
+    first: date = CALENDAR_START,
+    last: date = CALENDAR_END,
 ) -> DataFrame:
     """Fill the date dimension, and list in ``uncovered_order_days`` the days of sale that it has no row for."""
     catalog = Catalog(spark, root)
@@ -34,7 +39,7 @@ def dim_date_build(
     uncovered = missing_parents(order_days, "day", catalog.read(DIM_DATE).select("full_date"))
     report = catalog.replace(UNCOVERED_DAYS, uncovered.toDF(*UNCOVERED_DAYS.columns))
     if report.count:
-        log.warning("%d days with orders are outside the calendar; see %s", report.count, *catalog.paths(UNCOVERED_DAYS))
+        log.warning("%d days with orders are outside the calendar; see %s", report.count, report.folders[0])
     return catalog.read(DIM_DATE)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import midnight, utc_day, within
 from tillhouse.jobs import TODAY, job
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import latest_per_key, union_all, update_where
+from tillhouse.operators.merge import latest_per_key, union_all, update_from
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
@@ -63,10 +63,14 @@ def corrected_lines(known: Extracts, orders: DataFrame) -> DataFrame:
     keys = ["order_id", "order_line_id"]
     staged = lookup(known.staged_sales, orders.select("order_id"), "order_id", "left_semi")
     valid = classify(materialize(staged), known).where("violation IS NULL").select(*keys, "received_at", *CORRECTABLE)
-    latest = latest_per_key(valid, keys, ["received_at"]).select(*keys, F.struct(*CORRECTABLE).alias("till"))
-    paired = lines_near(known.lines, orders).join(latest, keys, "left")
-    assignments = {name: F.col(f"till.{name}") for name in CORRECTABLE}
-    return materialize(update_where(paired, F.col("till").isNotNull(), assignments).drop("till"))
+    lines, values = lines_near(known.lines, orders), F.struct(*CORRECTABLE)
+    corrections = (
+        latest_per_key(valid, keys, ["received_at"])
+        .join(lines.select(*keys, values.alias("as_ordered")), keys)
+        .where(values != F.col("as_ordered"))
+        .select("order_line_id", *CORRECTABLE)
+    )
+    return update_from(lines, materialize(corrections), "order_line_id")
 
 
 def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
@@ -76,8 +80,8 @@ def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
     with load_run(catalog, until) as run:
         load_dimensions(catalog, known, night, from_change_feed=True)
         orders = materialize(touched_orders(data, since, until))
-        registered = catalog.read(DIM_CUSTOMER).where("is_current")
-        run.counts = restate_facts(catalog, orders, corrected_lines(known.replacing(customers=registered), orders), night)
+        lines = corrected_lines(known.replacing(customers=catalog.read(DIM_CUSTOMER).where("is_current")), orders)
+        run.counts = restate_facts(catalog, orders, lines, night)
 
 
 def night_after_last_arrival(data: Extracts) -> date | None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, midnight, utc, utc_day, within
 from tillhouse.functions.money import total
 from tillhouse.jobs import NOW, TODAY, job
+from tillhouse.operators.frequency import distinct_in_block, id_block
 from tillhouse.operators.merge import union_all
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
@@ -46,7 +47,9 @@ def warehouse_initial_load(
     load_warehouse(catalog, Extracts(spark, data_dir), as_of)
 
     star = Star(catalog)
-    customer, product, store = ["customer_id", "segment", "valid_from"], ["product_id", "category"], ["store_id", "region"]
+    customer = ["customer_id", "segment", "valid_from"]
+    product = ["product_id", "category"]
+    store = ["store_id", "region"]
     measures = ["quantity", "unit_price", "line_amount"]
     return (
         star.describe(star.facts, customer=customer, product=product, store=store)
@@ -122,6 +125,15 @@ def warehouse_run_audit(
     return audit.join(totals, "run_id", "left").orderBy("run_id")
 
 
+def _daily_control_totals(facts: DataFrame) -> DataFrame:
+    """Per day, the facts' number and revenue beside their numbers of distinct lines and keys."""
+    days = facts.groupBy("date_key").agg(F.count("*").alias("fact_rows"), total("line_amount").alias("revenue"))
+    for key, name in (("order_line_id", "distinct_lines"), ("sales_key", "distinct_keys")):
+        blocks = facts.groupBy("date_key", id_block(key)).agg(distinct_in_block(key).alias(name))
+        days = days.join(blocks.groupBy("date_key").agg(F.sum(name).alias(name)), "date_key")
+    return days.select("date_key", "fact_rows", "distinct_lines", "distinct_keys", "revenue")
+
+
 def _interrupt_after_facts(table: Table) -> None:
     if table is FACT_SALES:
         raise LoadInterrupted("stopped after writing the facts, before moving the mark")
@@ -147,17 +159,13 @@ def warehouse_load_restart(
         load(Catalog(spark, prepared.root, after_write=_interrupt_after_facts), data)
     restarted = Catalog(spark, prepared.root)
     load(restarted, data)
-
-    return restarted.read(FACT_SALES).groupBy("date_key").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("order_line_id").alias("distinct_lines"),
-        F.count_distinct("sales_key").alias("distinct_keys"),
-        total("line_amount").alias("revenue"),
-    )
+    return _daily_control_totals(restarted.read(FACT_SALES))
 
 
 @job
-def load_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None, *, as_of: datetime = NOW) -> DataFrame:
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, as_of: datetime = NOW
+) -> DataFrame:
     """Load the warehouse, then account for every sold line of the source by month and ``outcome``.
 
     The outcome is ``loaded`` or the reason for its quarantine. Whatever the source has more or less of
@@ -175,9 +183,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str, root: str | None = N
     )
     # Each stored line is booked under its outcome and against the source's total.
     booked = stored.selectExpr("date_key", "stack(2, outcome, 1L, line_amount, 'unaccounted', -1L, -line_amount)")
-    source = completed_orders(data.orders, data.lines).select(day_key, F.lit("unaccounted"), "line_count", "order_total")
+    sold = completed_orders(data.orders, data.lines)
     return (
-        booked.union(source)
+        booked.union(sold.select(day_key, F.lit("unaccounted"), "line_count", "order_total"))
         .toDF("date_key", "outcome", "line_count", "amount")
         .groupBy(F.expr("CAST(date_key div 100 AS int) AS sale_month"), "outcome")
         .agg(F.sum("line_count").alias("line_count"), total("amount").alias("amount"))

@@ -75,8 +75,8 @@ def merge_status_changes(catalog: Catalog, orders: DataFrame, lines: DataFrame)
         .agg(F.sum("sign").alias("sign"))
         .where("sign != 0")
     )
-    inserts, deletes = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
-    catalog.merge(SOLD_LINES, changes, lambda rows: rows.join(deletes, "order_line_id", "left_anti").unionByName(inserts))
+    new, gone = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
+    catalog.merge(SOLD_LINES, changes, lambda rows: rows.join(gone, "order_line_id", "left_anti").unionByName(new))
     return changes.selectExpr(
         "order_line_id",
         "order_id",

@@ -73,7 +73,8 @@ def _reload(catalog: Catalog, table: Table, rows: DataFrame) -> DataFrame:
         requirements[f"{key}_exists"] = F.col(f"{key}_exists")
 
     judged = checked.select(*table.columns, first_violation(requirements).alias("broken_constraint"))
-    write = catalog.replace(replace(table, unique=()), judged, "broken_constraint IS NOT NULL" if requirements else None)
+    already_verified = replace(table, unique=())
+    write = catalog.replace(already_verified, judged, "broken_constraint IS NOT NULL" if requirements else None)
     if requirements:
         catalog.replace(rejects_of(table), write.rejected.withColumn("raw_row", row_to_json(table.columns)))
     return catalog.read(table).selectExpr(
@@ -141,8 +142,10 @@ def order_status_merge(spark: SparkSession, data_dir: str, root: str | None = No
     else:
         copy = CURRENT_ORDERS.conform(data.orders.withColumn("previous_status", F.col("status")))
         catalog.replace(CURRENT_ORDERS, updated(copy))
-    return catalog.read(CURRENT_ORDERS).selectExpr(
-        "order_id", "customer_id", "store_id", "order_ts", "previous_status", "status", "changed_at AS status_changed_at"
+    return (
+        catalog.read(CURRENT_ORDERS)
+        .select("order_id", "customer_id", "store_id", "order_ts", "previous_status", "status", "changed_at")
+        .withColumnRenamed("changed_at", "status_changed_at")
     )
 
 

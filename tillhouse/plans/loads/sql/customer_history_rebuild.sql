@@ -1,14 +1,16 @@
 -- Numbered customer versions from the extract and each day's last save.
 WITH states AS (
     (
-        SELECT DISTINCT ON (customer_id, day) * EXCLUDE (update_id, changed_at), (changed_at AT TIME ZONE 'UTC')::DATE AS day
+        SELECT DISTINCT ON (customer_id, day) * EXCLUDE (update_id, changed_at),
+            (changed_at AT TIME ZONE 'UTC')::DATE AS day
         FROM customer_updates
         ORDER BY changed_at DESC, update_id DESC
     )
     UNION ALL
     SELECT *, DATE '-infinity' FROM customers
 ), openings AS (
-    FROM states QUALIFY [city, segment] IS DISTINCT FROM lag([city, segment]) OVER (PARTITION BY customer_id ORDER BY day)
+    FROM states
+    QUALIFY [city, segment] IS DISTINCT FROM lag([city, segment]) OVER (PARTITION BY customer_id ORDER BY day)
 ), first_orders AS (
     SELECT customer_id, min(order_ts AT TIME ZONE 'UTC')::DATE AS first_order FROM store_orders GROUP BY ALL
 )

@@ -11,5 +11,6 @@ SELECT strftime(d, '%Y%m%d')::INTEGER AS date_key, d AS full_date,
     strftime(d, '%Y-%m') AS year_month, day(d)::INTEGER AS day_of_month, dayofyear(d)::INTEGER AS day_of_year,
     week(d)::INTEGER AS week_of_year, isodow(d)::INTEGER AS day_of_week, dayname(d) AS day_name,
     isodow(d) > 5 AS is_weekend, (year(d) - (month(d) = 1)::INTEGER)::INTEGER AS fiscal_year,
-    ((month(d) + 10) % 12 // 3 + 1)::INTEGER AS fiscal_quarter, holiday IS NOT NULL AS is_holiday, holiday AS holiday_name
+    ((month(d) + 10) % 12 // 3 + 1)::INTEGER AS fiscal_quarter, holiday IS NOT NULL AS is_holiday,
+        holiday AS holiday_name
 FROM days

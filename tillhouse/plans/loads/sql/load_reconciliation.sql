@@ -17,5 +17,6 @@ SELECT sale_month,
         ELSE 'loaded'
     END AS outcome,
     count(*) AS line_count, sum(line_amount)::DECIMAL(22, 2) AS amount
-FROM sold LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id) LEFT JOIN stores USING (store_id)
+FROM sold LEFT JOIN customers USING (customer_id) LEFT JOIN products USING (product_id)
+    LEFT JOIN stores USING (store_id)
 GROUP BY ALL

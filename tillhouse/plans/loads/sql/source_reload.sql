@@ -4,7 +4,8 @@ WITH good_products AS (
 ), good_orders AS (
     FROM store_orders SEMI JOIN customers USING (customer_id) SEMI JOIN stores USING (store_id)
 ), good_lines AS (
-    FROM order_lines SEMI JOIN good_orders USING (order_id) SEMI JOIN good_products USING (product_id) WHERE quantity > 0
+    FROM order_lines SEMI JOIN good_orders USING (order_id) SEMI JOIN good_products USING (product_id)
+    WHERE quantity > 0
 ), counts (table_name, rows_read, rows_loaded) AS (
     SELECT 'customers', count(*), count(*) FROM customers
     UNION ALL SELECT 'stores', count(*), count(*) FROM stores

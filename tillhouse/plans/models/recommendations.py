@@ -19,7 +19,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
 from tillhouse.operators.clustering import with_cluster
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import cached, materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.extracts import Extracts
 from tillhouse.warehouse.orders import completed_lines
 
@@ -30,15 +30,22 @@ TASTE_SLOTS = 2**13
 PRIOR_CUSTOMERS = 20
 
 
-def purchases(data: Extracts, train_until: datetime) -> DataFrame:
-    """Each listed customer and listed product that they bought, ``early`` or ``later`` than a time, or both."""
+def purchase_histories(data: Extracts, train_until: datetime) -> DataFrame:
+    """Each listed customer's listed products ``owned`` before a time, if any, and those bought ``later``.
+
+    These are sets, so even the walk-in account's are no longer than the catalogue.
+    """
     orders = data.orders.withColumn("early", within("order_ts", None, train_until))
-    orders = lookup(orders, data.customers.select("customer_id"), "customer_id", "left_semi")
     lines = lookup(data.lines, data.products.select("product_id"), "product_id", "left_semi")
     return (
         completed_lines(orders, lines, "customer_id", "early")
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("bool_or(early) AS early"), F.expr("bool_or(NOT early) AS later"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("collect_set(product_id) FILTER (WHERE early) AS owned"),
+            F.expr("collect_set(product_id) FILTER (WHERE NOT early) AS later"),
+        )
+        .where("size(owned) > 0")
+        .join(data.customers.select("customer_id"), "customer_id")
     )
 
 
@@ -80,21 +87,10 @@ def product_recommendations(
 ) -> DataFrame:
     """Suggest to every buyer the products that similar buyers own and they do not, best first.
 
-    Only purchases before ``train_until`` are learned from; ``bought_later`` tells whether a suggestion came
-    true. A customer's list of distinct listed products is never longer than the catalogue.
+    Only purchases before ``train_until`` are learned from; ``bought_later`` marks the suggestions that came true.
     """
-    histories = (
-        purchases(Extracts(spark, data_dir), train_until)
-        .groupBy("customer_id")
-        .agg(
-            F.expr("collect_list(product_id) FILTER (WHERE early) AS owned"),
-            F.expr("collect_list(product_id) FILTER (WHERE later AND NOT early) AS discovered"),
-        )
-        .where("size(owned) > 0")
-    )
-    with cached(histories):
-        shoppers = materialize(taste_groups(histories, groups, seed))
-
+    histories = materialize(purchase_histories(Extracts(spark, data_dir), train_until))
+    shoppers = materialize(taste_groups(histories, groups, seed))
     shelves = (
         group_rankings(shoppers, groups)
         .groupBy("taste")
@@ -104,6 +100,7 @@ def product_recommendations(
     unowned = F.array_except(F.slice("shelf", 1, F.size("owned") + count), "owned")
     return (
         lookup(shoppers, materialize(shelves), "taste", "inner")
-        .select("customer_id", "discovered", F.posexplode(F.slice(unowned, 1, count)).alias("index", "product_id"))
-        .selectExpr("customer_id", "index + 1 AS position", "product_id", "array_contains(discovered, product_id) AS bought_later")
+        .select("customer_id", "later", F.posexplode(F.slice(unowned, 1, count)).alias("index", "product_id"))
+        .withColumns({"position": F.col("index") + 1, "bought_later": F.array_contains("later", F.col("product_id"))})
+        .select("customer_id", "position", "product_id", "bought_later")
     )

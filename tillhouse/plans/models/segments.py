@@ -34,7 +34,11 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
     buyers = materialize(
         completed_orders(data.orders, data.lines)
         .groupBy("customer_id")
-        .agg(utc_day(F.max("order_ts")).alias("last_day"), F.count("*").alias("orders"), total("order_total").alias("revenue"))
+        .agg(
+            utc_day(F.max("order_ts")).alias("last_day"),
+            F.count("*").alias("orders"),
+            total("order_total").alias("revenue"),
+        )
         .join(data.customers.select("customer_id", "segment"), "customer_id")
     )
     (newest,) = buyers.agg(F.max("last_day")).first()

@@ -69,7 +69,11 @@ def store_revenue_forecast(
     stores = data.stores.select("store_id")
     daily = materialize(revenue_by_day(completed_orders(data.orders, data.lines), "store_id").join(stores, "store_id"))
     history = daily.where(F.col("day") < first_day).withColumns(
-        {"age": F.datediff(F.lit(first_day), "day"), "weekday": F.weekday("day"), "amount": F.col("revenue").cast("double")}
+        {
+            "age": F.datediff(F.lit(first_day), "day"),
+            "weekday": F.weekday("day"),
+            "amount": F.col("revenue").cast("double"),
+        }
     )
     last_week = history.where("age <= 7").selectExpr("store_id", "weekday", "revenue AS last_week")
     forecast = _weekly_level(history, days) * F.col("store_id_share") * F.col("weekday_share")

@@ -32,7 +32,14 @@ from tillhouse.sources.extracts import (
     STAGED_SALES,
     Extracts,
 )
-from tillhouse.warehouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_PROMOTION, DIM_STORE, ONE_CURRENT_CUSTOMER
+from tillhouse.warehouse.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_PROMOTION,
+    DIM_STORE,
+    ONE_CURRENT_CUSTOMER,
+)
 from tillhouse.warehouse.star import Archive, Star
 
 
@@ -81,7 +88,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the quantities, prices, amounts and statuses that are out of range. Nulls are another check's job."""
     data = Extracts(spark, data_dir)
-    checked = [(STAGED_SALES, SALE_CHECKS), (ARCHIVE_SALES, SALE_CHECKS), (ORDERS, ORDER_CHECKS), (RUN_AUDIT, RUN_CHECKS)]
+    checked = [
+        (STAGED_SALES, SALE_CHECKS),
+        (ARCHIVE_SALES, SALE_CHECKS),
+        (ORDERS, ORDER_CHECKS),
+        (RUN_AUDIT, RUN_CHECKS),
+    ]
     results = {table.name: broken_rules(data.read(table), rules) for table, rules in checked}
     return with_status(_stacked("table_name", results)).withColumnRenamed("check_name", "rule")
 

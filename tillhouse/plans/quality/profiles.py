@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +53,11 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_hot_join_keys(spark: SparkSession, data_dir: str, *, share: Fraction = Fraction(1, 100)) -> DataFrame:
-    """Find the customers, stores, orders and products that hold enough of a table's rows to unbalance a join."""
+def approx_hot_join_keys(spark: SparkSession, data_dir: str, *, share: float = 0.0075) -> DataFrame:
+    """Find the customers, stores, orders and products that hold enough of a table's rows to unbalance a join.
+
+    The counts are estimates. The default share leaves room for their error, so no key with 1% is missed.
+    """
     data = Extracts(spark, data_dir)
     return union_all(
         heavy_hitters(data.read(table), columns, share)

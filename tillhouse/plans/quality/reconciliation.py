@@ -40,7 +40,9 @@ def price_drift_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def staging_source_reconciliation(spark: SparkSession, data_dir: str, *, since: datetime = utc(2025, 9, 1)) -> DataFrame:
+def staging_source_reconciliation(
+    spark: SparkSession, data_dir: str, *, since: datetime = utc(2025, 9, 1)
+) -> DataFrame:
     """List the lines that only the tills or only the order system know, or that they disagree about.
 
     The order system's side is its completed orders from ``since``. The sides are stacked and counted
@@ -81,9 +83,9 @@ def late_orders_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = sales.withColumn("arrival_day", utc_day("recorded_at"))
     earlier_days = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(F.max("latest").over(earlier_days), instant(FIRST_MARK))
-    marks = sales.groupBy("arrival_day").agg(F.max("order_ts").alias("latest")).select("arrival_day", mark.alias("mark"))
+    days = sales.groupBy("arrival_day").agg(F.max("order_ts").alias("latest"))
     return (
-        lookup(sales, materialize(marks), "arrival_day", "inner")
+        lookup(sales, materialize(days.withColumn("mark", mark)), "arrival_day", "inner")
         .where("order_ts <= mark")
         .select("order_id", "store_id", "order_ts", "recorded_at", "mark", "line_count", "order_total")
         .withColumnRenamed("order_total", "lost_revenue")

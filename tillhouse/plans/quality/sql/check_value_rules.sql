@@ -14,7 +14,8 @@ WITH results (table_name, rule, checked, failed) AS (
     SELECT 'archive_fact_sales', 'line_amount_non_negative', count(*), count(*) FILTER (line_amount < 0)
     FROM archive_fact_sales
     UNION ALL
-    SELECT 'store_orders', 'status_allowed', count(*), count(*) FILTER (status NOT IN ('completed', 'cancelled', 'returned'))
+    SELECT 'store_orders', 'status_allowed', count(*),
+        count(*) FILTER (status NOT IN ('completed', 'cancelled', 'returned'))
     FROM store_orders
     UNION ALL
     SELECT 'run_audit', 'status_allowed', count(*), count(*) FILTER (status NOT IN ('running', 'success', 'failed'))

@@ -20,7 +20,8 @@ from tillhouse.warehouse.orders import completed_orders
 def orders_with_store(spark: SparkSession, data_dir: str, *, preview: int | None = None) -> DataFrame:
     """List the orders of known stores with the store's name and region; ``preview=10`` gives any ten."""
     data = Extracts(spark, data_dir)
-    listing = lookup(data.orders, data.stores, "store_id", "inner").select("order_id", "order_ts", "store_name", "region")
+    placed = lookup(data.orders, data.stores, "store_id", "inner")
+    listing = placed.select("order_id", "order_ts", "store_name", "region")
     return listing if preview is None else listing.limit(preview)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_text
 from tillhouse.functions.money import MONEY_TOTAL, total
-from tillhouse.functions.text import delimited_line
+from tillhouse.functions.text import delimited_line, one_field
 from tillhouse.jobs import job
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import add_missing_columns, union_all
@@ -42,8 +42,9 @@ def export_customers_csv(spark: SparkSession, data_dir: str, root: str | None =
 def export_report_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write each order as the text line ``id|time|store|customer|total``, for tools that work line by line."""
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    named = lookup(data.orders, data.stores.select("store_id", "store_name"), "store_id")
-    named = lookup(named, data.customers.select("customer_id", "full_name"), "customer_id")
+    stores = data.stores.select("store_id", one_field("store_name", "|").alias("store_name"))
+    customers = data.customers.select("customer_id", one_field("full_name", "|").alias("full_name"))
+    named = lookup(lookup(data.orders, stores, "store_id"), customers, "customer_id")
     fields = [F.col("order_id"), utc_text("order_ts"), F.col("store_name"), F.col("full_name"), F.col("order_total")]
     totalled = named.join(order_totals(data.lines), "order_id", "left")
     catalog.replace(ORDER_LISTING, totalled.select(delimited_line(fields, "|").alias("line")))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
+from tillhouse.operators.frequency import distinct_in_block, id_block
 from tillhouse.operators.layout import clustered
 from tillhouse.operators.merge import union_all
-from tillhouse.runtime.session import run_together, session_settings
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import ORDERS, Extracts
 from tillhouse.sources.table import Partitioning, Table
@@ -21,13 +22,10 @@ from tillhouse.warehouse.star import Star
 
 ORDER_LAYOUTS = {"by_customer": ["customer_id"], "by_store_time": ["store_id", "order_ts"]}
 
-# Spark's default encoding of timestamps has no minimum and maximum in the footer to skip files by.
-_TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 def partitioned_copy(catalog: Catalog, facts: DataFrame, column: str) -> DataFrame:
     """Store the facts as ``fact_sales_by_<column>``. A large partition is written by many tasks, not one."""
-    table = Table.like(f"fact_sales_by_{column}", facts, partitioning=Partitioning(column))
+    table = Table.like(f"fact_sales_by_{column}", facts, partitioning=Partitioning(column, gather=True))
     return catalog.replace(table, facts).read()
 
 
@@ -46,14 +44,22 @@ def fact_partition_by_year(
     dated = facts.withColumn("year", F.floor(F.col("date_key") / 10000).cast("int"))
     return (
         partitioned_copy(Catalog(spark, root), dated, "year")
-        .groupBy("year")
+        .groupBy("year", id_block("order_line_id"))
         .agg(
             F.count("*").alias("fact_rows"),
-            F.count_distinct("order_line_id").alias("distinct_lines"),
+            distinct_in_block("order_line_id").alias("distinct_lines"),
             total("line_amount").alias("revenue"),
             F.min("date_key").alias("first_date_key"),
             F.max("date_key").alias("last_date_key"),
         )
+        .groupBy("year")
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum("distinct_lines").alias("distinct_lines"),
+            total("revenue").alias("revenue"),
+            F.min("first_date_key").alias("first_date_key"),
+            F.max("last_date_key").alias("last_date_key"),
+        )
     )
 
 
@@ -79,7 +85,7 @@ def orders_clustered_layout(spark: SparkSession, data_dir: str, root: str | None
     Returns figures per store from each copy, which agree if both are complete.
     """
     orders, catalog = Extracts(spark, data_dir).orders, Catalog(spark, root)
-    with session_settings(spark, _TIMESTAMP_STATISTICS), catalog.release():
+    with catalog.release():
         copies = run_together(spark, *(partial(sorted_copy, catalog, orders, layout) for layout in ORDER_LAYOUTS))
     return (
         union_all(copy.withColumn("layout", F.lit(layout)) for layout, copy in zip(ORDER_LAYOUTS, copies))

@@ -1,6 +1,8 @@
 -- The monthly region summary recomputed in full under the final statuses.
 WITH changes AS (
-    SELECT DISTINCT ON (order_id) order_id, status AS new_status FROM order_updates ORDER BY changed_at DESC, update_id DESC
+    SELECT DISTINCT ON (order_id) order_id, status AS new_status
+    FROM order_updates
+    ORDER BY changed_at DESC, update_id DESC
 ), settled AS (
     SELECT order_id, store_id, date_trunc('month', order_ts AT TIME ZONE 'UTC')::DATE AS sale_month,
         ifnull(new_status, status) = 'completed' AS counts,

@@ -8,7 +8,8 @@ WITH shelf AS (
     FROM store_orders
 ), drawn AS (
     SELECT *, order_id || '.' || line_number AS line,
-        floor(('0x' || md5(line || ':42:product')[:8])::BIGINT / 2 ** 32 * (SELECT count(*) - 1 FROM shelf) + 1.5) AS place,
+        floor(('0x' || md5(line || ':42:product')[:8])::BIGINT / 2 ** 32 * (SELECT count(*) - 1 FROM shelf) + 1.5)
+            AS place,
         floor(('0x' || md5(line || ':42:quantity')[:8])::BIGINT / 2 ** 32 * 3 + 1.5)::INTEGER AS quantity
     FROM numbered
 )

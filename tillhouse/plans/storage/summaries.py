@@ -161,14 +161,16 @@ def approx_distinct_summary(spark: SparkSession, data_dir: str, root: str | None
     region and month is stored, and the longer periods come from those without another pass over orders.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    months = with_region(data.orders.where(COMPLETED), data.stores).groupBy("region", utc_month("order_ts").alias("month"))
+    sales = with_region(data.orders.where(COMPLETED), data.stores)
+    months = sales.groupBy("region", utc_month("order_ts").alias("month"))
     sketch = F.hll_sketch_agg("customer_id", SKETCH_BITS)
     catalog.replace(MONTHLY_BUYERS, months.agg(F.count("*").alias("orders"), sketch.alias("buyers")))
 
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
         catalog.read(MONTHLY_BUYERS)
         .withColumn("period", F.explode(periods))
         .groupBy("region", "period")
-        .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
+        .agg(F.sum("orders").alias("orders"), buyers.alias("approx_customers"))
     )

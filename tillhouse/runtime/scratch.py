@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.filesystem import Location
+from tillhouse.runtime.parquet import plain_timestamps
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     are planned from facts instead of guesses.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    with plain_timestamps(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

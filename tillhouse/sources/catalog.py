@@ -158,7 +158,8 @@ class Catalog:
             writes = Counter(map(_partition_value, self.paths(table)))
             scattered = {partition for partition, count in writes.items() if count > 1}
             if scattered:
-                self.replace_partitions(table, self.read(table, scattered), scattered)
+                rows = table.partitioning.with_column(self.read(table, scattered))
+                self.replace_partitions(table, gathered(rows, table.partitioning.column), scattered)
         elif len(self.paths(table)) > 1:
             self.replace(table, gathered(self.read(table)))
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import gathered
 from tillhouse.runtime.filesystem import Location
+from tillhouse.runtime.parquet import plain_timestamps
 from tillhouse.sources.formats import FORMATS
 from tillhouse.sources.table import Partitioning, Table
 
 # Rejected rows are written with the others, whole within this column, but into the folder for a null partition.
 _REJECTED = "rejected_row"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SINGLE_PARTITION = Partitioning("rows", "'accepted'", gather=False)
+_SINGLE_PARTITION = Partitioning("rows", "'accepted'")
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def write_folder(table: Table, rows: DataFrame, folder: str, reject: str | None
         seen, *(F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items())
     )
     options = FORMATS[table.file_format].write_options
-    observed.write.save(folder, table.file_format, partitionBy=partitioning and partitioning.column, **options)
+    with plain_timestamps(spark):
+        observed.write.save(folder, table.file_format, partitionBy=partitioning and partitioning.column, **options)
 
     counts = seen.get
     parts = [f"{folder}/{name}" for name in Location(spark, folder).children()] if partitioning else [folder]
@@ -77,16 +79,14 @@ def read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> D
 
 
 def _arranged(table: Table, rows: DataFrame, partitioning: Partitioning | None, reject: str | None) -> DataFrame:
-    """The rows as the writer needs them: conformed, with their partition column and spread over even tasks."""
+    """The rows as the writer needs them: conformed, and with the column that decides their folder."""
     if partitioning is None:
         return table.conform(rows)
-    partition = partitioning.expression or partitioning.column
     if reject:
-        rows = table.conform(rows.selectExpr("*", f"IF({reject}, struct(*), NULL) AS {_REJECTED}"), _REJECTED)
-        partition = f"IF({_REJECTED} IS NULL, {partition}, NULL)"
+        marked = table.conform(rows.selectExpr("*", f"IF({reject}, struct(*), NULL) AS {_REJECTED}"), _REJECTED)
+        placed = partitioning.with_column(marked, where=f"{_REJECTED} IS NULL")
     else:
-        rows = table.conform(rows)
-    placed = rows.withColumn(partitioning.column, F.expr(partition))
+        placed = partitioning.with_column(table.conform(rows))
     return gathered(placed, partitioning.column) if partitioning.gather else placed
 
 

@@ -114,7 +114,8 @@ class Generator:
     def order_lines(self) -> DataFrame:
         """One to five lines for every order."""
         line_id = (F.col("order_id") - 1) * MOST_LINES + F.col("line_number")
-        return ORDER_LINES.conform(draw_lines(self.orders(), self.products(), self.seed).withColumn("order_line_id", line_id))
+        lines = draw_lines(self.orders(), self.products(), self.seed)
+        return ORDER_LINES.conform(lines.withColumn("order_line_id", line_id))
 
     def write(self, data_dir: str) -> None:
         """Write a new data folder that every job can read. The feeds and the archive in it are empty."""

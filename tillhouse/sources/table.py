@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
 from tillhouse.operators.constraints import broken_rules, repeated_keys, require_passing
+from tillhouse.operators.frequency import distinct_in_block, id_block
 from tillhouse.operators.merge import union_all
 
 
@@ -31,7 +32,20 @@ class Unique:
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """The keys that break this constraint, with their number of ``copies``."""
-        return repeated_keys(rows.where(self.where) if self.where else rows, self.columns)
+        return repeated_keys(self._concerned(rows), self.columns)
+
+    def surplus(self, rows: DataFrame) -> DataFrame:
+        """Counts, under this constraint's ``name``, that add up to the rows which repeat another's key."""
+        *others, last = self.columns
+        if dict(rows.dtypes)[last] == "bigint":
+            blocks = self._concerned(rows).dropna(subset=list(self.columns)).groupBy(*others, id_block(last))
+            counted = blocks.agg((F.count("*") - distinct_in_block(last)).alias("surplus")).where("surplus > 0")
+        else:
+            counted = self.violations(rows).selectExpr("copies - 1 AS surplus")
+        return counted.select(F.lit(self.name).alias("name"), "surplus")
+
+    def _concerned(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.where) if self.where else rows
 
 
 @dataclass(frozen=True)
@@ -39,18 +53,23 @@ class Partitioning:
     """How a table's files are split into folders.
 
     ``column`` is one of the table's own or, with an SQL ``expression``, one that only names the folders.
-    ``gather`` shuffles rows into files of even size first; turn it off if each write fills one partition.
+    Every task writes a file to each partition that it has rows for. If those would be many small ones,
+    ``gather`` pays a shuffle for files of even size.
     """
 
     column: str
     expression: str | None = None
-    gather: bool = True
+    gather: bool = False
 
     @classmethod
     def by_id_range(cls, key: str, ids_per_range: int = 2**30, folders: int = 256) -> Partitioning:
         """Neighbouring ids share a folder, so a batch of recent ids touches few of them."""
         return cls("id_range", f"pmod(`{key}` div {ids_per_range}, {folders})")
 
+    def with_column(self, rows: DataFrame, where: str = "true") -> DataFrame:
+        """The rows with their partition column, which is null for those that do not meet a SQL condition."""
+        return rows.withColumn(self.column, F.expr(f"IF({where}, {self.expression or self.column}, NULL)"))
+
     def values(self, rows: DataFrame) -> set[str]:
         """The partitions, as text, that the rows fall into."""
         found = rows.selectExpr(f"CAST({self.expression or self.column} AS string)").distinct()
@@ -118,8 +137,8 @@ class Table:
     def verify_keys(self, rows: DataFrame) -> None:
         """Raise ``ConstraintViolation`` if the rows repeat a key that must be unique."""
         if self.unique:
-            clashes = union_all(key.violations(rows).select(F.lit(key.name).alias("key")) for key in self.unique)
-            require_passing(dict(clashes.groupBy("key").count().collect()), self.name)
+            surplus = union_all(key.surplus(rows) for key in self.unique)
+            require_passing(dict(surplus.groupBy("name").sum().collect()), self.name)
 
     def verify(self, rows: DataFrame) -> None:
         """Raise ``ConstraintViolation`` if the rows break any constraint of this table."""

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import job
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.versions import versions_from_states
+from tillhouse.operators.versions import require_one_current, versions_from_states
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import CUSTOMER_UPDATES, Extracts
 from tillhouse.sources.table import Partitioning, Table
 from tillhouse.streaming.batches import follow
 from tillhouse.warehouse.customers import CUSTOMER_VERSIONING, daily_states
-from tillhouse.warehouse.model import ONE_CURRENT_CUSTOMER
 
 _BY_CUSTOMER = Partitioning.by_id_range("customer_id", ids_per_range=2**24)
 
@@ -36,7 +35,6 @@ LIVE_VERSIONS = Table(
         "segment": "string",
         "is_current": "boolean",
     },
-    unique=[ONE_CURRENT_CUSTOMER],
     partitioning=_BY_CUSTOMER,
 )
 
@@ -49,7 +47,8 @@ def revise_versions(catalog: Catalog, updates: DataFrame) -> None:
     states = daily_states(lookup(catalog.read(DAILY_SAVES, ranges), customers, "customer_id", "left_semi"))
     revised = LIVE_VERSIONS.conform(versions_from_states(states, replace(CUSTOMER_VERSIONING, refreshed=())))
     untouched = catalog.read(LIVE_VERSIONS, ranges).join(customers, "customer_id", "left_anti")
-    catalog.replace_partitions(LIVE_VERSIONS, untouched.unionByName(revised), ranges)
+    write = catalog.replace_partitions(LIVE_VERSIONS, untouched.unionByName(revised), ranges)
+    require_one_current(write.read(), CUSTOMER_VERSIONING)
 
 
 @job

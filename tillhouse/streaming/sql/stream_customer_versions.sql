@@ -4,7 +4,8 @@ WITH states AS (
     FROM customer_updates
     ORDER BY changed_at DESC, update_id DESC
 ), openings AS (
-    FROM states QUALIFY [city, segment] IS DISTINCT FROM lag([city, segment]) OVER (PARTITION BY customer_id ORDER BY day)
+    FROM states
+    QUALIFY [city, segment] IS DISTINCT FROM lag([city, segment]) OVER (PARTITION BY customer_id ORDER BY day)
 )
 SELECT customer_id, day AS valid_from, lead(day, 1, DATE '9999-12-31') OVER history AS valid_to, city, segment,
     lead(day) OVER history IS NULL AS is_current

@@ -102,7 +102,9 @@ def record_run(catalog: Catalog, run: Run, status: str) -> None:
         catalog.record_progress(AUDIT.name, run.run_id)
 
 
-def staleness(audit: DataFrame, as_of: datetime, step: str = LOAD_STEP, limit: timedelta = FRESHNESS_LIMIT) -> DataFrame:
+def staleness(
+    audit: DataFrame, as_of: datetime, step: str = LOAD_STEP, limit: timedelta = FRESHNESS_LIMIT
+) -> DataFrame:
     """One row: ``should_alert`` unless the step's ``last_success`` is strictly less than ``limit`` old."""
     successes = audit.where((F.col("step_name") == step) & (F.col("status") == "success"))
     is_recent = F.col("finished_at") > instant(as_of - limit)

@@ -15,7 +15,6 @@ from tillhouse.operators.temporal import attach_version
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import SALE_CHECKS, Extracts
 from tillhouse.sources.files import Write
-from tillhouse.sources.table import Table
 from tillhouse.warehouse.audit import RowCounts
 from tillhouse.warehouse.marks import advance_mark, read_mark
 from tillhouse.warehouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, NO_PROMOTION, QUARANTINE
@@ -79,7 +78,8 @@ def load_facts(catalog: Catalog, data: Extracts, today: date, lookback: timedelt
     mark = read_mark(catalog, FACT_SALES)
     orders = data.orders.where(COMPLETED).where(F.col("order_ts") > instant(mark - lookback))
     lines = lines_near(data.lines, orders)
-    unseen = resolve_sales(catalog, orders, lines, today).join(_loaded_near(catalog, lines), "order_line_id", "left_anti")
+    extracted = resolve_sales(catalog, orders, lines, today)
+    unseen = extracted.join(_loaded_near(catalog, lines), "order_line_id", "left_anti")
     return _store_with_mark(catalog, unseen.withColumn("recovered", F.col("order_ts") <= instant(mark)), store)
 
 

@@ -22,7 +22,7 @@ from tillhouse.warehouse.audit import VALIDATION_STEP, RowCounts, audited
 SALE_LINE = Table("sale_line", {name: kind for name, kind in STAGED_SALES.columns.items() if name != "received_at"})
 
 # Each batch has its own folder in both outputs, so running it again replaces its rows instead of doubling them.
-_BY_BATCH = Partitioning("batch", gather=False)
+_BY_BATCH = Partitioning("batch")
 
 CLEAN_SALES = Table(
     "sales_clean", {**STAGED_SALES.columns, "batch": "string"}, checks=SALE_CHECKS, partitioning=_BY_BATCH
