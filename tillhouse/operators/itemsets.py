@@ -1,37 +1,70 @@
-"""Exact frequent item sets of a limited size."""
+"""Exact frequent item sets, grown one item at a time and counted with bitmaps.
+
+The combinations within a basket are never listed, so a huge basket costs what a small one does. A task
+holds a fixed number of counters, where the trees of FP-growth would grow with the data.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.merge import union_all
 from tillhouse.runtime.scratch import materialize
 
-# FP-growth cannot stop at a size, so it is only used when no frequent set can have more items than this.
-LONGEST_UNLIMITED_SET = 12
+# The most counters that a task holds. If a size has more candidates, it takes several passes.
+COUNTERS_PER_PASS = 2**23
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Each sorted set of two to ``max_size`` ``items`` with its number of ``baskets``, if that is enough.
 
-    ``baskets`` has an array of distinct ``items`` per row. MLlib grows the sets from their frequent
-    prefixes, so the combinations within a basket are never listed.
+    ``baskets`` has an array of distinct whole-number ``items`` per row. Tasks are sent the frequent items,
+    of which there are at most the mean basket size over the required share of baskets.
     """
     stored = materialize(baskets.select("items").where(F.size("items") > 1))
-    count, wide = stored.agg(F.count("*"), F.count_if(F.size("items") > LONGEST_UNLIMITED_SET)).first()
-    if count < min_baskets:
-        return stored.withColumn("baskets", F.lit(0).cast("bigint")).limit(0)
-
-    # MLlib takes a share and rounds its count up; half a basket less keeps floating point out of it.
-    share = (min_baskets - 0.5) / count
-    spread = stored.repartition(max(stored.sparkSession.sparkContext.defaultParallelism, len(stored.inputFiles())))
-    if wide < min_baskets:
-        found = FPGrowth(minSupport=share).fit(spread).freqItemsets
-    else:
-        search = PrefixSpan(minSupport=share, maxPatternLength=max_size)
-        patterns = search.findFrequentSequentialPatterns(spread.select(F.array("items").alias("sequence")))
-        found = patterns.select(F.flatten("sequence").alias("items"), "freq")
-    return found.where(F.size("items").between(2, max_size)).select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("baskets")
-    )
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        return materialize(totals.where(F.col("baskets") >= min_baskets))
+
+    singles = stored.select(F.explode("items").alias("item")).groupBy("item").count()
+    level = frequent(singles.selectExpr("array(item) AS items", "count AS baskets"))
+    items = sorted(row["items"][0] for row in level.collect())
+    found = [level.limit(0)]
+    for _ in range(1, min(max_size, len(items))):
+        passes = batched((row["items"] for row in level.toLocalIterator()), max(COUNTERS_PER_PASS // len(items), 1))
+        level = union_all([found[0], *(frequent(_extensions(stored, items, prefixes)) for prefixes in passes)])
+        found.append(level)
+    return union_all(found)
+
+
+def _extensions(baskets: DataFrame, items: Sequence[int], prefixes: Sequence[list[int]]) -> DataFrame:
+    """Per task, the number of ``baskets`` for each set of ``items`` that is a prefix plus one higher item."""
+    known = np.array(items)
+    members = np.searchsorted(known, prefixes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros((len(members), len(known)), np.int64)
+        for batch in batches:
+            values, owners = batch["items"].flatten().to_numpy(), batch["items"].value_parent_indices().to_numpy()
+            is_known = np.isin(values, known)
+            item, basket = np.searchsorted(known, values[is_known]), owners[is_known].astype(np.uint64)
+            # One row per item, with one bit per basket of the batch.
+            holders = np.zeros((len(known), len(batch) // 64 + 1), np.uint64)
+            np.bitwise_or.at(holders, (item, basket // 64), 1 << basket % 64)
+            for totals, prefix in zip(counters, members):
+                higher = slice(prefix[-1] + 1, None)
+                shared = holders[higher] & np.bitwise_and.reduce(holders[prefix])
+                totals[higher] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+
+        prefix, added = np.nonzero(counters)
+        sets = known[np.column_stack([members[prefix], added])].tolist()
+        yield pa.record_batch({"items": pa.array(sets, pa.list_(pa.int64())), "baskets": counters[prefix, added]})
+
+    return baskets.mapInArrow(count, "items array<bigint>, baskets bigint")
