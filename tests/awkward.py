@@ -77,7 +77,7 @@ def awkward_rows(seed=1):
         return key, pick(DATE_KEYS), *members, pick([None, -1, 1, UNKNOWN]), ORDER_IDS[0], pick(LINE_IDS[:60]), *values
 
     def status_change(key):
-        order_id, _, _, order_ts, *_ = pick([orders[0], pick(orders)])
+        order_id, _, _, order_ts, *_ = pick([orders[0], pick(orders[5:])])
         delay = pick([*DELAYS, timedelta(hours=720, microseconds=1), timedelta(microseconds=-1)])
         return key, pick([order_id] * 9 + [UNKNOWN]), order_ts + delay, pick(["returned", "returned", *STATUSES[5:]])
 
@@ -85,13 +85,16 @@ def awkward_rows(seed=1):
         (ORDER_IDS[0], hot_customer, 3, at("2025-09-01"), "completed", at("2025-09-01")),
         (ORDER_IDS[1], hot_customer, 3, at("1969-12-31 23:59:59.5"), "completed", at("2024-06-01")),
         (ORDER_IDS[2], hot_customer, 3, at("2033-01-01"), "completed", at("2025-11-30")),
-        *map(sale, ORDER_IDS[3:]),
+        (ORDER_IDS[3], hot_customer, 3, at("0002-06-01"), "pending", at("2025-11-30")),
+        (ORDER_IDS[4], hot_customer, 3, at("9999-12-31 23:59:59"), "pending", at("2025-11-30")),
+        *map(sale, ORDER_IDS[5:]),
     ]
     lines = [(key, order_id, 7, 1, money("2.50")) for key, order_id in zip(LINE_IDS, ORDER_IDS[:3])]
     lines += map(sold_line, LINE_IDS[3:])
     saves = [(key, someone(), at(pick(INSTANTS)), *person()) for key in range(700_001, 700_061)]
     saves += [(710_000 + n, hot_customer, at("2025-01-02") + timedelta(days=4 * n), *person()) for n in range(60)]
     changes = [status_change(key) for key in range(700_001, 700_101)]
+    changes += [(key, key, at("2025-11-30"), "completed") for key in ORDER_IDS[3:5]]
     till_lines = [till_line() for _ in range(300)]
     return {
         "customers": [(key, *person()) for key in CUSTOMER_IDS[:-3]],

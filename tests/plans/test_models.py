@@ -45,6 +45,16 @@ def test_the_forecast_ignores_the_future_and_stays_at_zero_without_a_past(spark,
         assert forecast == pytest.approx(2.5 if (store, on.weekday()) == (1, 0) else 0)
 
 
+def test_one_freak_order_hardly_moves_the_forecast(spark, data):
+    times = [at("2025-11-02") - timedelta(days=age) for age in range(140)]
+    data.add_shop().add(
+        store_orders=[(key, 1, 1, time, "completed", time) for key, time in enumerate(times)],
+        order_lines=[line(key, key, "90000.00" if key == 10 else "100.00") for key in range(len(times))],
+    )
+    forecasts = [forecast for (forecast,) in rows_of(store_revenue_forecast(spark, data.path), "forecast_revenue")]
+    assert forecasts == pytest.approx([100] * 28, rel=0.1)
+
+
 def test_lost_and_doubled_days_are_flagged_but_weekends_and_one_huge_order_are_not(spark, data):
     lost, doubled_orders, doubled_lines, huge_order = (at("2025-02-03") + timedelta(days=n) for n in (0, 8, 16, 24))
     orders, lines = [], []

@@ -70,14 +70,14 @@ def test_a_resumed_backfill_ends_like_a_single_night(spark, data, tmp_path):
         (7, "Standard", money("5.00")),
     ]
 
-    def replay(name, first, last, catch_up):
-        nights = {"first_night": day(first), "last_night": day(last), "catch_up": catch_up}
+    def replay(name, *days):
+        nights = dict(zip(("first_night", "last_night", "catch_up_to"), map(day, days)))
         return rows_of(warehouse_nightly_replay(spark, data.path, str(tmp_path / name), **nights), "night", "fact_rows")
 
-    assert replay("stepwise", "2025-03-01", "2025-03-01", catch_up=False) == [(day("2025-03-01"), 3)]
-    resumed = replay("stepwise", "2025-03-01", "2025-03-02", catch_up=True)
+    assert replay("stepwise", "2025-03-01", "2025-03-01", "2025-03-01") == [(day("2025-03-01"), 3)]
+    resumed = replay("stepwise", "2025-03-01", "2025-03-02", "2025-03-05")
     assert resumed == [(day("2025-03-01"), 3), (day("2025-03-02"), 5), (day("2025-03-05"), 6)]
-    replay("at_once", "2025-03-05", "2025-03-05", catch_up=False)
+    replay("at_once", "2025-03-05", "2025-03-05", "2025-03-05")
 
     for name in ("stepwise", "at_once"):
         star = Star.open(spark, data.path, str(tmp_path / name))

@@ -1,6 +1,9 @@
+from collections import defaultdict
+
 import pytest
 
-from tests.support import at, bag, day, sql_rows
+from tests.support import at, bag, day, money, order, product, rows_of, sql_rows
+from tillhouse.plans.storage.synthetic import synthetic_order_lines
 from tillhouse.runtime.session import session_settings
 from tillhouse.sources.generator import Generator
 
@@ -41,3 +44,15 @@ def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark):
     with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
         assert bag(Generator(spark, order_count=100).orders()) == orders
     assert bag(Generator(spark, order_count=100, seed=1).orders()) != orders
+
+
+def test_real_orders_get_numbered_lines_of_listed_products(spark, data):
+    prices = {-5: "0.00", 7: "2.50", 9_000_000_000: "1.10"}
+    data.add(products=[product(*entry) for entry in prices.items()])
+    data.add(store_orders=[order(key, "2025-01-01") for key in range(200)])
+    numbers = defaultdict(list)
+    for order_id, number, product_id, quantity, amount in sorted(rows_of(synthetic_order_lines(spark, data.path))):
+        assert amount == quantity * money(prices[product_id])
+        numbers[order_id].append(number)
+    assert list(numbers) == list(range(200))
+    assert set(map(tuple, numbers.values())) == {tuple(range(1, length + 1)) for length in range(1, 6)}

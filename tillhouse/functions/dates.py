@@ -62,6 +62,11 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"timestamp_micros({to_micros(moment)})")
 
 
+def fixed_day(day: date) -> Column:
+    """A date literal. Unlike ``lit``, it also takes the years before 1000 that a wrong clock can produce."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def within(timestamp: str, start: datetime | None, end: datetime | None) -> Column:
     """Whether an instant lies from ``start`` up to, not including, ``end``; a missing bound is open.
 
@@ -71,11 +76,6 @@ def within(timestamp: str, start: datetime | None, end: datetime | None) -> Colu
     return from_start & (F.col(timestamp) < instant(end)) if end else from_start
 
 
-def next_month(day: date) -> date:
-    """The first day of the following month."""
-    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
-
-
 def period_number(timestamp: Column | str, length: timedelta) -> Column:
     """Which of the back-to-back periods of whole seconds since 1970 holds an instant."""
     return F.floor(F.unix_seconds(timestamp) / int(length.total_seconds()))

@@ -1,7 +1,7 @@
 """Repeatable random draws.
 
 ``rand(seed)`` changes with the partitioning and with retried tasks. These draws hash a row's id instead,
-so the same row gets the same value on any cluster, and in any other system that has MD5.
+so the same row gets the same value on any cluster.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ DRAW_BITS = 32
 
 
 def draw(row_id: Column, seed: int | str) -> Column:
-    """A whole number below 2**32: the first eight hexadecimal digits of the MD5 of ``<id>:<seed>``."""
+    """A whole number below 2**32: the first eight hexadecimal digits of the MD5 of ``<id>:<seed>``.
+
+    MD5 is slow, but an auditor can repeat it in any other system.
+    """
     digest = F.md5(F.concat(row_id.cast("string"), F.lit(f":{seed}")))
     return F.conv(F.substring(digest, 1, DRAW_BITS // 4), 16, 10).cast("bigint")
 
 
 def uniform(row_id: Column, seed: int | str) -> Column:
     """A number from 0, included, to 1, excluded."""
-    return draw(row_id, seed) / 2**DRAW_BITS
+    return F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), row_id), 64 - DRAW_BITS) / 2**DRAW_BITS
 
 
 def rounded_uniform(row_id: Column, seed: int | str, low: int, high: int) -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START
+from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, fixed_day
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import flag_known, lookup
 from tillhouse.runtime.scratch import materialize
@@ -32,25 +32,25 @@ def attach_version(
     """Add ``columns`` from the version of the row's key that covers the row's day.
 
     Every row comes out exactly once. The columns are null if no version covers the day, or if the day
-    lies outside ``period``. Of overlapping versions, the one that is highest in ``columns`` wins.
+    lies outside ``period``. A null bound is open. Of overlapping versions, the highest in ``columns`` wins.
 
     A plain range join would pair each of a busy key's rows with each of its versions. Here a row meets
     one short list instead: the whole history of an ordinary key, or one month of a long history.
     """
-    first, last = period
+    first, last = map(fixed_day, period)
     spans = versions.select(
         key,
         F.struct(*columns).alias("version"),
-        F.greatest("valid_from", F.lit(first)).alias("valid_from"),
-        F.least("valid_to", F.date_add(F.lit(last), 1)).alias("valid_to"),
+        F.greatest("valid_from", first).alias("valid_from"),
+        F.least("valid_to", F.date_add(last, 1)).alias("valid_to"),
     ).where(F.col("valid_from") < F.col("valid_to"))
     busy_keys = spans.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
 
     probes, on = rows, [key]
     if not busy_keys.isEmpty():
         busy_keys = materialize(busy_keys)
-        short = spans.join(busy_keys, key, "left_anti").withColumn("_month", F.lit(_WHOLE_HISTORY))
-        spans = short.unionByName(_cut_into_months(spans.join(busy_keys, key, "left_semi"), key))
+        short = lookup(spans, busy_keys, key, "left_anti").withColumn("_month", F.lit(_WHOLE_HISTORY))
+        spans = short.unionByName(_cut_into_months(lookup(spans, busy_keys, key, "left_semi"), key))
         month = F.when(F.col("_busy"), _month_number(day)).otherwise(_WHOLE_HISTORY)
         probes, on = flag_known(rows, busy_keys, key, "_busy").withColumn("_month", month), [key, "_month"]
 

@@ -37,7 +37,8 @@ def _working_copy(catalog: Catalog, data: Extracts) -> tuple[Table, DataFrame]:
 
 def _staged_facts(data: Extracts) -> DataFrame:
     """The first usable delivery of each staged line, with the archive's dimension keys."""
-    usable = data.staged_sales.where(" AND ".join(SALE_CHECKS.values())).withColumn("sale_day", utc_day("sale_ts"))
+    dated = data.staged_sales.withColumn("sale_day", utc_day("sale_ts"))
+    usable = dated.dropna().where(" AND ".join(SALE_CHECKS.values()))
     usable = lookup(usable, data.stores.select("store_id"), "store_id", "left_semi")
     usable = lookup(usable, data.products.select("product_id"), "product_id", "left_semi")
     keyed = attach_version(usable, data.archive_customers, key="customer_id", day="sale_day", columns=["customer_key"])

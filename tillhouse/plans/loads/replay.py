@@ -84,12 +84,6 @@ def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
         run.counts = restate_facts(catalog, orders, lines, night)
 
 
-def night_after_last_arrival(data: Extracts) -> date | None:
-    """The first night that sees every row of every feed."""
-    times = union_all(getattr(data, feed).select(F.col(time).alias("time")) for feed, time in ARRIVAL_TIMES.items())
-    return times.agg(F.date_add(utc_day(F.max("time")), 1)).first()[0]
-
-
 @job
 def warehouse_nightly_replay(
     spark: SparkSession,
@@ -98,19 +92,17 @@ def warehouse_nightly_replay(
     *,
     first_night: date = TODAY - timedelta(days=1),
     last_night: date = TODAY,
-    catch_up: bool = True,
+    catch_up_to: date = date(2026, 1, 1),
 ) -> DataFrame:
     """Backfill the warehouse one night at a time, with late orders, returns, till corrections and customer changes.
 
-    The first night takes in all history before it, and ``catch_up`` adds a last one for whatever arrived
-    after ``last_night``. Nights that the warehouse has passed are skipped, so a stopped backfill goes on
-    where it was. Returns per night what it wrote and the fact table's totals afterwards.
+    The first night takes in all history before it. If ``catch_up_to`` lies after ``last_night``, one more
+    run takes in everything until then. Nights that the warehouse has passed are skipped, so a stopped
+    backfill goes on where it was. Returns per night what it wrote and the fact table's totals afterwards.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
     nights = [first_night + timedelta(days=offset) for offset in range((last_night - first_night).days + 1)]
-    if catch_up:
-        nights.append(night_after_last_arrival(data) or last_night)
-    for night in nights:
+    for night in [*nights, catch_up_to]:
         done = last_load_time(catalog)
         if done is None or midnight(night) > done:
             load_night(catalog, data, night)

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_day
+from tillhouse.functions.dates import OPEN_START, fixed_day, utc_day
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.clustering import with_cluster
@@ -42,7 +42,7 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
         .join(data.customers.select("customer_id", "segment"), "customer_id")
     )
     (newest,) = buyers.agg(F.max("last_day")).first()
-    recency = F.datediff(F.lit(newest).cast("date"), "last_day")
+    recency = F.datediff(fixed_day(newest or OPEN_START), "last_day")
     profiles = buyers.withColumn("recency_days", recency).select("customer_id", "segment", *MEASURES)
     if newest is None:
         return profiles.withColumn("cluster", F.lit(0))

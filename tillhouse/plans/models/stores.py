@@ -16,6 +16,9 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.extracts import Extracts
 from tillhouse.warehouse.orders import completed_orders
 
+# A freak order does not recur, so a day is learned as at most this multiple of the store's very good days.
+VERY_GOOD_DAY = 0.98
+FREAK_FACTOR = 1.5
 # A day's weight in a store's share and in the weekly pattern halves every this many weeks.
 HALF_LIFE_WEEKS = 13
 LEVEL_DAYS = 28
@@ -31,10 +34,23 @@ LEAST_SPREAD = 1.0
 MEDIAN_TO_DEVIATION = 1.4826
 
 
+def _history(daily: DataFrame, first_day: date) -> DataFrame:
+    """The store days before ``first_day`` with their ``age``, ``weekday`` and the ``amount`` to learn from."""
+    revenue = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
+    very_good_day = F.percentile_approx(revenue, VERY_GOOD_DAY).over(Window.partitionBy("store_id"))
+    return daily.where(F.col("day") < first_day).withColumns(
+        {
+            "age": F.datediff(F.lit(first_day), "day"),
+            "weekday": F.weekday("day"),
+            "amount": F.least(revenue, FREAK_FACTOR * very_good_day),
+        }
+    )
+
+
 def _share_of_recent_revenue(history: DataFrame, key: str) -> DataFrame:
     """Each key's ``<key>_share`` of revenue, where recent weeks weigh more. The window has a row per key."""
     weighted = F.col("amount") * F.pow(0.5, F.floor((F.col("age") - 1) / 7) / HALF_LIFE_WEEKS)
-    weights = history.groupBy(key).agg(F.greatest(F.sum(weighted), F.lit(0.0)).alias("weight"))
+    weights = history.groupBy(key).agg(F.sum(weighted).alias("weight"))
     return weights.select(key, F.try_divide("weight", F.sum("weight").over(Window.partitionBy())).alias(f"{key}_share"))
 
 
@@ -51,9 +67,9 @@ def _weekly_level(history: DataFrame, days_ahead: int) -> float:
         or_zero(F.max("age")),
     ).first()
     if oldest_age < YEAR_DAYS + LEVEL_DAYS or before <= 0:
-        return 7 * max(recent, 0.0) * LEVEL_DAYS / min(max(oldest_age, 7), LEVEL_DAYS)
+        return 7 * recent * LEVEL_DAYS / min(max(oldest_age, 7), LEVEL_DAYS)
     lowest, highest = SEASON_LIMITS
-    return 7 * max(recent, 0.0) * min(max(after / before, lowest), highest)
+    return 7 * recent * min(max(after / before, lowest), highest)
 
 
 @job
@@ -68,13 +84,7 @@ def store_revenue_forecast(
     data = Extracts(spark, data_dir)
     stores = data.stores.select("store_id")
     daily = materialize(revenue_by_day(completed_orders(data.orders, data.lines), "store_id").join(stores, "store_id"))
-    history = daily.where(F.col("day") < first_day).withColumns(
-        {
-            "age": F.datediff(F.lit(first_day), "day"),
-            "weekday": F.weekday("day"),
-            "amount": F.col("revenue").cast("double"),
-        }
-    )
+    history = _history(daily, first_day)
     last_week = history.where("age <= 7").selectExpr("store_id", "weekday", "revenue AS last_week")
     forecast = _weekly_level(history, days) * F.col("store_id_share") * F.col("weekday_share")
     return (

@@ -117,7 +117,8 @@ def orders_with_customer_at_sale(spark: SparkSession, data_dir: str) -> DataFram
     orders = data.orders.select("order_id", "customer_id", utc_day("order_ts").alias("sale_day"))
     first, last = (day or OPEN_START for day in orders.agg(F.min("sale_day"), F.max("sale_day")).first())
     rules = replace(CUSTOMER_VERSIONING, refreshed=())
-    versions = materialize(customer_timeline(data.customers, data.customer_updates, rules, since=first))
+    timeline = customer_timeline(data.customers, data.customer_updates, rules, since=first)
+    versions = materialize(timeline.withColumn("valid_to", F.when(~F.col("is_current"), F.col("valid_to"))))
     labelled = attach_version(
         orders, versions, key="customer_id", day="sale_day", columns=rules.tracked, period=(first, last)
     )

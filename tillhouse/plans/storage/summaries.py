@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import midnight, next_month, utc, utc_month, within
+from tillhouse.functions.dates import fixed_day, instant, midnight, utc, utc_month, within
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.merge import update_from
@@ -76,8 +76,8 @@ def refresh_months(catalog: Catalog, data: Extracts, months: Collection[date]) -
     """Recompute some months of the monthly region summary, scanning only the orders and lines around them."""
     if not months:
         return
-    in_span = within("order_ts", midnight(min(months)), midnight(next_month(max(months))))
-    orders = data.orders.where(in_span & utc_month("order_ts").isin(*months))
+    in_span = F.col("order_ts").between(instant(midnight(min(months))), instant(midnight(max(months))) + timedelta(32))
+    orders = data.orders.where(in_span & utc_month("order_ts").isin(*map(fixed_day, months)))
     rows = _monthly_rows(orders, lines_near(data.lines, orders), data.stores)
     catalog.replace_partitions(MONTHLY_REGION, rows, {month.isoformat() for month in months})
 
@@ -123,7 +123,7 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, root: str |
     months = [month for (month,) in moved.select("month").distinct().collect()]
     final_orders = update_from(data.orders, moved.select("order_id", "status"), "order_id")
     refresh_months(catalog, data.replacing(orders=final_orders), months)
-    return catalog.read(MONTHLY_REGION).withColumn("refreshed", F.col("month").isin(months))
+    return catalog.read(MONTHLY_REGION).withColumn("refreshed", F.col("month").isin(list(map(fixed_day, months))))
 
 
 @job

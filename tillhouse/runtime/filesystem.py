@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +12,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._hadoop("Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def children(self) -> list[str]:
@@ -32,7 +33,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all; raise if it is already there."""
-        draft = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f"_draft-{uuid4().hex}")
+        draft = self._hadoop("Path")(self._path.getParent(), f"_draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -43,7 +44,10 @@ class Location:
 
     def create_temporary_child(self) -> str:
         """Create a new, uniquely named subfolder that is removed again when the application ends."""
-        child = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, f"tillhouse-{uuid4().hex}")
+        child = self._hadoop("Path")(self._path, f"tillhouse-{uuid4().hex}")
         self._system.mkdirs(child)
         self._system.deleteOnExit(child)
         return child.toString()
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")

@@ -47,7 +47,7 @@ def draw_lines(orders: DataFrame, products: DataFrame, seed: int) -> DataFrame:
     """Give each order a few numbered lines of drawn products and quantities, at the listed prices."""
     shelf = number_rows(products.select("product_id", "unit_price"), "place", order_by=["product_id"])
     length = rounded_uniform(F.col("order_id"), f"{seed}:lines", 1, MOST_LINES).cast("int")
-    line = F.concat_ws(".", "order_id", "line_number")
+    line = F.struct("order_id", "line_number")
     drawn = orders.select("order_id", F.explode(F.sequence(F.lit(1), length)).alias("line_number")).withColumns(
         {
             "place": rounded_uniform(line, f"{seed}:product", 1, shelf.count()),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import OPEN_START, utc_day
+from tillhouse.functions.dates import OPEN_START, fixed_day, utc_day
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.versions import Versioning, versions_from_states
 from tillhouse.warehouse.orders import CHANGE_ORDER
@@ -60,4 +60,4 @@ def customer_timeline(
     """Versions for looking customers up on any day from ``since``, when the extract's rows begin to hold."""
     kept = [rules.natural_key, *rules.tracked, *rules.refreshed]
     versions = customer_versions(customers.select(kept), updates.select(*kept, *CHANGE_ORDER), rules)
-    return versions.withColumn("valid_from", F.coalesce("valid_from", F.lit(since))).where("valid_from < valid_to")
+    return versions.withColumn("valid_from", F.coalesce("valid_from", fixed_day(since))).where("valid_from < valid_to")
