@@ -19,10 +19,11 @@ def spark():
         # Far from UTC and not a whole hour off, so that any use of local time shows in the results.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.log.level": "ERROR",
-        # The rest suits many small queries: compiling and reserving memory for them takes longer than running them.
+        # The rest suits many small queries: preparing them takes longer than running them.
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session("local[*]", settings)
 

@@ -44,8 +44,13 @@ def test_a_lookup_cannot_keep_unmatched_table_rows(table):
 
 
 def test_key_ranges_hold_the_batch_but_not_the_gap_to_a_stray_id(spark):
-    batch = [-(2**63), 100, 105, 9_000_000_000, 2**63 - 1]
+    batch = [100, 105, 9_000_000_000, -(2**63), 2**63 - 1]
     ranges = key_ranges(frame(spark, [(key,) for key in [*batch, None]], key="bigint"), "key")
     stored = frame(spark, [(key,) for key in [*batch, 99, 103, 106, 5_000_000_000]], key="bigint")
     assert rows_of(stored.where(ranges)) == [(key,) for key in [*batch, 103]]
     assert stored.where(key_ranges(stored.limit(0), "key")).isEmpty()
+
+
+def test_key_ranges_lose_no_id_when_the_first_one_is_the_stray(spark):
+    batch = frame(spark, [(key,) for key in (-(2**63), *(3**n for n in range(40)))], key="bigint")
+    assert bag(batch.where(key_ranges(batch, "key"))) == bag(batch)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import at, bag, day, line, money, order, rows_of, save, staged
+from tests.support import at, bag, day, line, money, order, rows_of, save, sql_rows, staged
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.loads.nightly import ALERTS, nightly_end_to_end
 from tillhouse.plans.loads.replay import warehouse_nightly_replay
@@ -84,3 +84,32 @@ def test_a_resumed_backfill_ends_like_a_single_night(spark, data, tmp_path):
         facts = star.describe(star.facts, customer=["segment"])
         assert sorted(rows_of(facts, "order_line_id", "segment", "line_amount")) == expected
         assert star.read(QUARANTINE).isEmpty()
+
+    data.add(order_updates=[(3, 2, at("2025-03-05 10:00"), "returned")])
+    assert replay("at_once", "2025-03-06", "2025-03-06", "2025-03-06")[-1] == (day("2025-03-06"), 5)
+
+
+def test_the_backfill_ends_at_the_totals_of_the_corrected_source(spark, mixed):
+    statement = """
+        WITH people AS (FROM customer_updates UNION ALL BY NAME FROM customers),
+        tills AS (
+            SELECT DISTINCT ON (order_id, order_line_id) order_id, order_line_id, product_id, quantity, line_amount
+            FROM staged_sales SEMI JOIN people USING (customer_id) SEMI JOIN products USING (product_id)
+                SEMI JOIN stores USING (store_id) SEMI JOIN order_lines USING (order_id, order_line_id)
+            WHERE quantity > 0 AND unit_price >= 0 AND line_amount >= 0
+            ORDER BY received_at DESC, product_id DESC, quantity DESC, line_amount DESC
+        ),
+        lines AS (FROM tills UNION ALL BY NAME FROM order_lines ANTI JOIN tills USING (order_line_id)),
+        changes AS (SELECT DISTINCT ON (order_id) * FROM order_updates ORDER BY changed_at DESC, update_id DESC)
+        SELECT count(*), sum(line_amount)
+        FROM lines JOIN store_orders o USING (order_id) LEFT JOIN changes c USING (order_id)
+            JOIN products USING (product_id) JOIN stores USING (store_id)
+        WHERE ifnull(c.status, o.status) = 'completed' AND quantity > 0 AND unit_price >= 0 AND line_amount >= 0
+            AND year(order_ts AT TIME ZONE 'UTC') BETWEEN 2023 AND 2032
+            AND EXISTS (
+                FROM people p WHERE p.customer_id = o.customer_id AND (p.changed_at IS NULL
+                    OR (p.changed_at AT TIME ZONE 'UTC')::DATE <= (order_ts AT TIME ZONE 'UTC')::DATE)
+            )"""
+    nights = {"first_night": day("2025-07-01"), "last_night": day("2025-07-01"), "catch_up_to": day("2027-01-01")}
+    totals = rows_of(warehouse_nightly_replay(spark, mixed.path, **nights), "fact_rows", "fact_revenue")
+    assert totals[1:] == sql_rows(mixed.path, statement)

@@ -19,9 +19,8 @@ _SAMPLED_SHARE = 0.02
 # Salts are hashed to tasks; several per task even out the collisions.
 SALTS_PER_TASK = 4
 
-# A batch's ids are described by at most this many ranges, each built from blocks of 2**24 ids.
-_MAX_RANGES = 61
-_BLOCK_BITS = 24
+# Ids this close together are not worth separate ranges.
+_NEAR_IDS = 2**24
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -73,9 +72,14 @@ def key_ranges(batch: DataFrame, key: str) -> Column:
     """A filter of a few ranges that hold all of the batch's values of a whole-number ``key``.
 
     Applying it to a large table before joining the batch loses no match. Since ids rise over time, it
-    lets Parquet statistics skip nearly all of that table when the batch is a recent one, even if the
-    batch holds some stray ids.
+    lets Parquet statistics skip nearly all of that table when the batch is a recent one. Ids are grouped
+    by their order of magnitude of distance from one of them, so a stray id does not stretch the main range.
     """
-    group = F.pmod(F.shiftright(key, _BLOCK_BITS), F.lit(_MAX_RANGES))
-    ranges = batch.where(F.col(key).isNotNull()).groupBy(group).agg(F.min(key), F.max(key)).collect()
-    return F.expr(" OR ".join(f"(`{key}` >= {low} AND `{key}` <= {high})" for _, low, high in ranges) or "false")
+    ids = batch.select(key).dropna()
+    some = ids.first()
+    if some is None:
+        return F.lit(False)
+    distance = f"((CAST(`{key}` AS double) - ({some[key]})) / {_NEAR_IDS})"
+    magnitude = F.expr(f"CAST(sign({distance}) * log2(1 + abs({distance})) AS int)")
+    ranges = ids.groupBy(magnitude).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"(`{key}` >= {low} AND `{key}` <= {high})" for _, low, high in ranges))

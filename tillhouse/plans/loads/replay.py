@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight, utc_day, within
 from tillhouse.jobs import TODAY, job
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import key_ranges, lookup
 from tillhouse.operators.merge import latest_per_key, union_all, update_from
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.catalog import Catalog
@@ -24,7 +24,7 @@ from tillhouse.warehouse.audit import AUDIT
 from tillhouse.warehouse.facts import restate_facts
 from tillhouse.warehouse.load import RUN_LOG, last_load_time, load_dimensions, load_run
 from tillhouse.warehouse.model import DIM_CUSTOMER
-from tillhouse.warehouse.orders import lines_near, with_final_status
+from tillhouse.warehouse.orders import with_final_status
 from tillhouse.warehouse.staging import classify
 
 # The column of each feed that says when a row became known.
@@ -38,49 +38,50 @@ ARRIVAL_TIMES = {
 CORRECTABLE = ("product_id", "quantity", "line_amount")
 
 
-def arrivals(data: Extracts, since: datetime | None, until: datetime) -> Extracts:
+def arrivals(data: Extracts, since: datetime | None, until: datetime | None) -> Extracts:
     """The extracts with each feed narrowed to what arrived in a period."""
     feeds = {feed: getattr(data, feed).where(within(time, since, until)) for feed, time in ARRIVAL_TIMES.items()}
     return data.replacing(**feeds)
 
 
-def touched_orders(data: Extracts, since: datetime | None, until: datetime) -> DataFrame:
-    """The known orders that need another look after a period, with their status at its end.
+def touched_since(known: Extracts, since: datetime) -> Extracts:
+    """All that is known, narrowed to the orders that need another look because of what came after a time.
 
-    Besides those that a feed mentioned, these are the orders dated in or after the period: one that a
-    wrong clock put ahead of its arrival may since have come under a newer customer version.
+    Besides those that a feed has mentioned since, these are the orders dated since: one that a wrong
+    clock put ahead of its arrival may have come under a newer customer version meanwhile.
     """
-    known, news = arrivals(data, None, until), arrivals(data, since, until)
-    if since is None:
-        return with_final_status(known.orders, known.order_updates)
-    mentions = [news.orders, news.order_updates, news.staged_sales, data.orders.where(within("order_ts", since, None))]
+    news = arrivals(known, since, None)
+    mentions = [news.orders, news.order_updates, news.staged_sales, known.orders.where(within("order_ts", since, None))]
     order_ids = materialize(union_all(rows.select("order_id") for rows in mentions).distinct())
-    return with_final_status(known.orders.join(order_ids, "order_id", "left_semi"), known.order_updates)
-
-
-def corrected_lines(known: Extracts, orders: DataFrame) -> DataFrame:
-    """The lines around some orders, each as the till last sent it if that delivery was valid."""
-    keys = ["order_id", "order_line_id"]
-    staged = lookup(known.staged_sales, orders.select("order_id"), "order_id", "left_semi")
-    valid = classify(materialize(staged), known).where("violation IS NULL").select(*keys, "received_at", *CORRECTABLE)
-    lines, values = lines_near(known.lines, orders), F.struct(*CORRECTABLE)
+    near = key_ranges(order_ids, "order_id")
+    narrowed = {
+        name: lookup(getattr(known, name).where(near), order_ids, "order_id", "left_semi")
+        for name in ("orders", "lines", "order_updates", "staged_sales")
+    }
+    return known.replacing(**narrowed)
+
+
+def corrected_lines(known: Extracts) -> DataFrame:
+    """The order lines, each as the till last sent it in a valid delivery."""
+    keys, values = ["order_id", "order_line_id"], F.struct(*CORRECTABLE)
+    valid = classify(known.staged_sales, known).where("violation IS NULL").select(*keys, "received_at", *CORRECTABLE)
     corrections = (
         latest_per_key(valid, keys, ["received_at"])
-        .join(lines.select(*keys, values.alias("as_ordered")), keys)
+        .join(known.lines.select(*keys, values.alias("as_ordered")), keys)
         .where(values != F.col("as_ordered"))
         .select("order_line_id", *CORRECTABLE)
     )
-    return update_from(lines, materialize(corrections), "order_line_id")
+    return update_from(known.lines, materialize(corrections), "order_line_id")
 
 
 def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
     """Apply what arrived from the warehouse's last load until the start of a day, as one audited release."""
-    since, until = last_load_time(catalog), midnight(night)
-    known = arrivals(data, None, until)
-    with load_run(catalog, until) as run:
+    since, known = last_load_time(catalog), arrivals(data, None, midnight(night))
+    with load_run(catalog, midnight(night)) as run:
         load_dimensions(catalog, known, night, from_change_feed=True)
-        orders = materialize(touched_orders(data, since, until))
-        lines = corrected_lines(known.replacing(customers=catalog.read(DIM_CUSTOMER).where("is_current")), orders)
+        touched = touched_since(known, since) if since else known
+        orders = materialize(with_final_status(touched.orders, touched.order_updates))
+        lines = corrected_lines(touched.replacing(customers=catalog.read(DIM_CUSTOMER).where("is_current")))
         run.counts = restate_facts(catalog, orders, lines, night)
 
 

@@ -7,12 +7,12 @@ same tables on any cluster.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant, utc
+from tillhouse.functions.dates import MICROSECOND, to_micros, utc
 from tillhouse.functions.draws import rounded_uniform, uniform
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
@@ -34,7 +34,7 @@ CITIES = ("Ashmere", "Brackwell", "Cinderford Vale", "Dunholt", "Eversley Sands"
 FIRST_SIGNUP = date(2023, 1, 1)
 SIGNUP_DAYS = 900
 FIRST_ORDER = utc(2024, 6, 1)
-ORDER_DAYS = 541
+ORDER_PERIOD = timedelta(days=541)
 MOST_LINES = 5
 MOST_UNITS = 4
 
@@ -101,7 +101,8 @@ class Generator:
         """Orders over eighteen months, recorded at once, of which 4% are cancelled and 5.76% returned."""
         key = F.col("order_id")
         fate = self._chance(key, "status")
-        time = instant(FIRST_ORDER) + F.make_dt_interval(F.lit(ORDER_DAYS)) * self._chance(key, "time")
+        offset = F.floor(self._chance(key, "time") * (ORDER_PERIOD // MICROSECOND))
+        time = F.timestamp_micros(offset + to_micros(FIRST_ORDER))
         columns = {
             "customer_id": rounded_uniform(key, f"{self.seed}:customer", 1, self.customer_count),
             "store_id": rounded_uniform(key, f"{self.seed}:store", 1, len(STORE_REGIONS)),

@@ -9,10 +9,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import from_micros, in_utc, instant, to_micros
-from tillhouse.functions.money import total
+from tillhouse.functions.money import or_zero, total
+from tillhouse.operators.merge import union_all
 from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.files import read_folders
 from tillhouse.sources.table import Table
 from tillhouse.warehouse.audit import AUDIT, LOAD_STEP, Run, audited
 from tillhouse.warehouse.calendar import load_calendar
@@ -25,7 +27,7 @@ from tillhouse.warehouse.dimensions import (
 )
 from tillhouse.warehouse.facts import load_facts
 from tillhouse.warehouse.marks import ETL_CONTROL, read_mark, seed_mark
-from tillhouse.warehouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_PROMOTION, DIM_STORE, FACT_SALES, QUARANTINE
+from tillhouse.warehouse.model import DIM_DATE, DIM_PROMOTION, DIMENSIONS, FACT_SALES, QUARANTINE
 
 # The fact table's control totals after each successful run; run_id is that of the run's audit row.
 RUN_LOG = Table(
@@ -43,34 +45,34 @@ RUN_LOG = Table(
     defaults={"table_name": FACT_SALES.name, "status": "success"},
 )
 
+WAREHOUSE_TABLES = (*DIMENSIONS, FACT_SALES, QUARANTINE, ETL_CONTROL, AUDIT, RUN_LOG)
+
 
 def create_warehouse(catalog: Catalog) -> None:
-    """On first use, create the star and its control tables with the calendar, default promotion and first mark."""
-    if catalog.exists(RUN_LOG):
-        return
-    default_member = no_promotion(catalog.spark).join(catalog.read(DIM_PROMOTION), "promotion_id", "left_anti")
-    with catalog.release():
-        catalog.create(DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES, QUARANTINE, ETL_CONTROL, AUDIT, RUN_LOG)
-        run_together(
-            catalog.spark,
-            lambda: load_calendar(catalog),
-            lambda: catalog.append(DIM_PROMOTION, default_member),
-            lambda: seed_mark(catalog, FACT_SALES),
-        )
+    """On first use, create the star and its control tables, and give the facts their first mark."""
+    if not all(map(catalog.exists, WAREHOUSE_TABLES)):
+        with catalog.release():
+            catalog.create(*WAREHOUSE_TABLES)
+            seed_mark(catalog, FACT_SALES)
 
 
 def load_dimensions(catalog: Catalog, data: Extracts, today: date, *, from_change_feed: bool = False) -> None:
-    """Bring the store, product and customer dimensions up to date, side by side and in one release.
+    """Bring the dimensions up to date, side by side and in one release.
 
     Customer changes are dated today, when the extract shows them, or by the change feed's own times.
+    The calendar and the default promotion never change, so they are written only once.
     """
+    steps = [
+        lambda: load_stores(catalog, data),
+        lambda: load_products(catalog, data, today),
+        lambda: load_customer_history(catalog, data) if from_change_feed else load_customers(catalog, data, today),
+    ]
+    if not catalog.paths(DIM_DATE):
+        steps.append(lambda: load_calendar(catalog))
+    if not catalog.paths(DIM_PROMOTION):
+        steps.append(lambda: catalog.append(DIM_PROMOTION, no_promotion(catalog.spark)))
     with catalog.release():
-        run_together(
-            catalog.spark,
-            lambda: load_stores(catalog, data),
-            lambda: load_products(catalog, data, today),
-            lambda: load_customer_history(catalog, data) if from_change_feed else load_customers(catalog, data, today),
-        )
+        run_together(catalog.spark, *steps)
 
 
 def last_load_time(catalog: Catalog) -> datetime | None:
@@ -89,9 +91,10 @@ def load_run(catalog: Catalog, as_of: datetime) -> Iterator[Run]:
     if previous and in_utc(as_of) < previous:
         raise ValueError(f"cannot load as of {as_of}: the warehouse is already at {previous}")
     create_warehouse(catalog)
+    folders_before = set(catalog.paths(FACT_SALES))
     with audited(catalog, LOAD_STEP, as_of) as run:
         yield run
-        _log_totals(catalog, run)
+        _log_totals(catalog, run, _fact_totals(catalog, folders_before))
         catalog.record_progress(LOAD_STEP, to_micros(as_of))
 
 
@@ -103,8 +106,24 @@ def load_warehouse(catalog: Catalog, data: Extracts, as_of: datetime, lookback:
         run.counts = load_facts(catalog, data, today, lookback)
 
 
-def _log_totals(catalog: Catalog, run: Run) -> None:
-    totals = catalog.read(FACT_SALES).agg(F.count("*").alias("rows_loaded"), total("line_amount").alias("fact_revenue"))
+def _fact_totals(catalog: Catalog, folders_before: set[str]) -> DataFrame:
+    """The whole fact table's rows and revenue, without reading all of it.
+
+    Stored folders never change, so these are the last logged totals, plus those of the folders that the
+    run added, less those of the folders that it replaced.
+    """
+
+    def signed(folders: set[str], sign: str) -> DataFrame:
+        facts = read_folders(catalog.spark, FACT_SALES, sorted(folders))
+        return facts.selectExpr(f"{sign}1 AS rows_loaded", f"{sign}line_amount AS fact_revenue")
+
+    folders = set(catalog.paths(FACT_SALES))
+    logged = catalog.read(RUN_LOG).orderBy(F.desc("run_id")).limit(1).select("rows_loaded", "fact_revenue")
+    entries = union_all([logged, signed(folders - folders_before, "+"), signed(folders_before - folders, "-")])
+    return entries.agg(or_zero(F.sum("rows_loaded")).alias("rows_loaded"), total("fact_revenue").alias("fact_revenue"))
+
+
+def _log_totals(catalog: Catalog, run: Run, totals: DataFrame) -> None:
     details = {
         "run_id": F.lit(run.run_id),
         "started_at": instant(run.started_at),

@@ -77,6 +77,8 @@ DIM_PROMOTION = Table(
     defaults={"start_date": None, "end_date": None, "is_active": True},
 )
 
+DIMENSIONS = (DIM_DATE, DIM_STORE, DIM_PRODUCT, DIM_CUSTOMER, DIM_PROMOTION)
+
 # A folder per month of sale, so that returns and corrections rewrite only the months that they touch.
 BY_SALE_MONTH = Partitioning("sale_month", "date_key div 100")
 
