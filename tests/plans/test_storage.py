@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, customer, day, line, money, order, physical_plan, rows_of
 from tillhouse.plans.storage import exports
@@ -33,10 +34,11 @@ def test_refreshing_a_month_leaves_the_others_files_and_drops_empty_groups(spark
     assert rows_of(catalog.read(MONTHLY_REGION)) == [("North", day("2025-01-01"), money("2.50"), 1)]
 
 
-def test_a_partitioned_copy_is_complete_and_a_filter_prunes_it(spark, mixed, root):
+def test_a_partitioned_copy_is_complete_splits_a_hot_value_and_can_be_pruned(spark, mixed, root, no_broadcasts):
     facts = Extracts(spark, mixed.path).archive_sales
     copy = partitioned_copy(Catalog(spark, root), facts, "quantity")
     assert bag(copy) == bag(facts)
+    assert max(bag(copy, F.input_file_name()).values()) < facts.count() / 5 < facts.where("quantity = 1").count()
     assert "PartitionFilters: [isnotnull(quantity" in physical_plan(copy.where("quantity = 2"))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def ascii_lower(text: Column | str) -> Column:
-    """Lower the letters A to Z and leave all other characters alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """Lower the letters A to Z and leave all other characters alone. For pure ASCII, ``lower`` does that faster."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def match_key(text: Column | str, *placeholders: str) -> Column:

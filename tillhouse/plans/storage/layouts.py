@@ -24,9 +24,12 @@ ORDER_LAYOUTS = {"by_customer": ["customer_id"], "by_store_time": ["store_id", "
 
 
 def partitioned_copy(catalog: Catalog, facts: DataFrame, column: str) -> DataFrame:
-    """Store the facts as ``fact_sales_by_<column>``. A large partition is written by many tasks, not one."""
-    table = Table.like(f"fact_sales_by_{column}", facts, partitioning=Partitioning(column, gather=True))
-    return catalog.replace(table, facts).read()
+    """Store the facts as ``fact_sales_by_<column>``, in order of date within each partition.
+
+    Tasks get equal ranges of the rows, so a large partition is written by many and a small one is one file.
+    """
+    table = Table.like(f"fact_sales_by_{column}", facts, partitioning=Partitioning(column))
+    return catalog.replace(table, clustered(facts, [column, "date_key"], "sales_key")).read()
 
 
 def sorted_copy(catalog: Catalog, orders: DataFrame, layout: str) -> DataFrame:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.layout import gathered
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.parquet import plain_timestamps
 from tillhouse.sources.formats import FORMATS
@@ -82,12 +81,10 @@ def _arranged(table: Table, rows: DataFrame, partitioning: Partitioning | None,
     """The rows as the writer needs them: conformed, and with the column that decides their folder."""
     if partitioning is None:
         return table.conform(rows)
-    if reject:
-        marked = table.conform(rows.selectExpr("*", f"IF({reject}, struct(*), NULL) AS {_REJECTED}"), _REJECTED)
-        placed = partitioning.with_column(marked, where=f"{_REJECTED} IS NULL")
-    else:
-        placed = partitioning.with_column(table.conform(rows))
-    return gathered(placed, partitioning.column) if partitioning.gather else placed
+    if reject is None:
+        return partitioning.with_column(table.conform(rows))
+    marked = table.conform(rows.selectExpr("*", f"IF({reject}, struct(*), NULL) AS {_REJECTED}"), _REJECTED)
+    return partitioning.with_column(marked, where=f"{_REJECTED} IS NULL")
 
 
 def _read_rejected(rows: DataFrame, folders: Sequence[str]) -> DataFrame:

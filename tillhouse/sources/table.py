@@ -54,12 +54,11 @@ class Partitioning:
 
     ``column`` is one of the table's own or, with an SQL ``expression``, one that only names the folders.
     Every task writes a file to each partition that it has rows for. If those would be many small ones,
-    ``gather`` pays a shuffle for files of even size.
+    pass the rows through ``clustered`` first.
     """
 
     column: str
     expression: str | None = None
-    gather: bool = False
 
     @classmethod
     def by_id_range(cls, key: str, ids_per_range: int = 2**30, folders: int = 256) -> Partitioning:
