@@ -55,6 +55,12 @@ def mixed(tmp_path_factory, sample_dir):
     return folder
 
 
+@pytest.fixture(params=["awkward", "large"])
+def folder(request, mixed, sample_dir):
+    """The path of each of two data folders: one with odd rows, and one too large for sketches to stay exact."""
+    return mixed.path if request.param == "awkward" else sample_dir("sf0.1")
+
+
 @pytest.fixture
 def data(tmp_path):
     """A data folder whose tables are all empty."""

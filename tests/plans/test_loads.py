@@ -57,6 +57,24 @@ def test_the_calendar_reports_days_that_it_lacks_and_can_be_extended(spark, data
     assert Catalog(spark, root).read(dimensions.UNCOVERED_DAYS).isEmpty()
 
 
+def test_members_that_appear_later_get_new_keys_and_date_from_their_first_order(spark, data, root):
+    def load(job, kind):
+        return sorted(rows_of(job(spark, data.path, root), f"{kind}_key", f"{kind}_id", "valid_from"))
+
+    loads = [(dimensions.dim_product_load, "product"), (dimensions.dim_customer_load, "customer")]
+    data.add_shop()
+    before = [load(*entry) for entry in loads]
+    data.add(
+        products=[product(2)],
+        customers=[customer(2, signup="2025-05-01")],
+        store_orders=[order(1, "2025-04-02", 2), order(2, "2025-04-01", 2, status="cancelled")],
+        order_lines=[line(1, 1, product_id=2), line(2, 2, product_id=2)],
+    )
+    for entry, old_members in zip(loads, before):
+        *kept, (_, *newest) = load(*entry)
+        assert (kept, newest) == (old_members, [2, day("2025-04-01")])
+
+
 def test_promotions_are_overwritten_under_their_keys(spark, tmp_path, root):
     def load(folder, names):
         offers = [(key, name, "Percent off", None, None, None, True) for key, name in names.items()]

@@ -98,13 +98,13 @@ def test_a_scored_orders_status_does_not_move_any_score(spark, tmp_path):
     assert scores("returned") == pytest.approx(kept)
 
 
-def test_clusters_are_compact_and_describe_every_buyer(spark, sample_dir):
+def test_clusters_are_compact_and_describe_every_buyer(spark, folder):
     statement = f"""SELECT customer_id, segment, (max(last) OVER () - last)::INTEGER, orders, revenue FROM (
         SELECT customer_id, max(order_ts AT TIME ZONE 'UTC')::DATE AS last, count(DISTINCT order_id) AS orders,
             sum(line_amount) AS revenue FROM {SOLD} GROUP BY ALL) JOIN customers USING (customer_id)"""
-    result = customer_behaviour_clusters(spark, sample_dir("sf0.01"))
+    result = customer_behaviour_clusters(spark, folder)
     rows = rows_of(result)
-    assert sorted(row[:-1] for row in rows) == sorted(sql_rows(sample_dir("sf0.01"), statement))
+    assert sorted(row[:-1] for row in rows) == sorted(sql_rows(folder, statement))
 
     buyers = pd.DataFrame(rows, columns=result.columns)
     logs = np.log1p(buyers[list(MEASURES)].astype(float).clip(lower=0))
@@ -135,6 +135,20 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark,
     assert sum(suggested.values()) > len(obvious & later)
 
 
+def test_most_customers_are_offered_the_one_product_of_their_taste_that_they_lack(spark, data):
+    tastes = [range(first, first + 6) for first in (10, 20, 30)]
+    lacking = {buyer: tastes[buyer % 3][buyer // 3 % 6] for buyer in range(90)}
+    bought = [(buyer, item) for buyer in lacking for item in (7, *tastes[buyer % 3]) if item != lacking[buyer]]
+    data.add(
+        customers=map(customer, lacking),
+        products=map(product, range(40)),
+        store_orders=[order(buyer, "2025-01-01", buyer) for buyer in lacking],
+        order_lines=[line(key, buyer, product_id=item) for key, (buyer, item) in enumerate(bought + bought[:50])],
+    )
+    offers = product_recommendations(spark, data.path, count=1, groups=6)
+    assert sum(lacking[buyer] == item for buyer, item in rows_of(offers, "customer_id", "product_id")) >= 60
+
+
 def test_recommendations_stop_when_the_candidates_run_out(spark, data):
     data.add(
         customers=[customer(1), customer(2), customer(3)],

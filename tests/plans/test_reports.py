@@ -44,12 +44,12 @@ def test_the_gate_passes_a_sound_star_and_blocks_a_faulty_one(spark, data, mixed
     assert len(raised.value.failures) == 4
 
 
-def test_estimated_quantiles_are_order_values_of_nearly_the_right_rank(spark, sample_dir):
+def test_estimated_quantiles_are_order_values_of_nearly_the_right_rank(spark, folder):
     statement = """SELECT store_id, list(value ORDER BY value) FROM (
         SELECT store_id, order_id, sum(line_amount) AS value FROM store_orders JOIN order_lines USING (order_id)
         WHERE status = 'completed' GROUP BY ALL) GROUP BY ALL"""
-    exact = dict(sql_rows(sample_dir("sf0.1"), statement))
-    for store_id, orders, *estimates in rows_of(approx_order_value_quantiles(spark, sample_dir("sf0.1"))):
+    exact = dict(sql_rows(folder, statement))
+    for store_id, orders, *estimates in rows_of(approx_order_value_quantiles(spark, folder)):
         values = exact.pop(store_id)
         assert orders == len(values)
         for share, estimate in zip(QUANTILES.values(), estimates):
@@ -59,23 +59,23 @@ def test_estimated_quantiles_are_order_values_of_nearly_the_right_rank(spark, sa
     assert exact == {}
 
 
-def test_estimated_buyers_are_close_in_every_period(spark, sample_dir):
+def test_estimated_buyers_are_close_in_every_period(spark, folder):
     statement = """SELECT region, period, count(*), count(DISTINCT customer_id) FROM (
         SELECT *, strftime(order_ts AT TIME ZONE 'UTC', '%Y-%m') AS month, unnest([month, month[:4], 'all']) AS period
         FROM store_orders JOIN stores USING (store_id) WHERE status = 'completed') GROUP BY ALL"""
-    exact = sorted(sql_rows(sample_dir("sf0.1"), statement))
-    estimated = sorted(rows_of(approx_distinct_summary(spark, sample_dir("sf0.1"))))
+    exact = sorted(sql_rows(folder, statement))
+    estimated = sorted(rows_of(approx_distinct_summary(spark, folder)))
     assert estimated == [(*row[:3], pytest.approx(row[3], rel=0.03)) for row in exact]
 
 
-def test_every_key_with_one_percent_is_reported_with_a_close_count(spark, sample_dir):
+def test_every_key_with_one_percent_is_reported_with_a_close_count(spark, folder):
     statement = " UNION ALL ".join(
         f"SELECT '{table.name}.{key}', {key}, count(*), (sum(count(*)) OVER ())::BIGINT FROM {table.name} GROUP BY 2"
         for table, keys in JOIN_COLUMNS
         for key in keys
     )
-    exact = {row[:2]: row[2:] for row in sql_rows(sample_dir("sf0.1"), statement)}
-    found = {row[:2]: row[2:] for row in rows_of(approx_hot_join_keys(spark, sample_dir("sf0.1")))}
+    exact = {row[:2]: row[2:] for row in sql_rows(folder, statement)}
+    found = {row[:2]: row[2:] for row in rows_of(approx_hot_join_keys(spark, folder))}
     assert {key for key, (count, total) in exact.items() if count >= 0.01 * total} <= found.keys()
     for key, (estimate, total) in found.items():
         assert exact[key] == (pytest.approx(estimate, abs=0.0005 * total), total)

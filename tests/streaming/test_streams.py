@@ -1,5 +1,8 @@
 """Each stream ends at its SQL's result, whatever the order of arrival and wherever it is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -82,3 +85,18 @@ def test_streams_keep_a_quarantine_and_an_audit_row_per_batch(spark, data, root)
     reasons = dict(rows_of(catalog.read(LIVE_QUARANTINE), "order_line_id", "reason"))
     assert reasons == {1: "unknown_store", 2: "outside_calendar"}
     assert bag(catalog.read(AUDIT), "status", "rows_read", "rows_rejected") == {("success", 2, 1): 1}
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data, root):
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_line_dedup, spark, data.path, root, poll=timedelta(seconds=1))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            data.add(staged_sales=[staged(1), staged(1, received="2025-10-01")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "order_line_id") == [(1,)]

@@ -110,7 +110,9 @@ class DataFolder:
     def add_file(self, name, rows):
         folder = Path(self.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{uuid4().hex}.parquet")
+        # Spark ignores names with a leading underscore, so a running stream never sees half a file.
+        pq.write_table(rows, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{uuid4().hex}.parquet")
 
     def table(self, name):
         return pq.read_table(Path(self.path, f"{name}.parquet"), schema=_arrow([], _EXTRACT_TYPES[name]).schema)

@@ -1,12 +1,14 @@
 """Every job that has SQL gives the SQL's result, by a plan that can scale."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
 from tillhouse.jobs import all_jobs, equivalent_sql
 
+README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 JOBS = all_jobs()
 BATCH_JOBS_WITH_SQL = [
     name
@@ -56,3 +58,4 @@ def test_job_is_documented_and_needs_only_a_session_and_a_folder(job):
     required = [name for name, value in inspect.signature(job).parameters.items() if value.default is value.empty]
     assert required == ["spark", "data_dir"]
     assert inspect.getdoc(job)
+    assert f"`{job.__name__}`" in README

@@ -8,16 +8,32 @@ from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
 
+# MLlib fails if it starts with fewer centres than clusters. Its usual start, which seeks out remote points,
+# finds enough of them from about this many distinct points per cluster; a random start always does.
+_POINTS_FOR_SPREAD_START = 20
 
-def with_cluster(points: DataFrame, column: str, *, clusters: int, seed: int, passes: int) -> DataFrame:
+
+def with_cluster(
+    points: DataFrame, column: str, *, clusters: int, seed: int, passes: int, has_outliers: bool = True
+) -> DataFrame:
     """Number each row's cluster from 0, by the Euclidean distances between its ``features`` and the others'.
 
-    Equal points become one weighted point. That shrinks every pass, and it guarantees the distinct
-    starting centres without which MLlib fails. Features should be scaled to about unit size.
+    Equal points become one weighted point first. Features should be scaled to about unit size. Without
+    outliers, random starting centres are as good as spread ones and save several passes.
     """
     distinct = materialize(points.groupBy("features").count())
-    count = min(clusters, distinct.count())
-    if count < 2:
+    available = distinct.count()
+    if min(clusters, available) < 2:
         return points.withColumn(column, F.lit(0))
-    search = KMeans(k=count, seed=seed, maxIter=passes, tol=0.02, initMode="random", weightCol="count")
-    return search.fit(distinct).setPredictionCol(column).transform(points)
+    spread = has_outliers and available >= _POINTS_FOR_SPREAD_START * clusters
+    search = KMeans(
+        k=min(clusters, available),
+        seed=seed,
+        maxIter=passes,
+        tol=0.02,
+        initMode="k-means||" if spread else "random",
+        initSteps=4,
+        weightCol="count",
+        predictionCol=column,
+    )
+    return search.fit(distinct).transform(points)

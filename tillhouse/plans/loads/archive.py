@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, utc_day
 from tillhouse.jobs import job
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import key_ranges, lookup
 from tillhouse.operators.merge import add_missing_columns, earliest_per_key, update_from
 from tillhouse.operators.numbering import assign_keys, highest_key
 from tillhouse.operators.temporal import attach_version
@@ -56,7 +56,8 @@ def fact_insert_if_absent(spark: SparkSession, data_dir: str, root: str | None =
     table, stored = _working_copy(catalog, data)
     if not catalog.exists(table):
         stored = catalog.replace(table, stored).read()
-    absent = _staged_facts(data).join(stored.select("order_line_id").distinct(), "order_line_id", "left_anti")
+    loaded = stored.where(key_ranges(data.staged_sales, "order_line_id")).select("order_line_id").distinct()
+    absent = _staged_facts(data).join(loaded, "order_line_id", "left_anti")
     keyed = assign_keys(absent, "sales_key", identity=["order_line_id"], after=highest_key(stored, "sales_key"))
     ids = ["sales_key", "order_line_id", "order_id"]
     details = [name for name in ARCHIVE_SALES.columns if name not in ids]

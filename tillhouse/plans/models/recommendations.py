@@ -59,7 +59,8 @@ def taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     points = Pipeline(stages=stages).fit(histories).transform(histories)
-    return with_cluster(points, "taste", clusters=groups, seed=seed, passes=10).select(*histories.columns, "taste")
+    grouped = with_cluster(points, "taste", clusters=groups, seed=seed, passes=10, has_outliers=False)
+    return grouped.select(*histories.columns, "taste")
 
 
 def group_rankings(shoppers: DataFrame, groups: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import key_ranges, lookup
 from tillhouse.operators.merge import union_all, update_from
 from tillhouse.operators.numbering import assign_keys, highest_key
 from tillhouse.operators.versions import supersede, versions_to_open
@@ -44,8 +44,13 @@ def load_products(catalog: Catalog, data: Extracts, today: date) -> None:
     if unseen.isEmpty():
         return
     lines = lookup(data.lines.select("order_id", "product_id"), unseen.select("product_id"), "product_id", "left_semi")
+    orders = data.orders.select("order_id", "order_ts")
+    if catalog.paths(DIM_PRODUCT):
+        # After the first load new products are few and recent, and so are the orders that need reading.
+        lines = materialize(lines)
+        orders = orders.where(key_ranges(lines, "order_id"))
     first_sales = (
-        lookup(lines, data.orders.select("order_id", "order_ts"), "order_id", "inner")
+        lookup(lines, orders, "order_id", "inner")
         .groupBy("product_id")
         .agg(utc_day(F.min("order_ts")).alias("first_sold"))
     )
@@ -82,11 +87,16 @@ def load_promotions(catalog: Catalog, data: Extracts) -> None:
 def load_customers(catalog: Catalog, data: Extracts, today: date) -> None:
     """Give new customers a version that covers all their orders, and changed ones a new version from today."""
     stored = catalog.read(DIM_CUSTOMER)
-    opened = versions_to_open(stored, with_first_day(data.customers, data.orders), CUSTOMER_VERSIONING, today)
+
+    def versions_due(orders: DataFrame) -> DataFrame:
+        return versions_to_open(stored, with_first_day(data.customers, orders), CUSTOMER_VERSIONING, today)
+
     if not catalog.paths(DIM_CUSTOMER):
-        catalog.append(DIM_CUSTOMER, opened)
+        catalog.append(DIM_CUSTOMER, versions_due(data.orders))
         return
-    opened = materialize(opened)
+    # Only a newcomer's first order matters, so everybody else's orders are dropped at the scan.
+    newcomers = data.customers.select("customer_id").join(stored.where("is_current"), "customer_id", "left_anti")
+    opened = materialize(versions_due(lookup(data.orders, materialize(newcomers), "customer_id", "left_semi")))
     if not opened.isEmpty():
         catalog.replace(DIM_CUSTOMER, supersede(stored, opened, CUSTOMER_VERSIONING))
 
