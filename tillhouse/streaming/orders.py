@@ -13,7 +13,6 @@ from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.joins import flag_known, key_ranges, lookup
 from tillhouse.operators.merge import add_counts
-from tillhouse.runtime.scratch import cached
 from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import ORDER_UPDATES, ORDERS, Extracts
@@ -100,13 +99,13 @@ def stream_store_hourly_revenue(
     catalog = Catalog(spark, root)
 
     def add(orders: DataFrame, _: int) -> None:
+        timed = orders.where(COMPLETED).withColumn("hour_start", period_start("order_ts", timedelta(hours=1)))
         hours = (
-            completed_orders(orders, lines_near(Extracts(spark, data_dir).lines, orders))
-            .groupBy("store_id", period_start("order_ts", timedelta(hours=1)).alias("hour_start"))
+            completed_orders(timed, lines_near(Extracts(spark, data_dir).lines, timed))
+            .groupBy("store_id", "hour_start")
             .agg(F.count("*").alias("orders"), total("order_total").alias("revenue"))
         )
-        with cached(hours):
-            catalog.merge(HOURLY_REVENUE, hours, lambda stored: add_counts(stored, hours, ["store_id", "hour_start"]))
+        catalog.merge(HOURLY_REVENUE, timed, lambda stored: add_counts(stored, hours, ["store_id", "hour_start"]))
 
     follow(Extracts(spark, data_dir).stream(ORDERS), catalog, HOURLY_REVENUE.name, add, poll)
     return catalog.read(HOURLY_REVENUE)

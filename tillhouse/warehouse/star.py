@@ -37,11 +37,7 @@ class Archive:
             DIM_DATE.name: lambda: calendar(data.spark),
             DIM_STORE.name: lambda: data.stores.selectExpr("store_id AS store_key", "*"),
             DIM_PRODUCT.name: lambda: data.products.selectExpr("product_id AS product_key", "*"),
-            DIM_PROMOTION.name: lambda: no_promotion(data.spark).unionByName(
-                data.promotions.where(F.col("promotion_id") != NO_PROMOTION).selectExpr(
-                    "promotion_id AS promotion_key", "*"
-                )
-            ),
+            DIM_PROMOTION.name: lambda: _with_default_member(data.promotions),
         }
 
     def read(self, table: Table) -> DataFrame:
@@ -49,6 +45,11 @@ class Archive:
         return self._readers[table.name]()
 
 
+def _with_default_member(promotions: DataFrame) -> DataFrame:
+    real = promotions.where(F.col("promotion_id") != NO_PROMOTION).selectExpr("promotion_id AS promotion_key", "*")
+    return real.unionByName(no_promotion(promotions.sparkSession))
+
+
 class Star:
     """The facts and dimensions of a loaded warehouse or of the archive."""
 
