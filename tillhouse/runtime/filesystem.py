@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
@@ -16,6 +18,10 @@ class Location:
         self._path = self._hadoop("Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every node."""
+        return self._system.makeQualified(self._path).toString()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without hidden and marker files; none if it is absent."""
         if not self._system.exists(self._path):
@@ -32,11 +38,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as ``create_bytes`` does."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all; raise if it is already there."""
         draft = self._hadoop("Path")(self._path.getParent(), f"_draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
@@ -49,5 +59,15 @@ class Location:
         self._system.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Create a new, uniquely named subfolder for the length of a block."""
+        child = self.create_temporary_child()
+        try:
+            yield child
+        finally:
+            self._system.delete(self._hadoop("Path")(child), True)
+            self._system.cancelDeleteOnExit(self._hadoop("Path")(child))
+
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")

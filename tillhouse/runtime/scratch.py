@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.parquet import plain_timestamps
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as the cluster names it in ``spark.checkpoint.dir``.
@@ -36,7 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy has a known size and supports column pruning, so later joins
     are planned from facts instead of guesses.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _stored_copy(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a block a function like ``materialize`` whose copies are removed when the block ends."""
+    with Location(spark, shared_folder(spark)).temporary_child() as folder:
+        yield lambda rows: _stored_copy(rows, folder)
+
+
+def _stored_copy(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid4().hex[:12]}"
     with plain_timestamps(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
