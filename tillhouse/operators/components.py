@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import Store, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """Give each ``node`` its ``component``, the lowest node that a chain of the two-column links leads to.
 
-    The lowest nodes themselves get no row. Links with a null end are ignored.
+    The lowest nodes themselves get no row. Links with a null end are ignored. ``store`` keeps each pass's edges.
     """
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(oriented.where("high > low").distinct())
+    edges = store(oriented.where("high > low").distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = store(_small_star(store(_large_star(edges))))
     return edges.toDF("node", "component")
 
 

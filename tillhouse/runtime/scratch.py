@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.parquet import plain_timestamps
+from tillhouse.runtime.session import session_settings
 
 Store = Callable[[DataFrame], DataFrame]
 
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as the cluster names it in ``spark.checkpoint.dir``.
@@ -46,8 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give a block a function like ``materialize`` whose copies are removed when the block ends."""
-    with Location(spark, shared_folder(spark)).temporary_child() as folder:
+    """Give a block a function like ``materialize`` whose copies are removed when the block ends.
+
+    Spark is also asked to drop each step's shuffle files at once, not at some later garbage collection.
+    """
+    with Location(spark, shared_folder(spark)).temporary_child() as folder, session_settings(spark, _PROMPT_CLEANUP):
         yield lambda rows: _stored_copy(rows, folder)
 
 
