@@ -79,6 +79,6 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = stop
 
 
-def arrow_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """The lists as an Arrow column."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+def arrow_lists(values: np.ndarray, bounds: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
+    """The lists as an Arrow column, with those that ``nulls`` marks as null."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values), mask=nulls)

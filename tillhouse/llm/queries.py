@@ -9,14 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.kneser_ney import score_texts, train_language_model
 from tillhouse.llm.mixing import plan_mix, repeating_weights
+from tillhouse.llm.near_duplicates import near_duplicate_classes
+from tillhouse.llm.neighbours import nearest_neighbours
+from tillhouse.llm.passages import cut_repeated_passages
+from tillhouse.llm.pieces import sample_pieces
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.resharding import Layout, document_size, read_shards, reshard
 from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.llm.workers import tokenizer_file
 from tillhouse.runtime.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_SCORE = 0.7
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -71,3 +78,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights at the corpus's own size, and list the words taken from each document."""
     allocation = plan_mix(read_table(spark, data_dir, "documents"), repeating_weights(SOURCE_WEIGHTS)).allocation()
     return allocation.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of two thirds of the documents, and score all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out(3)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out(3).alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Train a Kneser-Ney trigram model on four fifths of the documents, and score all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out(5)), folder or scratch_folder(spark))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies, of which the first is kept."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every text the passages of 50 words or more that an earlier document has."""
+    return cut_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the 20 nearest to each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20).rows.orderBy("query_id", "rank")
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Draw a SentencePiece segmentation of every text, seeded by its id, and decode it again."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = sample_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), "decoded", "lossless")

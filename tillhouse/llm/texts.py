@@ -83,6 +83,11 @@ class Texts:
         return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
 
 
+def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of bytes as an Arrow column, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 class Lexicon(NamedTuple):
     """A column's ``distinct`` words, the index among them of each of its ``uses``, and each text's bounds in those."""
 

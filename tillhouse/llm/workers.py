@@ -46,9 +46,10 @@ def supply_library(spark: SparkSession) -> None:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``size`` bytes of a text column, or a single longer text."""
+    """Cut batches so that each holds at most ``size`` bytes or list items of a column, or a single longer row."""
     for batch in batches:
-        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
+        measure = pc.list_value_length if pa.types.is_nested(batch.column(column).type) else pc.binary_length
+        lengths = measure(batch.column(column)).fill_null(0).to_numpy()
         for first, stop in portions(bounds_of(lengths), size):
             yield batch.slice(first, stop - first)
 
