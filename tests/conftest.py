@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_rows
-from tests.support import DataFolder
+from tests.support import DataFolder, physical_plan
 from tillhouse.runtime.session import BROADCAST_LIMIT_SETTING, build_session, session_settings
 from tillhouse.sources.extracts import ALL_EXTRACTS
 
@@ -40,9 +41,24 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that gains the physical plan of every DataFrame that is written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The path of the sample tables at a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

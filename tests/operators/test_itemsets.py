@@ -6,26 +6,30 @@ import pytest
 
 from tests.support import frame, rows_of
 from tillhouse.operators import itemsets
-from tillhouse.runtime.session import session_settings
 
 
 @pytest.mark.parametrize(
-    ("wide_baskets", "counters"),
-    [(4, 400), (5, itemsets.COUNTERS_PER_PASS)],
-    ids=["in several passes", "with a frequent set of forty"],
+    ("wide_baskets", "per_task"),
+    [(4, 50), (5, itemsets.BASKETS_PER_TASK)],
+    ids=["in many tasks", "with a frequent set of forty"],
 )
-def test_sets_equal_counting_every_combination(spark, monkeypatch, wide_baskets, counters):
+def test_sets_equal_counting_every_combination(spark, monkeypatch, wide_baskets, per_task):
     random = Random(2)
     baskets = [random.sample(range(35, 47), random.randint(1, 6)) for _ in range(400)]
     baskets += [list(range(40))] * wide_baskets
     counts = Counter(items for basket in baskets for size in (2, 3) for items in combinations(sorted(basket), size))
 
-    monkeypatch.setattr(itemsets, "COUNTERS_PER_PASS", counters)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
-        found = itemsets.frequent_sets(frame(spark, [(basket,) for basket in baskets], items="array<bigint>"), 5, 3)
+    monkeypatch.setattr(itemsets, "BASKETS_PER_TASK", per_task)
+    monkeypatch.setattr(itemsets, "CANDIDATES_PER_TASK", per_task)
+    found = itemsets.frequent_sets(frame(spark, enumerate(baskets), basket="bigint", items="array<bigint>"), 5, 3)
     assert sorted(rows_of(found)) == sorted((list(items), count) for items, count in counts.items() if count >= 5)
 
 
 def test_frequent_items_that_never_meet_give_no_set(spark):
-    baskets = frame(spark, [([n % 2, 10 + n],) for n in range(20)], items="array<bigint>")
+    baskets = frame(spark, [(n, [n % 2, 10 + n]) for n in range(20)], basket="bigint", items="array<bigint>")
     assert itemsets.frequent_sets(baskets, 5, 4).isEmpty()
+
+
+def test_a_candidate_needs_all_of_its_subsets(spark):
+    pairs = frame(spark, [([1, 2],), ([1, 3],), ([1, 4],), ([2, 3],)], items="array<bigint>")
+    assert rows_of(itemsets.candidate_sets(pairs, 3)) == [([1, 2, 3],)]

@@ -38,6 +38,16 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, no_broadcasts, table)
         assert "Broadcast" not in physical_plan(lookup(rows, table, "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_small_batch_cuts_a_large_table_down_before_any_shuffle(spark, no_broadcasts, table, how):
+    rows = spark.range(10).selectExpr("nullif(id div 2, 4) AS key")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        found = lookup(rows, table, "key", how)
+    above_table = physical_plan(found).partition("Range (0, 2000")[0]
+    assert above_table.rfind("BroadcastHashJoin") > above_table.rfind("Exchange")
+    assert bag(found) == bag(rows.join(table, "key", how))
+
+
 def test_a_lookup_cannot_keep_unmatched_table_rows(table):
     with pytest.raises(ValueError, match="full"):
         lookup(table, table, "key", "full")

@@ -103,11 +103,12 @@ def test_an_older_change_that_arrives_later_does_not_win(spark, data, root):
     assert merged() == ({1: "New", 2: "Old"}, {1: "returned", 2: "cancelled"})
 
 
-def test_till_batches_can_be_merged_in_any_order(spark, data, root):
+def test_till_batches_can_be_merged_in_any_order_and_overlap(spark, data, root):
     newest = staged(1, quantity=2, received="2025-09-03")
     lines = Extracts(spark, data.add(staged_sales=[staged(1), staged(1), newest]).path).staged_sales
     catalog = Catalog(spark, root)
-    sources.upsert_lines(catalog, {"later": lines.where("quantity = 2"), "earlier": lines.where("quantity = 1")})
+    for batch in (lines.where("quantity = 2"), lines.where("quantity = 1"), lines):
+        sources.upsert_lines(catalog, batch)
     assert rows_of(catalog.read(sources.CURRENT_LINES)) == [(*newest, 3)]
 
 

@@ -71,6 +71,33 @@ def test_lost_and_doubled_days_are_flagged_but_weekends_and_one_huge_order_are_n
     assert findings == {lost.date(): "missing", doubled_orders.date(): "doubled", doubled_lines.date(): "doubled"}
 
 
+def test_every_day_of_a_long_outage_an_ongoing_one_and_a_missing_last_load_is_flagged(spark, data):
+    start, days = at("2025-01-06"), 140
+    lost = {1: range(40, 75), 2: range(days - 21, days), 3: ()}
+    open_days = [(store, n) for store in lost for n in range(30 * (store == 3), days + 1) if n % 7 != 6 or store != 3]
+    sales = [(store, start + timedelta(days=n)) for store, n in open_days if n < days and n not in lost[store]] * 30
+    data.add(
+        stores=[(store, "Alder Quay", "North") for store in lost],
+        store_orders=[(key, 1, store, time, "completed", time) for key, (store, time) in enumerate(sales)],
+        order_lines=[line(key, key) for key in range(len(sales))],
+    )
+    scored = store_sales_anomalies(spark, data.path, last_day=start.date() + timedelta(days=days)).dropna()
+    assert {(row.store_id, (row.day - start.date()).days, row.finding) for row in scored.collect()} == {
+        (store, n, "missing") for store, n in open_days if n == days or n in lost[store]
+    }
+
+
+def test_faults_of_the_reporting_copy_are_found_where_a_store_sells_enough_to_tell(spark, sample_dir):
+    statement = """SELECT store_id, (order_ts AT TIME ZONE 'UTC')::DATE, count_if(copied) / count_if(NOT copied)
+        FROM (SELECT *, false AS copied FROM store_orders UNION ALL BY NAME SELECT *, true AS copied FROM loaded_orders)
+        GROUP BY ALL HAVING count_if(NOT copied) >= 10"""
+    copied = {(store, on): share for store, on, share in sql_rows(sample_dir("sf0.1"), statement)}
+    scored = store_sales_anomalies(spark, sample_dir("sf0.1"), reporting_copy=True)
+    flagged = {*rows_of(scored.dropna(), "store_id", "day")}
+    assert np.mean([key in flagged for key, share in copied.items() if share == 0]) > 0.8
+    assert np.mean([key in flagged for key, share in copied.items() if share == 1]) < 0.01
+
+
 def test_return_risk_is_calibrated_and_ranks_better_than_the_stores_rate(spark, sample_dir):
     statement = "SELECT *, status = 'returned' AS returned FROM store_orders WHERE status IN ('completed', 'returned')"
     orders = sql_table(sample_dir("sf0.01"), statement).to_pandas().set_index("order_id")

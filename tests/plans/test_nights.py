@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import at, bag, day, line, money, order, rows_of, save, sql_rows, staged
+from tests.support import at, bag, day, line, money, order, product, rows_of, save, sql_rows, staged
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.loads.nightly import ALERTS, nightly_end_to_end
 from tillhouse.plans.loads.replay import warehouse_nightly_replay
@@ -89,6 +89,38 @@ def test_a_resumed_backfill_ends_like_a_single_night(spark, data, tmp_path):
     assert replay("at_once", "2025-03-06", "2025-03-06", "2025-03-06")[-1] == (day("2025-03-06"), 5)
 
 
+def test_rows_that_turn_up_with_old_times_are_applied_and_leave_no_orphans(spark, data, root):
+    def replay(place, night):
+        nights = warehouse_nightly_replay(spark, data.path, place, first_night=day(night), last_night=day(night))
+        star = Star.open(spark, data.path, place)
+        facts = sorted(rows_of(star.describe(star.facts, customer=["segment"]), "order_line_id", "segment", "quantity"))
+        assert len(facts) == star.facts.count()
+        return facts, bag(star.customers.drop("customer_key")), rows_of(nights, "night", "facts_written")
+
+    data.add_shop().add(
+        customer_updates=[save(1, 1, "2025-03-10", segment="Premium")],
+        store_orders=[order(key, f"2025-{on}") for key, on in enumerate(["01-20", "03-01", "03-07", "03-12", "02-01"])],
+        order_lines=[*(line(key, key) for key in range(5)), line(5, 0, product_id=2)],
+    )
+    replay(root, "2025-03-15")
+    january = Catalog(spark, root).paths(FACT_SALES)[0]
+    data.add(
+        customer_updates=[save(2, 1, "2025-03-05", segment="Premium")],
+        order_updates=[(1, 1, at("2025-03-06"), "returned")],
+        staged_sales=[staged(4, order_id=4, quantity=3, received="2025-02-02")],
+        products=[product(2)],
+    )
+    facts, versions, nights = replay(root, "2025-03-16")
+    assert facts == [(0, "Standard", 1), (2, "Premium", 1), (3, "Premium", 1), (4, "Standard", 3), (5, "Standard", 1)]
+    assert (facts, versions) == replay(f"{root}-fresh", "2025-03-16")[:2]
+    assert nights[-1] == (day("2025-03-16"), 4) and january in Catalog(spark, root).paths(FACT_SALES)
+    assert replay(root, "2025-03-16")[2] == nights
+
+    data.add(order_updates=[(2, 3, at("2025-03-13"), "returned")], order_update_arrivals=[(2, at("2027-05-01"))])
+    facts, _, nights = replay(root, "2025-03-16")
+    assert [key for key, *_ in facts] == [0, 2, 4, 5] and nights[-1] == (day("2027-05-02"), 0)
+
+
 def test_the_backfill_ends_at_the_totals_of_the_corrected_source(spark, mixed):
     statement = """
         WITH people AS (FROM customer_updates UNION ALL BY NAME FROM customers),

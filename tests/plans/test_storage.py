@@ -3,24 +3,20 @@
 import csv
 from collections import Counter
 from itertools import pairwise, product
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, customer, day, line, money, order, physical_plan, rows_of
+from tests.support import bag, customer, day, line, money, order, physical_plan, rows_of, rows_scanned, stored_files
+from tillhouse.plans.sales.orders import customer_orders, store_period_orders
 from tillhouse.plans.storage import exports
-from tillhouse.plans.storage.layouts import ORDER_LAYOUTS, orders_clustered_layout, partitioned_copy
+from tillhouse.plans.storage.layouts import partitioned_copy
+from tillhouse.plans.storage.lookups import sorted_copy_lookups
 from tillhouse.plans.storage.summaries import MONTHLY_REGION, refresh_monthly_summary, refresh_months
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.table import Table
-
-
-def files_of(spark, root, name):
-    folders = Catalog(spark, root).paths(Table(name, {}))
-    return sorted(file for folder in folders for file in Path(folder).glob("part-*"))
+from tillhouse.warehouse.copies import LINE_COPIES, ORDER_COPIES
 
 
 def test_refreshing_a_month_leaves_the_others_files_and_drops_empty_groups(spark, data, root):
@@ -43,17 +39,35 @@ def test_a_partitioned_copy_is_complete_splits_a_hot_value_and_can_be_pruned(spa
 
 
 def test_sorted_copies_have_disjoint_key_ranges_in_their_footers(spark, mixed, root, no_broadcasts):
-    orders_clustered_layout(spark, mixed.path, root)
-    for layout, keys in ORDER_LAYOUTS.items():
-        files = files_of(spark, root, f"orders_{layout}")
+    sorted_copy_lookups(spark, mixed.path, root)
+    for copy in ORDER_COPIES + LINE_COPIES:
+        files, keys = stored_files(spark, root, copy), list(copy.sort_by)
         rows = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=keys).to_pylist()]
         assert len(files) > 1
-        assert len(rows) == mixed.table("store_orders").num_rows
+        assert len(rows) == mixed.table("store_orders" if copy in ORDER_COPIES else "order_lines").num_rows
         assert all(earlier <= later for earlier, later in pairwise(rows))
         footer = pq.read_metadata(files[0])
         assert all(footer.row_group(0).column(footer.schema.names.index(key)).statistics.has_min_max for key in keys)
 
 
+def test_lookups_on_sorted_copies_give_the_same_rows_from_less_data(spark, data, root, no_broadcasts):
+    keys = [key * 37 % 800 for key in range(800)]
+    data.add(store_orders=[order(key, "2025-01-05", key % 400, key % 40) for key in keys])
+    data.add(order_lines=[line(key, key, product_id=key) for key in keys])
+    with pytest.raises(LookupError, match="not been written"):
+        sorted_copy_lookups(spark, data.path, root, rebuild=False)
+    everything = sorted_copy_lookups(spark, data.path, root)
+
+    for job in (customer_orders, store_period_orders):
+        plain, sorted_copy = job(spark, data.path), job(spark, "no data folder", copies=root)
+        assert 3 * rows_scanned(sorted_copy) < rows_scanned(plain)
+        assert bag(sorted_copy) == bag(plain)
+    for name in ("customer", "product"):
+        found = sorted_copy_lookups(spark, "no data folder", root, rebuild=False, lookups=[name])
+        assert rows_scanned(found) < 500
+        assert bag(found) == bag(everything.where(F.col("lookup") == name))
+
+
 def test_csv_reads_back_any_text(spark, data, root):
     # Deliberately hostile names: every short mix of the characters that mean something to a CSV parser.
     pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\N{BYTE ORDER MARK}", "ë"]
@@ -69,7 +83,7 @@ def test_csv_is_readable_by_other_tools_and_a_rerun_replaces_it(spark, data, roo
     for _ in range(2):
         exports.export_customers_csv(spark, data.path, root)
     names = []
-    for file in files_of(spark, root, exports.CUSTOMER_EXPORT.name):
+    for file in stored_files(spark, root, exports.CUSTOMER_EXPORT):
         with file.open(newline="", encoding="utf-8") as lines:
             names += [row["full_name"] for row in csv.DictReader(lines)]
     assert names == [' Bo "B",\nJr.\\']

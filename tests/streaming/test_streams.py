@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, bag, line, money, order, rows_of, save, staged
+from tests.support import assert_matches_sql, bag, line, money, order, rows_of, save, staged, stored_files
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import ALL_EXTRACTS
 from tillhouse.streaming.customers import stream_customer_versions
@@ -20,6 +20,7 @@ from tillhouse.streaming.orders import (
 )
 from tillhouse.streaming.tills import stream_line_dedup, stream_reject_rate_alerts, stream_staging_validation
 from tillhouse.warehouse.audit import AUDIT
+from tillhouse.warehouse.staging import CLEAN_SALES
 
 FEEDS = {
     stream_customer_versions: ["customer_updates"],
@@ -86,6 +87,11 @@ def test_streams_keep_a_quarantine_and_an_audit_row_per_batch(spark, data, root)
     assert reasons == {1: "unknown_store", 2: "outside_calendar"}
     assert bag(catalog.read(AUDIT), "status", "rows_read", "rows_rejected") == {("success", 2, 1): 1}
 
+    audit_files = stored_files(spark, root, AUDIT)
+    stream_staging_validation(spark, data.add(staged_sales=[staged(3)]).path, root)
+    assert {*audit_files} < {*stored_files(spark, root, AUDIT)}
+    assert bag(Catalog(spark, root).read(CLEAN_SALES), "batch") == {("stream-2025-09-01",): 2}
+
 
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, data, root):
     with ThreadPoolExecutor() as pool:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse.jobs import equivalent_sql
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import ALL_EXTRACTS
 
 _ARROW_TYPES = {
@@ -90,6 +91,25 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result):
+    """The rows that computing a result takes from Parquet files, after skipping what their statistics rule out."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+def stored_files(spark, root, table):
+    return sorted(file for folder in Catalog(spark, root).paths(table) for file in Path(folder).glob("part-*"))
+
+
 class DataFolder:
     """A folder of source tables that starts empty and grows by files, as real ones do."""
 

@@ -19,10 +19,11 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS_WITH_SQL)
-def test_result_matches_sql(spark, mixed, name):
+def test_result_matches_sql(spark, mixed, written_plans, name):
     result = JOBS[name](spark, mixed.path)
     assert_matches_sql(result, JOBS[name], mixed.path)
-    assert [step for step in UNSCALABLE_STEPS if step in physical_plan(result)] == []
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
 
 
 @pytest.mark.parametrize(
@@ -38,12 +39,15 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, mixed, no_broad
         "basket_size_distribution",
         "check_not_null",
         "customer_key_assignment",
+        "dashboard_refresh_after_load",
         "fact_totals",
         "frequent_product_sets",
         "freshness_alert",
         "orders_with_customer_at_sale",
         "quality_report",
         "sales_report_pack",
+        "sorted_copy_lookups",
+        "staged_line_upsert",
         "store_calendar_trend",
         "summary_incremental_refresh",
         "warehouse_initial_load",

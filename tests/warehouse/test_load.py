@@ -1,12 +1,14 @@
 """The load on a shop small enough to follow by hand."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 
-from tests.support import DataFolder, at, bag, customer, day, line, money, order, product, rows_of
+from tests.support import DataFolder, at, bag, customer, day, line, money, order, product, rows_of, stored_files
 from tillhouse.functions.dates import OPEN_END
+from tillhouse.operators.temporal import attach_version
 from tillhouse.plans.quality.constraints import quality_report
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
@@ -110,6 +112,30 @@ def test_the_clock_cannot_go_back(spark, data, loaded):
         load_warehouse(loaded, Extracts(spark, data.path), MAY)
 
 
+def test_the_first_load_reads_the_lines_for_one_write_only(spark, tmp_path, root, written_plans):
+    load_warehouse(Catalog(spark, root), shop_in_may(spark, tmp_path), MAY)
+    assert len(re.findall(r"FileScan parquet \[[^]]*order_id#\d+L,product_id#", "".join(written_plans))) == 1
+
+
+def test_a_later_load_opens_only_its_own_months_and_versions(spark, data, root, monkeypatch):
+    def attach(rows, versions, **options):
+        prepared.extend(rows_of(versions, "customer_id"))
+        return attach_version(rows, versions, **options)
+
+    data.add_shop().add(customers=[customer(2)], store_orders=[order(1, "2025-01-15")], order_lines=[line(1, 1)])
+    load_warehouse(Catalog(spark, root), Extracts(spark, data.path), MAY)
+    # Damaged on purpose: any attempt to open January's facts now fails.
+    for file in stored_files(spark, root, FACT_SALES):
+        file.write_bytes(b"not Parquet")
+    audit_files, prepared = stored_files(spark, root, AUDIT), []
+    monkeypatch.setattr("tillhouse.warehouse.facts.attach_version", attach)
+
+    data.add(store_orders=[order(2, "2025-05-15", customer_id=2)], order_lines=[line(2, 2)])
+    load_warehouse(Catalog(spark, root), Extracts(spark, data.path), JUNE)
+    assert rows_of(Catalog(spark, root).read(FACT_SALES, ["202505"]), "order_line_id") == prepared == [(2,)]
+    assert {*audit_files} < {*stored_files(spark, root, AUDIT)}
+
+
 def test_a_load_that_stops_after_any_write_can_be_restarted_and_repeated(spark, tmp_path, root):
     def content():
         catalog = Catalog(spark, root)

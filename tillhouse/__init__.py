@@ -6,4 +6,4 @@ tables' declarations and storage, and ``warehouse`` the star schema with its loa
 ``(spark, data_dir)`` that returns a DataFrame; ``python -m tillhouse list`` names them all.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -89,7 +89,7 @@ def _add_job(parser: argparse.ArgumentParser, function: Job) -> None:
         else:
             kind = get_args(hint)[0] if get_args(hint) else hint
             nargs = "+" if get_origin(hint) is tuple else None
-            parser.add_argument(flag, type=_READERS.get(kind, kind), nargs=nargs, **shared)
+            parser.add_argument(flag, type=_READERS.get(kind, getattr(kind, "parse", kind)), nargs=nargs, **shared)
     _add_output(parser)
 
 

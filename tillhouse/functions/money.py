@@ -15,11 +15,6 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
-def subtotal(amount: str) -> Column:
-    """Like ``total``, for sums below 9e16. It adds whole cents, which is faster over very many groups."""
-    return F.expr(f"CAST(sum(CAST(`{amount}` * 100 AS bigint)) * 0.01 AS {MONEY_TOTAL})")
-
-
 def or_zero(value: Column | str) -> Column:
     """A count or amount, with zero in place of null."""
     return F.coalesce(value, F.lit(0))

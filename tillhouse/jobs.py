@@ -44,6 +44,8 @@ def equivalent_sql(function: Job, without_keys: bool = False) -> str | None:
     A job that makes up surrogate keys can only have one ``without_keys``, for its other columns.
     """
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     name = f"{function.__name__}_without_keys" if without_keys else function.__name__
     statement = resources.files(package) / "sql" / f"{name}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

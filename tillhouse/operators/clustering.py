@@ -2,38 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
 
-# MLlib fails if it starts with fewer centres than clusters. Its usual start, which seeks out remote points,
-# finds enough of them from about this many distinct points per cluster; a random start always does.
-_POINTS_FOR_SPREAD_START = 20
+# Centres count as settled once none moves further than this in a pass. Points should be of about unit size.
+_SETTLED = 0.02
+
+Centres = list[list[float]]
 
 
 def with_cluster(
-    points: DataFrame, column: str, *, clusters: int, seed: int, passes: int, has_outliers: bool = True
+    points: DataFrame, column: str, axes: Sequence[str], *, clusters: int, seed: int, passes: int, starts: int = 4
 ) -> DataFrame:
-    """Number each row's cluster from 0, by the Euclidean distances between its ``features`` and the others'.
+    """Number each row's cluster from 0, by the Euclidean distances along a few numeric columns.
 
-    Equal points become one weighted point first. Features should be scaled to about unit size. Without
-    outliers, random starting centres are as good as spread ones and save several passes.
+    Several k-means++ starts are refined side by side, and the tightest wins. Their draws are hashes of the
+    points, so the starts are the same for any partitioning, and chosen the same way at any size.
     """
+    distinct = materialize(points.groupBy(*axes).count())
+    point = f"array({', '.join(axes)})"
+    trials: list[Centres] = [[] for _ in range(starts)]
+    for turn in range(clusters):
+        # The first of some exponential waiting times ends at a point with a chance in proportion to its rate.
+        rates = (f"count * {_nearest(axes, centres)}.distance" if centres else "count" for centres in trials)
+        draws = (f"shiftrightunsigned(xxhash64({seed}, {trial}, {turn}, {point}), 12) + 0.5" for trial in range(starts))
+        races = (f"min_by({point}, try_divide(ln(pow(2, 52) / ({draw})), {rate}))" for draw, rate in zip(draws, rates))
+        for centres, winner in zip(trials, distinct.selectExpr(*races).first()):
+            centres += [winner] if winner else []
+    if not trials[0]:
+        return points.withColumn(column, F.lit(0))
+
+    means = F.array(*(F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in axes))
+    costs = np.zeros(starts)
+    for _ in range(passes):
+        nearest = f"posexplode(array({', '.join(_nearest(axes, centres) for centres in trials)})) AS (trial, nearest)"
+        members = distinct.selectExpr("*", nearest).groupBy("trial", "nearest.cluster")
+        before, costs = np.array(trials), np.zeros(starts)
+        for trial, cluster, mean, cost in members.agg(means, F.expr("sum(count * nearest.distance)")).collect():
+            trials[trial][cluster] = mean
+            costs[trial] += cost
+        if np.linalg.norm(np.array(trials) - before, axis=2).max() <= _SETTLED:
+            break
+    return points.withColumn(column, F.expr(f"{_nearest(axes, trials[costs.argmin()])}.cluster"))
+
+
+def _nearest(axes: Sequence[str], centres: Centres) -> str:
+    """SQL for a struct of the squared ``distance`` to the nearest centre and that centre's number, ``cluster``."""
+    distances = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre)) for centre in centres)
+    options = (f"struct({distance} AS distance, {number} AS cluster)" for number, distance in enumerate(distances))
+    return f"array_min(array({', '.join(options)}))"
+
+
+def with_sparse_cluster(points: DataFrame, column: str, *, clusters: int, seed: int, passes: int) -> DataFrame:
+    """The same for long ML vectors in ``features``, by MLlib, which starts from randomly chosen points."""
     distinct = materialize(points.groupBy("features").count())
-    available = distinct.count()
-    if min(clusters, available) < 2:
+    possible = min(clusters, distinct.count())
+    if possible < 2:
         return points.withColumn(column, F.lit(0))
-    spread = has_outliers and available >= _POINTS_FOR_SPREAD_START * clusters
-    search = KMeans(
-        k=min(clusters, available),
-        seed=seed,
-        maxIter=passes,
-        tol=0.02,
-        initMode="k-means||" if spread else "random",
-        initSteps=4,
-        weightCol="count",
-        predictionCol=column,
-    )
-    return search.fit(distinct).transform(points)
+    search = KMeans(k=possible, seed=seed, maxIter=passes, tol=_SETTLED, initMode="random", weightCol="count")
+    return search.setPredictionCol(column).fit(distinct).transform(points)

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 # A frequent-items sketch of this size overestimates a count by less than 0.05% of all rows.
 TRACKED_VALUES = 6000
+_LARGEST_SKETCH = 1_000_000
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Each non-null ``value`` of a ``column`` whose estimated ``count`` is at least a share of the ``total`` rows.
 
-    This takes one pass, in which each task keeps a sketch of fixed size. The columns must have one type,
-    and the share must be well above the sketch's error.
+    This takes one pass, in which each task keeps a sketch whose size follows from the share alone. The
+    columns must have one type.
     """
-    sketches = ", ".join(f"'{name}', approx_top_k(`{name}`, {ceil(1 / share)}, {TRACKED_VALUES})" for name in columns)
+    tracked = min(max(TRACKED_VALUES, ceil(10 / share)), _LARGEST_SKETCH)
+    wanted = min(ceil(1 / share), tracked)
+    sketches = ", ".join(f"'{name}', approx_top_k(`{name}`, {wanted}, {tracked})" for name in columns)
     return (
         rows.selectExpr(f"map({sketches}) AS tops", "count(*) AS total")
         .selectExpr("explode(tops) AS (column, top)", "total")

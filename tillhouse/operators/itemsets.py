@@ -1,33 +1,36 @@
 """Exact frequent item sets, grown one item at a time and counted with bitmaps.
 
-The combinations within a basket are never listed, so a huge basket costs what a small one does. A task
-holds a fixed number of counters, where the trees of FP-growth would grow with the data.
+Candidates stay in a DataFrame, and only those whose subsets are all frequent are counted. The combinations
+within a basket are never listed, so a huge basket costs what a small one does. A task holds one block of the
+baskets and one chunk of the candidates, where the trees of FP-growth would grow with the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import union_all
 from tillhouse.runtime.scratch import materialize
 
-# The most counters that a task holds. If a size has more candidates, it takes several passes.
-COUNTERS_PER_PASS = 2**23
+BASKETS_PER_TASK = 2**17
+CANDIDATES_PER_TASK = 2**18
+
+# Bitmaps are intersected in steps of about this many 64-bit words.
+_STEP_WORDS = 2**18
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Each sorted set of two to ``max_size`` ``items`` with its number of ``baskets``, if that is enough.
 
-    ``baskets`` has an array of distinct whole-number ``items`` per row. Tasks are sent the frequent items,
-    of which there are at most the mean basket size over the required share of baskets.
+    ``baskets`` has a unique ``basket`` id and an array of distinct whole-number ``items`` per row.
     """
-    stored = materialize(baskets.select("items").where(F.size("items") > 1))
+    stored = materialize(baskets.select("basket", "items").where(F.size("items") > 1))
+    blocks = ceil(stored.count() / BASKETS_PER_TASK)
 
     def frequent(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
@@ -35,36 +38,53 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
 
     singles = stored.select(F.explode("items").alias("item")).groupBy("item").count()
     level = frequent(singles.selectExpr("array(item) AS items", "count AS baskets"))
-    items = sorted(row["items"][0] for row in level.collect())
     found = [level.limit(0)]
-    for _ in range(1, min(max_size, len(items))):
-        passes = batched((row["items"] for row in level.toLocalIterator()), max(COUNTERS_PER_PASS // len(items), 1))
-        level = union_all([found[0], *(frequent(_extensions(stored, items, prefixes)) for prefixes in passes)])
+    for size in range(2, max_size + 1):
+        candidates = materialize(candidate_sets(level.select("items"), size))
+        chunks = ceil(candidates.count() / CANDIDATES_PER_TASK)
+        if not chunks:
+            break
+        level = frequent(_counts(stored, blocks, candidates, chunks))
         found.append(level)
     return union_all(found)
 
 
-def _extensions(baskets: DataFrame, items: Sequence[int], prefixes: Sequence[list[int]]) -> DataFrame:
-    """Per task, the number of ``baskets`` for each set of ``items`` that is a prefix plus one higher item."""
-    known = np.array(items)
-    members = np.searchsorted(known, prefixes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros((len(members), len(known)), np.int64)
-        for batch in batches:
-            values, owners = batch["items"].flatten().to_numpy(), batch["items"].value_parent_indices().to_numpy()
-            is_known = np.isin(values, known)
-            item, basket = np.searchsorted(known, values[is_known]), owners[is_known].astype(np.uint64)
-            # One row per item, with one bit per basket of the batch.
-            holders = np.zeros((len(known), len(batch) // 64 + 1), np.uint64)
-            np.bitwise_or.at(holders, (item, basket // 64), 1 << basket % 64)
-            for totals, prefix in zip(counters, members):
-                higher = slice(prefix[-1] + 1, None)
-                shared = holders[higher] & np.bitwise_and.reduce(holders[prefix])
-                totals[higher] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-
-        prefix, added = np.nonzero(counters)
-        sets = known[np.column_stack([members[prefix], added])].tolist()
-        yield pa.record_batch({"items": pa.array(sets, pa.list_(pa.int64())), "baskets": counters[prefix, added]})
-
-    return baskets.mapInArrow(count, "items array<bigint>, baskets bigint")
+def candidate_sets(smaller: DataFrame, size: int) -> DataFrame:
+    """The sorted sets of ``size`` ``items`` whose subsets with one item less are all among the smaller sets."""
+    families = smaller.groupBy(F.slice("items", 1, size - 2).alias("stem"))
+    families = families.agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("ends"))
+    parents = families.select("stem", "ends", F.posexplode("ends").alias("place", "end"))
+    grown = parents.withColumn("added", F.explode(F.slice("ends", F.col("place") + 2, F.size("ends"))))
+    candidates = grown.select(F.concat("stem", F.array("end", "added")).alias("items"))
+    for left_out in range(size - 2):
+        subset = F.array_remove("items", F.get("items", left_out))
+        candidates = candidates.join(smaller.toDF("subset"), subset == F.col("subset"), "left_semi")
+    return candidates
+
+
+def _counts(baskets: DataFrame, blocks: int, candidates: DataFrame, chunks: int) -> DataFrame:
+    """For each block of the baskets, the number of ``baskets`` in it that hold each candidate's ``items``."""
+
+    def count(block: pa.Table, chunk: pa.Table) -> pa.Table:
+        held, sets = block["items"].combine_chunks(), chunk["items"].combine_chunks()
+        known, members = np.unique(sets.flatten(), return_inverse=True)
+        values, owners = held.flatten().to_numpy(), held.value_parent_indices().to_numpy().astype(np.uint64)
+        wanted = np.isin(values, known)
+        # One row per item, with one bit per basket of the block.
+        holders = np.zeros((len(known), len(held) // 64 + 1), np.uint64)
+        places = np.searchsorted(known, values[wanted]), owners[wanted] // 64
+        np.bitwise_or.at(holders, places, 1 << owners[wanted] % 64)
+        totals, step = np.zeros(len(sets), np.int64), max(_STEP_WORDS // holders.shape[1], 1)
+        for first in range(0, len(sets), step):
+            shared = np.bitwise_and.reduce(holders[members.reshape(len(sets), -1)[first : first + step].T])
+            totals[first : first + step] = np.bitwise_count(shared).sum(axis=1)
+        return pa.table({"items": sets, "baskets": totals}).filter(totals > 0)
+
+    def each_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1)))
+
+    items = F.col("items").cast("array<bigint>").alias("items")
+    left = baskets.select(F.pmod(F.xxhash64("basket"), blocks).alias("block"), each_of(chunks).alias("chunk"), items)
+    right = candidates.select(each_of(blocks).alias("block"), F.pmod(F.xxhash64("items"), chunks).alias("chunk"), items)
+    cells = left.groupBy("block", "chunk").cogroup(right.groupBy("block", "chunk"))
+    return cells.applyInArrow(count, "items array<bigint>, baskets bigint")

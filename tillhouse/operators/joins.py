@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +12,26 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frequency import heavy_hitters
 from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 
-# A key is salted from this share of the rows on, so at most 1 / HOT_SHARE keys ever are.
-HOT_SHARE = 0.005
+# A key is salted once it alone holds this part of a task's fair share of the rows.
+HOT_TASK_SHARE = 0.5
 
 # Hot keys are looked for in a sample. That decides only which task a row goes to, never the result.
 _SAMPLED_SHARE = 0.02
 
 # Salts are hashed to tasks; several per task even out the collisions.
-SALTS_PER_TASK = 4
+SALTS_PER_TASK = 8
 
 # Ids this close together are not worth separate ranges.
 _NEAR_IDS = 2**24
+_LISTED_IDS = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key, however unevenly the rows use the keys.
 
-    The table is broadcast if its size is within the broadcast limit, and rows within that limit cannot
-    overload a task. Otherwise both sides are shuffled with the hot keys salted. Finding those computes
-    the key columns of ``rows`` one more time, so look up small tables first and large ones last.
+    The table is broadcast if its size is within the broadcast limit. If the rows are, their keys are broadcast
+    to cut the table down at its scan. Otherwise both sides are shuffled with the hot keys salted. The last two
+    compute the key columns of ``rows`` one more time, so look up small tables first and large ones last.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows' columns stay in front.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -37,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
     elif fits_broadcast(rows):
-        joined = rows.join(table, keys, how)
+        joined = rows.join(table.join(F.broadcast(rows.select(keys)), keys, "left_semi"), keys, how)
     else:
         joined = _salted_join(rows, table, keys, how)
     added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
@@ -45,22 +48,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over all tasks, and copy its one table row to each of them.
+    """Spread each hot key's rows over as many tasks as they fill, and copy its one table row to each of them.
 
     The salt is a hash of the row's first column, by convention its id, and of its input partition, which
     spreads exact copies too. A retried task gives its rows the same salt again, as a random one would not.
     """
     fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sample = rows.select(keys).sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{fingerprint} AS key")
-    hot = [row.value for row in heavy_hitters(sample, ["key"], HOT_SHARE).collect()]
+    tasks, hot = shuffle_partitions(rows.sparkSession), defaultdict(list)
+    for key in heavy_hitters(sample, ["key"], HOT_TASK_SHARE / tasks).collect():
+        hot[4 ** ceil(log(SALTS_PER_TASK * tasks * key["count"] / key.total, 4))].append(str(key.value))
     if not hot:
         return rows.join(table, keys, how)
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot))})")
-    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.xxhash64(rows.columns[0], F.spark_partition_id()), F.lit(salts)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*keys, "_salt"], how)
+    cases = (f"WHEN {fingerprint} IN ({', '.join(values)}) THEN {salts}" for salts, values in hot.items())
+    salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    salt = spare_name("_salt", rows, table)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(rows[0], F.spark_partition_id()), salts).cast("int"))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, salt], how)
+
+
+def spare_name(wish: str, *tables: DataFrame) -> str:
+    """A lower-case name for a working column that none of the tables' own columns has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
 
 
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
@@ -83,3 +96,12 @@ def key_ranges(batch: DataFrame, key: str) -> Column:
     magnitude = F.expr(f"CAST(sign({distance}) * log2(1 + abs({distance})) AS int)")
     ranges = ids.groupBy(magnitude).agg(F.min(key), F.max(key)).collect()
     return F.expr(" OR ".join(f"(`{key}` >= {low} AND `{key}` <= {high})" for _, low, high in ranges))
+
+
+def key_filter(batch: DataFrame, key: str) -> Column:
+    """Like ``key_ranges``, but a few scattered ids are named one by one, so the files between them are skipped too."""
+    ids = batch.select(key).dropna().distinct().take(_LISTED_IDS + 1)
+    if len(ids) > _LISTED_IDS:
+        return key_ranges(batch, key)
+    # Parquet would get a long IN list only as the range from its lowest to its highest value.
+    return F.expr(" OR ".join(f"`{key}` = {value}" for (value,) in ids) or "false")

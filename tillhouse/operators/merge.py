@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime.scratch import Store, materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -49,6 +50,13 @@ def absent_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(stored, F.expr(" AND ".join(f"`{key}` <=> `_stored_{key}`" for key in keys)), "left_anti")
 
 
+def differences(old: DataFrame, new: DataFrame, store: Store = materialize) -> tuple[DataFrame, DataFrame]:
+    """The rows that only the old table has and those that only the new one has, for tables without repeats."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    changes = store(signed.groupBy(old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+    return changes.where("_sign < 0").drop("_sign"), changes.where("_sign > 0").drop("_sign")
+
+
 def update_where(table: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Set columns on the rows that meet a condition. The condition and all values see the old row."""
     return table.withColumns(

@@ -34,8 +34,8 @@ def every_day(members: DataFrame, first: date | None, last: date | None) -> Data
     return members.withColumn("day", F.explode(days)).withColumn("day", F.date_from_unix_date("day"))
 
 
-def fill_days(daily: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Give every member a row for each ``day`` from the first to the last in ``daily``, with nulls in gaps."""
+def fill_days(daily: DataFrame, members: DataFrame, key: str, until: date | None = None) -> DataFrame:
+    """Give every member a row for each ``day`` that ``daily`` spans, at least ``until`` a day, with nulls in gaps."""
     stored = materialize(daily)
-    first, last = stored.agg(F.min("day"), F.max("day")).first()
+    first, last = stored.agg(F.min("day"), F.greatest(F.max("day"), F.lit(until).cast("date"))).first()
     return every_day(members, first, last).join(stored, [key, "day"], "left")

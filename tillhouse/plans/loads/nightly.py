@@ -19,8 +19,7 @@ from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.table import Table
 from tillhouse.warehouse.audit import AUDIT, VALIDATION_STEP, RowCounts, audited, latest_reject_rate, staleness
-from tillhouse.warehouse.facts import rebuild_facts
-from tillhouse.warehouse.load import load_dimensions, load_run
+from tillhouse.warehouse.load import rebuild_warehouse
 from tillhouse.warehouse.staging import validate_staging
 from tillhouse.warehouse.star import Star
 
@@ -30,12 +29,6 @@ QUALITY_REPORT = Table("quality_report", {"check_name": "string", "failed": "big
 ALERTS = Table("alerts", {"alert": "string", "should_alert": "boolean"})
 
 
-def _build_star(catalog: Catalog, data: Extracts, today: date) -> None:
-    with load_run(catalog, midnight(today)) as run:
-        load_dimensions(catalog, data, today, from_change_feed=True)
-        run.counts = rebuild_facts(catalog, data, today)
-
-
 def _check_quality(catalog: Catalog, today: date) -> dict[str, int]:
     """Store the quality report, and return the checks that failed."""
     with audited(catalog, "check_quality", midnight(today)) as run:
@@ -77,7 +70,7 @@ def nightly_end_to_end(
     raised alerts are stored and logged; with ``gate``, a failed check also holds back the summary.
     """
     data, catalog, as_of = Extracts(spark, data_dir), Catalog(spark, root), midnight(today)
-    _build_star(catalog, data, today)
+    rebuild_warehouse(catalog, data, today)
     validate_staging(catalog, data, batch, as_of)
     failures = _check_quality(catalog, today)
     if gate:

@@ -1,9 +1,9 @@
 """Loading the warehouse night after night from everything that its feeds delivered in between.
 
 The plain load follows the time of sale, so it misses late orders and never takes a fact back. This one
-follows the time of arrival. A night finds the orders that any feed has mentioned since the night before
-and restates them from all that is known by then. The facts after a night are therefore the same
-however many nights led up to it.
+keeps a fingerprint of every part of each feed. A night finds the parts that differ from the night before,
+whatever times their rows carry, and restates the orders that they bear on from all that is known by then.
+The facts after a night are therefore the same however many nights led up to it.
 """
 
 from __future__ import annotations
@@ -13,55 +13,73 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import midnight, utc_day, within
+from tillhouse.functions.dates import OPEN_END, date_key, fixed_day, midnight, period_number, utc_day, within
 from tillhouse.jobs import TODAY, job
+from tillhouse.operators.changes import FINGERPRINT, changed_parts, fingerprints
+from tillhouse.operators.constraints import require_passing
 from tillhouse.operators.joins import key_ranges, lookup
 from tillhouse.operators.merge import latest_per_key, union_all, update_from
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import Store, materialize, working_tables
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.extracts import Extracts
-from tillhouse.warehouse.audit import AUDIT
-from tillhouse.warehouse.facts import restate_facts
+from tillhouse.sources.extracts import CUSTOMER_UPDATE_ARRIVALS, ORDER_UPDATE_ARRIVALS, Extracts
+from tillhouse.sources.table import Table
+from tillhouse.warehouse.audit import AUDIT, RowCounts
+from tillhouse.warehouse.facts import rebuild_facts, restate_facts
 from tillhouse.warehouse.load import RUN_LOG, last_load_time, load_dimensions, load_run
-from tillhouse.warehouse.model import DIM_CUSTOMER
+from tillhouse.warehouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, QUARANTINE
 from tillhouse.warehouse.orders import with_final_status
 from tillhouse.warehouse.staging import classify
 
 # The column of each feed that says when a row became known.
 ARRIVAL_TIMES = {
     "orders": "recorded_at",
-    "customer_updates": "changed_at",
-    "order_updates": "changed_at",
+    "customer_updates": "arrived_at",
+    "order_updates": "arrived_at",
     "staged_sales": "received_at",
 }
+ARRIVAL_LOGS = {"customer_updates": CUSTOMER_UPDATE_ARRIVALS, "order_updates": ORDER_UPDATE_ARRIVALS}
+
+# The columns that each source's fingerprints cover. The first, an id or a time that rises as rows arrive, divides
+# the source into parts, so that a night's rows fall into few of them.
+WATCHED = {
+    "orders": ["recorded_at"],
+    "customer_updates": ["update_id"],
+    "order_updates": ["update_id"],
+    "staged_sales": ["received_at"],
+    "customers": ["customer_id", "city", "segment"],
+}
+_PART_ID_BITS = 10
+_PART_TIME = timedelta(hours=1)
+
+APPLIED_PARTS = Table("applied_source_parts", {"source": "string", "part": "bigint", **FINGERPRINT})
 
 CORRECTABLE = ("product_id", "quantity", "line_amount")
+MEMBERS = {"customer_id": DIM_CUSTOMER, "product_id": DIM_PRODUCT, "store_id": DIM_STORE}
 
 
-def arrivals(data: Extracts, since: datetime | None, until: datetime | None) -> Extracts:
-    """The extracts with each feed narrowed to what arrived in a period."""
-    feeds = {feed: getattr(data, feed).where(within(time, since, until)) for feed, time in ARRIVAL_TIMES.items()}
+def with_arrival_times(data: Extracts) -> Extracts:
+    """Give both change feeds an ``arrived_at``: the logged arrival if there is one, else the time of the change."""
+    feeds, present = {}, data.tables()
+    for name, log in ARRIVAL_LOGS.items():
+        logged = lookup(getattr(data, name), data.read(log) if log in present else log.empty(data.spark), "update_id")
+        feeds[name] = materialize(logged.withColumn("arrived_at", F.coalesce("arrived_at", "changed_at")))
     return data.replacing(**feeds)
 
 
-def touched_since(known: Extracts, since: datetime) -> Extracts:
-    """All that is known, narrowed to the orders that need another look because of what came after a time.
+def known_before(data: Extracts, moment: datetime) -> Extracts:
+    """The extracts with each feed narrowed to what had arrived before a time."""
+    feeds = {name: getattr(data, name).where(within(time, None, moment)) for name, time in ARRIVAL_TIMES.items()}
+    return data.replacing(**feeds)
 
-    Besides those that a feed has mentioned since, these are the orders dated since: one that a wrong
-    clock put ahead of its arrival may have come under a newer customer version meanwhile.
-    """
-    news = arrivals(known, since, None)
-    mentions = [news.orders, news.order_updates, news.staged_sales, known.orders.where(within("order_ts", since, None))]
-    order_ids = materialize(union_all(rows.select("order_id") for rows in mentions).distinct())
-    near = key_ranges(order_ids, "order_id")
-    narrowed = {
-        name: lookup(getattr(known, name).where(near), order_ids, "order_id", "left_semi")
-        for name in ("orders", "lines", "order_updates", "staged_sales")
-    }
-    return known.replacing(**narrowed)
+
+def night_after_last_arrival(data: Extracts) -> date | None:
+    """The first night that knows every row of every feed."""
+    times = union_all(getattr(data, name).select(F.col(time).alias("time")) for name, time in ARRIVAL_TIMES.items())
+    (last_day,) = times.agg(utc_day(F.max("time"))).first()
+    return last_day and min(last_day, OPEN_END - timedelta(days=1)) + timedelta(days=1)
 
 
-def corrected_lines(known: Extracts) -> DataFrame:
+def corrected_lines(known: Extracts, store: Store) -> DataFrame:
     """The order lines, each as the till last sent it in a valid delivery."""
     keys, values = ["order_id", "order_line_id"], F.struct(*CORRECTABLE)
     valid = classify(known.staged_sales, known).where("violation IS NULL").select(*keys, "received_at", *CORRECTABLE)
@@ -71,18 +89,87 @@ def corrected_lines(known: Extracts) -> DataFrame:
         .where(values != F.col("as_ordered"))
         .select("order_line_id", *CORRECTABLE)
     )
-    return update_from(known.lines, materialize(corrections), "order_line_id")
+    return update_from(known.lines, store(corrections), "order_line_id")
 
 
 def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
-    """Apply what arrived from the warehouse's last load until the start of a day, as one audited release."""
-    since, known = last_load_time(catalog), arrivals(data, None, midnight(night))
-    with load_run(catalog, midnight(night)) as run:
-        load_dimensions(catalog, known, night, from_change_feed=True)
-        touched = touched_since(known, since) if since else known
-        orders = materialize(with_final_status(touched.orders, touched.order_updates))
-        lines = corrected_lines(touched.replacing(customers=catalog.read(DIM_CUSTOMER).where("is_current")))
-        run.counts = restate_facts(catalog, orders, lines, night)
+    """Apply, as one audited release, all that arrived before a day began and is not in the warehouse yet.
+
+    A night that the warehouse has already done is repeated only if something has turned up for it since.
+    """
+    known, applied = known_before(data, midnight(night)), catalog.read(APPLIED_PARTS)
+    with working_tables(catalog.spark) as store:
+        parts = store(union_all(_fingerprints(known, source) for source in WATCHED))
+        changed = store(changed_parts(parts, applied))
+        if midnight(night) == last_load_time(catalog) and changed.isEmpty():
+            return
+        with load_run(catalog, midnight(night)) as run:
+            if catalog.exists(APPLIED_PARTS):
+                run.counts = _apply_news(catalog, known, _in_parts(known, changed), night, store)
+            else:
+                load_dimensions(catalog, known, night, from_change_feed=True)
+                run.counts = rebuild_facts(catalog, _as_they_stand(catalog, known, store), night)
+            catalog.replace(APPLIED_PARTS, parts)
+
+
+def _with_part(known: Extracts, source: str) -> DataFrame:
+    rows, rising = getattr(known, source), WATCHED[source][0]
+    is_time = dict(rows.dtypes)[rising] == "timestamp"
+    part = period_number(rising, _PART_TIME) if is_time else F.shiftright(rising, _PART_ID_BITS)
+    return rows.withColumn("part", part)
+
+
+def _fingerprints(known: Extracts, source: str) -> DataFrame:
+    return fingerprints(_with_part(known, source), F.col("part"), WATCHED[source]).withColumn("source", F.lit(source))
+
+
+def _in_parts(known: Extracts, parts: DataFrame) -> Extracts:
+    """The extracts with each watched source narrowed to some of its parts."""
+    own = {source: parts.where(F.col("source") == source).select("part") for source in WATCHED}
+    return known.replacing(**{name: lookup(_with_part(known, name), own[name], "part", "left_semi") for name in own})
+
+
+def _as_they_stand(catalog: Catalog, known: Extracts, store: Store) -> Extracts:
+    """The extracts with the orders' final statuses and the lines' corrections."""
+    registered = known.replacing(customers=catalog.read(DIM_CUSTOMER).where("is_current"))
+    orders = store(with_final_status(known.orders, known.order_updates))
+    return known.replacing(orders=orders, lines=corrected_lines(registered, store))
+
+
+def _apply_news(catalog: Catalog, known: Extracts, news: Extracts, night: date, store: Store) -> RowCounts:
+    """Derive the customers in the news anew, and restate the orders that the news or the new members bear on."""
+    before = {key: catalog.read(dimension) for key, dimension in MEMBERS.items()}
+    people = store(news.customers.select("customer_id").union(news.customer_updates.select("customer_id")).distinct())
+    load_dimensions(catalog, known, night, from_change_feed=True, among=people)
+
+    old, new = (
+        lookup(versions.select("customer_key", "customer_id", "valid_from"), people, "customer_id", "left_semi")
+        for versions in (before["customer_id"], catalog.read(DIM_CUSTOMER))
+    )
+    removed = store(old.subtract(new))
+    moves = store(removed.union(new.subtract(old)).groupBy("customer_id").agg(F.min("valid_from").alias("moved_from")))
+    (first_move,) = moves.agg(F.coalesce(F.min("moved_from"), fixed_day(OPEN_END))).first()
+    recent = lookup(known.orders.where(within("order_ts", midnight(first_move), None)), moves, "customer_id", "inner")
+    mentions = [news.orders, news.order_updates, news.staged_sales]
+    mentions.append(recent.where(utc_day("order_ts") >= F.col("moved_from")))
+    # A line or a correction that named an unknown member may be valid now.
+    for key, offered in {"customer_id": people, "product_id": known.products, "store_id": known.stores}.items():
+        newcomers = store(lookup(offered.select(key), before[key].select(key), key, "left_anti"))
+        waiting = [] if newcomers.isEmpty() else [known.staged_sales, catalog.read(QUARANTINE)]
+        mentions += [lookup(rows, newcomers, key, "left_semi") for rows in waiting]
+
+    order_ids = store(union_all(rows.select("order_id") for rows in mentions).distinct())
+    near = key_ranges(order_ids, "order_id")
+    narrowed = {
+        name: lookup(getattr(known, name).where(near), order_ids, "order_id", "left_semi")
+        for name in ("orders", "lines", "order_updates", "staged_sales")
+    }
+    counts = restate_facts(catalog, _as_they_stand(catalog, known.replacing(**narrowed), store), night, store)
+
+    exposed = catalog.read(FACT_SALES).where(F.col("date_key") >= date_key(fixed_day(first_move)))
+    orphans = 0 if removed.isEmpty() else lookup(exposed, removed, "customer_key", "left_semi").count()
+    require_passing({"no_orphan_customers": orphans}, FACT_SALES.name)
+    return counts
 
 
 @job
@@ -93,26 +180,27 @@ def warehouse_nightly_replay(
     *,
     first_night: date = TODAY - timedelta(days=1),
     last_night: date = TODAY,
-    catch_up_to: date = date(2026, 1, 1),
+    catch_up_to: date | None = None,
 ) -> DataFrame:
     """Backfill the warehouse one night at a time, with late orders, returns, till corrections and customer changes.
 
-    The first night takes in all history before it. If ``catch_up_to`` lies after ``last_night``, one more
-    run takes in everything until then. Nights that the warehouse has passed are skipped, so a stopped
-    backfill goes on where it was. Returns per night what it wrote and the fact table's totals afterwards.
+    The first night takes in all history before it. After ``last_night``, one more run takes in everything
+    that is left, or only what arrived before ``catch_up_to``. Nights that the warehouse has passed are skipped,
+    so a stopped backfill goes on where it was. Returns per run what it wrote and the fact totals afterwards.
     """
-    data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    nights = [first_night + timedelta(days=offset) for offset in range((last_night - first_night).days + 1)]
-    for night in [*nights, catch_up_to]:
-        done = last_load_time(catalog)
-        if done is None or midnight(night) > done:
-            load_night(catalog, data, night)
+    data, catalog = with_arrival_times(Extracts(spark, data_dir)), Catalog(spark, root)
+    loaded = last_load_time(catalog)
+    done = loaded.date() if loaded else date.min
+    nights = {first_night + timedelta(days=offset) for offset in range((last_night - first_night).days + 1)}
+    final = max(done, last_night, catch_up_to or night_after_last_arrival(data) or last_night)
+    for night in sorted({final, *(night for night in nights if night > done)}):
+        load_night(catalog, data, night)
 
     totals = catalog.read(RUN_LOG).selectExpr("run_id", "rows_loaded AS fact_rows", "fact_revenue")
     return (
         catalog.read(AUDIT)
         .join(totals, "run_id")
+        .orderBy("run_id")
         .select(utc_day("started_at"), "rows_loaded", "rows_rejected", "fact_rows", "fact_revenue")
-        .toDF("night", "facts_rewritten", "lines_quarantined", "fact_rows", "fact_revenue")
-        .orderBy("night")
+        .toDF("night", "facts_written", "lines_quarantined", "fact_rows", "fact_revenue")
     )

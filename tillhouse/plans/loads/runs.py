@@ -30,7 +30,7 @@ class LoadInterrupted(Exception):
     """Stands in for a lost cluster in a recovery drill."""
 
 
-def _due_runs(catalog: Catalog, data: Extracts, run_days: Sequence[date]) -> Iterator[tuple[date, Extracts]]:
+def due_runs(catalog: Catalog, data: Extracts, run_days: Sequence[date]) -> Iterator[tuple[date, Extracts]]:
     """Each run day that the warehouse has not passed, with the orders that had been recorded when it began."""
     last_load = last_load_time(catalog)
     for day in sorted(run_days):
@@ -72,9 +72,10 @@ def warehouse_incremental_load(
     Returns each fact with the customer version that it was given. A scheduler passes one day at a time.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    for day, seen in _due_runs(catalog, data, run_days):
+    for day, seen in due_runs(catalog, data, run_days):
         saves = data.customer_updates.where(within("changed_at", None, midnight(day)))
-        load_warehouse(catalog, seen.replacing(customers=apply_feed(data.customers, saves)), midnight(day), lookback)
+        known = seen.replacing(customers=apply_feed(data.customers, saves))
+        load_warehouse(catalog, known, midnight(day), lookback, from_mark=True)
 
     star, version = Star(catalog), ["customer_id", "city", "segment", "valid_from"]
     facts = star.describe(star.facts, customer=version)
@@ -93,7 +94,7 @@ def fact_load_with_lookback(
     """Run fact loads that also look behind the mark; ``recovered`` shows the late sales that this saved."""
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
     load_dimensions(catalog, data, max(run_days))
-    for day, seen in _due_runs(catalog, data, run_days):
+    for day, seen in due_runs(catalog, data, run_days):
         with load_run(catalog, midnight(day)) as run:
             run.counts = load_facts(catalog, seen, day, lookback)
     return catalog.read(FACT_SALES).select("order_line_id", "date_key", "line_amount", "loaded_on", "recovered")
@@ -114,7 +115,7 @@ def warehouse_run_audit(
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
     load_dimensions(catalog, data, max(run_days))
-    for day, seen in _due_runs(catalog, data, run_days):
+    for day, seen in due_runs(catalog, data, run_days):
         with load_run(catalog, midnight(day)) as run:
             load_facts(catalog, seen, day)
             (sold_lines,) = completed_orders(seen.orders, seen.lines).agg(F.sum("line_count")).first()
@@ -125,6 +126,38 @@ def warehouse_run_audit(
     return audit.join(totals, "run_id", "left").orderBy("run_id")
 
 
+@job
+def warehouse_sorted_facts(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    *,
+    cut: datetime = utc(2025, 7, 15),
+    today: date = TODAY,
+) -> DataFrame:
+    """Load the facts so that each file holds its own range of days and stores, and total every store day from them.
+
+    A filter on ``date_key``, alone or with ``store_key``, then skips the other files, as an index would. An empty
+    warehouse first takes the sales before ``cut``. Later runs only add files.
+    """
+    data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
+    load_dimensions(catalog, data, today)
+    earlier = data.replacing(orders=data.orders.where(within("order_ts", None, cut)))
+    for seen in [data] if last_load_time(catalog) else [earlier, data]:
+        with load_run(catalog, midnight(today)) as run:
+            run.counts = load_facts(catalog, seen, today, in_ranges=True)
+
+    star = Star(catalog)
+    sums = {
+        "fact_rows": F.count("*"),
+        "units": F.sum("quantity"),
+        "revenue": total("line_amount"),
+        "listed_revenue": F.sum(F.col("quantity") * F.col("unit_price")),
+    }
+    store_days = star.facts.groupBy("date_key", "store_key").agg(*(value.alias(name) for name, value in sums.items()))
+    return star.describe(store_days, store=["store_id"]).select("date_key", "store_id", *sums)
+
+
 def _daily_control_totals(facts: DataFrame) -> DataFrame:
     """Per day, the facts' number and revenue beside their numbers of distinct lines and keys."""
     days = facts.groupBy("date_key").agg(F.count("*").alias("fact_rows"), total("line_amount").alias("revenue"))

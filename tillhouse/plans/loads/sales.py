@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, instant, utc, utc_day
 from tillhouse.jobs import job
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import differences
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.table import Table
 from tillhouse.warehouse.marks import read_mark, seed_mark
 from tillhouse.warehouse.model import BY_SALE_MONTH, FACT_SALES
-from tillhouse.warehouse.orders import completed_lines, latest_statuses, lines_near
+from tillhouse.warehouse.orders import completed_lines, lines_near, with_final_status
 
 NEW_LINES = Table(
     "extracted_lines",
@@ -38,6 +39,8 @@ SOLD_LINES = Table(
     partitioning=BY_SALE_MONTH,
 )
 
+_LINE_PLACE = ("order_line_id", "order_id", "date_key")
+
 
 @job
 def incremental_extract(
@@ -67,34 +70,26 @@ def merge_status_changes(catalog: Catalog, orders: DataFrame, lines: DataFrame)
     """
     months = SOLD_LINES.partitioning.values(orders)
     stored = lookup(catalog.read(SOLD_LINES, months), orders.select("order_id"), "order_id", "left_semi")
-    wanted = _sold_lines(orders, lines_near(lines, orders))
-    changes = materialize(
-        wanted.withColumn("sign", F.lit(1))
-        .unionByName(stored.withColumn("sign", F.lit(-1)))
-        .groupBy(*SOLD_LINES.columns)
-        .agg(F.sum("sign").alias("sign"))
-        .where("sign != 0")
-    )
-    new, gone = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
-    catalog.merge(SOLD_LINES, changes, lambda rows: rows.join(gone, "order_line_id", "left_anti").unionByName(new))
-    return changes.selectExpr(
-        "order_line_id",
-        "order_id",
-        "date_key",
-        "IF(sign > 0, 'insert', 'delete') AS action",
-        "IF(sign > 0, line_amount, -line_amount) AS revenue_delta",
-    )
+    gone, new = differences(stored, _sold_lines(orders, lines_near(lines, orders)))
+    catalog.replace_rows(SOLD_LINES, "order_line_id", gone, new)
+    inserts = new.selectExpr(*_LINE_PLACE, "'insert' AS action", "line_amount AS revenue_delta")
+    return inserts.union(gone.selectExpr(*_LINE_PLACE, "'delete'", "-line_amount"))
 
 
 @job
 def fact_returns_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take returned and cancelled orders out of the sold lines and put newly completed ones in, in one release.
 
-    Returns each line that moved with its effect on revenue. Only the months with such lines are rewritten.
+    Returns each line that moved with its effect on revenue; on a later run, that includes the lines that the
+    source has gained. Only the months that lose a line are rewritten.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
     orders = data.orders.select("order_id", date_key(utc_day("order_ts")).alias("date_key"), "status")
-    if not catalog.exists(SOLD_LINES):
+    open_ids = data.order_updates.select("order_id")
+    if catalog.exists(SOLD_LINES):
+        unsold = data.lines.join(catalog.read(SOLD_LINES), "order_line_id", "left_anti")
+        open_ids = open_ids.union(unsold.select("order_id"))
+    else:
         catalog.replace(SOLD_LINES, _sold_lines(orders, data.lines))
-    updated = orders.drop("status").join(latest_statuses(data.order_updates), "order_id").select(orders.columns)
-    return merge_status_changes(catalog, materialize(updated), data.lines)
+    concerned = with_final_status(orders.join(open_ids.distinct(), "order_id", "left_semi"), data.order_updates)
+    return merge_status_changes(catalog, materialize(concerned), data.lines)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc, within
 from tillhouse.functions.rows import differs, first_violation, row_to_json
 from tillhouse.jobs import job
-from tillhouse.operators.joins import flag_known
-from tillhouse.operators.merge import latest_per_key, union_all, update_where
+from tillhouse.operators.joins import flag_known, key_ranges, lookup
+from tillhouse.operators.merge import differences, latest_per_key, union_all, update_where
+from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import (
@@ -42,20 +42,32 @@ REFERENCES = {
 # The last change that a row has taken, so that an older one which arrives later is ignored.
 _LAST_CHANGE = {"changed_at": "timestamp", "update_id": "bigint"}
 
-CURRENT_CUSTOMERS = Table("current_customers", {**CUSTOMERS.columns, **_LAST_CHANGE})
+CURRENT_CUSTOMERS = Table(
+    "current_customers",
+    {**CUSTOMERS.columns, **_LAST_CHANGE},
+    partitioning=Partitioning.by_id_range("customer_id", ids_per_range=2**20),
+)
 
 CURRENT_ORDERS = Table(
     "current_orders",
     {**ORDERS.columns, "previous_status": "string not null", **_LAST_CHANGE},
     defaults=dict.fromkeys(_LAST_CHANGE),
-    partitioning=Partitioning.by_id_range("order_id"),
+    partitioning=Partitioning.by_period("order_ts", days=7),
+    sort_by=("order_id",),
 )
 
 CURRENT_LINES = Table(
     "current_till_lines",
     {**STAGED_SALES.columns, "deliveries": "bigint not null"},
-    defaults={"deliveries": 1},
-    partitioning=Partitioning.by_id_range("order_line_id"),
+    partitioning=Partitioning.by_period("received_at", days=1),
+    sort_by=("order_line_id",),
+)
+
+# How many copies of each distinct staged row have been counted. Rows are only added, and their numbers add up.
+COUNTED_DELIVERIES = Table(
+    "counted_till_deliveries",
+    {"order_line_id": "bigint", "received_at": "timestamp", "content": "bigint", "deliveries": "bigint"},
+    partitioning=Partitioning.by_period("received_at", days=28),
 )
 
 
@@ -109,8 +121,13 @@ def customer_feed_upsert(spark: SparkSession, data_dir: str, root: str | None =
     ``action`` compares a row with the customer extract: ``inserted``, ``updated`` or ``unchanged``.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    stored = catalog.read_or(CURRENT_CUSTOMERS, data.customers)
-    catalog.replace(CURRENT_CUSTOMERS, apply_feed(stored, data.customer_updates))
+    stored = catalog.read(CURRENT_CUSTOMERS)
+    # The extract stands for everyone without a save. Those who have left it are kept.
+    unlisted = stored.where("update_id IS NULL").join(data.customers, "customer_id", "left_anti")
+    known = stored.where("update_id IS NOT NULL").unionByName(unlisted)
+    everyone = data.customers.unionByName(known, allowMissingColumns=True)
+    outdated, due = differences(stored, apply_feed(everyone, data.customer_updates))
+    catalog.replace_rows(CURRENT_CUSTOMERS, "customer_id", outdated, due)
 
     values, extracted = F.struct(*CUSTOMERS.columns), F.col("extracted")
     action = F.when(extracted.isNull(), "inserted").when(differs(values, extracted), "updated").otherwise("unchanged")
@@ -133,15 +150,15 @@ def apply_statuses(orders: DataFrame, updates: DataFrame) -> DataFrame:
 def order_status_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Carry the returns desk's changes into a stored copy of the orders, keeping the original status beside them.
 
-    The first run makes the copy. Later ones rewrite only the id ranges that the updates name.
+    New orders are appended. Only the weeks of sale in which a stored order takes a new change are rewritten.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    updated = partial(apply_statuses, updates=data.order_updates)
-    if catalog.exists(CURRENT_ORDERS):
-        catalog.merge(CURRENT_ORDERS, data.order_updates, updated)
-    else:
-        copy = CURRENT_ORDERS.conform(data.orders.withColumn("previous_status", F.col("status")))
-        catalog.replace(CURRENT_ORDERS, updated(copy))
+    stored, updates = catalog.read(CURRENT_ORDERS), data.order_updates
+    unseen = data.orders.join(stored, "order_id", "left_anti").withColumn("previous_status", F.col("status"))
+    updated = apply_statuses(stored.withColumn("taken", F.col("update_id")), updates)
+    changed = materialize(updated.where(differs(F.col("taken"), F.col("update_id"))).drop("taken"))
+    due = changed.unionByName(apply_statuses(CURRENT_ORDERS.conform(unseen), updates))
+    catalog.replace_rows(CURRENT_ORDERS, "order_id", changed, due)
     return (
         catalog.read(CURRENT_ORDERS)
         .select("order_id", "customer_id", "store_id", "order_ts", "previous_status", "status", "changed_at")
@@ -149,23 +166,29 @@ def order_status_merge(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
-def upsert_lines(catalog: Catalog, batches: Mapping[str, DataFrame]) -> None:
-    """Merge named batches of staged lines into the table of latest corrections, in any order.
+def upsert_lines(catalog: Catalog, batch: DataFrame) -> None:
+    """Merge staged lines into the table of latest corrections. Batches may overlap, repeat and come in any order.
 
-    Exact repeats count as deliveries, so a repeated batch cannot be told by its rows. Its name is
-    published with them instead, and a name that is already there is skipped.
+    What has been applied is known by its content: a row counts only as far as the batch has more exact copies
+    of it than were counted before. Copies share their time of arrival, so a batch cut by time holds them all.
+    Only the days that hold a corrected line are rewritten.
     """
-    for name, batch in batches.items():
-        receipt = f"{CURRENT_LINES.name}/{name}"
-        if catalog.progress(receipt) is None:
-            with catalog.release():
-                catalog.merge(CURRENT_LINES, batch, partial(_latest_deliveries, CURRENT_LINES.conform(batch)))
-                catalog.record_progress(receipt, 1)
-
-
-def _latest_deliveries(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    deliveries = stored.unionByName(arrived)
-    return latest_per_key(deliveries, ["order_line_id"], ["received_at"], deliveries=F.sum("deliveries"))
+    identity, columns = ["order_line_id", "received_at", "content"], list(STAGED_SALES.columns)
+    arrived = batch.groupBy(columns).count().withColumn("content", F.xxhash64(row_to_json(columns)))
+    counted = catalog.read(COUNTED_DELIVERIES, COUNTED_DELIVERIES.partitioning.values(batch))
+    compared = arrived.join(counted.groupBy(identity).agg(F.sum("deliveries").alias("counted")), identity, "left")
+    news = materialize(compared.withColumn("deliveries", F.expr("count - ifnull(counted, 0)")).where("deliveries > 0"))
+
+    near = catalog.read(CURRENT_LINES).where(key_ranges(news, "order_line_id"))
+    old = materialize(lookup(near, news.select("order_line_id").distinct(), "order_line_id", "left_semi"))
+    deliveries = old.unionByName(news.select(old.columns))
+    latest = latest_per_key(deliveries, ["order_line_id"], ["received_at"], deliveries=F.sum("deliveries"))
+    with catalog.release():
+        run_together(
+            catalog.spark,
+            lambda: catalog.replace_rows(CURRENT_LINES, "order_line_id", old, latest),
+            lambda: catalog.append(COUNTED_DELIVERIES, news),
+        )
 
 
 @job
@@ -174,9 +197,6 @@ def staged_line_upsert(
 ) -> DataFrame:
     """Keep the tills' last word on each line and its number of deliveries, merging before and from ``cut`` in turn."""
     staged, catalog = Extracts(spark, data_dir).staged_sales, Catalog(spark, root)
-    batches = {
-        f"before {cut.isoformat()}": staged.where(within("received_at", None, cut)),
-        f"from {cut.isoformat()}": staged.where(within("received_at", cut, None)),
-    }
-    upsert_lines(catalog, batches)
+    for start, end in ((None, cut), (cut, None)):
+        upsert_lines(catalog, staged.where(within("received_at", start, end)))
     return catalog.read(CURRENT_LINES)

@@ -6,7 +6,6 @@ WITH sold AS (
 )
 SELECT sale_month,
     CASE
-        WHEN order_ts <= TIMESTAMPTZ '1900-01-01 00:00:00+00' THEN 'unaccounted'
         WHEN sale_month // 100 NOT BETWEEN 2023 AND 2032 THEN 'outside_calendar'
         WHEN full_name IS NULL THEN 'unknown_customer'
         WHEN unit_price IS NULL THEN 'unknown_product'

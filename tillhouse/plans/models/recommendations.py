@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc, within
 from tillhouse.functions.money import or_zero
 from tillhouse.jobs import job
-from tillhouse.operators.clustering import with_cluster
+from tillhouse.operators.clustering import with_sparse_cluster
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.extracts import Extracts
@@ -59,7 +59,7 @@ def taste_groups(histories: DataFrame, groups: int, seed: int) -> DataFrame:
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
     points = Pipeline(stages=stages).fit(histories).transform(histories)
-    grouped = with_cluster(points, "taste", clusters=groups, seed=seed, passes=10, has_outliers=False)
+    grouped = with_sparse_cluster(points, "taste", clusters=groups, seed=seed, passes=10)
     return grouped.select(*histories.columns, "taste")
 
 

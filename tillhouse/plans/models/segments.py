@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +16,13 @@ from tillhouse.warehouse.orders import completed_orders
 MEASURES = ("recency_days", "orders", "revenue")
 
 
-def _standardized_logs(rows: DataFrame) -> Column:
-    """The measures as a vector of logarithms with mean 0 and variance 1, so that no measure or outlier rules."""
+def _standardized_logs(rows: DataFrame) -> dict[str, Column]:
+    """The measures as logarithms with mean 0 and variance 1, so that no measure or outlier rules."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    return array_to_vector(F.array(*((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments))))
+    scaled = ((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments))
+    # Rounded, because the last digits of a mean depend on the order of the rows.
+    return {f"scaled_{name}": F.rint(value * 1e6) / 1e6 for name, value in zip(MEASURES, scaled)}
 
 
 @job
@@ -46,5 +47,6 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
     profiles = buyers.withColumn("recency_days", recency).select("customer_id", "segment", *MEASURES)
     if newest is None:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", _standardized_logs(profiles))
-    return with_cluster(points, "cluster", clusters=clusters, seed=seed, passes=40).drop("features")
+    axes = _standardized_logs(profiles)
+    grouped = with_cluster(profiles.withColumns(axes), "cluster", list(axes), clusters=clusters, seed=seed, passes=40)
+    return grouped.drop(*axes)

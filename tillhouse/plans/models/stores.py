@@ -16,25 +16,24 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.extracts import Extracts
 from tillhouse.warehouse.orders import completed_orders
 
-# A freak order does not recur, so a day is learned as at most this multiple of the store's very good days.
+# The quantile of a store's days that counts as a very good one.
 VERY_GOOD_DAY = 0.98
-FREAK_FACTOR = 1.5
 # A day's weight in a store's share and in the weekly pattern halves every this many weeks.
 HALF_LIFE_WEEKS = 13
 LEVEL_DAYS = 28
 # The same weekday a year before.
 YEAR_DAYS = 364
-SEASON_LIMITS = (0.5, 2.0)
 
-# A day is compared with the same weekday in this many weeks on either side.
-NEIGHBOUR_WEEKS = 4
+# A day is compared with this many of the nearest same weekdays that had sales, and not with fewer than the least.
+NEIGHBOUR_WEEKS = 12
+LEAST_NEIGHBOURS = 2
 # Volumes are compared as square roots. Chance alone moves those by about this much, whatever the store's size.
 LEAST_SPREAD = 1.0
 # Turns the median of absolute deviations into a standard deviation.
 MEDIAN_TO_DEVIATION = 1.4826
 
 
-def _history(daily: DataFrame, first_day: date) -> DataFrame:
+def _history(daily: DataFrame, first_day: date, freak_factor: float) -> DataFrame:
     """The store days before ``first_day`` with their ``age``, ``weekday`` and the ``amount`` to learn from."""
     revenue = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
     very_good_day = F.percentile_approx(revenue, VERY_GOOD_DAY).over(Window.partitionBy("store_id"))
@@ -42,7 +41,7 @@ def _history(daily: DataFrame, first_day: date) -> DataFrame:
         {
             "age": F.datediff(F.lit(first_day), "day"),
             "weekday": F.weekday("day"),
-            "amount": F.least(revenue, FREAK_FACTOR * very_good_day),
+            "amount": F.least(revenue, freak_factor * very_good_day),
         }
     )
 
@@ -54,7 +53,7 @@ def _share_of_recent_revenue(history: DataFrame, key: str) -> DataFrame:
     return weights.select(key, F.try_divide("weight", F.sum("weight").over(Window.partitionBy())).alias(f"{key}_share"))
 
 
-def _weekly_level(history: DataFrame, days_ahead: int) -> float:
+def _weekly_level(history: DataFrame, days_ahead: int, season_limit: float) -> float:
     """The chain's expected revenue per week: that of the last four weeks, moved as it moved a year ago."""
 
     def daily_mean(newest_age: int, days: int) -> Column:
@@ -66,27 +65,37 @@ def _weekly_level(history: DataFrame, days_ahead: int) -> float:
         daily_mean(YEAR_DAYS + 1 - days_ahead, days_ahead),
         or_zero(F.max("age")),
     ).first()
-    if oldest_age < YEAR_DAYS + LEVEL_DAYS or before <= 0:
-        return 7 * recent * LEVEL_DAYS / min(max(oldest_age, 7), LEVEL_DAYS)
-    lowest, highest = SEASON_LIMITS
-    return 7 * recent * min(max(after / before, lowest), highest)
+    season = after / before if oldest_age >= YEAR_DAYS + LEVEL_DAYS and before > 0 else 1
+    days_seen = min(max(oldest_age, 7), LEVEL_DAYS)
+    return 7 * recent * LEVEL_DAYS / days_seen * min(max(season, 1 / season_limit), season_limit)
 
 
 @job
 def store_revenue_forecast(
-    spark: SparkSession, data_dir: str, *, first_day: date = date(2025, 11, 3), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2025, 11, 3),
+    days: int = 28,
+    freak_factor: float = 1.5,
+    season_limit: float = 2.0,
 ) -> DataFrame:
     """Forecast each store's daily revenue from ``first_day``, beside the outcome and a repeat of the last week.
 
     One store's days are noisy, so the level and the weekly pattern are learned from the whole chain, and
     only its share of the chain from the store itself. Nothing from ``first_day`` on enters the forecast.
+
+    A freak order does not recur, so a day is learned as at most ``freak_factor`` times the store's very good
+    days. The level follows last year's season up or down by at most the factor ``season_limit``. Infinity lifts
+    either limit, and a ``season_limit`` of 1 ignores the season. It is also 1 while the history does not reach
+    back to the same four weeks a year ago, since nothing shows it then.
     """
     data = Extracts(spark, data_dir)
     stores = data.stores.select("store_id")
     daily = materialize(revenue_by_day(completed_orders(data.orders, data.lines), "store_id").join(stores, "store_id"))
-    history = _history(daily, first_day)
+    history = _history(daily, first_day, freak_factor)
     last_week = history.where("age <= 7").selectExpr("store_id", "weekday", "revenue AS last_week")
-    forecast = _weekly_level(history, days) * F.col("store_id_share") * F.col("weekday_share")
+    forecast = _weekly_level(history, days, season_limit) * F.col("store_id_share") * F.col("weekday_share")
     return (
         every_day(stores, first_day, first_day + timedelta(days=days - 1))
         .withColumn("weekday", F.weekday("day"))
@@ -104,34 +113,61 @@ def store_revenue_forecast(
     )
 
 
+def _with_usual_volume(days: DataFrame) -> DataFrame:
+    """Add the median volume of the nearest other days with sales of the same store and weekday.
+
+    It is 0 before the store's first sale and on weekdays when it hardly ever opens. Since empty days never
+    enter it, it holds through an outage of any length.
+    """
+    sold = F.when(F.col("volume") > 0, F.struct("day", "volume"))
+    history = {
+        "opened": F.min(sold["day"]).over(Window.partitionBy("store_id")),
+        "same_weekday": F.collect_list(sold).over(Window.partitionBy("store_id", F.weekday("day"))),
+    }
+    others = F.filter("same_weekday", lambda other: other["day"] != F.col("day"))
+    apart = F.transform(others, lambda other: F.array(F.abs(F.datediff(other["day"], "day")), other["volume"]))
+    volumes = F.sort_array(F.transform(F.slice(F.sort_array(apart), 1, NEIGHBOUR_WEEKS), lambda pair: pair[1]))
+    usual = f"IF(day >= opened AND size(volumes) >= {LEAST_NEIGHBOURS}, volumes[int((size(volumes) - 1) / 2)], 0)"
+    compared = days.withColumns(history).withColumn("volumes", volumes)
+    return compared.selectExpr(*days.columns, f"{usual} AS usual_volume")
+
+
 @job
-def store_sales_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
+def store_sales_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 4.0,
+    last_day: date | None = None,
+    reporting_copy: bool = False,
+) -> DataFrame:
     """Score every store's every day against its usual volume, and mark the days that look lost or loaded twice.
 
     ``volume`` is the number of completed orders times their geometric mean length. It doubles if orders
     or lines were loaded twice, yet one huge order hardly moves it. ``usual_volume`` is the median of the
-    same weekday in the weeks around, and ``score`` the distance from it in the store's own deviations.
-    Beyond the threshold, ``finding`` is ``missing`` up to half and ``doubled`` from 1.7 times the usual.
+    same weekday in the nearest other weeks with sales, and ``score`` the distance from it in the store's own
+    deviations. Beyond the threshold, ``finding`` is ``missing`` up to half and ``doubled`` from 1.7 times the usual.
+
+    Days run to the chain's last sale, or to ``last_day`` if that is later, which shows a final load that never
+    came. With ``reporting_copy``, the ``loaded_orders`` are checked instead of the order system's own.
     """
     data = Extracts(spark, data_dir)
-    orders = data.orders.withColumn("day", utc_day("order_ts")).where(in_calendar(F.col("day")))
+    orders = (data.loaded_orders if reporting_copy else data.orders).withColumn("day", utc_day("order_ts"))
     typical_length = F.exp(F.avg(F.log("line_count")))
     daily = (
-        completed_orders(orders, data.lines)
+        completed_orders(orders.where(in_calendar(F.col("day"))), data.lines)
         .groupBy("store_id", "day")
         .agg(F.count("*").alias("orders"), F.round(F.count("*") * typical_length, 2).alias("volume"))
     )
-    store = Window.partitionBy("store_id")
-    same_weekday = Window.partitionBy("store_id", F.weekday("day")).orderBy("day")
-    weeks_around = same_weekday.rowsBetween(-NEIGHBOUR_WEEKS, NEIGHBOUR_WEEKS)
-    spread = F.greatest(F.median(F.abs("distance")).over(store) * MEDIAN_TO_DEVIATION, F.lit(LEAST_SPREAD))
     volume, usual, score = F.col("volume"), F.col("usual_volume"), F.col("score")
+    deviation = F.median(F.when(volume > 0, F.abs("distance"))).over(Window.partitionBy("store_id"))
+    spread = F.greatest(deviation * MEDIAN_TO_DEVIATION, F.lit(LEAST_SPREAD))
     is_missing = (score <= -threshold) & (volume <= 0.5 * usual)
-    is_doubled = (score >= threshold) & (volume >= 1.7 * usual)
+    is_doubled = (score >= threshold) & (volume >= 1.7 * usual) & (usual > 0)
     return (
-        fill_days(daily, data.stores.select("store_id"), "store_id")
+        fill_days(daily, data.stores.select("store_id"), "store_id", last_day)
         .fillna(0, ["orders", "volume"])
-        .withColumn("usual_volume", F.percentile(volume, 0.5).over(weeks_around))
+        .transform(_with_usual_volume)
         .withColumn("distance", F.sqrt(volume) - F.sqrt(usual))
         .withColumn("score", F.round(F.col("distance") / spread, 2))
         .withColumn("finding", F.when(is_missing, "missing").when(is_doubled, "doubled"))

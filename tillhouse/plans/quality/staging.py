@@ -13,10 +13,9 @@ from tillhouse.warehouse.staging import (
     CLEAN_SALES,
     DEAD_LETTERS,
     SALE_LINE,
-    classify,
+    capture_dead_letters,
     replay_dead_letters,
     restore_lines,
-    store_dead_letters,
     validate_staging,
 )
 
@@ -39,9 +38,12 @@ def staging_validation(
 def dead_letter_capture(
     spark: SparkSession, data_dir: str, root: str | None = None, *, batch: str = "staged", as_of: datetime = NOW
 ) -> DataFrame:
-    """File each staged line that breaks a rule as JSON, exactly as it came, so that it can be traced and replayed."""
+    """File each staged line that breaks a rule as JSON, exactly as it came, so that it can be traced and replayed.
+
+    Running a ``batch`` again replaces its letters. Lines that a replay has released do not become letters again.
+    """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    store_dead_letters(catalog, classify(data.staged_sales, data), batch, as_of)
+    capture_dead_letters(catalog, data, batch, as_of)
     return catalog.read(DEAD_LETTERS, [batch]).drop("received_at", "batch")
 
 
@@ -55,6 +57,6 @@ def dead_letter_replay(
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
     if not catalog.exists(DEAD_LETTERS):
-        store_dead_letters(catalog, classify(data.staged_sales, data), batch, as_of)
+        capture_dead_letters(catalog, data, batch, as_of)
     registered = data.customers.select("customer_id").union(data.customer_updates.select("customer_id")).distinct()
     return replay_dead_letters(catalog, data.replacing(customers=registered))

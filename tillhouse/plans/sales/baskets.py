@@ -42,7 +42,7 @@ def frequent_product_sets(
         .agg(F.collect_set("product_id").alias("items"))
         .join(data.orders.where(COMPLETED), "order_id")
     )
-    return frequent_sets(baskets, needed, max_size).select(
+    return frequent_sets(baskets.withColumnRenamed("order_id", "basket"), needed, max_size).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         "baskets",

@@ -12,7 +12,10 @@ from tillhouse.functions.dates import utc, within
 from tillhouse.jobs import job
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sampling import stratified_sample
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.table import Table
+from tillhouse.warehouse.copies import ORDERS_BY_CUSTOMER, ORDERS_BY_STORE_TIME, read_copy
 from tillhouse.warehouse.orders import completed_orders
 
 
@@ -25,10 +28,19 @@ def orders_with_store(spark: SparkSession, data_dir: str, *, preview: int | None
     return listing if preview is None else listing.limit(preview)
 
 
+def _orders(spark: SparkSession, data_dir: str, copies: str | None, copy: Table) -> DataFrame:
+    return read_copy(Catalog(spark, copies), copy) if copies else Extracts(spark, data_dir).orders
+
+
 @job
-def customer_orders(spark: SparkSession, data_dir: str, *, customer_id: int = 42) -> DataFrame:
-    """Fetch one customer's orders of every status, as the service desk does. The filter reaches the scan."""
-    orders = Extracts(spark, data_dir).orders
+def customer_orders(
+    spark: SparkSession, data_dir: str, *, customer_id: int = 42, copies: str | None = None
+) -> DataFrame:
+    """Fetch one customer's orders of every status, as the service desk does. The filter reaches the scan.
+
+    With ``copies``, the root of the sorted copies, only the files around that customer are read.
+    """
+    orders = _orders(spark, data_dir, copies, ORDERS_BY_CUSTOMER)
     return orders.where(F.col("customer_id") == customer_id).select("customer_id", "store_id", "order_ts", "status")
 
 
@@ -40,9 +52,13 @@ def store_period_orders(
     store_id: int = 3,
     start: datetime = utc(2025, 1, 1),
     end: datetime = utc(2025, 2, 1),
+    copies: str | None = None,
 ) -> DataFrame:
-    """Count one store's orders from ``start`` until just before ``end``, so that adjoining periods add up."""
-    orders = Extracts(spark, data_dir).orders
+    """Count one store's orders from ``start`` until just before ``end``, so that adjoining periods add up.
+
+    With ``copies``, the root of the sorted copies, only the files around that store and period are read.
+    """
+    orders = _orders(spark, data_dir, copies, ORDERS_BY_STORE_TIME)
     chosen = orders.where(F.col("store_id") == store_id).where(within("order_ts", start, end))
     return chosen.agg(F.count("*").alias("order_count"))
 

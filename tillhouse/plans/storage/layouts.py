@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +10,13 @@ from tillhouse.jobs import job
 from tillhouse.operators.frequency import distinct_in_block, id_block
 from tillhouse.operators.layout import clustered
 from tillhouse.operators.merge import union_all
-from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.extracts import ORDERS, Extracts
+from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.table import Partitioning, Table
+from tillhouse.warehouse.copies import ORDER_COPIES, write_copies
 from tillhouse.warehouse.model import DIM_STORE
 from tillhouse.warehouse.star import Star
 
-ORDER_LAYOUTS = {"by_customer": ["customer_id"], "by_store_time": ["store_id", "order_ts"]}
-
 
 def partitioned_copy(catalog: Catalog, facts: DataFrame, column: str) -> DataFrame:
     """Store the facts as ``fact_sales_by_<column>``, in order of date within each partition.
@@ -32,12 +27,6 @@ def partitioned_copy(catalog: Catalog, facts: DataFrame, column: str) -> DataFra
     return catalog.replace(table, clustered(facts, [column, "date_key"], "sales_key")).read()
 
 
-def sorted_copy(catalog: Catalog, orders: DataFrame, layout: str) -> DataFrame:
-    """Store the orders as ``orders_<layout>``, sorted by that layout's keys within and across files."""
-    table = replace(ORDERS, name=f"orders_{layout}", unique=())
-    return catalog.replace(table, clustered(orders, ORDER_LAYOUTS[layout], "order_id")).read()
-
-
 @job
 def fact_partition_by_year(
     spark: SparkSession, data_dir: str, root: str | None = None, *, warehouse: str | None = None
@@ -87,11 +76,11 @@ def orders_clustered_layout(spark: SparkSession, data_dir: str, root: str | None
 
     Returns figures per store from each copy, which agree if both are complete.
     """
-    orders, catalog = Extracts(spark, data_dir).orders, Catalog(spark, root)
-    with catalog.release():
-        copies = run_together(spark, *(partial(sorted_copy, catalog, orders, layout) for layout in ORDER_LAYOUTS))
+    catalog = Catalog(spark, root)
+    write_copies(catalog, Extracts(spark, data_dir), ORDER_COPIES)
+    layouts = {copy.name.removeprefix("orders_"): catalog.read(copy) for copy in ORDER_COPIES}
     return (
-        union_all(copy.withColumn("layout", F.lit(layout)) for layout, copy in zip(ORDER_LAYOUTS, copies))
+        union_all(rows.withColumn("layout", F.lit(layout)) for layout, rows in layouts.items())
         .groupBy("layout", "store_id")
         .agg(
             F.count("*").alias("orders"),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import fixed_day, instant, midnight, utc, utc_month, within
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
+from tillhouse.operators.changes import FINGERPRINT, changed_parts, fingerprints
 from tillhouse.operators.merge import update_from
 from tillhouse.plans.sales.revenue import revenue_by_region_and_month, with_region
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.files import Write
@@ -28,6 +30,9 @@ MONTHLY_REGION = Table(
     partitioning=Partitioning("month"),
 )
 
+# The orders that each month of that summary was last computed from, if it is refreshed by month.
+SUMMARIZED_ORDERS = Table("monthly_region_revenue_orders", {"part": "date", **FINGERPRINT})
+
 DAILY_CATEGORY = Table(
     "daily_store_category_sales",
     {
@@ -105,25 +110,46 @@ def monthly_region_summary(
     if not catalog.exists(MONTHLY_REGION):
         earlier = data.orders.where(within("order_ts", None, first_until))
         refresh_monthly_summary(catalog, data.replacing(orders=earlier))
-    refresh_monthly_summary(catalog, data)
+    with catalog.release():
+        refresh_monthly_summary(catalog, data)
+        if catalog.exists(SUMMARIZED_ORDERS):
+            catalog.clear(SUMMARIZED_ORDERS)
     return catalog.read(MONTHLY_REGION).orderBy("month", "region")
 
 
 @job
 def summary_incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the monthly region summary, then rewrite just the months in which a status change matters.
+    """Keep the monthly region summary in step with status changes and new orders, rewriting only their months.
 
-    Those are the months, flagged as ``refreshed``, with an order that ends up moved into or out of completed.
+    The first run stores it under the orders' own statuses. A fingerprint of each month's completed orders is
+    published with it, and a month is recomputed when that differs, so a withdrawn return counts too. An order's
+    lines are taken to arrive with it. ``refreshed`` flags the months whose figures the status changes bear on.
     """
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
-    refresh_monthly_summary(catalog, data)
+    if not catalog.paths(SUMMARIZED_ORDERS):
+        with catalog.release():
+            run_together(
+                spark,
+                lambda: refresh_monthly_summary(catalog, data),
+                lambda: catalog.replace(SUMMARIZED_ORDERS, _counted_orders(data)),
+            )
 
     before = data.orders.select("order_id", utc_month("order_ts").alias("month"), F.expr(COMPLETED).alias("counted"))
     moved = materialize(before.join(latest_statuses(data.order_updates), "order_id").where(f"counted != ({COMPLETED})"))
-    months = [month for (month,) in moved.select("month").distinct().collect()]
-    final_orders = update_from(data.orders, moved.select("order_id", "status"), "order_id")
-    refresh_months(catalog, data.replacing(orders=final_orders), months)
-    return catalog.read(MONTHLY_REGION).withColumn("refreshed", F.col("month").isin(list(map(fixed_day, months))))
+    final = data.replacing(orders=update_from(data.orders, moved.select("order_id", "status"), "order_id"))
+    counted = materialize(_counted_orders(final))
+    stale = [month for (month,) in changed_parts(counted, catalog.read(SUMMARIZED_ORDERS)).collect()]
+    if stale:
+        with catalog.release():
+            refresh_months(catalog, final, stale)
+            catalog.replace(SUMMARIZED_ORDERS, counted)
+    affected = [fixed_day(month) for (month,) in moved.select("month").distinct().collect()]
+    return catalog.read(MONTHLY_REGION).withColumn("refreshed", F.col("month").isin(affected))
+
+
+def _counted_orders(data: Extracts) -> DataFrame:
+    placed = with_region(data.orders.where(COMPLETED), data.stores)
+    return fingerprints(placed, utc_month("order_ts"), ["order_id", "region"])
 
 
 @job

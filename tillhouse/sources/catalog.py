@@ -24,6 +24,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.layout import gathered
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.scratch import scratch_folder
@@ -134,18 +135,40 @@ class Catalog:
         self._record(table, self.paths(table) + (write.folders if write.count else []))
         return write
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._record(table, [])
+
     def replace_partitions(
-        self, table: Table, rows: DataFrame, partitions: Collection[str], reject: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str],
+        reject: str | None = None,
+        *,
+        append_rest: bool = False,
     ) -> Write:
-        """Make the rows the content of the named partitions, leaving the files of all others untouched."""
+        """Make the rows the content of the named partitions, leaving the files of all others untouched.
+
+        Rows that belong elsewhere are an error, or with ``append_rest`` are added to their own partitions.
+        """
+        if self.paths(table) and self._stored(table.name).partitioning != table.partitioning:
+            raise ValueError(f"{table.name} is stored in other partitions; replace all of it, or use a new root")
         write = self._write(table, rows, reject)
         stray = set(map(_partition_value, write.folders)).difference(partitions)
-        if stray:
+        if stray and not append_rest:
             raise ValueError(f"rows for {table.name} lie outside the replaced partitions: {sorted(stray)}")
         kept = [path for path in self.paths(table) if _partition_value(path) not in partitions]
         self._record(table, kept + write.folders)
         return write
 
+    def replace_rows(self, table: Table, key: str, old: DataFrame, new: DataFrame) -> Write:
+        """Take out the rows with the keys of ``old`` and add ``new``. Only partitions that lose rows are rewritten."""
+        touched = table.partitioning.values(old)
+        kept = lookup(self.read(table, touched), old.select(key), key, "left_anti")
+        rows = table.partitioning.with_column(kept.unionByName(table.conform(new)))
+        return self.replace_partitions(table, gathered(rows, table.partitioning.column), touched, append_rest=True)
+
     def merge(self, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite just the partitions that a batch falls into; ``combine`` maps their rows to the new ones."""
         touched = table.partitioning.values(batch)
@@ -180,13 +203,15 @@ class Catalog:
                 "columns": table.types,
                 "partitioning": table.partitioning and asdict(table.partitioning),
                 "file_format": table.file_format,
+                "sort_by": list(table.sort_by),
                 "folders": [path.removeprefix(f"{self.root}/") for path in paths],
             }
 
     def _stored(self, name: str) -> Table:
         entry = self._tables[name]
         partitioning = entry["partitioning"] and Partitioning(**entry["partitioning"])
-        return Table(name, entry["columns"], partitioning=partitioning, file_format=entry["file_format"])
+        layout = {"partitioning": partitioning, "sort_by": entry.get("sort_by", ())}
+        return Table(name, entry["columns"], file_format=entry["file_format"], **layout)
 
     def _subfolders(self, folder: str) -> set[str]:
         return {f"{folder}/{name}" for name in Location(self.spark, folder).children()}

@@ -118,6 +118,16 @@ ORDER_UPDATES = Table(
     },
 )
 
+# When each update first reached its feed. These logs are optional, and may lack some updates.
+_ARRIVAL = {"update_id": "bigint not null", "arrived_at": "timestamp not null"}
+CUSTOMER_UPDATE_ARRIVALS = Table("customer_update_arrivals", _ARRIVAL, unique=[Unique(["update_id"])])
+ORDER_UPDATE_ARRIVALS = Table("order_update_arrivals", _ARRIVAL, unique=[Unique(["update_id"])])
+
+# A reporting copy of the orders, loaded from one file per store and day. Files get lost or loaded twice.
+LOADED_ORDERS = Table(
+    "loaded_orders", {name: ORDERS.columns[name] for name in ("order_id", "store_id", "order_ts", "status")}
+)
+
 # Unchecked lines from the tills. A line can be sent again, or corrected under the same id.
 STAGED_SALES = Table(
     "staged_sales",
@@ -193,6 +203,9 @@ ALL_EXTRACTS = (
     PROMOTIONS,
     CUSTOMER_UPDATES,
     ORDER_UPDATES,
+    CUSTOMER_UPDATE_ARRIVALS,
+    ORDER_UPDATE_ARRIVALS,
+    LOADED_ORDERS,
     STAGED_SALES,
     RUN_AUDIT,
     ARCHIVE_CUSTOMERS,
@@ -215,6 +228,7 @@ class Extracts:
     orders = _extract(ORDERS)
     lines = _extract(ORDER_LINES)
     order_updates = _extract(ORDER_UPDATES)
+    loaded_orders = _extract(LOADED_ORDERS)
     staged_sales = _extract(STAGED_SALES)
     run_audit = _extract(RUN_AUDIT)
     archive_customers = _extract(ARCHIVE_CUSTOMERS)

@@ -49,6 +49,9 @@ def write_folder(table: Table, rows: DataFrame, folder: str, reject: str | None
     observed = _arranged(table, rows, partitioning, reject).observe(
         seen, *(F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items())
     )
+    if table.sort_by:
+        # The writer sorts by folder anyway, so a longer sort key costs little more.
+        observed = observed.sortWithinPartitions(*([partitioning.column] if partitioning else []), *table.sort_by)
     options = FORMATS[table.file_format].write_options
     with plain_timestamps(spark):
         observed.write.save(folder, table.file_format, partitionBy=partitioning and partitioning.column, **options)

@@ -65,6 +65,11 @@ class Partitioning:
         """Neighbouring ids share a folder, so a batch of recent ids touches few of them."""
         return cls("id_range", f"pmod(`{key}` div {ids_per_range}, {folders})")
 
+    @classmethod
+    def by_period(cls, timestamp: str, days: int) -> Partitioning:
+        """A folder for every so many days, counted from 1970."""
+        return cls("period", f"floor(unix_seconds(`{timestamp}`) / {days * 24 * 60 * 60})")
+
     def with_column(self, rows: DataFrame, where: str = "true") -> DataFrame:
         """The rows with their partition column, which is null for those that do not meet a SQL condition."""
         return rows.withColumn(self.column, F.expr(f"IF({where}, {self.expression or self.column}, NULL)"))
@@ -80,7 +85,7 @@ class Table:
     """What a table holds. Parquet enforces no constraint, so they are checked by queries on each write.
 
     ``columns`` maps names to Spark SQL types, each optionally followed by ``not null``. ``checks`` maps
-    names to SQL conditions that no row may make false.
+    names to SQL conditions that no row may make false. Every written file is ordered by ``sort_by``.
     """
 
     name: str
@@ -90,6 +95,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
+    sort_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **declarations) -> Table:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
 from tillhouse.operators.joins import lookup
@@ -23,9 +25,12 @@ DAILY_SAVES = Table(
     "customer_daily_saves",
     {"customer_id": "bigint", "changed_at": "timestamp", "update_id": "bigint", "city": "string", "segment": "string"},
     partitioning=_BY_CUSTOMER,
+    sort_by=("customer_id",),
 )
 
-LIVE_VERSIONS = Table(
+# A batch's customers are spread over all ids, so rewriting their partitions would rewrite everything. Their
+# whole histories are appended with the batch's number instead, and each customer's newest one holds.
+VERSION_REVISIONS = Table(
     "live_customer_versions",
     {
         "customer_id": "bigint",
@@ -34,21 +39,36 @@ LIVE_VERSIONS = Table(
         "city": "string",
         "segment": "string",
         "is_current": "boolean",
+        "batch": "bigint",
     },
-    partitioning=_BY_CUSTOMER,
 )
 
+# How many more rows may be appended before the outdated revisions are dropped.
+_ROOM = f"{VERSION_REVISIONS.name}/room"
+
+
+def live_versions(catalog: Catalog) -> DataFrame:
+    """Each customer's history as the last batch that named them left it."""
+    revisions = catalog.read(VERSION_REVISIONS)
+    newest = revisions.groupBy("customer_id").agg(F.max("batch").alias("batch"))
+    return revisions.join(newest, ["customer_id", "batch"], "left_semi").select(revisions.columns)
+
+
+def revise_versions(catalog: Catalog, updates: DataFrame, batch: int) -> None:
+    """Store a batch of saves, and derive anew the history of just the customers in it.
 
-def revise_versions(catalog: Catalog, updates: DataFrame) -> None:
-    """Store a batch of saves, and derive anew the history of just the customers in it."""
+    Outdated revisions are dropped whenever the table has doubled, so on average a row is rewritten twice at most.
+    """
     saved = catalog.append(DAILY_SAVES, daily_states(DAILY_SAVES.conform(updates))).read()
-    ranges = _BY_CUSTOMER.values(saved)
-    customers = saved.select("customer_id").distinct()
-    states = daily_states(lookup(catalog.read(DAILY_SAVES, ranges), customers, "customer_id", "left_semi"))
-    revised = LIVE_VERSIONS.conform(versions_from_states(states, replace(CUSTOMER_VERSIONING, refreshed=())))
-    untouched = catalog.read(LIVE_VERSIONS, ranges).join(customers, "customer_id", "left_anti")
-    write = catalog.replace_partitions(LIVE_VERSIONS, untouched.unionByName(revised), ranges)
+    nearby = catalog.read(DAILY_SAVES, _BY_CUSTOMER.values(saved))
+    states = daily_states(lookup(nearby, saved.select("customer_id").distinct(), "customer_id", "left_semi"))
+    revised = versions_from_states(states, replace(CUSTOMER_VERSIONING, refreshed=()))
+    write = catalog.append(VERSION_REVISIONS, revised.withColumn("batch", F.lit(batch)))
     require_one_current(write.read(), CUSTOMER_VERSIONING)
+    room = write.count if catalog.progress(_ROOM) is None else catalog.progress(_ROOM) - write.count
+    if room < 0:
+        room = catalog.replace(VERSION_REVISIONS, live_versions(catalog)).count
+    catalog.record_progress(_ROOM, room)
 
 
 @job
@@ -57,5 +77,5 @@ def stream_customer_versions(
 ) -> DataFrame:
     """Keep each customer's city and segment history right as saves arrive, in whatever order they do."""
     catalog, updates = Catalog(spark, root), Extracts(spark, data_dir).stream(CUSTOMER_UPDATES)
-    follow(updates, catalog, LIVE_VERSIONS.name, lambda batch, _: revise_versions(catalog, batch), poll)
-    return catalog.read(LIVE_VERSIONS)
+    follow(updates, catalog, VERSION_REVISIONS.name, partial(revise_versions, catalog), poll)
+    return live_versions(catalog).drop("batch")

@@ -12,6 +12,7 @@ from tillhouse.functions.dates import MICROSECOND, date_key, elapsed, period_sta
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.joins import flag_known, key_ranges, lookup
+from tillhouse.operators.layout import clustered
 from tillhouse.operators.merge import add_counts
 from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
@@ -43,19 +44,21 @@ LIVE_QUARANTINE = replace(QUARANTINE, name="live_sales_quarantine")
 HOURLY_REVENUE = Table(
     "store_hourly_revenue",
     {"store_id": "bigint", "hour_start": "timestamp", "orders": "bigint", "revenue": "decimal(22,2)"},
-    partitioning=Partitioning("period", f"unix_seconds(hour_start) div {int(timedelta(days=28).total_seconds())}"),
+    partitioning=Partitioning.by_period("hour_start", days=28),
 )
 
+_BY_ORDER = Partitioning.by_id_range("order_id")
+
 SEEN_ORDERS = Table(
     "returnable_orders",
     {"order_id": "bigint", "store_id": "bigint", "order_ts": "timestamp"},
-    partitioning=Partitioning.by_id_range("order_id"),
+    partitioning=_BY_ORDER,
 )
 
 SEEN_RETURNS = Table(
     "reported_returns",
     {"update_id": "bigint", "order_id": "bigint", "returned_at": "timestamp"},
-    partitioning=Partitioning.by_id_range("order_id"),
+    partitioning=_BY_ORDER,
 )
 
 MATCHED_RETURNS = Table(
@@ -116,15 +119,18 @@ def _match_returns(catalog: Catalog, orders: DataFrame, returns: DataFrame, peri
 
     New returns meet all orders and old returns meet only the new orders, so each pair is formed once.
     """
-    old_returns = catalog.read(SEEN_RETURNS)
-    near_returns = key_ranges(returns, "order_id")
+    ranges = _BY_ORDER.values(orders.select("order_id").union(returns.select("order_id")))
+    old_returns, near_returns = catalog.read(SEEN_RETURNS, ranges), key_ranges(returns, "order_id")
     unseen = returns.distinct().join(old_returns.where(near_returns), "update_id", "left_anti")
     writes = run_together(
-        catalog.spark, lambda: catalog.append(SEEN_ORDERS, orders), lambda: catalog.append(SEEN_RETURNS, unseen)
+        catalog.spark,
+        lambda: catalog.append(SEEN_ORDERS, clustered(orders, [], "order_id")),
+        lambda: catalog.append(SEEN_RETURNS, clustered(unseen, ["order_id"], "update_id")),
     )
     new_orders, new_returns = (write.read() for write in writes)
 
-    pairs = lookup(new_returns, catalog.read(SEEN_ORDERS).where(near_returns), "order_id", "inner").unionByName(
+    all_orders = catalog.read(SEEN_ORDERS, ranges).where(near_returns)
+    pairs = lookup(new_returns, all_orders, "order_id", "inner").unionByName(
         lookup(old_returns.where(key_ranges(new_orders, "order_id")), new_orders, "order_id", "inner")
     )
     in_time = pairs.where(elapsed("order_ts", "returned_at").between(0, period // MICROSECOND))

@@ -11,13 +11,14 @@ from tillhouse.functions.dates import period_start, utc_day
 from tillhouse.functions.money import total
 from tillhouse.jobs import job
 from tillhouse.operators.joins import key_ranges
+from tillhouse.operators.layout import clustered
 from tillhouse.operators.merge import absent_rows, add_counts
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import STAGED_SALES, Extracts
 from tillhouse.sources.table import Partitioning, Table
 from tillhouse.streaming.batches import follow
 from tillhouse.warehouse.audit import VALIDATION_STEP, Run, record_run, too_many_rejected
-from tillhouse.warehouse.staging import CLEAN_SALES, DEAD_LETTERS, SALE_LINE, classify, restore_lines, validate_batch
+from tillhouse.warehouse.staging import CLEAN_SALES, DEAD_LETTERS, SALE_LINE, classify, restore_lines, validate_arrivals
 
 DISTINCT_LINES = Table("distinct_till_lines", SALE_LINE.columns, partitioning=Partitioning.by_id_range("order_line_id"))
 
@@ -43,9 +44,9 @@ def stream_staging_validation(
     """Send each arriving till line to the clean table or the dead letters, and tally both by day and outcome."""
     data, catalog = Extracts(spark, data_dir), Catalog(spark, root)
 
-    def route(batch: DataFrame, number: int) -> None:
+    def route(batch: DataFrame, _: int) -> None:
         run = Run.start(catalog, VALIDATION_STEP, datetime.now(timezone.utc))
-        run.counts = validate_batch(catalog, batch, data, f"stream-{number}", run.started_at)
+        run.counts = validate_arrivals(catalog, batch, Extracts(spark, data_dir), run.started_at)
         record_run(catalog, run, "success")
 
     follow(data.stream(STAGED_SALES), catalog, "till_validation", route, poll)
@@ -70,9 +71,10 @@ def stream_line_dedup(
     catalog = Catalog(spark, root)
 
     def keep_unseen(batch: DataFrame, _: int) -> None:
-        seen = catalog.read(DISTINCT_LINES).where(key_ranges(batch, "order_line_id"))
+        stored = catalog.read(DISTINCT_LINES, DISTINCT_LINES.partitioning.values(batch))
         lines = SALE_LINE.conform(batch).distinct()
-        catalog.append(DISTINCT_LINES, absent_rows(lines, seen, lines.columns))
+        unseen = absent_rows(lines, stored.where(key_ranges(batch, "order_line_id")), lines.columns)
+        catalog.append(DISTINCT_LINES, clustered(unseen, ["order_line_id"], "sale_ts"))
 
     follow(Extracts(spark, data_dir).stream(STAGED_SALES), catalog, DISTINCT_LINES.name, keep_unseen, poll)
     return catalog.read(DISTINCT_LINES)
@@ -90,7 +92,7 @@ def stream_reject_rate_alerts(
 
     def tally(batch: DataFrame, _: int) -> None:
         increments = (
-            classify(batch, data)
+            classify(batch, Extracts(spark, data_dir))
             .groupBy(period_start("received_at", timedelta(hours=SLIDE_HOURS)).alias("step"))
             .agg(F.count("*").alias("rows_read"), F.count("violation").alias("rows_rejected"))
             .withColumn("window", F.window("step", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"))

@@ -16,8 +16,12 @@ from tillhouse.functions.dates import instant
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import RUN_AUDIT, RUN_CHECKS
 from tillhouse.sources.files import Write
+from tillhouse.sources.table import Partitioning
 
-AUDIT = replace(RUN_AUDIT, checks=RUN_CHECKS, unique=())
+# The one row that can still change has a partition of its own. Finished runs are only ever appended.
+_OPEN = "open"
+_BY_STATE = Partitioning("state", f"IF(status = 'running', '{_OPEN}', 'closed')")
+AUDIT = replace(RUN_AUDIT, checks=RUN_CHECKS, unique=(), partitioning=_BY_STATE)
 
 LOAD_STEP = "load_fact_sales"
 VALIDATION_STEP = "validate_staging"
@@ -96,9 +100,9 @@ def record_run(catalog: Catalog, run: Run, status: str) -> None:
         rows_rejected=run.counts.rejected,
         status=status,
     )
-    earlier = catalog.read(AUDIT).where(f"run_id < {run.run_id}").replace("running", "failed", "status")
+    killed = catalog.read(AUDIT, [_OPEN]).where(f"run_id < {run.run_id}").replace("running", "failed", "status")
     with catalog.release():
-        catalog.replace(AUDIT, earlier.unionByName(row).coalesce(1))
+        catalog.replace_partitions(AUDIT, killed.unionByName(row), [_OPEN], append_rest=True)
         catalog.record_progress(AUDIT.name, run.run_id)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.operators.joins import key_ranges, lookup
-from tillhouse.operators.merge import union_all, update_from
+from tillhouse.operators.merge import differences, union_all, update_from
 from tillhouse.operators.numbering import assign_keys, highest_key
 from tillhouse.operators.versions import supersede, versions_to_open
 from tillhouse.runtime.scratch import materialize
@@ -34,29 +34,36 @@ def load_stores(catalog: Catalog, data: Extracts) -> None:
         catalog.append(DIM_STORE, _with_new_keys(unseen, stored, "store_key", "store_id"))
 
 
+def unseen_products(catalog: Catalog, data: Extracts) -> DataFrame:
+    """The products without a current row, with the keys that they are to get."""
+    stored = catalog.read(DIM_PRODUCT)
+    unseen = data.products.join(stored.where("is_current"), "product_id", "left_anti")
+    return _with_new_keys(unseen, stored, "product_key", "product_id")
+
+
+def store_products(catalog: Catalog, products: DataFrame, orderings: DataFrame, today: date) -> None:
+    """Insert keyed products, valid from the first ``sale_day`` of their ``product_key``, or else from today."""
+    first_days = orderings.groupBy("product_key").agg(F.min("sale_day").alias("first_day"))
+    dated = products.join(first_days, "product_key", "left")
+    catalog.append(DIM_PRODUCT, dated.withColumn("valid_from", F.coalesce("first_day", F.lit(today))))
+
+
 def load_products(catalog: Catalog, data: Extracts, today: date) -> None:
     """Insert the products without a current row, valid from their first order or else from today.
 
     Stored ones are never updated, and the orders are not read unless there is a new product.
     """
-    stored = catalog.read(DIM_PRODUCT)
-    unseen = data.products.join(stored.where("is_current"), "product_id", "left_anti")
+    unseen = unseen_products(catalog, data)
     if unseen.isEmpty():
         return
-    lines = lookup(data.lines.select("order_id", "product_id"), unseen.select("product_id"), "product_id", "left_semi")
-    orders = data.orders.select("order_id", "order_ts")
+    keys = unseen.select("product_id", "product_key")
+    lines = lookup(data.lines.select("order_id", "product_id"), keys, "product_id", "inner")
+    orders = data.orders.select("order_id", utc_day("order_ts").alias("sale_day"))
     if catalog.paths(DIM_PRODUCT):
         # After the first load new products are few and recent, and so are the orders that need reading.
         lines = materialize(lines)
         orders = orders.where(key_ranges(lines, "order_id"))
-    first_sales = (
-        lookup(lines, orders, "order_id", "inner")
-        .groupBy("product_id")
-        .agg(utc_day(F.min("order_ts")).alias("first_sold"))
-    )
-    valid_from = F.coalesce("first_sold", F.lit(today))
-    dated = unseen.join(first_sales, "product_id", "left").withColumn("valid_from", valid_from)
-    catalog.append(DIM_PRODUCT, _with_new_keys(dated, stored, "product_key", "product_id"))
+    store_products(catalog, unseen, lookup(lines, orders, "order_id", "inner"), today)
 
 
 def no_promotion(spark: SparkSession) -> DataFrame:
@@ -98,19 +105,28 @@ def load_customers(catalog: Catalog, data: Extracts, today: date) -> None:
     newcomers = data.customers.select("customer_id").join(stored.where("is_current"), "customer_id", "left_anti")
     opened = materialize(versions_due(lookup(data.orders, materialize(newcomers), "customer_id", "left_semi")))
     if not opened.isEmpty():
-        catalog.replace(DIM_CUSTOMER, supersede(stored, opened, CUSTOMER_VERSIONING))
+        ending = lookup(stored.where("is_current"), opened.select("customer_id"), "customer_id", "left_semi")
+        catalog.replace_rows(DIM_CUSTOMER, "customer_key", ending, supersede(ending, opened, CUSTOMER_VERSIONING))
 
 
-def load_customer_history(catalog: Catalog, data: Extracts) -> None:
-    """Fill the customer dimension from the change feed, dating versions by the day of the change.
+def load_customer_history(catalog: Catalog, data: Extracts, among: DataFrame | None = None) -> None:
+    """Derive the versions of all customers, or ``among`` some ids, from the change feed, and store what differs.
 
-    A version that is already stored, with the same customer and first day, keeps its key.
+    Versions are dated by the day of the change. One that is already stored, with the same customer and
+    first day, keeps its key. A late change can remove a version, so the caller must restate its facts.
     """
-    identity = ["customer_id", "valid_from"]
-    stored = catalog.read(DIM_CUSTOMER).select("customer_key", *identity)
-    versions = customer_timeline(data.customers, data.customer_updates)
-    unseen = _with_new_keys(versions.join(stored, identity, "left_anti"), stored, "customer_key", *identity)
-    catalog.replace(DIM_CUSTOMER, versions.join(stored, identity).unionByName(unseen))
+    identity, dimension = ["customer_id", "valid_from"], catalog.read(DIM_CUSTOMER)
+    stored, customers, updates = (
+        rows if among is None else lookup(rows, among, "customer_id", "left_semi")
+        for rows in (dimension, data.customers, data.customer_updates)
+    )
+    versions, keys = customer_timeline(customers, updates), stored.select("customer_key", *identity)
+    unseen = _with_new_keys(versions.join(keys, identity, "left_anti"), dimension, "customer_key", *identity)
+    if not catalog.paths(DIM_CUSTOMER):
+        catalog.append(DIM_CUSTOMER, unseen)
+        return
+    gone, new = differences(stored, DIM_CUSTOMER.conform(versions.join(keys, identity).unionByName(unseen)))
+    catalog.replace_rows(DIM_CUSTOMER, "customer_key", gone, new)
 
 
 def _with_new_keys(members: DataFrame, stored: DataFrame, key: str, *identity: str) -> DataFrame:

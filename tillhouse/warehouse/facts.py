@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,14 +12,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, from_micros, in_calendar, instant, utc_day
 from tillhouse.functions.rows import first_violation
 from tillhouse.operators.joins import key_ranges, lookup
+from tillhouse.operators.merge import differences, update_where
 from tillhouse.operators.temporal import attach_version
+from tillhouse.runtime.scratch import Store, materialize
+from tillhouse.runtime.session import run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import SALE_CHECKS, Extracts
 from tillhouse.sources.files import Write
+from tillhouse.sources.table import Table
 from tillhouse.warehouse.audit import RowCounts
+from tillhouse.warehouse.dimensions import store_products, unseen_products
 from tillhouse.warehouse.marks import advance_mark, read_mark
 from tillhouse.warehouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, NO_PROMOTION, QUARANTINE
-from tillhouse.warehouse.orders import COMPLETED, lines_near
+from tillhouse.warehouse.orders import COMPLETED
 
 UNLOADABLE = "reason IS NOT NULL"
 
@@ -38,95 +44,149 @@ def quarantine_reason(customer: str, product: str, store: str) -> Column:
     )
 
 
-def resolve_sales(catalog: Catalog, orders: DataFrame, lines: DataFrame, today: date) -> DataFrame:
-    """Every line of the completed orders with its dimension keys, or with the ``reason`` that it has no fact.
+def resolve_sales(
+    catalog: Catalog, orders: DataFrame, lines: DataFrame, today: date, products: DataFrame | None = None
+) -> DataFrame:
+    """Every line of the orders with its dimension keys, or with the ``reason`` that it has no fact.
 
     The customer is the version of the day of sale, and the price is the product's listed one. Customer
-    and store are looked up per order, before the join multiplies the rows.
+    and store are looked up per order, before the join multiplies the rows. Once there are facts, the orders
+    are taken to be a batch, and only the versions of their own customers and days are prepared.
     """
-    sold = orders.where(COMPLETED).select("order_id", "customer_id", "store_id", "order_ts")
+    sold = orders.select("order_id", "customer_id", "store_id", "order_ts", F.expr(COMPLETED).alias("is_sale"))
     sold = sold.withColumn("sale_day", utc_day("order_ts"))
+    versions = _versions_for(catalog, sold) if catalog.paths(FACT_SALES) else catalog.read(DIM_CUSTOMER)
     sold = lookup(sold, catalog.read(DIM_STORE).select("store_id", "store_key"), "store_id")
-    sold = attach_version(sold, catalog.read(DIM_CUSTOMER), key="customer_id", day="sale_day", columns=["customer_key"])
-    products = catalog.read(DIM_PRODUCT).where("is_current").select("product_id", "product_key", "unit_price")
-    return lookup(lookup(lines, sold, "order_id", "inner"), products, "product_id").withColumns(
+    sold = attach_version(sold, versions, key="customer_id", day="sale_day", columns=["customer_key"])
+    products = catalog.read(DIM_PRODUCT).where("is_current") if products is None else products
+    prices = products.select("product_id", "product_key", "unit_price")
+    reason = quarantine_reason("customer_key", "product_key", "store_key")
+    return lookup(lookup(lines, sold, "order_id", "inner"), prices, "product_id").withColumns(
         {
             # A line's id is unique and never changes, so a repeated or restarted load gives it the same key.
             "sales_key": F.col("order_line_id"),
             "date_key": date_key("sale_day"),
             "promotion_key": F.lit(NO_PROMOTION),
-            "loaded_on": F.lit(today),
-            "recovered": F.lit(False),
-            "reason": quarantine_reason("customer_key", "product_key", "store_key"),
+            **_load_stamps(today),
+            "reason": F.when(F.col("is_sale"), reason).otherwise("not_a_sale"),
         }
     )
 
 
-def load_facts(catalog: Catalog, data: Extracts, today: date, lookback: timedelta = timedelta(0)) -> RowCounts:
+def load_first_facts(catalog: Catalog, data: Extracts, today: date, after: datetime | None = None) -> RowCounts:
+    """Fill an empty fact table with all sales, or those ``after`` a time, and load the products on the way.
+
+    Dating the products takes the same join of all lines to their orders as the facts do. So the products get
+    their keys first, lines that are no sales are set aside by the write, and both tables come from one join.
+    """
+    products, orders = unseen_products(catalog, data), data.orders
+    if after:
+        orders = update_where(orders, F.col("order_ts") <= instant(after), {"status": F.lit("not extracted")})
+
+    def date_products(write: Write) -> None:
+        first_keys = write.read().groupBy("product_key").agg(F.min("date_key").cast("string").alias("first"))
+        in_facts = first_keys.select("product_key", F.to_date("first", "yyyyMMdd").alias("sale_day"))
+        store_products(catalog, products, in_facts.union(write.rejected.select(in_facts.columns)), today)
+
+    sales = resolve_sales(catalog, orders, data.lines, today, products)
+    return _store(catalog, catalog.replace, sales, partial(_replace_quarantine, catalog), date_products)
+
+
+def load_facts(
+    catalog: Catalog, data: Extracts, today: date, lookback: timedelta = timedelta(0), *, in_ranges: bool = False
+) -> RowCounts:
     """Append the sales after the high-water mark, quarantine the unloadable ones and move the mark.
 
-    An order that arrives with a time at or before the mark is only caught within the ``lookback``.
-    Reaching back is safe because lines that are already loaded are skipped.
+    An order that arrives with a time at or before the mark is only caught within the ``lookback``. Reaching
+    back is safe because lines that are already loaded are skipped; an order's time never changes, so only the
+    batch's months are searched for them. Each file of a batch holds its own range of days and stores. That takes
+    one more shuffle, which a first load makes only with ``in_ranges``.
     """
 
-    def store(sales: DataFrame) -> Write:
-        write = catalog.append(FACT_SALES, sales, UNLOADABLE)
+    def quarantine(write: Write) -> None:
         if write.rejected_count:
-            catalog.append(QUARANTINE, write.rejected.join(catalog.read(QUARANTINE), "order_line_id", "left_anti"))
-        return write
+            held = catalog.read(QUARANTINE).where(near)
+            catalog.append(QUARANTINE, write.rejected.join(held, "order_line_id", "left_anti"))
 
     mark = read_mark(catalog, FACT_SALES)
     orders = data.orders.where(COMPLETED).where(F.col("order_ts") > instant(mark - lookback))
-    lines = lines_near(data.lines, orders)
-    extracted = resolve_sales(catalog, orders, lines, today)
-    unseen = extracted.join(_loaded_near(catalog, lines), "order_line_id", "left_anti")
-    return _store_with_mark(catalog, unseen.withColumn("recovered", F.col("order_ts") <= instant(mark)), store)
+    near, is_batch = key_ranges(orders, "order_id"), bool(catalog.paths(FACT_SALES))
+    sales = resolve_sales(catalog, orders, data.lines.where(near), today)
+    if is_batch:
+        sales = sales.join(catalog.read(FACT_SALES, _months_of(orders)).where(near), "order_line_id", "left_anti")
+    if is_batch or in_ranges:
+        sales = sales.repartitionByRange(*FACT_SALES.sort_by, "order_line_id")
+    sales = sales.withColumn("recovered", F.col("order_ts") <= instant(mark))
+    return _store(catalog, catalog.append, sales, quarantine)
 
 
 def rebuild_facts(catalog: Catalog, data: Extracts, today: date) -> RowCounts:
     """Replace all facts and the quarantine by what the whole source amounts to."""
+    with catalog.release():
+        catalog.clear(FACT_SALES)
+        sales = resolve_sales(catalog, data.orders.where(COMPLETED), data.lines, today)
+        return _store(catalog, catalog.replace, sales, partial(_replace_quarantine, catalog))
 
-    def store(sales: DataFrame) -> Write:
-        write = catalog.replace(FACT_SALES, sales, UNLOADABLE)
-        catalog.replace(QUARANTINE, write.rejected)
-        return write
 
-    return _store_with_mark(catalog, resolve_sales(catalog, data.orders, data.lines, today), store)
+def restate_facts(catalog: Catalog, touched: Extracts, today: date, store: Store) -> RowCounts:
+    """Make what is stored for some orders agree with what they amount to now, whatever their status.
 
+    Facts that are still right stay, and new ones are appended. Only a month that loses a fact is rewritten.
+    """
+    order_ids, near = touched.orders.select("order_id"), key_ranges(touched.orders, "order_id")
+    sales = store(resolve_sales(catalog, touched.orders.where(COMPLETED), touched.lines, today))
+    stored = catalog.read(FACT_SALES, _months_of(touched.orders)).where(near).drop(*_load_stamps(today))
+    due = FACT_SALES.conform(sales.where(f"NOT {UNLOADABLE}")).select(stored.columns)
+    gone, new = differences(lookup(stored, order_ids, "order_id", "left_semi"), due, store)
+    held = lookup(catalog.read(QUARANTINE), order_ids, "order_id", "left_anti")
+    read, rejected, latest = sales.selectExpr("count(*)", "count(reason)", "unix_micros(max(order_ts))").first()
+    with catalog.release():
+        run_together(
+            catalog.spark,
+            lambda: catalog.replace_rows(FACT_SALES, "order_line_id", gone, new.withColumns(_load_stamps(today))),
+            lambda: catalog.replace(QUARANTINE, held.unionByName(QUARANTINE.conform(sales.where(UNLOADABLE)))),
+            lambda: _raise_mark(catalog, latest),
+        )
+    return RowCounts(read, new.count(), rejected)
 
-def restate_facts(catalog: Catalog, orders: DataFrame, lines: DataFrame, today: date) -> RowCounts:
-    """Replace whatever is stored for these orders by what they amount to now, whatever their status.
 
-    Only their months of sale are rewritten, which relies on an order's time never changing.
-    """
-    months = FACT_SALES.partitioning.values(orders.select(date_key(utc_day("order_ts")).alias("date_key")))
+def _load_stamps(today: date) -> dict[str, Column]:
+    return {"loaded_on": F.lit(today), "recovered": F.lit(False)}
+
 
-    def merged(stored: DataFrame, restated: DataFrame) -> DataFrame:
-        others = lookup(stored, orders.select("order_id"), "order_id", "left_anti")
-        return others.unionByName(restated, allowMissingColumns=True)
+def _months_of(orders: DataFrame) -> set[str]:
+    return FACT_SALES.partitioning.values(orders.select(date_key(utc_day("order_ts")).alias("date_key")))
+
+
+def _versions_for(catalog: Catalog, sold: DataFrame) -> DataFrame:
+    """The versions of the orders' customers that had not ended by each one's first sale."""
+    buyers = materialize(sold.groupBy("customer_id").agg(F.min("sale_day").alias("first_day")))
+    return materialize(
+        lookup(catalog.read(DIM_CUSTOMER), buyers, "customer_id", "inner")
+        .where("valid_to > first_day")
+        .select("customer_key", "customer_id", "valid_from", "valid_to")
+    )
 
-    def store(sales: DataFrame) -> Write:
-        facts = merged(catalog.read(FACT_SALES, months), sales)
-        write = catalog.replace_partitions(FACT_SALES, facts, months, UNLOADABLE)
-        catalog.replace(QUARANTINE, merged(catalog.read(QUARANTINE), write.rejected))
-        return write
 
-    return _store_with_mark(catalog, resolve_sales(catalog, orders, lines, today), store)
+def _replace_quarantine(catalog: Catalog, write: Write) -> None:
+    catalog.replace(QUARANTINE, write.rejected.where("is_sale"))
 
 
-def _loaded_near(catalog: Catalog, lines: DataFrame) -> DataFrame:
-    """The stored facts' line ids, from only the part of the table that can hold the ids of these lines."""
-    loaded = catalog.read(FACT_SALES).select("order_line_id")
-    return loaded.where(key_ranges(lines, "order_line_id")) if catalog.paths(FACT_SALES) else loaded
+def _raise_mark(catalog: Catalog, latest_micros: int | None) -> None:
+    if latest_micros is not None:
+        advance_mark(catalog, FACT_SALES, from_micros(latest_micros))
 
 
-def _store_with_mark(catalog: Catalog, sales: DataFrame, store: Callable[[DataFrame], Write]) -> RowCounts:
-    """Store resolved lines and raise the mark to the latest of them, in one release and one pass."""
+def _store(
+    catalog: Catalog, put: Callable[[Table, DataFrame, str], Write], sales: DataFrame, *then: Callable[[Write], None]
+) -> RowCounts:
+    """Write resolved lines in one pass, and in the same release raise the mark and take the steps that follow."""
     seen = Observation()
+    latest = F.expr("unix_micros(max(IF(is_sale, order_ts, NULL))) AS latest")
     with catalog.release():
-        write = store(sales.observe(seen, F.expr("unix_micros(max(order_ts)) AS latest")))
-        counts = RowCounts.of(write)
-        latest = seen.get["latest"] if counts.read else None
-        if latest is not None:
-            advance_mark(catalog, FACT_SALES, from_micros(latest))
-    return counts
+        write = put(FACT_SALES, sales.observe(seen, latest, F.expr("count_if(NOT is_sale) AS others")), UNLOADABLE)
+        found = seen.get if write.count + write.rejected_count else {"latest": None, "others": 0}
+        steps = partial(_raise_mark, catalog, found["latest"]), *(partial(step, write) for step in then)
+        run_together(catalog.spark, *steps)
+    rejected = write.rejected_count - found["others"]
+    return RowCounts(write.count + rejected, write.count, rejected)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import from_micros, in_utc, instant, to_micros
+from tillhouse.functions.dates import from_micros, in_utc, instant, midnight, to_micros
 from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.merge import union_all
 from tillhouse.runtime.session import run_together
@@ -25,7 +27,7 @@ from tillhouse.warehouse.dimensions import (
     load_stores,
     no_promotion,
 )
-from tillhouse.warehouse.facts import load_facts
+from tillhouse.warehouse.facts import load_facts, load_first_facts, rebuild_facts
 from tillhouse.warehouse.marks import ETL_CONTROL, read_mark, seed_mark
 from tillhouse.warehouse.model import DIM_DATE, DIM_PROMOTION, DIMENSIONS, FACT_SALES, QUARANTINE
 
@@ -56,17 +58,25 @@ def create_warehouse(catalog: Catalog) -> None:
             seed_mark(catalog, FACT_SALES)
 
 
-def load_dimensions(catalog: Catalog, data: Extracts, today: date, *, from_change_feed: bool = False) -> None:
+def load_dimensions(
+    catalog: Catalog,
+    data: Extracts,
+    today: date,
+    *,
+    from_change_feed: bool = False,
+    among: DataFrame | None = None,
+    with_products: bool = True,
+) -> None:
     """Bring the dimensions up to date, side by side and in one release.
 
-    Customer changes are dated today, when the extract shows them, or by the change feed's own times.
-    The calendar and the default promotion never change, so they are written only once.
+    Customer changes are dated today, when the extract shows them, or by the change feed's own times; those
+    can be limited to the customers ``among`` some ids. The calendar and the default promotion never change,
+    so they are written only once.
     """
-    steps = [
-        lambda: load_stores(catalog, data),
-        lambda: load_products(catalog, data, today),
-        lambda: load_customer_history(catalog, data) if from_change_feed else load_customers(catalog, data, today),
-    ]
+    by_feed, by_extract = partial(load_customer_history, among=among), partial(load_customers, today=today)
+    steps = [partial(load, catalog, data) for load in (load_stores, by_feed if from_change_feed else by_extract)]
+    if with_products:
+        steps.append(lambda: load_products(catalog, data, today))
     if not catalog.paths(DIM_DATE):
         steps.append(lambda: load_calendar(catalog))
     if not catalog.paths(DIM_PROMOTION):
@@ -98,12 +108,30 @@ def load_run(catalog: Catalog, as_of: datetime) -> Iterator[Run]:
         catalog.record_progress(LOAD_STEP, to_micros(as_of))
 
 
-def load_warehouse(catalog: Catalog, data: Extracts, as_of: datetime, lookback: timedelta = timedelta(0)) -> None:
-    """Load dimensions, then the facts after the mark. Repeating a run adds only an audit and a log row."""
-    today = in_utc(as_of).date()
+def load_warehouse(
+    catalog: Catalog, data: Extracts, as_of: datetime, lookback: timedelta = timedelta(0), *, from_mark: bool = False
+) -> None:
+    """Load dimensions, then the facts after the mark. Repeating a run adds only an audit and a log row.
+
+    The first run has no lower bound, so even a sale with an absurd date is accounted for, unless it is
+    to start ``from_mark`` like the later ones.
+    """
+    today, is_first = in_utc(as_of).date(), last_load_time(catalog) is None
     with load_run(catalog, as_of) as run:
-        load_dimensions(catalog, data, today)
-        run.counts = load_facts(catalog, data, today, lookback)
+        load_dimensions(catalog, data, today, with_products=not is_first)
+        if is_first:
+            after = read_mark(catalog, FACT_SALES) - lookback if from_mark else None
+            run.counts = load_first_facts(catalog, data, today, after)
+        else:
+            run.counts = load_facts(catalog, data, today, lookback)
+
+
+def rebuild_warehouse(catalog: Catalog, data: Extracts, today: date) -> None:
+    """Derive the customers' history from their change feed, and all facts from the whole source."""
+    is_first = last_load_time(catalog) is None
+    with load_run(catalog, midnight(today)) as run:
+        load_dimensions(catalog, data, today, from_change_feed=True, with_products=not is_first)
+        run.counts = (load_first_facts if is_first else rebuild_facts)(catalog, data, today)
 
 
 def _fact_totals(catalog: Catalog, folders_before: set[str]) -> DataFrame:

@@ -68,6 +68,8 @@ DIM_CUSTOMER = Table(
     },
     unique=[Unique(["customer_key"]), ONE_CURRENT_CUSTOMER],
     defaults=OPEN_VERSION,
+    # Closed versions lie apart, by the quarter in which they ended, so a change does not rewrite history.
+    partitioning=Partitioning("ended", "IF(is_current, 'current', concat(year(valid_to), 'Q', quarter(valid_to)))"),
 )
 
 DIM_PROMOTION = Table(
@@ -103,6 +105,7 @@ FACT_SALES = Table(
     unique=[Unique(["order_line_id"])],
     checks=SALE_CHECKS,
     partitioning=BY_SALE_MONTH,
+    sort_by=("date_key", "store_key"),
 )
 
 # Lines of completed orders that could not become facts, so that no revenue goes missing unnoticed.

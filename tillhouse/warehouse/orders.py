@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import subtotal
+from tillhouse.functions.money import total
 from tillhouse.operators.joins import key_ranges, lookup
 from tillhouse.operators.merge import latest_per_key, update_from
 
@@ -18,7 +18,7 @@ CHANGE_ORDER = ("changed_at", "update_id")
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """Each order's ``line_count`` and ``order_total``."""
-    return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), subtotal("line_amount").alias("order_total"))
+    return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), total("line_amount").alias("order_total"))
 
 
 def completed_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:

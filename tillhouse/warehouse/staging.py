@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.functions.rows import first_violation, row_from_json, row_to_json
 from tillhouse.operators.joins import flag_known
+from tillhouse.operators.layout import gathered
 from tillhouse.operators.numbering import assign_keys, highest_key
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import run_together
@@ -72,7 +73,17 @@ def validate_batch(catalog: Catalog, staged: DataFrame, known: Extracts, batch:
     classified = classify(staged, known).withColumn("batch", F.lit(batch))
     with catalog.release():
         write = catalog.replace_partitions(CLEAN_SALES, classified, [batch], BREAKS_A_RULE)
-        store_dead_letters(catalog, write.rejected, batch, as_of)
+        _store_dead_letters(catalog, write.rejected, [batch], as_of)
+    return RowCounts.of(write)
+
+
+def validate_arrivals(catalog: Catalog, staged: DataFrame, known: Extracts, as_of: datetime) -> RowCounts:
+    """The same for lines that a stream delivers exactly once. They are added to one batch per day received."""
+    day = F.concat(F.lit("stream-"), utc_day("received_at").cast("string"))
+    classified = gathered(classify(staged, known).withColumn("batch", day), "batch")
+    with catalog.release():
+        write = catalog.append(CLEAN_SALES, classified, BREAKS_A_RULE)
+        _store_dead_letters(catalog, write.rejected, [], as_of)
     return RowCounts.of(write)
 
 
@@ -82,12 +93,21 @@ def validate_staging(catalog: Catalog, data: Extracts, batch: str, as_of: dateti
         run.counts = validate_batch(catalog, data.staged_sales, data, batch, as_of)
 
 
-def store_dead_letters(catalog: Catalog, classified: DataFrame, batch: str, as_of: datetime) -> int:
-    """Make the classified lines that break a rule the batch's dead letters, and return their number."""
-    letters = classified.where(BREAKS_A_RULE).select(
+def capture_dead_letters(catalog: Catalog, data: Extracts, batch: str, as_of: datetime) -> None:
+    """Make the staged lines that break a rule the batch's dead letters, except those that it has released."""
+    rejected = classify(data.staged_sales, data).where(BREAKS_A_RULE)
+    if catalog.paths(CLEAN_SALES):
+        passed = catalog.read(CLEAN_SALES, [batch]).select(*STAGED_SALES.columns)
+        rejected = rejected.exceptAll(classify(passed, data).where(BREAKS_A_RULE))
+    _store_dead_letters(catalog, rejected.withColumn("batch", F.lit(batch)), [batch], as_of)
+
+
+def _store_dead_letters(catalog: Catalog, rejected: DataFrame, replaced: list[str], as_of: datetime) -> None:
+    """File rejected lines under their ``batch``, in place of the letters of the ``replaced`` batches."""
+    letters = rejected.select(
         "order_line_id",
         "received_at",
-        F.lit(batch).alias("batch"),
+        "batch",
         instant(as_of).alias("rejected_at"),
         F.col("violation").alias("rule_violated"),
         row_to_json([*SALE_LINE.columns, "violation"]).alias("raw_row"),
@@ -97,10 +117,10 @@ def store_dead_letters(catalog: Catalog, classified: DataFrame, batch: str, as_o
     last_id = catalog.progress(DEAD_LETTERS.name) or 0
     numbered = assign_keys(letters, "dead_letter_id", identity=["order_line_id", "origin", "raw_row"], after=last_id)
     with catalog.release():
-        write = catalog.replace_partitions(DEAD_LETTERS, numbered, [batch])
+        filed = numbered if replaced else gathered(numbered, "batch")
+        write = catalog.replace_partitions(DEAD_LETTERS, filed, replaced, append_rest=True)
         if write.count:
             catalog.record_progress(DEAD_LETTERS.name, highest_key(write.read(), "dead_letter_id"))
-    return write.count
 
 
 def restore_lines(letters: DataFrame) -> DataFrame:
