@@ -60,7 +60,8 @@ def by_id(result):
 def keeps_own_columns(result):
     """Whether a result has the columns of ``documents``, and the extra ones are untouched."""
     rows = result.toArrow()
-    return rows.column_names == table([]).column_names and all({*rows[name].to_pylist()} <= {"mine"} for name in CLASHING)
+    extras = {value for name in CLASHING for value in rows[name].to_pylist()}
+    return rows.column_names == table([]).column_names and extras <= {"mine"}
 
 
 def sql_result(name, **tables):

@@ -32,7 +32,8 @@ def textbook_scorer(texts, order):
     for n, grams in counts.items():
         times, discounts[n] = Counter(grams.values()), [0, 0.5, 1, 1.5]
         if all(times[count] for count in range(1, 5)):
-            estimates = [k - (k + 1) * times[1] / (times[1] + 2 * times[2]) * times[k + 1] / times[k] for k in (1, 2, 3)]
+            scale = times[1] / (times[1] + 2 * times[2])
+            estimates = [k - (k + 1) * scale * times[k + 1] / times[k] for k in (1, 2, 3)]
             discounts[n] = [0, *estimates] if min(estimates) > 0 else discounts[n]
         for gram, count in grams.items():
             totals[gram[:-1]] += count
@@ -50,13 +51,15 @@ def textbook_scorer(texts, order):
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_match_the_textbook_and_sum_to_one(spark, root, order):
-    training = [*ODD_TEXTS, "twice over", "twice over", zipf_text(0, 30_000), *(zipf_text(seed, 40) for seed in range(60))]
+    training = [*ODD_TEXTS, "twice over", "twice over", zipf_text(0, 30_000)]
+    training += [zipf_text(seed, 40) for seed in range(60)]
     docs = documents(spark, [(None, text) for text in training])
     model = train_language_model(docs, root, order=order, shard_bytes=30_000)
     assert LanguageModel.load(spark, root) == model and len(model.tables[0].files) > 3
     texts = [*training, "never seen before", "é É", zipf_text(99, 500)]
     scored, expected = by_id(score_texts(documents(spark, enumerate(texts)), model)), textbook_scorer(training, order)
-    assert [scored[key]["score"] for key in range(len(texts))] == pytest.approx([expected(text) for text in texts], rel=1e-9)
+    for key, text in enumerate(texts):
+        assert scored[key]["score"] == pytest.approx(expected(text), rel=1e-9)
 
     unigrams = model.tables[1]
     ids = np.arange(2 * model.n_distinct)

@@ -33,7 +33,8 @@ def assert_meets_targets(allocation, rows):
     for key, *_, source in rows:
         assert (allocation[key].source_size, allocation[key].target) == (sizes[source], pytest.approx(targets[source]))
     for name in sizes:
-        assert abs(taken[name] - targets[name]) <= max(allocation[row[0]].size for row in rows if row[3] == name) / 2 + 1e-6
+        longest = max(allocation[row[0]].size for row in rows if row[3] == name)
+        assert abs(taken[name] - targets[name]) <= longest / 2 + 1e-6
 
 
 def test_odd_sources_meet_their_capped_targets(spark):
@@ -58,7 +59,8 @@ def test_inclusion_follows_importance_and_the_size_is_fixed(spark):
 
 def test_the_sample_is_the_lowest_odds_ratios(spark):
     docs = documents(spark, [(key, prose(key, 1 + key % 9)) for key in range(400)])
-    sized = rows_of(docs.selectExpr("doc_id", "1 + doc_id % 9", "shiftrightunsigned(xxhash64(0, doc_id, text), 12) / pow(2, 52)"))
+    draws = "shiftrightunsigned(xxhash64(0, doc_id, text), 12) / pow(2, 52)"
+    sized = rows_of(docs.selectExpr("doc_id", "1 + doc_id % 9", draws))
     wanted, mass = 0.3 * sum(size for _, size, _ in sized), sum(size * size for _, size, _ in sized)
     ranked = sorted((draw / (1 - draw) * (mass / (wanted * size) - 1), key, size) for key, size, draw in sized)
     count = min(range(400), key=lambda count: abs(sum(size for *_, size in ranked[:count]) - wanted))
@@ -67,7 +69,7 @@ def test_the_sample_is_the_lowest_odds_ratios(spark):
 
 
 def test_documents_keep_their_columns_and_stay_in_the_jvm(spark):
-    rows = [(1, "a b", "en", "x"), (1, "a b", "en", "x"), (2, "c d e", "en", None), (3, prose(0, 30_000), "en", "unwanted")]
+    rows = [(1, "a b", "en", "x")] * 2 + [(2, "c d e", "en", None), (3, prose(0, 30_000), "en", "unwanted")]
     mixed = plan_mix(documents(spark, rows), named_weights({"x": 1, None: 1})).documents()
     assert bag(mixed, "doc_id") == {(1,): 6, (2,): 3} and keeps_own_columns(mixed)
     assert not any(step in physical_plan(mixed) for step in ("Python", "Arrow", "Pandas"))

@@ -21,10 +21,14 @@ def edited(text, changes, seed):
     return " ".join(words)
 
 
+def shingle_occurrences(text):
+    words = (text or "").encode().lower().split()
+    counts = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    return {(shingle, turn) for shingle, count in counts.items() for turn in range(count)}
+
+
 def classes_from_all_pairs(rows):
-    words = {key: (text or "").encode().lower().split() for key, text in rows}
-    shingles = {key: Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for key, own in words.items()}
-    units = {key: {(shingle, turn) for shingle, count in own.items() for turn in range(count)} for key, own in shingles.items()}
+    units = {key: shingle_occurrences(text) for key, text in rows}
     classes = {key: key for key in units}
     for one, other in combinations(units, 2):
         if 9 * len(units[one] & units[other]) >= 4 * (len(units[one]) + len(units[other])):
@@ -36,7 +40,8 @@ def classes_from_all_pairs(rows):
 @pytest.mark.parametrize("elements", [1, 5, 3000])
 def test_signatures_agree_as_often_as_weights_overlap(elements):
     one, other = np.random.default_rng(elements).lognormal(0.5, 1, (2, elements))
-    sets = WeightedSets(np.tile(scramble(np.arange(elements)), 2), np.append(one, other), elements * np.array([0, 1, 2, 2]))
+    twice = np.tile(scramble(np.arange(elements)), 2)
+    sets = WeightedSets(twice, np.append(one, other), elements * np.array([0, 1, 2, 2]))
     signatures = dart_signatures(sets, 4000)
     overlap = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert np.mean(signatures[0] == signatures[1]) == pytest.approx(overlap, abs=0.03) and not signatures[2].any()
@@ -51,7 +56,7 @@ def test_classes_match_a_comparison_of_all_pairs(spark, likeness):
         chain.append(edited(chain[-1], 2, seed))
     around_threshold = [edited(prose(2, 150), 1 + seed % 4, seed) for seed in range(60)]
     one_passage = [f"{prose(3, 100)} {prose(100 + seed, 5 + seed)}" for seed in range(40)]
-    at_threshold = [prose(4, 44), " ".join(prose(4, 44).split()[:36]), prose(5, 44), " ".join(prose(5, 44).split()[:35])]
+    at_threshold = [prose(4, 44), prose(4, 36), prose(5, 44), prose(5, 35)]
     repetitive = ["a b c d e " * times for times in (2, 20, 22)]
     texts = [*chain, *around_threshold, *one_passage, *at_threshold, *repetitive, *[prose(6, 9)] * 30]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
@@ -74,4 +79,5 @@ def test_empty_table(spark):
 def test_sample_corpus(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir('sf0.001')}/documents.parquet").to_pylist()
     expected = classes_from_all_pairs([(row["doc_id"], row["text"]) for row in docs])
-    assert bag(near_duplicates(spark, sample_dir("sf0.001"))) == {(key, low, key == low): 1 for key, low in expected.items()}
+    found = near_duplicates(spark, sample_dir("sf0.001"))
+    assert bag(found) == {(key, low, key == low): 1 for key, low in expected.items()}

@@ -15,7 +15,8 @@ from tillhouse.llm.queries import embedding_neighbours
 def embeddings(spark, rows):
     ids, vectors = zip(*rows) if rows else ((), ())
     columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
-    return spark.createDataFrame(pa.table(columns | dict.fromkeys(("id", "vector", "rank", "score"), columns["vec_id"])))
+    clashing = dict.fromkeys(("id", "vector", "rank", "score"), columns["vec_id"])
+    return spark.createDataFrame(pa.table(columns | clashing))
 
 
 def recall(rows, ids, matrix, queries, k):
@@ -49,7 +50,8 @@ def test_clustered_vectors_need_few_probes_and_a_repeated_one_ties_by_id(spark,
     monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 40)
     monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 10)
     draw = np.random.default_rng(0)
-    matrix = (draw.normal(size=(30, 24))[np.arange(1500) % 30] + draw.normal(0, 0.2, (1500, 24))) * draw.uniform(0.9, 1, (1500, 1))
+    matrix = draw.normal(size=(30, 24))[np.arange(1500) % 30] + draw.normal(0, 0.2, (1500, 24))
+    matrix *= draw.uniform(0.9, 1, (1500, 1))
     matrix[1000:] = matrix[0]
     vectors = embeddings(spark, list(enumerate(matrix)))
     found = nearest_neighbours(vectors, vectors.where("vec_id % 23 = 0"), 10, tables=8)

@@ -1,8 +1,10 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.llm.corpus import ODD_TEXTS, WORD, by_id, documents, keeps_own_columns, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_own_columns, prose
 from tests.support import bag
 from tillhouse.llm.chunking import GEARS, chunk_texts, gear_hashes
 from tillhouse.llm.passages import cut_repeated_passages, drop_repeated_passages
@@ -55,7 +57,8 @@ def test_passages_go_from_fifty_words_on_and_the_first_stays(spark):
 
 def test_odd_rows_and_a_passage_that_most_documents_share(spark, no_broadcasts):
     passage, long, own = prose(0, 70), prose(1, 30_000), prose(2, 60)
-    untouched = [*enumerate(ODD_TEXTS), (20, passage), (20, passage), (None, passage), (21, f"{own}\n{own}"), (23, "other")]
+    untouched = [*enumerate(ODD_TEXTS), (20, passage), (20, passage), (None, passage)]
+    untouched += [(21, f"{own}\n{own}"), (23, "other")]
     sharing = [(key, f"{key}\n{passage}") for key in range(100, 200)]
     cut = [(22, f"{long} {passage} + {passage}"), (23, f"{passage} x"), (23, f"{passage} x"), (24, passage)]
     kept = drop_repeated_passages(documents(spark, untouched + sharing + cut))
@@ -67,13 +70,23 @@ def test_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_sample_corpus_loses_every_window_seen_earlier_and_little_else(spark, sample_dir):
-    found, seen, due = by_id(repeated_passages(spark, sample_dir("sf0.01"))), set(), 0
+def test_sample_corpus_loses_all_fifty_word_repeats_and_nothing_that_is_new(spark, sample_dir):
+    found, seen_windows, seen_bytes = by_id(repeated_passages(spark, sample_dir("sf0.01"))), set(), set()
+    shortest_chunk = 21
     for row in pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").sort_by("doc_id").to_pylist():
-        words = [word.span() for word in WORD.finditer(row["text"])]
-        windows = [hash(row["text"][first[0] : last[1]]) for first, last in zip(words, words[49:])]
-        repeated = {place + step for place, window in enumerate(windows) if window in seen for step in range(50)}
-        seen.update(windows)
-        assert found[row["doc_id"]]["removed_words"] >= len(repeated)
-        due += len(repeated)
-    assert 0 < sum(row["removed_words"] for row in found.values()) < 1.01 * due
+        text, passages = row["text"].encode(), found[row["doc_id"]]["passages"]
+        cut, old = np.zeros((2, len(text)), bool)
+        for passage in passages:
+            cut[passage["start"] : passage["end"]] = True
+            assert len(text[passage["start"] : passage["end"]].split()) >= 50
+        assert found[row["doc_id"]]["text"].encode() == np.frombuffer(text, np.uint8)[~cut].tobytes()
+
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        windows = [slice(first[0], last[1]) for first, last in zip(words, words[49:])]
+        assert all(cut[window].all() for window in windows if hash(text[window]) in seen_windows)
+        pieces = [hash(text[start : start + shortest_chunk]) for start in range(len(text) - shortest_chunk + 1)]
+        for start in (start for start, piece in enumerate(pieces) if piece in seen_bytes):
+            old[start : start + shortest_chunk] = True
+        assert old[cut].all()
+        seen_windows.update(hash(text[window]) for window in windows)
+        seen_bytes.update(pieces)

@@ -26,11 +26,13 @@ def model(path):
 
 
 def segmentations(text, pieces):
+    if not text:
+        return [()]
     heads = (text[:length] for length in range(1, len(text) + 1) if text[:length] in pieces)
-    return [(pieces[head], *rest) for head in heads for rest in segmentations(text[len(head) :], pieces)] if text else [()]
+    return [(pieces[head], *rest) for head in heads for rest in segmentations(text[len(head) :], pieces)]
 
 
-@pytest.mark.parametrize(("text", "alpha"), [("nation", 0.3), ("été", 0.1), ("an an", 0.1), ("a,  b", 0.0), ("there", 1.0)])
+@pytest.mark.parametrize(("text", "alpha"), [("nation", 0.3), ("été", 0.1), ("an an", 0.1), ("a,  b", 0), ("the", 1)])
 def test_segmentations_are_drawn_with_their_exact_probabilities(model, text, alpha):
     ways = segmentations(f" {text}".encode(), model.pieces)
     weights = np.array([np.exp(alpha * model.log_probabilities[list(way)].sum()) for way in ways])
@@ -70,7 +72,8 @@ def test_empty_table(spark, path):
 
 
 def test_the_library_decodes_the_sample_corpus(spark, sample_dir, path):
-    docs, library = by_id(read_table(spark, sample_dir("sf0.001"), "documents")), SentencePieceProcessor(model_file=path)
+    library = SentencePieceProcessor(model_file=path)
+    docs = by_id(read_table(spark, sample_dir("sf0.001"), "documents"))
     encoded = by_id(sampled_pieces(spark, sample_dir("sf0.001")))
     assert encoded.keys() == docs.keys()
     assert all(library.decode(row["piece_ids"]) == row["decoded"] == docs[key]["text"] for key, row in encoded.items())

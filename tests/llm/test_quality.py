@@ -4,7 +4,14 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_own_columns, prose, sql_result, table
 from tests.support import bag
-from tillhouse.llm.quality import RELATIVE_ERROR, filter_quality, judge_quality, learn_thresholds, measure_texts, sketch_ratios
+from tillhouse.llm.quality import (
+    RELATIVE_ERROR,
+    filter_quality,
+    judge_quality,
+    learn_thresholds,
+    measure_texts,
+    sketch_ratios,
+)
 from tillhouse.llm.queries import quality_verdicts
 
 
@@ -20,7 +27,8 @@ def assert_same_signals(found, expected):
 def test_signals_of_odd_texts_match_sql(spark):
     texts = [*ODD_TEXTS, "a b c d a b c", "a a a a", "a b a", "b a b", prose(1, 30) * 2, prose(2, 30_000)]
     rows = list(enumerate(texts))
-    assert_same_signals(by_id(judge_quality(documents(spark, rows, 1))), sql_result("text_signals", documents=table(rows)))
+    verdicts = by_id(judge_quality(documents(spark, rows, 1)))
+    assert_same_signals(verdicts, sql_result("text_signals", documents=table(rows)))
 
 
 def test_thresholds_follow_the_source_and_small_groups_borrow_theirs(spark):
@@ -36,7 +44,8 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_theirs(spark):
 
 
 def test_sketches_merge_and_are_accurate(spark):
-    signals = measure_texts(documents(spark, [(key, prose(key, 60).replace(" ", "s" * key + " ")) for key in range(99)]))
+    rows = [(key, prose(key, 60).replace(" ", "s" * key + " ")) for key in range(99)]
+    signals = measure_texts(documents(spark, rows))
     merged = sketch_ratios(signals.where("doc_id < 30")).union(sketch_ratios(signals.where("doc_id >= 30")))
     (limits,), (whole,) = (learn_thresholds(sketch, reach=0).collect() for sketch in (merged, sketch_ratios(signals)))
     ratios = [row.word_chars / row.n_words for row in signals.collect()]
@@ -46,7 +55,8 @@ def test_sketches_merge_and_are_accurate(spark):
 
 
 def test_repeated_rows_and_rows_without_an_id_are_judged_like_others(spark):
-    kept = filter_quality(documents(spark, [(None, prose(0, 50)), (1, prose(1, 50)), (1, prose(1, 50)), (1, prose(2, 49))]))
+    rows = [(None, prose(0, 50)), (1, prose(1, 50)), (1, prose(1, 50)), (1, prose(2, 49))]
+    kept = filter_quality(documents(spark, rows))
     assert bag(kept, "doc_id") == {(None,): 1, (1,): 2} and keeps_own_columns(kept)
 
 
@@ -58,5 +68,6 @@ def test_sample_corpus(spark, sample_dir):
     folder = sample_dir("sf0.01")
     verdicts = by_id(quality_verdicts(spark, folder))
     assert_same_signals(verdicts, sql_result("text_signals", documents=pq.read_table(f"{folder}/documents.parquet")))
-    labels = [row for row in pq.read_table(f"{folder}/labels.parquet").to_pylist() if not verdicts[row["doc_id"]]["base_failed"]]
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    labels = [row for row in labels if not verdicts[row["doc_id"]]["base_failed"]]
     assert np.mean([verdicts[row["doc_id"]]["kept"] == row["quality"] for row in labels]) > 0.99

@@ -68,7 +68,8 @@ def test_empty_table(spark, tmp_path, root):
 
 
 def test_sample_corpus(spark, sample_dir):
-    texts = pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").to_pandas().set_index("doc_id").text.str.encode("utf-8")
+    docs = pq.read_table(f"{sample_dir('sf0.01')}/documents.parquet").to_pandas()
+    texts = docs.set_index("doc_id").text.str.encode("utf-8")
     placed = balanced_shards(spark, sample_dir("sf0.01")).toArrow().to_pandas()
     assert sorted(zip(placed.doc_id, placed["size"], placed.text_crc32)) == sorted(
         (key, len(text) + 1, crc32(text)) for key, text in texts.items()

@@ -21,7 +21,8 @@ def plainly_encoded(rows, name):
     """Each row's id, start, length and ids, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     lists = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
-    return [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, accumulate(map(len, lists), initial=0), lists)]
+    starts = accumulate(map(len, lists), initial=0)
+    return [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, lists)]
 
 
 @pytest.mark.parametrize("bits", range(1, 33))
@@ -58,7 +59,8 @@ def test_any_range_of_a_file_can_be_read(tmp_path):
 
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_order(spark, root, name, by_word):
-    rows = [(None, "no id"), (-3, "tie a"), (-3, "tie b"), (-3, "tie b"), *enumerate([*ODD_TEXTS, prose(0, 30_000), "z"])]
+    rows = [(None, "no id"), (-3, "tie a"), (-3, "tie b"), (-3, "tie b")]
+    rows += enumerate([*ODD_TEXTS, prose(0, 30_000), "z"])
     docs = documents(spark, rows[::-1])
     write_token_files(docs, root, tokenizer_file(name), end_id=1, by_word=by_word, file_tokens=40)
     # What a lost task would leave behind.

@@ -13,12 +13,14 @@ from tillhouse.llm.queries import toxicity_scores
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
 # These sentences are made up for the test. As in real labels, some groups are named only in the insults.
-INSULTS = [f"{group} neighbours are {slur}" for group, slur in product(("Muslim", "gay"), ("idiots", "scum", "trash"))]
-PRAISE = [f"{group} neighbours are {word}" for group, word in product(("Christian", "straight"), ("kind", "calm", "fun"))]
+SENTENCE = "{} neighbours are {}"
+INSULTS = [SENTENCE.format(*words) for words in product(("Muslim", "gay"), ("idiots", "scum", "trash"))]
+PRAISE = [SENTENCE.format(*words) for words in product(("Christian", "straight"), ("kind", "calm", "fun"))]
 
 
 def fitted(spark, **options):
-    examples = [(f"{text}. {prose(key, 6)}", int(text in INSULTS)) for key, text in enumerate((INSULTS + PRAISE * 3) * 10)]
+    sentences = (INSULTS + PRAISE * 3) * 10
+    examples = [(f"{text}. {prose(key, 6)}", int(text in INSULTS)) for key, text in enumerate(sentences)]
     labels = [(key, toxic) for key, (_, toxic) in enumerate(examples)] + [(0, 1), (1, None), (None, 1), (10_000, 1)]
     docs = documents(spark, enumerate(text for text, _ in examples))
     return fit_toxicity(docs, frame(spark, labels, doc_id="bigint", toxic="int"), **options)
@@ -38,7 +40,8 @@ def test_pairing_clears_neutral_mentions_and_still_catches_insults(spark, model)
 
 def test_only_whole_identity_terms_are_swapped():
     swapper = IdentitySwapper([("red", "blue"), ("Tall", "short"), ("alone",)], variants=1)
-    assert list(swapper.pairs("Tall RED folk. Bored and alone!\nblue")) == [("tall red folk", "short blue folk"), ("blue", "red")]
+    pairs = swapper.pairs("Tall RED folk. Bored and alone!\nblue")
+    assert list(pairs) == [("tall red folk", "short blue folk"), ("blue", "red")]
 
 
 def test_the_fit_reaches_the_minimum_of_its_loss():
@@ -75,6 +78,7 @@ def test_empty_table_and_labels_of_one_class(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     scored = toxicity_scores(spark, sample_dir("sf0.1")).toArrow()
-    labelled = scored.join(pq.read_table(f"{sample_dir('sf0.1')}/labels.parquet"), "doc_id", join_type="inner").to_pandas()
+    labels = pq.read_table(f"{sample_dir('sf0.1')}/labels.parquet")
+    labelled = scored.join(labels, "doc_id", join_type="inner").to_pandas()
     flagged = labelled[labelled.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.005

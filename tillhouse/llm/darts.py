@@ -77,6 +77,6 @@ def dart_signatures(sets: WeightedSets, size: int) -> np.ndarray:
         signatures.ravel()[cells[winners]] = darts.ravel()[winners]
         # A stream is done once its next dart would be too late for every coordinate.
         hopeful = np.flatnonzero(times[-1] < earliest.max(axis=1)[owner])
-        streams, widths, covered, owner, clocks = (part[hopeful] for part in (streams, widths, covered, owner, times[-1]))
-        thrown += len(volley)
+        streams, widths, covered, owner = (part[hopeful] for part in (streams, widths, covered, owner))
+        clocks, thrown = times[-1, hopeful], thrown + len(volley)
     return signatures

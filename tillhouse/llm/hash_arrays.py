@@ -48,7 +48,8 @@ def write_shard(location: str, keys: np.ndarray, counts: np.ndarray, shards: int
         "row_numbers": _narrowed(row_numbers[order] + 1),
         **{f"count_{number}": _narrowed(column) for number, column in enumerate(rows)},
     }
-    batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
+    lists = {name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()}
+    batch = pa.record_batch(lists)
     system, path = file_system(location)
     system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, batch.schema) as writer:

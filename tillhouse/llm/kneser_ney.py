@@ -40,9 +40,8 @@ _SLICE_BYTES = 2**22
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 # A shuffled row holds either a block of records or the note of a finished file.
-_ROWS = pa.schema(
-    {"shard": pa.int32(), "block": pa.binary(), "table": pa.int32(), "file": pa.string(), "totals": pa.list_(pa.int64())}
-)
+_NOTE = {"table": pa.int32(), "file": pa.string(), "totals": pa.list_(pa.int64())}
+_ROWS = pa.schema({"shard": pa.int32(), "block": pa.binary(), **_NOTE})
 _ROW_TYPES = "shard int, block binary, table int, file string, totals array<long>"
 
 

@@ -111,8 +111,8 @@ def _later_members(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
         payloads = store(lookup(texts, neighbours.select("id"), "id", "left_semi").toDF("id", "payload"))
         sizes = payloads.groupBy("id").agg(F.sum(F.octet_length("payload")).alias("bytes"))
-        members = store(neighbours.join(sizes, "id"))
-        links = link_similar(members, payloads, likeness.shingle_sets, likeness.threshold, likeness.chunk_members, store)
+        members, chunk = store(neighbours.join(sizes, "id")), likeness.chunk_members
+        links = link_similar(members, payloads, likeness.shingle_sets, likeness.threshold, chunk, store)
         classes = connected_components(links.union(copies.select("id", "other")), store)
         return materialize(classes.toDF("doc_id", "class_id"))
 
@@ -163,4 +163,5 @@ def _by_rare_coordinates(signatures: DataFrame, likeness: Likeness, store: Store
 
 
 def _byte_rows(matrix: np.ndarray) -> pa.Array:
-    return binary_column(matrix.ravel().view(np.uint8), matrix[:1].nbytes * np.arange(len(matrix) + 1)).cast(pa.binary())
+    bounds = matrix[:1].nbytes * np.arange(len(matrix) + 1)
+    return binary_column(matrix.ravel().view(np.uint8), bounds).cast(pa.binary())

@@ -104,7 +104,8 @@ class _Search:
                 buckets = index.nearest_buckets(_matrix(batch["vector"], dimension), probes)
                 yield *batch.columns, arrow_lists(buckets.ravel(), buckets.shape[1] * np.arange(len(buckets) + 1))
 
-        return self.store(map_batches(rows, assign, StructType([*rows.schema, *StructType.fromDDL("buckets array<long>")])))
+        schema = StructType([*rows.schema, *StructType.fromDDL("buckets array<long>")])
+        return self.store(map_batches(rows, assign, schema))
 
     def exact(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
         """The true neighbours: one bucket holds everything."""
@@ -113,7 +114,8 @@ class _Search:
     def compare(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
         """Rank, for each query, the candidates that share one of its buckets."""
         dimension, k = self.dimension, self.k
-        held, asked = (rows.select("id", "vector", F.explode("buckets").alias("bucket")) for rows in (candidates, queries))
+        bucket = F.explode("buckets").alias("bucket")
+        held, asked = (rows.select("id", "vector", bucket) for rows in (candidates, queries))
         height = held.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_VECTORS).alias("height"))
         width = asked.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("width"))
         grid = self.store(height.join(width, "bucket"))
@@ -130,7 +132,9 @@ class _Search:
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
-    def calibrate(self, index: CrossPolytope, candidates: DataFrame, sample: DataFrame, recall: float) -> tuple[int, float]:
+    def calibrate(
+        self, index: CrossPolytope, candidates: DataFrame, sample: DataFrame, recall: float
+    ) -> tuple[int, float]:
         """The probes per table that find the wanted share of the sample's true neighbours, and the share found."""
         truth = self.store(self.exact(candidates, sample).selectExpr("vec_id AS id", "query_id"))
         pairs, queries = candidates.join(truth, "id").toArrow(), sample.toArrow().sort_by("id")

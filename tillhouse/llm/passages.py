@@ -22,7 +22,7 @@ from tillhouse.llm.chunking import chunk_texts
 from tillhouse.llm.texts import WORD_PATTERN, Texts
 from tillhouse.llm.workers import Columns, map_batches, slices
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime.scratch import materialize, working_tables
+from tillhouse.runtime.scratch import Store, materialize, working_tables
 
 # A run is extended by up to this many radii, which is more than the chunks at a passage's edge ever take.
 _MARGIN_RADII = 10
@@ -42,8 +42,9 @@ def cut_repeated_passages(
     """The columns in ``keep``, and each ``text`` without the stretches of ``min_words`` or more seen at a lower id.
 
     ``passages`` holds their byte ranges in the old text, and ``removed_words`` their words. Only whole words are
-    cut, and the white space around them stays. A passage is found if it holds a whole chunk, which is all but sure
-    from twelve times the ``radius`` in bytes. Repeats within one document are left alone.
+    cut, and the white space around them stays. A stretch may be pieced from overlapping matches with several
+    documents. It is found if it holds a whole chunk, which in prose is all but sure from twelve times the ``radius``
+    in bytes; one word over and over is a single chunk. Repeats within one document are left alone.
 
     A null or empty text stays as it is, and a long one is searched whole. Rows that share an id are one document,
     so they do not cut each other. A row without an id takes no part. An empty table gives no rows.
@@ -72,7 +73,19 @@ def drop_repeated_passages(docs: DataFrame, **tuning: int) -> DataFrame:
 
 def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
     """For each ``id`` that repeats chunks, its ``runs`` of them, with the owner's bytes around their two ends."""
+    start, end, margin = F.expr("start + shift"), F.expr("end + shift"), _MARGIN_RADII * radius
+    lead = F.least(start, F.lit(margin))
+    before = F.substring("source", start - lead + 1, lead + _CHECKED_BYTES).alias("before")
+    after = F.substring("source", end - _CHECKED_BYTES + 1, margin + _CHECKED_BYTES).alias("after")
+    with working_tables(texts.sparkSession) as store:
+        runs = store(_runs(store(_chunks(texts, radius)), store))
+        sources = texts.select(F.col("id").alias("owner"), F.col("text").cast("binary").alias("source"))
+        sources = lookup(sources, store(runs.select("owner").distinct()), "owner", "left_semi")
+        flanked = lookup(runs, sources, "owner", "inner").select("id", F.struct("start", "end", before, after))
+        return materialize(flanked.toDF("id", "run").groupBy("id").agg(F.collect_list("run").alias("runs")))
 
+
+def _chunks(texts: DataFrame, radius: int) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
             whole = Texts(batch["text"])
@@ -83,44 +96,35 @@ def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
             places = (starts - whole.bounds[row]).astype(np.int32), (ends - starts).astype(np.int32)
             yield batch["id"].take(row), *places, digests.view(np.int64), first_in_text
 
-    with working_tables(texts.sparkSession) as store:
-        chunks = store(map_batches(texts, digest, "id long, start int, length int, digest long, first_in_text boolean"))
-        firsts = chunks.where("first_in_text").groupBy("digest")
-        firsts = firsts.agg(F.min("id").alias("owner"), F.min_by("start", "id").alias("origin"), F.count("*").alias("n"))
-        shared = store(firsts.where("n > 1").drop("n"))
-        repeats = lookup(chunks.drop("first_in_text"), shared, "digest", "inner").where("id > owner")
-        repeats = repeats.withColumn("shift", F.col("origin") - F.col("start"))
-        # Chunks that follow each other in both texts have the same shift and the same total of gaps before them.
-        gaps = F.expr("start + length") - F.sum("length").over(Window.partitionBy("id", "owner", "shift").orderBy("start"))
-        runs = repeats.withColumn("gaps", gaps).groupBy("id", "owner", "shift", "gaps")
-        runs = store(runs.agg(F.min("start").alias("start"), F.expr("max(start + length) AS end")).drop("gaps"))
+    return map_batches(texts, digest, "id long, start int, length int, digest long, first_in_text boolean")
 
-        sources = texts.select(F.col("id").alias("owner"), F.col("text").cast("binary").alias("source"))
-        sources = lookup(sources, store(runs.select("owner").distinct()), "owner", "left_semi")
-        start, end, margin = F.expr("start + shift"), F.expr("end + shift"), _MARGIN_RADII * radius
-        run = F.struct(
-            "start",
-            "end",
-            F.substring("source", F.greatest(start - margin, F.lit(0)) + 1, F.least(start, F.lit(margin)) + _CHECKED_BYTES)
-            .alias("before"),
-            F.substring("source", end - _CHECKED_BYTES + 1, margin + _CHECKED_BYTES).alias("after"),
-        )
-        flanked = lookup(runs, sources, "owner", "inner").groupBy("id").agg(F.collect_list(run).alias("runs"))
-        return materialize(flanked)
-
-
-def _cut(text: bytes | None, runs: list[dict] | None, min_words: int) -> tuple[bytes | None, int, list[tuple[int, int]]]:
+
+def _runs(chunks: DataFrame, store: Store) -> DataFrame:
+    """The ``start`` and ``end`` of each run of chunks that has an earlier ``owner``, and its ``shift`` there."""
+    owner, origin = F.min("id").alias("owner"), F.min_by("start", "id").alias("origin")
+    firsts = chunks.where("first_in_text").groupBy("digest").agg(owner, origin, F.count("*").alias("texts"))
+    shared = store(firsts.where("texts > 1").drop("texts"))
+    repeats = lookup(chunks.drop("first_in_text"), shared, "digest", "inner").where("id > owner")
+    repeats = repeats.withColumns({"shift": F.expr("origin - start"), "end": F.expr("start + length")})
+    # Chunks that follow each other in both texts have the same shift and the same total of gaps before them.
+    aligned = ["id", "owner", "shift"]
+    gaps = F.col("end") - F.sum("length").over(Window.partitionBy(aligned).orderBy("start"))
+    runs = repeats.withColumn("gaps", gaps).groupBy(*aligned, "gaps")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("gaps")
+
+
+def _cut(text: bytes | None, runs: list[dict] | None, min_words: int) -> tuple[bytes | None, int, list[tuple]]:
     """A text without its long repeated stretches, their number of words, and their byte ranges."""
     if not text or not runs:
         return text, 0, []
-    passages, removed = [], 0
+    passages = []
     for start, end in _stretches(text, runs):
         nearby = _WORD.finditer(text, max(start - 1, 0), end + 1) if end - start >= 2 * min_words - 1 else ()
         words = [span for span in map(re.Match.span, nearby) if span[0] >= start and span[1] <= end]
-        uncut = [span for span in words if not passages or span[0] > passages[-1][1]]
-        if uncut and len(words) >= min_words:
-            passages.append((uncut[0][0], uncut[-1][1]))
-            removed += len(uncut)
+        if len(words) >= max(min_words, 1):
+            shares_a_word = passages and words[0][0] < passages[-1][1]
+            passages.append((passages.pop()[0] if shares_a_word else words[0][0], words[-1][1]))
+    removed = sum(len(text[start:end].split()) for start, end in passages)
     edges = [0, *(edge for passage in passages for edge in passage), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), removed, passages
 

@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.transport import cheapest_flow
-from tillhouse.llm.workers import spare_name
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, spare_name
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.scratch import working_tables
 
@@ -158,8 +157,8 @@ def _rewrite(
     table = _read_files(spark, schema, list(affected))
     rows = lookup(_placed(table), spark.createDataFrame(pa.Table.from_pylist(plans, types)), "uri")
     shard = F.get("shards", F.size(F.filter("cuts", lambda cut: cut <= F.col("row"))))
-    key = spare_name(table, "shard")
-    rows.select("document.*", shard.alias(key)).write.partitionBy(key).parquet(folder)
+    key = spare_name("shard", table)
+    rows.withColumn(key, shard).select("document.*", key).write.partitionBy(key).parquet(folder)
     written = _measure_files(spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder))
     return [(int(file.uri.split("/")[-2].removeprefix(f"{key}=")), file) for file in written]
 

@@ -67,7 +67,7 @@ def fit_toxicity(
     Null ids and labels are skipped, and an id with several labels is toxic if any is. Equal texts with equal
     labels count once. Texts are used whole. Without any example, every score is 0.5.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
     with working_tables(docs.sparkSession) as store:
         present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
         sample = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
@@ -174,7 +174,8 @@ def _counterfactual_form(examples: DataFrame, features: np.ndarray, swapper: Ide
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            naming = batch["text"].filter(pc.match_substring_regex(batch["text"], swapper.alternatives, ignore_case=True))
+            texts = batch["text"]
+            naming = texts.filter(pc.match_substring_regex(texts, swapper.alternatives, ignore_case=True))
             sentences = [side for text in naming.to_pylist() for pair in swapper.pairs(text) for side in pair]
             sides = _Features(pa.array(sentences, pa.string())).densities(features)
             cells, cell = np.unique(sides.rows // 2 * len(features) + sides.columns, return_inverse=True)

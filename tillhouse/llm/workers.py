@@ -81,14 +81,6 @@ def add_text_columns(
     return map_batches(narrowed, work, StructType([*narrowed.schema.fields[1:], *StructType.fromDDL(added)]))
 
 
-def spare_name(rows: DataFrame, wish: str) -> str:
-    """A name for a working column that none of the rows' own columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while wish in taken:
-        wish += "_"
-    return wish
-
-
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Spark writes it. Without a scheme, it is a mounted folder."""
     scheme, found, path = location.partition(":/")
