@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
+from tillhouse.functions.dates import instant, utc_day
 from tillhouse.functions.rows import first_violation, row_from_json, row_to_json
 from tillhouse.operators.joins import flag_known
 from tillhouse.operators.layout import gathered
