@@ -44,7 +44,7 @@ def test_a_small_batch_cuts_a_large_table_down_before_any_shuffle(spark, no_broa
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         found = lookup(rows, table, "key", how)
     above_table = physical_plan(found).partition("Range (0, 2000")[0]
-    assert above_table.rfind("BroadcastHashJoin") > above_table.rfind("Exchange")
+    assert above_table.rfind("BroadcastHashJoin") > above_table.rfind("Exchange hashpartitioning")
     assert bag(found) == bag(rows.join(table, "key", how))
 
 

@@ -12,8 +12,8 @@ from tillhouse.plans.quality.profiles import JOIN_COLUMNS, approx_hot_join_keys
 from tillhouse.plans.sales.baskets import QUANTILES, approx_order_value_quantiles
 from tillhouse.plans.sales.customers import customers_without_orders, top_customers_per_store
 from tillhouse.plans.sales.orders import customer_orders, largest_orders, orders_with_store, store_period_orders
-from tillhouse.plans.sales.revenue import daily_revenue_trend, region_month_revenue, region_revenue
-from tillhouse.plans.storage.summaries import approx_distinct_summary
+from tillhouse.plans.sales.revenue import daily_revenue_trend, monthly_growth, region_month_revenue, region_revenue
+from tillhouse.plans.storage.summaries import approx_distinct_summary, monthly_region_summary
 from tillhouse.runtime.session import session_settings
 
 
@@ -22,6 +22,8 @@ from tillhouse.runtime.session import session_settings
     [
         (region_revenue, ["revenue"], True),
         (daily_revenue_trend, ["day"], False),
+        (monthly_growth, ["month"], False),
+        (monthly_region_summary, ["month", "region"], False),
         (largest_orders, ["order_rank"], False),
         (top_customers_per_store, ["store_name", "rank_in_store"], False),
         (customers_without_orders, ["signup_date"], False),

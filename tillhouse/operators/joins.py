@@ -29,8 +29,8 @@ _LISTED_IDS = 100
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key, however unevenly the rows use the keys.
 
-    The table is broadcast if its size is within the broadcast limit. If the rows are, their keys are broadcast
-    to cut the table down at its scan. Otherwise both sides are shuffled with the hot keys salted. The last two
+    The table is broadcast if its size is within the broadcast limit. If the rows are, they cut the table
+    down at its scan. Otherwise both sides are shuffled with the hot keys salted. The last two ways may
     compute the key columns of ``rows`` one more time, so look up small tables first and large ones last.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The rows' columns stay in front.
     """
@@ -39,10 +39,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), keys, how)
-    elif fits_broadcast(rows):
-        joined = rows.join(table.join(F.broadcast(rows.select(keys)), keys, "left_semi"), keys, how)
-    else:
+    elif not fits_broadcast(rows):
         joined = _salted_join(rows, table, keys, how)
+    elif how == "inner":
+        joined = F.broadcast(rows).join(table, keys)
+    else:
+        # Spark cannot broadcast the side whose unmatched rows matter.
+        joined = rows.join(table.join(F.broadcast(rows.select(keys)), keys, "left_semi"), keys, how)
     added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
     return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, from_micros, in_calendar, instant, utc_day
 from tillhouse.functions.rows import first_violation
 from tillhouse.operators.joins import key_ranges, lookup
+from tillhouse.operators.layout import gathered
 from tillhouse.operators.merge import differences, update_where
 from tillhouse.operators.temporal import attach_version
 from tillhouse.runtime.scratch import Store, materialize
-from tillhouse.runtime.session import run_together
+from tillhouse.runtime.session import fits_broadcast, run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import SALE_CHECKS, Extracts
 from tillhouse.sources.files import Write
@@ -61,7 +62,10 @@ def resolve_sales(
     products = catalog.read(DIM_PRODUCT).where("is_current") if products is None else products
     prices = products.select("product_id", "product_key", "unit_price")
     reason = quarantine_reason("customer_key", "product_key", "store_key")
-    return lookup(lookup(lines, sold, "order_id", "inner"), prices, "product_id").withColumns(
+    # Spark's estimate of the orders grows with every lookup, though those add no rows.
+    are_few = fits_broadcast(orders)
+    dated = lines.join(F.broadcast(sold), "order_id") if are_few else lookup(lines, sold, "order_id", "inner")
+    return lookup(dated, prices, "product_id").withColumns(
         {
             # A line's id is unique and never changes, so a repeated or restarted load gives it the same key.
             "sales_key": F.col("order_line_id"),
@@ -88,7 +92,7 @@ def load_first_facts(catalog: Catalog, data: Extracts, today: date, after: datet
         in_facts = first_keys.select("product_key", F.to_date("first", "yyyyMMdd").alias("sale_day"))
         store_products(catalog, products, in_facts.union(write.rejected.select(in_facts.columns)), today)
 
-    sales = resolve_sales(catalog, orders, data.lines, today, products)
+    sales = _by_month_if_few(resolve_sales(catalog, orders, data.lines, today, products), data.lines)
     return _store(catalog, catalog.replace, sales, partial(_replace_quarantine, catalog), date_products)
 
 
@@ -124,7 +128,7 @@ def rebuild_facts(catalog: Catalog, data: Extracts, today: date) -> RowCounts:
     """Replace all facts and the quarantine by what the whole source amounts to."""
     with catalog.release():
         catalog.clear(FACT_SALES)
-        sales = resolve_sales(catalog, data.orders.where(COMPLETED), data.lines, today)
+        sales = _by_month_if_few(resolve_sales(catalog, data.orders.where(COMPLETED), data.lines, today), data.lines)
         return _store(catalog, catalog.replace, sales, partial(_replace_quarantine, catalog))
 
 
@@ -150,6 +154,12 @@ def restate_facts(catalog: Catalog, touched: Extracts, today: date, store: Store
     return RowCounts(read, new.count(), rejected)
 
 
+def _by_month_if_few(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """Gather a small load by month, which its join did not shuffle. A large one is written straight from its join."""
+    months = FACT_SALES.partitioning
+    return gathered(months.with_column(sales), months.column) if fits_broadcast(lines) else sales
+
+
 def _load_stamps(today: date) -> dict[str, Column]:
     return {"loaded_on": F.lit(today), "recovered": F.lit(False)}
 
