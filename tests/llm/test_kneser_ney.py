@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sql_result
+from tillhouse.llm import tallies
 from tillhouse.llm.arrays import hash_together
-from tillhouse.llm.hash_arrays import MappedShard, by_shard, write_shard
+from tillhouse.llm.hash_arrays import HashTable, shard_of
 from tillhouse.llm.kneser_ney import LanguageModel, score_texts, train_language_model
 from tillhouse.llm.queries import language_model_scores
 
@@ -55,30 +56,51 @@ def test_scores_match_the_textbook_and_sum_to_one(spark, root, order):
     training += [zipf_text(seed, 40) for seed in range(60)]
     docs = documents(spark, [(None, text) for text in training])
     model = train_language_model(docs, root, order=order, shard_bytes=30_000)
-    assert LanguageModel.load(spark, root) == model and len(model.tables[0].files) > 3
+    assert LanguageModel.load(spark, root) == model and model.shards > 3
     texts = [*training, "never seen before", "é É", zipf_text(99, 500)]
     scored, expected = by_id(score_texts(documents(spark, enumerate(texts)), model)), textbook_scorer(training, order)
     for key, text in enumerate(texts):
         assert scored[key]["score"] == pytest.approx(expected(text), rel=1e-9)
 
-    unigrams = model.tables[1]
     ids = np.arange(2 * model.n_distinct)
-    from_words = [0, *ids[unigrams.find(model.folder, hash_together([ids]), 1)[0] > 0]]
+    from_words = [0, *ids[model.table(1).find(hash_together([ids]))[0] > 0]]
     for context in ([], [2], [2, 3], [0, 2]):
         sequences = np.array([[*context, word] for word in from_words])
-        chances = model.probabilities(sequences.ravel(), sequences.shape[1] * np.arange(len(sequences) + 1))
-        assert chances.reshape(sequences.shape)[:, -1].sum() == pytest.approx(1)
+        bounds = sequences.shape[1] * np.arange(len(sequences) + 1)
+        counts = (model.table(n).find(keys) for n, keys in enumerate(model.keys(sequences.ravel(), bounds), 1))
+        assert model.probabilities(counts, bounds).reshape(sequences.shape)[:, -1].sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("size", [1, 17, 50_000])
+def test_a_model_too_large_for_one_hop_or_for_mapping_gives_the_same_scores(spark, root, monkeypatch):
+    monkeypatch.setattr(tallies, "FAN_OUT", 3)
+    training = [*ODD_TEXTS, *(zipf_text(seed % 20, 40) for seed in range(30))]
+    docs = documents(spark, enumerate(training))
+    model = train_language_model(docs, root, order=2, shard_bytes=1000, mapped_shards=0)
+    assert len(tallies.Exchange.among(model.shards).spans) == 3
+    texts = [*training, "never seen before"]
+    scored = by_id(score_texts(documents(spark, enumerate(texts)), model, mapped_shards=0))
+    expected = map(textbook_scorer(training, 2), texts)
+    assert [scored[key]["score"] for key in range(len(texts))] == pytest.approx(list(expected), rel=1e-9)
+
+
+@pytest.mark.parametrize("size", [0, 1, 17, 50_000])
 def test_hash_arrays_find_their_keys_and_no_others(tmp_path, size):
-    draw = np.random.default_rng(size)
-    keys, counts = draw.integers(0, 2**64, 2 * size, np.uint64), draw.integers(1, [[2**40], [3]], (2, 2 * size))
+    draw, table = np.random.default_rng(size), HashTable(f"file:{tmp_path}/counts", 3, 2)
+    keys, counts = draw.integers(0, 2**64, 2 * size + 9, np.uint64), draw.integers(1, [[2**40], [3]], (2, 2 * size + 9))
     counts[:, size:] = 0
-    for shard, places in by_shard(keys, 3):
-        if len(stored := places[places < size]):
-            write_shard(f"{tmp_path}/{shard}", keys[stored], counts[:, stored], 3)
-            assert np.array_equal(MappedShard(f"{tmp_path}/{shard}", 3).find(keys[places]), counts[:, places])
+    for shard in (0, 1, 2, 2):
+        stored = np.flatnonzero(shard_of(keys[:size], 3) == shard)
+        table.write(shard, keys[stored], counts[:, stored])
+    assert np.array_equal(table.find(keys), counts)
+
+
+def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_workers(spark, tmp_path):
+    docs = documents(spark, [(1, "a b a"), (2, "b a")])
+    model = train_language_model(docs, f"{tmp_path}/model", order=2)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./shelf", tmp_path.as_uri())
+    assert by_id(score_texts(docs, LanguageModel.load(spark, "viewfs://models/shelf/model"))) == by_id(
+        score_texts(docs, model)
+    )
 
 
 def test_empty_tables(spark, root):

@@ -1,16 +1,21 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays in files that workers memory-map.
 
 A hash's upper half chooses a shard and a bucket in it, so only its lower half is stored, sorted within the
-bucket. Buckets hold 16 keys on average at any size, so a lookup takes an absent key for a present one about
-four times in a billion. Few different rows of counts occur, and each key stores only the number of its row.
+bucket. Buckets hold 16 keys on average, so a lookup takes an absent key for a present one about four times in
+a billion; from 70 billion keys on, that chance grows as for any 64-bit hash. Few different rows of counts
+occur, and each key stores only the number of its row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 
 from tillhouse.llm.arrays import bounds_of, equal_runs, hash_together
 from tillhouse.llm.workers import file_system
@@ -18,6 +23,8 @@ from tillhouse.llm.workers import file_system
 _BUCKET_KEYS = 16
 _HALF = np.uint64(32)
 _LOWER_HALF = np.uint64(2**32 - 1)
+# Linux lets a process keep 65,530 mappings by default.
+_KEPT_MAPPINGS = 50_000
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -25,48 +32,86 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(shards) >> _HALF).astype(np.min_scalar_type(shards))
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has some of the keys, with their ascending positions."""
-    shard = shard_of(keys, shards)
+def by_shard(keys: np.ndarray, shards: int, span: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard, or each run of ``span`` shards, that has some of the keys, with their ascending positions."""
+    shard = shard_of(keys, shards) // span
     order = np.argsort(shard, kind="stable")
     runs = equal_runs(shard[order])
     return ((int(shard[order[start]]), order[start:stop]) for start, stop in zip(runs, runs[1:]))
 
 
-def write_shard(location: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> None:
-    """Store the distinct keys of one shard as an Arrow file. ``counts[:, i]`` is the row of key ``i``."""
-    buckets = len(keys) // _BUCKET_KEYS + 1
-    bucket = _bucket_of(keys, shards, buckets)
-    order = np.argsort(bucket.view(np.uint64) << _HALF | keys & _LOWER_HALF)
-    coded = pa.array(hash_together(counts)).dictionary_encode()
-    row_numbers = coded.indices.to_numpy()
-    rows = np.zeros((len(counts), len(coded.dictionary) + 1), np.int64)
-    rows[:, row_numbers + 1] = counts
-    arrays = {
-        "bounds": _narrowed(bounds_of(np.bincount(bucket, minlength=buckets))),
-        "keys": keys[order].astype(np.uint32),
-        "row_numbers": _narrowed(row_numbers[order] + 1),
-        **{f"count_{number}": _narrowed(column) for number, column in enumerate(rows)},
-    }
-    lists = {name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()}
-    batch = pa.record_batch(lists)
-    system, path = file_system(location)
-    system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-        writer.write_batch(batch)
-
-
-class MappedShard:
-    """One stored shard. The operating system pages it in as needed and shares it among a node's workers."""
-
-    def __init__(self, path: str, shards: int):
-        with pa.memory_map(path) as source:
+@dataclass(frozen=True)
+class HashTable:
+    """A map with ``width`` counts per key, in one Arrow file per shard whose location starts with ``prefix``."""
+
+    prefix: str
+    shards: int
+    width: int
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the files can be mapped where they lie. Otherwise ``find`` needs Spark's local copies of them."""
+        return self.prefix.startswith("file:")
+
+    def location(self, shard: int) -> str:
+        return f"{self.prefix}-{shard:06d}.arrow"
+
+    def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Store a shard's distinct keys; ``counts[:, i]`` is the row of key ``i``.
+
+        The file appears whole or not at all, so a task may be lost or run twice.
+        """
+        buckets = len(keys) // _BUCKET_KEYS + 1
+        bucket = _bucket_of(keys, self.shards, buckets)
+        order = np.argsort(bucket.view(np.uint64) << _HALF | keys & _LOWER_HALF)
+        coded = pa.array(hash_together(counts)).dictionary_encode()
+        row_numbers = coded.indices.to_numpy() + 1
+        rows = np.zeros((len(counts), len(coded.dictionary) + 1), np.int64)
+        rows[:, row_numbers] = counts
+        arrays = {
+            "bounds": _narrowed(bounds_of(np.bincount(bucket, minlength=buckets))),
+            "keys": keys[order].astype(np.uint32),
+            "row_numbers": _narrowed(row_numbers[order]),
+            **{f"count_{number}": _narrowed(column) for number, column in enumerate(rows)},
+        }
+        lists = {name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()}
+        batch, (system, path) = pa.record_batch(lists), file_system(self.location(shard))
+        system.create_dir(path.rpartition("/")[0])
+        draft = f"{path}.{uuid4().hex}.draft"
+        with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+            writer.write_batch(batch)
+        system.move(draft, path)
+
+    def open(self, shard: int) -> Shard:
+        """One shard: mapped if it is mounted, and otherwise read into memory."""
+        system, path = file_system(self.location(shard))
+        return Shard(pa.memory_map(path) if self.is_mounted else system.open_input_file(path), self.shards)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """One column of counts per key, all 0 for an absent one. The shards stay mapped for later tasks."""
+        counts = np.zeros((self.width, len(keys)), np.int64)
+        for shard, places in by_shard(keys, self.shards):
+            for row, found in zip(counts, _mapped(self, shard).find(keys[places])):
+                row[places] = found
+        return counts
+
+
+class Shard:
+    """One stored shard. The operating system pages a mapped one in as needed, and shares it among workers."""
+
+    def __init__(self, source: pa.NativeFile, shards: int):
+        with source:
             arrays = [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
         self._bounds, self._keys, self._row_numbers, *self._counts = arrays
         self._shards = shards
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
-        """Each count of each key, 0 if the key is absent. All keys bisect their buckets in step."""
+        """Each count of each key, 0 if the key is absent."""
+        rows = self._rows_of(keys) if len(self._keys) else np.zeros(len(keys), np.int64)
+        return [column[rows] for column in self._counts]
+
+    def _rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """All keys bisect their buckets in step."""
         bucket = _bucket_of(keys, self._shards, len(self._bounds) - 1)
         place, last = self._bounds[bucket].astype(np.int64), self._bounds[bucket + 1].astype(np.int64) - 1
         wanted, filled = keys.astype(np.uint32), place <= last
@@ -74,8 +119,14 @@ class MappedShard:
         for power in reversed(range(int((last - place).max(initial=0)).bit_length())):
             further = np.minimum(place + 2**power, last)
             place += (further - place) * (self._keys[further] <= wanted)
-        rows = self._row_numbers[place].astype(np.int64) * (filled & (self._keys[place] == wanted))
-        return [column[rows] for column in self._counts]
+        return self._row_numbers[place].astype(np.int64) * (filled & (self._keys[place] == wanted))
+
+
+@lru_cache(maxsize=_KEPT_MAPPINGS)
+def _mapped(table: HashTable, shard: int) -> Shard:
+    if table.is_mounted:
+        return table.open(shard)
+    return Shard(pa.memory_map(SparkFiles.get(table.location(shard).rpartition("/")[2])), table.shards)
 
 
 def _bucket_of(keys: np.ndarray, shards: int, buckets: int) -> np.ndarray:

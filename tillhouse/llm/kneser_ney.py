@@ -4,32 +4,38 @@ A text's tokens are its words, with A to Z in lower case, and then one end token
 of the first ones. The lowest order is interpolated with the uniform distribution over the vocabulary and one
 unknown word, so every text has a positive probability.
 
-Spark counts in one shuffle for the vocabulary and one per order. Each order's shards are written as sorted hash
-arrays, and hand down to the next order the continuation counts and context totals that follow from them. Counts
-are stored instead of probabilities, so training needs no join. Scoring maps the arrays and shuffles nothing.
+Spark counts the vocabulary and then each order, from the highest down. An order's shards are written as sorted
+hash arrays, and hand down the continuation counts and context totals that follow from them. Counts are stored
+instead of probabilities, so training needs no join.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import lru_cache, partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import hash_together, list_sums, ranges
-from tillhouse.llm.hash_arrays import MappedShard, by_shard, write_shard
-from tillhouse.llm.tallies import Tally, sum_by_shard
+from tillhouse.llm.arrays import hash_together, list_sums, owners, ranges
+from tillhouse.llm.hash_arrays import HashTable
+from tillhouse.llm.table_access import Find, with_access
+from tillhouse.llm.tallies import Exchange, Tally
 from tillhouse.llm.texts import Texts
-from tillhouse.llm.workers import Columns, add_text_columns, slices, supply_library
+from tillhouse.llm.workers import Columns, map_batches, slices
 from tillhouse.runtime.filesystem import Location
+from tillhouse.runtime.scratch import working_tables
+
+# The most shards per table that every worker maps. With the default shard size, a trigram model then has 50 GB.
+MAPPED_SHARDS = 12_000
 
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
 _VOCABULARY = 0
@@ -39,41 +45,6 @@ _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 _SLICE_BYTES = 2**22
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
-# A shuffled row holds either a block of records or the note of a finished file.
-_NOTE = {"table": pa.int32(), "file": pa.string(), "totals": pa.list_(pa.int64())}
-_ROWS = pa.schema({"shard": pa.int32(), "block": pa.binary(), **_NOTE})
-_ROW_TYPES = "shard int, block binary, table int, file string, totals array<long>"
-
-
-@dataclass(frozen=True)
-class CountTable:
-    """The file of each shard, or ``None`` if it is empty, and totals of the table's first count.
-
-    Those are its sum, the keys for which it is positive, and the keys for which it is 1, 2, 3 and 4.
-    """
-
-    files: list[str | None]
-    totals: list[int]
-
-    def discounts(self) -> np.ndarray:
-        """What is taken from counts of 0, 1, 2, and 3 or more."""
-        times = self.totals[2:]
-        if all(times):
-            scale = times[0] / (times[0] + 2 * times[1])
-            estimates = [count - (count + 1) * scale * times[count] / times[count - 1] for count in (1, 2, 3)]
-            if min(estimates) > 0:
-                return np.array([0, *estimates])
-        return np.array([0, *_USUAL_DISCOUNTS])
-
-    def find(self, folder: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """In a task, look up ``width`` counts for each hashed key."""
-        counts = np.zeros((width, len(keys)), np.int64)
-        for shard, places in by_shard(keys, len(self.files)):
-            if self.files[shard]:
-                for row, found in zip(counts, _mapped(folder, self.files[shard], len(self.files)).find(keys[places])):
-                    row[places] = found
-        return counts
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -81,41 +52,57 @@ class LanguageModel:
 
     At the highest order that is how often it occurs. Below, it is the number of different words before it, and for
     the n-gram as a context, the total count of its continuations and how many have a count of 1, 2, and 3 or more.
+    A table's ``totals`` are the sum of its first count, and the keys for which that is positive, 1, 2, 3 and 4.
     """
 
     folder: str
-    tables: list[CountTable]
+    name: str
+    order: int
+    shards: int
+    totals: list[list[int]]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
         """The model that ``train_language_model`` left in a folder."""
         stored = json.loads(Location(spark, f"{folder}/model.json").read_text())
-        return cls(Location(spark, folder).qualified(), [CountTable(**table) for table in stored])
-
-    @property
-    def order(self) -> int:
-        return len(self.tables) - 1
+        return cls(**stored | {"folder": Location(spark, folder).qualified()})
 
     @property
     def n_tokens(self) -> int:
-        return self.tables[_VOCABULARY].totals[0]
+        return self.totals[_VOCABULARY][0]
 
     @property
     def n_distinct(self) -> int:
-        return self.tables[_VOCABULARY].totals[1]
-
-    def probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """In a task, the probability of each token of some texts, given those before it."""
-        total, distinct, once, twice, *_ = self.tables[1].totals
-        context = np.array([[total], [once], [twice], [distinct - once - twice]])
-        # One more n-gram, of start tokens only, is the context of every text's first token.
-        grams = np.pad(_ngrams(ids, bounds, self.order), ((0, 0), (0, 1)), constant_values=_START_ID)
-        previous = np.arange(len(ids)) - 1
-        previous[bounds[:-1]] = len(ids)
-        probability = np.full(len(ids), 1 / (self.n_distinct + 1))
-        for n, table in enumerate(self.tables[1:], 1):
-            found = table.find(self.folder, hash_together(grams[-n:]), 1 if n == self.order else 5)
-            count, discounts = found[0, :-1], table.discounts()
+        return self.totals[_VOCABULARY][1]
+
+    def table(self, number: int) -> HashTable:
+        width = {_VOCABULARY: 2, self.order: 1}.get(number, 5)
+        return HashTable(f"{self.folder}/{self.name}-table{number}", self.shards, width)
+
+    def discounts(self, n: int) -> np.ndarray:
+        """What is taken from an order's counts of 0, 1, 2, and 3 or more."""
+        times = self.totals[n][2:]
+        if all(times):
+            scale = times[0] / (times[0] + 2 * times[1])
+            estimates = [count - (count + 1) * scale * times[count] / times[count - 1] for count in (1, 2, 3)]
+            if min(estimates) > 0:
+                return np.array([0, *estimates])
+        return np.array([0, *_USUAL_DISCOUNTS])
+
+    def keys(self, ids: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """For each order, the n-gram that ends in each token, and then each text's first context of start tokens."""
+        grams = np.pad(_ngrams(ids, bounds, self.order), ((0, 0), (0, len(bounds) - 1)), constant_values=_START_ID)
+        return [hash_together(grams[-n:]) for n in range(1, self.order + 1)]
+
+    def probabilities(self, counts: Iterator[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+        """The probability of each token given those before it, from the counts of each order's ``keys``."""
+        total, distinct, once, twice, *_ = self.totals[1]
+        context, tokens = np.array([[total], [once], [twice], [distinct - once - twice]]), bounds[-1]
+        previous = np.arange(tokens) - 1
+        previous[bounds[:-1]] = tokens + np.arange(len(bounds) - 1)
+        probability = np.full(tokens, 1 / (self.n_distinct + 1))
+        for n, found in enumerate(counts, 1):
+            count, discounts = found[0, :tokens], self.discounts(n)
             set_aside = sum(discount * continuations for discount, continuations in zip(discounts[1:], context[1:]))
             mass = count - discounts[np.minimum(count, 3)] + set_aside * probability
             np.divide(mass, context[0], out=probability, where=context[0] > 0)
@@ -123,51 +110,79 @@ class LanguageModel:
         return probability
 
 
-def train_language_model(docs: DataFrame, folder: str, *, order: int = 3, shard_bytes: int = 2**22) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, folder: str, *, order: int = 3, shard_bytes: int = 2**22, mapped_shards: int = MAPPED_SHARDS
+) -> LanguageModel:
     """Count every n-gram of every row's whole ``text``, and store the model in a new folder.
 
     Each table gets one shard per ``shard_bytes`` of text, which bounds a task's memory. A null or empty text is
     the end token alone, and repeated rows count each time. An empty table gives a model that knows no word.
-    Other columns are ignored. Tasks write under new names, and only files of successful attempts are listed.
+    Other columns are ignored.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
-    supply_library(spark)
-    folder = Location(spark, folder).qualified()
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0) + 2 * count(*)").first()[0]
-    shards = max(math.ceil(size / shard_bytes), 1)
-
-    words = texts.mapInArrow(partial(_count_words, shards), _ROW_TYPES)
-    notes = sum_by_shard(words, partial(_number_words, folder, shards), _ROWS)
-    (vocabulary,) = _finished_tables(notes, [_VOCABULARY], shards)
-    _distribute(spark, folder, vocabulary)
-
-    rows = texts.mapInArrow(partial(_count_ngrams, folder, vocabulary, order), _ROW_TYPES)
-    for _ in range(order):
-        rows = sum_by_shard(rows, partial(_store_ngrams, folder, shards), _ROWS)
-    tables = [vocabulary, *_finished_tables(rows, range(1, order + 1), shards)]
-    Location(spark, f"{folder}/model.json").create_text(json.dumps([asdict(table) for table in tables]))
-    return LanguageModel(folder, tables)
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, keep: tuple[str | Column, ...] = ("doc_id",)) -> DataFrame:
+    exchange = Exchange.among(max(math.ceil(size / shard_bytes), 1))
+    model = LanguageModel(Location(spark, folder).qualified(), uuid4().hex, order, exchange.shards, [])
+
+    def words(batch: pa.RecordBatch) -> Tally:
+        distinct, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
+        return Tally(distinct[None], counts[None])
+
+    def grams(find: Find, batch: pa.RecordBatch) -> Tally:
+        _, ids, bounds = _known_tokens(model, find, batch)
+        return Tally(_ngrams(ids, bounds, order), np.ones((1, len(ids)), np.int64))
+
+    with working_tables(spark) as store:
+        counted = exchange.send(texts, words, _SLICE_BYTES)
+        word_notes = store(exchange.receive(counted, Tally.empty(1, 1), partial(_store_words, model)))
+        texts, find = _with_vocabulary(texts, model, mapped_shards)
+        counted = exchange.send(texts, partial(grams, find), _SLICE_BYTES)
+        for n in range(order, 0, -1):
+            counted = exchange.receive(counted, Tally.empty(n, model.table(n).width), partial(_store_ngrams, model))
+        notes = word_notes.union(store(counted)).where("note IS NOT NULL").groupBy(F.col("note")[0])
+        totals = sorted(notes.agg(*(F.sum(F.col("note")[place]) for place in range(1, 7))).collect())
+    trained = replace(model, totals=[list(row[1:]) for row in totals])
+    Location(spark, f"{folder}/model.json").create_text(json.dumps(vars(trained)))
+    return trained
+
+
+def score_texts(
+    docs: DataFrame,
+    model: LanguageModel,
+    keep: Sequence[str | Column] = ("doc_id",),
+    *,
+    mapped_shards: int = MAPPED_SHARDS,
+) -> DataFrame:
     """The columns in ``keep``, and each whole text's log10 probability, ``score``, and ``perplexity`` per token.
 
     ``n_known`` of its ``n_tokens`` occurred in training. ``base_score`` is for comparison: the score under a
-    unigram model that adds a half to each count. A null or empty text is scored as the end token alone. Equal
-    texts get equal scores, repeated rows stay repeated, and an empty table gives no rows.
+    unigram model that adds a half to each count. Workers map a model of up to ``mapped_shards`` whole, and
+    nothing is shuffled; a larger one is sent the n-grams, which costs more and gives the same scores.
+
+    A null or empty text is scored as the end token alone. Equal texts get equal scores, repeated rows stay
+    repeated, and an empty table gives no rows. Other columns are ignored.
     """
-    for table in model.tables:
-        _distribute(docs.sparkSession, model.folder, table)
+    tables, narrowed = list(map(model.table, range(1, model.order + 1))), docs.select("text", F.struct(*keep))
+    rows, find_words = _with_vocabulary(narrowed.toDF("text", "kept"), model, mapped_shards)
+
+    def wanted(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+        _, ids, bounds = _known_tokens(model, find_words, batch)
+        return np.append(owners(bounds), np.arange(len(batch))), model.keys(ids, bounds)
 
-    def score(texts: pa.Array) -> Columns:
-        counts, ids, bounds = _known_tokens(model.folder, model.tables[_VOCABULARY], texts)
-        base = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1)))
-        scores, lengths = list_sums(np.log10(model.probabilities(ids, bounds)), bounds), np.diff(bounds)
-        return lengths, list_sums(counts > 0, bounds), list_sums(base, bounds), scores, 10 ** (-scores / lengths)
+    rows, find_ngrams = with_access(rows, tables, wanted, mapped_shards)
 
-    return add_text_columns(docs, keep, score, _SCORES, _SLICE_BYTES)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            seen, ids, bounds = _known_tokens(model, find_words, batch)
+            base = np.log10((seen + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1)))
+            counts = map(partial(find_ngrams, batch), tables, model.keys(ids, bounds))
+            scores, lengths = list_sums(np.log10(model.probabilities(counts, bounds)), bounds), np.diff(bounds)
+            figures = lengths, list_sums(seen > 0, bounds), list_sums(base, bounds), scores, 10 ** (-scores / lengths)
+            yield *batch["kept"].flatten(), *figures
+
+    return map_batches(rows, score, StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(_SCORES)]))
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -177,11 +192,19 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(texts.hashes(starts, ends).view(np.int64), bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
-def _known_tokens(folder: str, vocabulary: CountTable, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _with_vocabulary(rows: DataFrame, model: LanguageModel, mapped_shards: int) -> tuple[DataFrame, Find]:
+    def wanted(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+        hashes, bounds = _tokens(batch["text"])
+        return owners(bounds), [hash_together([hashes])]
+
+    return with_access(rows, [model.table(_VOCABULARY)], wanted, mapped_shards)
+
+
+def _known_tokens(model: LanguageModel, find: Find, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The training count and the id of each of the texts' tokens, and their bounds."""
-    hashes, bounds = _tokens(column)
+    hashes, bounds = _tokens(batch["text"])
     coded = pa.array(hashes).dictionary_encode()
-    found = vocabulary.find(folder, hash_together([coded.dictionary.to_numpy()]), 2)
+    found = find(batch, model.table(_VOCABULARY), hash_together([coded.dictionary.to_numpy()]))
     return *found.take(coded.indices.to_numpy(), axis=1), bounds
 
 
@@ -191,63 +214,25 @@ def _ngrams(ids: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     return np.stack([np.where(position < back, _START_ID, np.roll(ids, back)) for back in reversed(range(order))])
 
 
-def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        words, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
-        yield pa.RecordBatch.from_pylist(list(Tally(words[None], counts[None]).blocks(shards)), _ROWS)
-
-
-def _number_words(folder: str, shards: int, shard: int, words: Tally) -> Iterator[dict]:
+def _store_words(model: LanguageModel, shard: int, words: Tally) -> Iterator[list[int]]:
     """Give frequent words low ids, which compress well. The shards take turns, so they need not agree on anything."""
     ranked = words.take(np.lexsort((words.keys[0], -words.counts[0])))
-    ids = _FIRST_WORD_ID + shard + shards * np.arange(ranked.keys.shape[1])
-    yield _store(folder, _VOCABULARY, shards, shard, Tally(ranked.keys, np.stack((ranked.counts[0], ids))))
+    ids = _FIRST_WORD_ID + shard + model.shards * np.arange(ranked.keys.shape[1])
+    yield _store(model, _VOCABULARY, shard, Tally(ranked.keys, np.stack((ranked.counts[0], ids))))
 
 
-def _count_ngrams(
-    folder: str, vocabulary: CountTable, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        _, ids, bounds = _known_tokens(folder, vocabulary, batch["text"])
-        grams = Tally(_ngrams(ids, bounds, order), np.ones((1, len(ids)), np.int64))
-        yield pa.RecordBatch.from_pylist(list(grams.blocks(len(vocabulary.files))), _ROWS)
-
-
-def _store_ngrams(folder: str, shards: int, shard: int, grams: Tally) -> Iterator[dict]:
+def _store_ngrams(model: LanguageModel, shard: int, grams: Tally) -> Iterator[list[int] | Tally]:
     """Store a shard, and credit each n-gram that occurred to its last and to its first ``n - 1`` words."""
-    yield _store(folder, len(grams.keys), shards, shard, grams)
+    yield _store(model, len(grams.keys), shard, grams)
     if len(grams.keys) > 1:
         keys, count = grams.keys[:, grams.counts[0] > 0], grams.counts[0, grams.counts[0] > 0]
         none, one = np.zeros(len(count), bool), np.ones(len(count), bool)
-        yield from Tally(keys[1:], np.stack((one, none, none, none, none))).blocks(shards)
-        yield from Tally(keys[:-1], np.stack((none, count, count == 1, count == 2, count >= 3))).blocks(shards)
+        yield Tally(keys[1:], np.stack((one, none, none, none, none)))
+        yield Tally(keys[:-1], np.stack((none, count, count == 1, count == 2, count >= 3)))
 
 
-def _store(folder: str, table: int, shards: int, shard: int, records: Tally) -> dict:
-    name = f"table{table}-{shard:06d}-{uuid4().hex}.arrow"
-    write_shard(f"{folder}/{name}", records.hashes(), records.counts, shards)
+def _store(model: LanguageModel, table: int, shard: int, records: Tally) -> list[int]:
+    """Write a shard, and return the table's number and the shard's part of its totals."""
+    model.table(table).write(shard, records.hashes(), records.counts)
     count = records.counts[0]
-    totals = [count.sum(), np.count_nonzero(count), *(np.count_nonzero(count == times) for times in range(1, 5))]
-    return {"shard": shard, "table": table, "file": name, "totals": totals}
-
-
-def _finished_tables(notes: DataFrame, numbers: range | list[int], shards: int) -> list[CountTable]:
-    files = {number: [None] * shards for number in numbers}
-    totals = {number: np.zeros(6, np.int64) for number in numbers}
-    for table, shard, file, own_totals in notes.select("table", "shard", "file", "totals").collect():
-        files[table][shard] = file
-        totals[table] += own_totals
-    return [CountTable(files[number], totals[number].tolist()) for number in numbers]
-
-
-def _distribute(spark: SparkSession, folder: str, table: CountTable) -> None:
-    """Have Spark copy a table to the executors, unless they can map it where it lies, in a mounted folder."""
-    if not folder.startswith("file:"):
-        for name in filter(None, table.files):
-            spark.sparkContext.addFile(f"{folder}/{name}")
-
-
-@lru_cache(maxsize=2**15)
-def _mapped(folder: str, name: str, shards: int) -> MappedShard:
-    mounted = folder.startswith("file:")
-    return MappedShard(f"{folder.removeprefix('file:')}/{name}" if mounted else SparkFiles.get(name), shards)
+    return [table, count.sum(), np.count_nonzero(count), *(np.count_nonzero(count == times) for times in range(1, 5))]

@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiprobe (Andoni and others, 2015).
 
-A direction is rotated at random and assigned to the nearest signed axis. Three rounds of sign flips and fast
-Hadamard transforms stand in for the rotation. A table's bucket combines the axes of several such rotations.
+A direction is rotated at random and assigned to the nearest signed axis. Three fast Hadamard transforms, each
+after random sign flips, stand in for the rotation. A table's bucket combines the axes of several rotations.
 """
 
 from __future__ import annotations

@@ -1,4 +1,5 @@
 -- Every document's tokens, and its log10 probability under add-half unigram counts of the training documents.
+-- The table "training" lists the doc_id of those.
 WITH tokens AS (
     SELECT
         doc_id,

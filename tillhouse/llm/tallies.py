@@ -6,20 +6,29 @@ shard. So a frequent word or n-gram is one record per block, and no context gath
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import equal_runs, hash_together
 from tillhouse.llm.hash_arrays import by_shard
+from tillhouse.llm.workers import slices, supply_library
 
+# A tally is cut into at most this many blocks, so that blocks do not shrink as the shards multiply.
+FAN_OUT = 1024
 # Blocks of a shard are summed whenever this many new records wait, which bounds memory by the distinct keys.
 _WAITING_RECORDS = 2**18
 
+# A shuffled row holds a block of records, or a note on a finished shard, or only shows that a shard exists.
+_ROW_TYPES = "shard int, lane int, block binary, note array<long>"
+_ROWS = pa.schema({"shard": pa.int32(), "lane": pa.int32(), "block": pa.binary(), "note": pa.list_(pa.int64())})
+
 
 class Tally(NamedTuple):
     """Records as two matrices of 64-bit integers, with one column per record: its key's parts, and its counts."""
@@ -27,6 +36,10 @@ class Tally(NamedTuple):
     keys: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def empty(cls, parts: int, counts: int) -> Tally:
+        return cls(np.empty((parts, 0), np.int64), np.empty((counts, 0), np.int64))
+
     @classmethod
     def joined(cls, tallies: Iterable[Tally]) -> Tally:
         return cls(*(np.concatenate(parts, axis=1) for parts in zip(*tallies)))
@@ -47,32 +60,77 @@ class Tally(NamedTuple):
             total[:] = np.diff(np.cumsum(counts[order])[runs[1:] - 1], prepend=0)
         return Tally(self.keys.take(order[runs[:-1]], axis=1), totals)
 
-    def blocks(self, shards: int) -> Iterator[dict]:
-        """The summed records as rows of a ``shard`` and a ``block``."""
-        summed = self.summed()
-        ordered = summed.take(np.argsort(summed.keys[0]))
-        for shard, records in by_shard(ordered.hashes(), shards):
-            yield {"shard": shard, "block": _compress(ordered.take(records))}
 
+# Takes a shard's number and its sums, and yields lists of numbers to keep as notes and tallies to send on.
+Finish = Callable[[int, Tally], Iterable[list[int] | Tally]]
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """The way of records to their ``shards``, in one hop for each of the ``spans``.
+
+    A hop delivers to runs of that many shards, the last one to single shards. A run's blocks are spread by their
+    origin over as many lanes as it has shards, so no task gets more than about one shard's worth.
+    """
+
+    shards: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def among(cls, shards: int) -> Exchange:
+        hops = max(math.ceil(math.log(shards, FAN_OUT)), 1)
+        return cls(shards, tuple(math.ceil(shards ** (1 / hops)) ** power for power in reversed(range(hops))))
+
+    def send(self, texts: DataFrame, count: Callable[[pa.RecordBatch], Tally], slice_bytes: int) -> DataFrame:
+        """The blocks of what ``count`` makes of each slice of some rows with a ``text``."""
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", slice_bytes):
+                yield self._blocks(count(batch), TaskContext.get().partitionId(), self.spans[0])
+
+        supply_library(texts.sparkSession)
+        every_shard = texts.sparkSession.range(self.shards).selectExpr("int(id) AS shard", "0 AS lane")
+        return texts.mapInArrow(work, _ROW_TYPES).unionByName(every_shard, allowMissingColumns=True)
+
+    def receive(self, rows: DataFrame, nothing: Tally, finish: Finish) -> DataFrame:
+        """Call ``finish`` for every shard, with ``nothing`` if it has no record. Earlier notes are passed on."""
+
+        def deliver(shard: int, lane: int, sums: Tally) -> Iterator[pa.RecordBatch]:
+            for made in finish(shard, sums):
+                if isinstance(made, Tally):
+                    yield self._blocks(made, shard, self.spans[0])
+                else:
+                    yield pa.RecordBatch.from_pylist([{"shard": shard, "lane": lane, "note": made}], _ROWS)
+
+        for span in self.spans[1:]:
+            rows = _sum_groups(rows, nothing, lambda run, lane, sums, span=span: [self._blocks(sums, lane, span)])
+        return _sum_groups(rows, nothing, deliver)
+
+    def _blocks(self, tally: Tally, origin: int, span: int) -> pa.RecordBatch:
+        summed = tally.summed()
+        ordered = summed.take(np.argsort(summed.keys[0]))
+        runs = by_shard(ordered.hashes(), self.shards, span)
+        blocks = [{"shard": run, "lane": origin % span, "block": _compress(ordered.take(part))} for run, part in runs]
+        return pa.RecordBatch.from_pylist(blocks, _ROWS)
 
-def sum_by_shard(rows: DataFrame, finish: Callable[[int, Tally], Iterable[dict]], types: pa.Schema) -> DataFrame:
-    """Sum each shard's blocks and return the rows that ``finish`` makes of that. Rows without a block pass through."""
 
+def _sum_groups(
+    rows: DataFrame, nothing: Tally, then: Callable[[int, int, Tally], Iterable[pa.RecordBatch]]
+) -> DataFrame:
     def reduce(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies, summed, waiting = [], 0, 0
+        tallies, summed, waiting = [nothing], 0, 0
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(batch.filter(batch["block"].is_null()).to_pylist(), types)
+            yield pa.RecordBatch.from_pylist(batch.filter(batch["block"].is_null()).to_pylist(), _ROWS)
             for block in batch["block"].drop_null():
                 tallies.append(_expand(block.as_py()))
                 waiting += tallies[-1].keys.shape[1]
                 if waiting > max(_WAITING_RECORDS, 2 * summed):
                     tallies = [Tally.joined(tallies).summed()]
                     summed, waiting = tallies[0].keys.shape[1], 0
-        if tallies:
-            tallies = [Tally.joined(tallies).summed()]
-            yield pa.RecordBatch.from_pylist(list(finish(key[0].as_py(), tallies.pop())), types)
+        tallies = [Tally.joined(tallies).summed()]
+        yield from then(key[0].as_py(), key[1].as_py(), tallies.pop())
 
-    return rows.groupBy("shard").applyInArrow(reduce, StructType(rows.schema.fields))
+    return rows.groupBy("shard", "lane").applyInArrow(reduce, _ROW_TYPES)
 
 
 def _compress(tally: Tally) -> bytes:
