@@ -44,11 +44,16 @@ def attach_version(
         F.greatest("valid_from", first).alias("valid_from"),
         F.least("valid_to", F.date_add(last, 1)).alias("valid_to"),
     ).where(F.col("valid_from") < F.col("valid_to"))
-    busy_keys = spans.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
+    lengths = spans.groupBy(key).count()
+    (longest,) = lengths.agg(or_zero(F.max("count"))).first()
+    if longest <= 1:
+        covers = (F.col("_from") <= F.col(day)) & (F.col(day) < F.col("_to"))
+        found = lookup(rows, spans.toDF(key, "_found", "_from", "_to"), key)
+        return found.withColumn("_found", F.when(covers, F.col("_found"))).select(*rows.columns, "_found.*")
 
     probes, on = rows, [key]
-    if not busy_keys.isEmpty():
-        busy_keys = materialize(busy_keys)
+    if longest > SHORT_HISTORY:
+        busy_keys = materialize(lengths.where(F.col("count") > SHORT_HISTORY).select(key))
         short = lookup(spans, busy_keys, key, "left_anti").withColumn("_month", F.lit(_WHOLE_HISTORY))
         spans = short.unionByName(_cut_into_months(lookup(spans, busy_keys, key, "left_semi"), key))
         month = F.when(F.col("_busy"), _month_number(day)).otherwise(_WHOLE_HISTORY)
