@@ -11,6 +11,7 @@ import numpy as np
 _MAX_STEPS = 500
 _REMEMBERED_STEPS = 12
 _TOLERANCE = 1e-9
+_ENTRIES_PER_STEP = 2**18
 
 
 class Sparse(NamedTuple):
@@ -21,7 +22,11 @@ class Sparse(NamedTuple):
     values: np.ndarray
 
     def times(self, vector: np.ndarray, height: int) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], height).astype(np.float64)
+        product = np.zeros(height)
+        for first in range(0, len(self.values), _ENTRIES_PER_STEP):
+            rows, columns, values = (part[first : first + _ENTRIES_PER_STEP] for part in self)
+            product += np.bincount(rows, values * vector[columns], height)
+        return product
 
     def transposed(self) -> Sparse:
         return Sparse(self.columns, self.rows, self.values)

@@ -8,6 +8,7 @@ change of the logit joins the loss. For a linear model that is a quadratic form,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, list_sums, owners, ranges
+from tillhouse.llm.darts import counted_shingles
 from tillhouse.llm.identities import IdentitySwapper
 from tillhouse.llm.logistic import Sparse, fit_logistic, sigmoid
 from tillhouse.llm.texts import Texts, lexicon
@@ -33,6 +35,9 @@ _PADDING_WORDS = 50
 _WEIGHT_SCALE = 3.0
 # The G statistic that chance exceeds for one feature in 100.
 _LEAST_EVIDENCE = 6.6
+# Among many examples, everyday words pass that test by a hair's difference. They would fill the matrix for nothing.
+_LEAST_LOG_RATIO = math.log(2)
+_SHINGLE_WORDS = 5
 _SLICE_BYTES = 2**21
 
 
@@ -64,14 +69,14 @@ def fit_toxicity(
     with the most evidence, which together bound what is collected. ``pairing`` weighs one counterfactual pair
     against one example; 0 gives the plain classifier.
 
-    Null ids and labels are skipped, and an id with several labels is toxic if any is. Equal texts with equal
-    labels count once. Texts are used whole. Without any example, every score is 0.5.
+    Null ids and labels are skipped, and an id with several labels is toxic if any is. Copies with equal labels
+    count once, as do most near copies. Texts are used whole. Without any example, every score is 0.5.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
     with working_tables(docs.sparkSession) as store:
         present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
         sample = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-        examples = store(lookup(docs.select("doc_id", "text"), sample, "doc_id", "inner").drop("doc_id").distinct())
+        examples = store(_without_copies(lookup(docs.select("doc_id", "text"), sample, "doc_id", "inner")))
         features, scales = _telling_features(examples, max_features)
         matrix, toxic = _training_matrix(examples, features)
         changes = _counterfactual_form(examples, features, swapper or IdentitySwapper())
@@ -126,8 +131,19 @@ class _Features:
         return counts._replace(values=100 * counts.values / (self._lengths[counts.rows] + _PADDING_WORDS))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One text for each label and lowest shingle hash. Else every word of a much-copied insult would look toxic."""
+
+    def lowest_shingles(texts: pa.Array) -> Columns:
+        shingles = counted_shingles(texts, _SHINGLE_WORDS)
+        return [np.minimum.reduceat(shingles.elements.view(np.int64), shingles.bounds[:-1])]
+
+    families = add_text_columns(examples, ("toxic", F.col("text").alias("example")), lowest_shingles, "family long")
+    return families.groupBy("family", "toxic").agg(F.min("example").alias("text")).drop("family")
+
+
 def _telling_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are clearly commoner in toxic texts, by a G-test, and the size expected of each weight."""
+    """The features that a G-test finds much commoner in toxic texts, and the size expected of each weight."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -148,8 +164,9 @@ def _telling_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nd
     evidence = 2 * (log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean) - together)
     rare = 1 / (n_toxic + 1)
     log_ratio = F.ln((F.try_divide(toxic, n_toxic) + rare) / (F.try_divide(clean, n_clean) + rare))
-    telling = counts.where((evidence >= _LEAST_EVIDENCE) & (log_ratio > 0)).orderBy(evidence.desc(), "feature")
-    best = telling.limit(most).select("feature", log_ratio.alias("log_ratio")).toArrow().sort_by("feature")
+    telling = counts.where((evidence >= _LEAST_EVIDENCE) & (log_ratio >= _LEAST_LOG_RATIO))
+    strongest = telling.orderBy(evidence.desc(), "feature").limit(most)
+    best = strongest.select("feature", log_ratio.alias("log_ratio")).toArrow().sort_by("feature")
     return best["feature"].to_numpy(), _WEIGHT_SCALE * best["log_ratio"].to_numpy()
 
 
@@ -164,7 +181,7 @@ def _training_matrix(examples: DataFrame, features: np.ndarray) -> tuple[Sparse,
 
     keep = ("toxic", F.xxhash64("text", "toxic").alias("place"))
     rows = add_text_columns(examples, keep, vectors, "features array<int>, densities array<float>", _SLICE_BYTES)
-    table = rows.toArrow().sort_by("place").combine_chunks()
+    table = rows.toArrow().sort_by("place")
     entries = pc.list_parent_indices(table["features"]), *map(pc.list_flatten, (table["features"], table["densities"]))
     return Sparse(*(part.to_numpy() for part in entries)), table["toxic"].to_numpy() == 1
 
