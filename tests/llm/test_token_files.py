@@ -69,6 +69,13 @@ def test_odd_rows_come_back_in_order(spark, root, name, by_word):
     assert rows_of(read_token_files(spark, root).orderBy("start")) == plainly_encoded(rows, name)
 
 
+def test_rows_that_share_an_id_are_written_by_several_tasks(spark, root, no_broadcasts):
+    rows = [(None, text) for text in sorted(prose(seed, 12) for seed in range(400))] + [(1, "last")]
+    write_token_files(documents(spark, rows[::-1]), root, tokenizer_file(WORD_TOKENIZER), end_id=1, by_word=True)
+    assert max(count for (count,) in rows_of(read_manifest(spark, root), "n_documents")) < 100
+    assert rows_of(read_token_files(spark, root).orderBy("start")) == plainly_encoded(rows, WORD_TOKENIZER)
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(token_files, "_REMEMBERED_BYTES", 3000)
     encoder = token_files._Encoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8"))

@@ -33,6 +33,8 @@ _SLICE_BYTES = 2**23
 _REMEMBERED_BYTES = 2**26
 _CALL_BYTES = 2**16
 _IDS_PER_BATCH = 2**20
+# Rows that share an id are divided among the tasks by so many leading characters, which keeps them in order of text.
+_RANGE_CHARACTERS = 32
 
 
 class _Encoder:
@@ -128,7 +130,8 @@ def write_token_files(
             yield np.int32([part]), np.int32([sequence]), [name], [writer.n_documents], [writer.n_tokens]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = texts.repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_CHARACTERS)))
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     map_batches(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
