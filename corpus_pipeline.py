@@ -6,6 +6,9 @@ written to shared storage as Parquet and read again, so a lost executor costs at
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,33 +17,54 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.passages import drop_repeated_passages
 from tillhouse.llm.pieces import sample_pieces
 from tillhouse.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, TOXIC_SCORE, read_table
+from tillhouse.llm.stages import files_fingerprint, stored_once
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tillhouse.llm.workers import tokenizer_file
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every document that the classifier rejects."""
+    """Learn toxicity from the labelled documents, and drop every document that the classifier rejects.
+
+    Only a row's whole text decides, so repeated rows share a fate, and null or empty texts are judged as one without
+    any known word. A score equal to the threshold is rejected. Without labelled documents, every row stays.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), TOXIC_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    Texts are compared whole. Those without words are one class, repeated rows are reduced to one, and rows without
+    an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the long passages that an earlier document has, and count the characters that are left."""
+    """Cut the long passages that an earlier document has, and count the characters that are left.
+
+    Texts are searched whole, and a document that loses every word goes. Null and empty texts and rows without an id
+    stay as they are, and rows that share an id do not cut each other.
+    """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight. Copies keep their ``doc_id``."""
+    """Repeat or leave out documents until each source has its weight. Copies keep their ``doc_id``.
+
+    A null source is a source. Texts without words are left out, long ones count whole, and repeated rows are taken
+    equally often.
+    """
     return plan_mix(docs, repeating_weights(SOURCE_WEIGHTS)).documents()
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each row's piece ids, and confirm that they decode to its text."""
+    """Draw each row's piece ids, and confirm that they decode to its text.
+
+    A null text has null ids, an empty one none, and a long one is encoded whole. Repeated rows get the same ids.
+    """
     rows = sample_pieces(docs, tokenizer_file(PIECE_MODEL), keep=("doc_id", "lang", "source"), verify=True)
     return rows.drop("decoded").withColumn("n_pieces", F.array_size("piece_ids"))
 
@@ -54,15 +78,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder.
 
+    With a ``folder``, every stage's result is kept there, and a later run on the same input files goes on after the
+    last finished stage. Changed input starts afresh beside it; changed stages need a new folder.
+
     Odd rows fare as each operator says. In sum: texts without words are reduced to one, which the mix leaves out;
     long texts are processed whole; null languages and sources are values like any other; repeated rows are reduced to
     one, and ties go to the lowest id; rows without an id pass both deduplications; further columns are carried along
     up to the encoding; and an empty table gives no rows.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    if folder:
+        folder = f"{folder}/input-{files_fingerprint(docs, read_table(spark, sf_dir, 'labels'))}"
+    else:
+        folder = scratch_folder(spark)
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print the encoded rows and pieces of the largest sources."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with the tables documents and labels")
+    parser.add_argument("folder", help="where the stages' results are kept")
+    options = parser.parse_args()
+    sources = run(build_session(), options.data, options.folder).groupBy("source")
+    sources.agg(F.count("*").alias("rows"), F.sum("n_pieces").alias("pieces")).orderBy(F.desc("pieces")).show()
+
+
+if __name__ == "__main__":
+    main()
