@@ -2,6 +2,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, keeps_own_columns, prose, table
@@ -42,5 +43,23 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(decode_pieces(steps[-1], tokenizer_file(PIECE_MODEL))) == mixed
 
 
+def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, root, monkeypatch):
+    calls = []
+
+    def doubled(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.union(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", doubled), ("second", doubled)])
+    folder = data_folder(tmp_path, [(1, "one")], {1: 0})
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, root)
+    assert [corpus_pipeline.run(spark, folder, root).count() for _ in range(2)] == [4, 4] and calls == [1, 2, 2]
+    data_folder(tmp_path, [(1, "one"), (2, "two"), (3, "three")], {1: 0})
+    assert corpus_pipeline.run(spark, folder, root).count() == 12
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], {})).count() == 0
