@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag
+from tillhouse.llm import pieces
 from tillhouse.llm.pieces import PieceModel, decode_pieces, sample_pieces
 from tillhouse.llm.queries import PIECE_MODEL, read_table, sampled_pieces
 from tillhouse.llm.workers import tokenizer_file
@@ -25,11 +26,11 @@ def model(path):
     return PieceModel(Path(path).read_bytes())
 
 
-def segmentations(text, pieces):
+def segmentations(text, ids):
     if not text:
         return [()]
-    heads = (text[:length] for length in range(1, len(text) + 1) if text[:length] in pieces)
-    return [(pieces[head], *rest) for head in heads for rest in segmentations(text[len(head) :], pieces)]
+    heads = (text[:length] for length in range(1, len(text) + 1) if text[:length] in ids)
+    return [(ids[head], *rest) for head in heads for rest in segmentations(text[len(head) :], ids)]
 
 
 @pytest.mark.parametrize(("text", "alpha"), [("nation", 0.3), ("été", 0.1), ("an an", 0.1), ("a,  b", 0), ("the", 1)])
@@ -50,6 +51,13 @@ def test_any_text_comes_back_and_ignores_its_neighbours(model, texts):
     assert ids.to_pylist() == [model.sample(column[at : at + 1], seeds[at:], 0.2)[0].as_py() for at in seeds]
 
 
+def test_dividing_a_long_text_among_lattices_changes_nothing(model, monkeypatch):
+    column = pa.array([*ODD_TEXTS, prose(0, 2000)], pa.string())
+    whole = model.sample(column, np.arange(len(column)), 0.3)
+    monkeypatch.setattr(pieces, "_LATTICE_BYTES", 100)
+    assert model.sample(column, np.arange(len(column)), 0.3) == whole
+
+
 def test_odd_ids_decode(model):
     lists = pa.array([None, [], [1, 2, None, -1, 10**6], [3 + 0xFF]], pa.list_(pa.int32()))
     assert model.decode(lists).to_pylist() == [None, "", "", "�"]

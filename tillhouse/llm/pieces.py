@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from tillhouse.llm.arrays import arrow_lists, bounds_of, hash_together, owners
+from tillhouse.llm.arrays import arrow_lists, bounds_of, hash_together, owners, portions
 from tillhouse.llm.lattice import Lattice, PieceTrie
 from tillhouse.llm.texts import Texts, binary_column
-from tillhouse.llm.workers import Columns, map_batches, slices
+from tillhouse.llm.workers import SLICE_BYTES, Columns, map_batches, slices
 
 _SPACE = 0x20
-_SLICE_BYTES = 3 * 2**20
-_IDS_PER_STEP = 2**22
+# A lattice takes about 75 times the memory of its text. One holds a usual slice; a longer text needs several.
+_LATTICE_BYTES = SLICE_BYTES * 5 // 4
+_IDS_PER_STEP = 2**20
 
 
 class PieceModel:
@@ -60,13 +61,18 @@ class PieceModel:
         texts = Texts(pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise("", column, " ")))
         spaces = texts.data == _SPACE
         starts, _, bounds = texts.cut_before(spaces & ~np.roll(spaces, 1) & self._within_words)
-        words = binary_column(texts.data, np.append(starts, len(texts.data))).dictionary_encode()
-        lattice = Lattice(Texts(words.dictionary), self._trie, alpha * self.log_probabilities)
-        owner = owners(bounds)
+        owner, edges = owners(bounds), np.append(starts, len(texts.data))
         word_seeds = hash_together([seeds[owner], starts - texts.bounds[owner]])
-        drawn = lattice.sample(words.indices.to_numpy(), starts, word_seeds, len(texts.data))
-        firsts = np.flatnonzero(drawn >= 0)
-        return arrow_lists(drawn[firsts], np.searchsorted(firsts, texts.bounds), column.is_null())
+        ids, counts = [np.empty(0, np.int32)], np.zeros(len(starts), np.int32)
+        for first, stop in portions(edges, _LATTICE_BYTES):
+            places = edges[first : stop + 1] - edges[first]
+            words = binary_column(texts.data[edges[first] : edges[stop]], places).dictionary_encode()
+            lattice = Lattice(Texts(words.dictionary), self._trie, alpha * self.log_probabilities)
+            drawn = lattice.sample(words.indices.to_numpy(), places[:-1], word_seeds[first:stop], places[-1])
+            firsts = np.flatnonzero(drawn >= 0)
+            ids.append(drawn[firsts])
+            counts[first:stop] = np.diff(np.searchsorted(firsts, places))
+        return arrow_lists(np.concatenate(ids), bounds_of(counts)[bounds], column.is_null())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text that each list of ids spells."""
@@ -101,7 +107,7 @@ def sample_pieces(
     content = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, 0, _SLICE_BYTES):
+        for batch in slices(batches, 0):
             model, (texts, seeds, *kept) = _worker_model(content.value), batch.columns
             made = [model.sample(texts, seeds.to_numpy(), alpha)]
             if verify:
