@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_own_columns, prose
 from tests.support import bag
@@ -19,6 +20,24 @@ def chunks_of(*column):
     return [chunks[low:high] for low, high in zip(bounds, bounds[1:])]
 
 
+def cut_by_brute_force(texts, width=50):
+    """Each text without the windows that a text before it has, and the number of words that it lost."""
+    seen, results = set(), []
+    for text in map(str.encode, texts):
+        words, cut = [word.span() for word in re.finditer(rb"\S+", text)], np.zeros(len(text), bool)
+        windows = [slice(first[0], last[1]) for first, last in zip(words, words[width - 1 :])]
+        for window in windows:
+            cut[window] |= text[window] in seen
+        seen.update(text[window] for window in windows)
+        results.append((np.frombuffer(text, np.uint8)[~cut].tobytes().decode(), sum(cut[start] for start, _ in words)))
+    return results
+
+
+def cut_in_order(spark, texts, **tuning):
+    found = by_id(cut_repeated_passages(documents(spark, enumerate(texts)), **tuning))
+    return [(found[key]["text"], found[key]["removed_words"]) for key in range(len(texts))]
+
+
 def test_the_hash_is_the_rolling_one():
     data, expected = np.frombuffer(prose(0, 50).encode(), np.uint8), [0]
     for byte in data:
@@ -55,6 +74,15 @@ def test_passages_go_from_fifty_words_on_and_the_first_stays(spark):
     assert dict(rows)[11].encode()[span["start"] : span["end"]].decode() == prose(1, 50)
 
 
+@pytest.mark.parametrize("min_words, radius", [(50, 20), (50, 4), (7, 20)])
+def test_periodic_and_short_word_passages_go_like_any_other(spark, min_words, radius):
+    draw = np.random.default_rng(0)
+    passages = ["and " * 69, "a " * 50, "b " * 49, "to and fro " * 40, "é\n" * 3000, "é " * 60]
+    passages += [" ".join(draw.choice(list("cdefghij"), 50)) + " " for _ in range(40)]
+    texts = [f"{prose(key, 20)}{key} {passage}{key}{prose(100 + key, 20)}" for key, passage in enumerate(passages * 2)]
+    assert cut_in_order(spark, texts, min_words=min_words, radius=radius) == cut_by_brute_force(texts, min_words)
+
+
 def test_odd_rows_and_a_passage_that_most_documents_share(spark, no_broadcasts):
     passage, long, own = prose(0, 70), prose(1, 30_000), prose(2, 60)
     untouched = [*enumerate(ODD_TEXTS), (20, passage), (20, passage), (None, passage)]

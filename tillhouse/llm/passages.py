@@ -1,37 +1,31 @@
 """Removing passages that an earlier document already has, found through content-defined chunks.
 
-Chunks are grouped by digest, and each belongs to the lowest ``doc_id`` that has it. Consecutive chunks that a
-later document repeats form a run. A passage seldom starts or ends on a cut, so each run is then extended, byte by
-byte, against a little of its owner's text on either side. Documents never meet in pairs: however many share a
-passage, each is compared with one owner.
+A *window* is a run of as many words as the shortest passage has. Its *anchor* is the longest chunk that the window's
+own bytes decide, so equal windows have equal anchors, and neighbouring ones mostly share theirs. Windows whose anchor
+no other document has are thus ruled out many at a time. The others are grouped by digest, and each belongs to the
+lowest ``doc_id`` that has it. Documents never meet in pairs, however many share a passage.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import hash_together, owners
-from tillhouse.llm.chunking import chunk_texts
-from tillhouse.llm.texts import WORD_PATTERN, Texts
+from tillhouse.llm.arrays import equal_runs, hash_together, owners, ranges
+from tillhouse.llm.chunking import WINDOW_BYTES, chunk_texts
+from tillhouse.llm.texts import WORD_PATTERN, Spans, Texts
 from tillhouse.llm.workers import Columns, map_batches, slices
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.scratch import Store, materialize, working_tables
 
-# A run is extended by up to this many radii, which is more than the chunks at a passage's edge ever take.
-_MARGIN_RADII = 10
-# So many bytes at each end of a run are compared as well, which exposes a chance match of digests.
-_CHECKED_BYTES = 4
-# Runs of one passage overlap by the bytes that decide a cut. Runs that overlap by less are separate passages.
-_JOINING_BYTES = 8
+# Rows that share an id may differ, so places in a text are filed under its hash as well.
+_TEXT_KEY = ["id", "version"]
 
-_WORD = re.compile(WORD_PATTERN.encode())
 _CUT_COLUMNS = "text string, removed_words long, passages array<struct<start: int, end: int>>"
 _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
@@ -41,25 +35,31 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """The columns in ``keep``, and each ``text`` without the stretches of ``min_words`` or more seen at a lower id.
 
-    ``passages`` holds their byte ranges in the old text, and ``removed_words`` their words. Only whole words are
-    cut, and the white space around them stays. A stretch may be pieced from overlapping matches with several
-    documents. It is found if it holds a whole chunk, which in prose is all but sure from twelve times the ``radius``
-    in bytes; one word over and over is a single chunk. Repeats within one document are left alone.
+    ``passages`` holds their byte ranges in the old text, and ``removed_words`` their words. A word is cut if it lies
+    among ``min_words`` whole words in a row that one earlier document has, with the same white space between them.
+    Such windows that share a word form one passage, and the white space around it stays. Repeats within one document
+    are left alone. The chunks' ``radius`` only arranges the work.
 
     A null or empty text stays as it is, and a long one is searched whole. Rows that share an id are one document,
     so they do not cut each other. A row without an id takes no part. An empty table gives no rows.
     """
-    if radius < _CHECKED_BYTES:
-        raise ValueError(f"the radius must be at least {_CHECKED_BYTES}")
+    if radius < 1:
+        raise ValueError("the radius must be at least 1")
+    width = max(min_words, 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
-            texts = batch["text"].cast(pa.binary()).to_pylist()
-            made = [_cut(text, runs, min_words) for text, runs in zip(texts, batch["runs"].to_pylist())]
+            whole, texts = Texts(batch["text"]), batch["text"].cast(pa.binary()).to_pylist()
+            starts, ends, bounds = whole.words()
+            made = [
+                _cut(text, starts[low:high] - offset, ends[low:high] - offset, firsts.values, width)
+                for text, firsts, offset, low, high in zip(texts, batch["firsts"], whole.bounds, bounds, bounds[1:])
+            ]
             yield *batch["kept"].flatten(), *map(pa.array, zip(*made), (pa.string(), pa.int64(), _PASSAGES))
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.struct(*keep).alias("kept"))
-    joined = lookup(rows, _repeated_runs(rows.select("id", "text").dropna(), radius), "id")
+    key = F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version")
+    rows = docs.select(*key, "text", F.struct(*keep).alias("kept"))
+    joined = lookup(rows, _repeated_windows(rows.drop("kept").dropna(), width, radius), _TEXT_KEY)
     return map_batches(joined, cut, StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(_CUT_COLUMNS)]))
 
 
@@ -71,84 +71,90 @@ def drop_repeated_passages(docs: DataFrame, **tuning: int) -> DataFrame:
     return remaining.select("document.*", "text").select(*(f"`{name}`" for name in docs.columns))
 
 
-def _repeated_runs(texts: DataFrame, radius: int) -> DataFrame:
-    """For each ``id`` that repeats chunks, its ``runs`` of them, with the owner's bytes around their two ends."""
-    start, end, margin = F.expr("start + shift"), F.expr("end + shift"), _MARGIN_RADII * radius
-    lead = F.least(start, F.lit(margin))
-    before = F.substring("source", start - lead + 1, lead + _CHECKED_BYTES).alias("before")
-    after = F.substring("source", end - _CHECKED_BYTES + 1, margin + _CHECKED_BYTES).alias("after")
+def _repeated_windows(texts: DataFrame, width: int, radius: int) -> DataFrame:
+    """For each text with windows that a lower id has, ``firsts``: the numbers of the words that they start with."""
     with working_tables(texts.sparkSession) as store:
-        runs = store(_runs(store(_chunks(texts, radius)), store))
-        sources = texts.select(F.col("id").alias("owner"), F.col("text").cast("binary").alias("source"))
-        sources = lookup(sources, store(runs.select("owner").distinct()), "owner", "left_semi")
-        flanked = lookup(runs, sources, "owner", "inner").select("id", F.struct("start", "end", before, after))
-        return materialize(flanked.toDF("id", "run").groupBy("id").agg(F.collect_list("run").alias("runs")))
+        runs = _shared(store(_anchored_runs(texts, width, radius)), ["anchor"], store)
+        suspects = store(runs.groupBy(_TEXT_KEY).agg(F.collect_set(F.struct("first", "count", "anchor")).alias("runs")))
+        windows = store(_windows(lookup(texts, suspects, _TEXT_KEY, "inner"), width))
+        # With the anchor in the key, a chance match of digests alone cuts nothing.
+        repeats = _shared(windows, ["anchor", "digest"], store).where("id > owner")
+        return materialize(repeats.groupBy(_TEXT_KEY).agg(F.collect_set("first").alias("firsts")))
 
 
-def _chunks(texts: DataFrame, radius: int) -> DataFrame:
+def _shared(rows: DataFrame, key: list[str], store: Store) -> DataFrame:
+    """The rows whose key several ids have, with the lowest of those as their ``owner``."""
+    holders = rows.groupBy(key).agg(F.min("id").alias("owner"), F.max("id").alias("latest"))
+    return lookup(rows, store(holders.where("owner < latest").drop("latest")), key, "inner")
+
+
+def _anchored_runs(texts: DataFrame, width: int, radius: int) -> DataFrame:
+    """Each run of ``count`` windows with the same ``anchor``, from the one that starts at the word ``first``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "text"):
+            whole = Texts(batch["text"])
+            starts, ends, bounds = whole.words()
+            firsts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
+            row, anchors = owners(bounds)[firsts], _anchors(whole, starts[firsts], ends[firsts + width - 1], radius)
+            runs = np.union1d(equal_runs(row), equal_runs(anchors))
+            heads, counts = runs[:-1], np.diff(runs)
+            places = (firsts[heads] - bounds[row[heads]]).astype(np.int32), counts.astype(np.int32)
+            yield *batch.select(_TEXT_KEY).take(row[heads]).columns, *places, anchors[heads].view(np.int64)
+
+    return map_batches(texts, find, "id long, version long, first int, count int, anchor long")
+
+
+def _anchors(texts: Texts, starts: np.ndarray, ends: np.ndarray, radius: int) -> np.ndarray:
+    """For each byte range, the length and digest of the longest chunk whose cuts depend on no byte outside it.
+
+    Very short words, or a phrase over and over, may hold no such chunk. Those ranges all get the anchor 0, so they
+    are compared with each other like any that share a chunk.
+    """
+    chunks = chunk_texts(texts, radius)
+    lengths, digests = np.minimum(chunks.ends - chunks.starts, 255), texts.hashes(chunks.starts, chunks.ends)
+    ranked = np.append(lengths.astype(np.uint64) << np.uint64(56) | digests >> np.uint64(8), np.uint64(0))
+    low = np.searchsorted(chunks.starts, starts + radius + WINDOW_BYTES)
+    high = np.searchsorted(chunks.ends, ends - radius, "right")
+    return np.maximum.reduceat(ranked, np.stack((low, high), axis=1).ravel())[::2] * (low < high)
+
+
+def _windows(texts: DataFrame, width: int) -> DataFrame:
+    """The ``first`` word, the ``anchor`` and the ``digest`` of every window in the texts' ``runs``."""
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
             whole = Texts(batch["text"])
-            starts, ends, bounds = chunk_texts(whole, radius)
-            row, digests = owners(bounds), whole.hashes(starts, ends)
-            first_in_text = np.zeros(len(starts), bool)
-            first_in_text[np.unique(hash_together([row, digests]), return_index=True)[1]] = True
-            places = (starts - whole.bounds[row]).astype(np.int32), (ends - starts).astype(np.int32)
-            yield batch["id"].take(row), *places, digests.view(np.int64), first_in_text
-
-    return map_batches(texts, digest, "id long, start int, length int, digest long, first_in_text boolean")
-
-
-def _runs(chunks: DataFrame, store: Store) -> DataFrame:
-    """The ``start`` and ``end`` of each run of chunks that has an earlier ``owner``, and its ``shift`` there."""
-    owner, origin = F.min("id").alias("owner"), F.min_by("start", "id").alias("origin")
-    firsts = chunks.where("first_in_text").groupBy("digest").agg(owner, origin, F.count("*").alias("texts"))
-    shared = store(firsts.where("texts > 1").drop("texts"))
-    repeats = lookup(chunks.drop("first_in_text"), shared, "digest", "inner").where("id > owner")
-    repeats = repeats.withColumns({"shift": F.expr("origin - start"), "end": F.expr("start + length")})
-    # Chunks that follow each other in both texts have the same shift and the same total of gaps before them.
-    aligned = ["id", "owner", "shift"]
-    gaps = F.col("end") - F.sum("length").over(Window.partitionBy(aligned).orderBy("start"))
-    runs = repeats.withColumn("gaps", gaps).groupBy(*aligned, "gaps")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("gaps")
-
-
-def _cut(text: bytes | None, runs: list[dict] | None, min_words: int) -> tuple[bytes | None, int, list[tuple]]:
-    """A text without its long repeated stretches, their number of words, and their byte ranges."""
-    if not text or not runs:
+            heads, counts, anchors = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+            row = np.repeat(np.repeat(np.arange(len(batch)), batch["runs"].value_lengths().to_numpy()), counts)
+            words, firsts = whole.words(), ranges(heads, counts).astype(np.int32)
+            digests = _window_hashes(whole, words, width)[words.bounds[row] + firsts]
+            yield *batch.select(_TEXT_KEY).take(row).columns, firsts, np.repeat(anchors, counts), digests.view(np.int64)
+
+    return map_batches(texts, digest, "id long, version long, first int, anchor long, digest long")
+
+
+def _window_hashes(texts: Texts, words: Spans, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, and of the white space between them. Each pass doubles them."""
+    hashes, gaps, covered = texts.hashes(words.starts, words.ends), texts.hashes(words.ends[:-1], words.starts[1:]), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        later = hashes[step:]
+        hashes = hash_together([hashes[: len(later)], gaps[step - 1 :][: len(later)], later])
+        covered += step
+    return hashes
+
+
+def _cut(
+    text: bytes | None, starts: np.ndarray, ends: np.ndarray, firsts: pa.Array | None, width: int
+) -> tuple[bytes | None, int, list[tuple]]:
+    """A text without the windows that start at the words ``firsts``, their number of words, and their byte ranges."""
+    if firsts is None:
         return text, 0, []
-    passages = []
-    for start, end in _stretches(text, runs):
-        nearby = _WORD.finditer(text, max(start - 1, 0), end + 1) if end - start >= 2 * min_words - 1 else ()
-        words = [span for span in map(re.Match.span, nearby) if span[0] >= start and span[1] <= end]
-        if len(words) >= max(min_words, 1):
-            shares_a_word = passages and words[0][0] < passages[-1][1]
-            passages.append((passages.pop()[0] if shares_a_word else words[0][0], words[-1][1]))
-    removed = sum(len(text[start:end].split()) for start, end in passages)
+    ordered = np.sort(firsts.to_numpy())
+    apart = np.diff(ordered) >= width
+    opening, closing = ordered[np.append(True, apart)], ordered[np.append(apart, True)] + width - 1
+    passages = list(zip(starts[opening].tolist(), ends[closing].tolist()))
     edges = [0, *(edge for passage in passages for edge in passage), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), removed, passages
-
-
-def _stretches(text: bytes, runs: list[dict]) -> list[list[int]]:
-    """Extend each run as far as it agrees with its owner, and merge those that then overlap."""
-    extended = []
-    for run in runs:
-        inner_start, inner_end = run["start"] + _CHECKED_BYTES, run["end"] - _CHECKED_BYTES
-        back = _common_length(text[max(inner_start - len(run["before"]), 0) : inner_start][::-1], run["before"][::-1])
-        ahead = _common_length(text[inner_end : inner_end + len(run["after"])], run["after"])
-        if min(back, ahead) >= _CHECKED_BYTES:
-            extended.append((inner_start - back, inner_end + ahead))
-    merged: list[list[int]] = []
-    for start, end in sorted(extended):
-        if merged and start + _JOINING_BYTES <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
-
-
-def _common_length(one: bytes, other: bytes) -> int:
-    """The number of leading bytes that are equal."""
-    size = min(len(one), len(other))
-    difference = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
-    return size - (difference.bit_length() + 7) // 8
+    kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return kept, int((closing - opening + 1).sum()), passages
