@@ -74,6 +74,16 @@ def test_passages_go_from_fifty_words_on_and_the_first_stays(spark):
     assert dict(rows)[11].encode()[span["start"] : span["end"]].decode() == prose(1, 50)
 
 
+def test_an_earlier_partial_quote_does_not_hide_a_repeat(spark):
+    texts = []
+    for seed in range(30):
+        words = prose(seed, 52).split()
+        for copy, quoted in enumerate((words[:48], words, words)):
+            texts.append(f"{prose(100 + len(texts), 20)}{copy} {' '.join(quoted)} {copy}{prose(200 + len(texts), 20)}")
+    found = cut_in_order(spark, texts)
+    assert [removed for _, removed in found] == [0, 0, 52] * 30 and found == cut_by_brute_force(texts)
+
+
 @pytest.mark.parametrize("min_words, radius", [(50, 20), (50, 4), (7, 20)])
 def test_periodic_and_short_word_passages_go_like_any_other(spark, min_words, radius):
     draw = np.random.default_rng(0)
