@@ -43,6 +43,20 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_theirs(spark):
     assert by_id(filter_quality(docs)).keys() == verdicts.keys() - {-1, -3, -4}
 
 
+def test_thresholds_follow_the_tail_where_the_quartiles_are_equal(spark):
+    def twenty_lines(seed, duplicates):
+        lines = [" ".join(prose(20 * seed + line, 8).split()) for line in range(20)]
+        lines[: 2 * duplicates + 1 : 2] = ["again"] * (duplicates + 1)
+        return "\n".join(lines)
+
+    duplicates = {"tidy": [0] * 300 + [1, 9], "lists": [0] * 270 + [4] * 30 + [1, 9]}
+    cases = [(source, count) for source, counts in duplicates.items() for count in counts]
+    rows = [(key, twenty_lines(key, count), "en", source) for key, (source, count) in enumerate(cases)]
+    verdicts = by_id(judge_quality(documents(spark, rows)))
+    rejected = {cases[key]: row["broken_rules"] for key, row in verdicts.items() if not row["kept"]}
+    assert rejected == {("tidy", 9): ["duplicate_lines"]}
+
+
 def test_sketches_merge_and_are_accurate(spark):
     rows = [(key, prose(key, 60).replace(" ", "s" * key + " ")) for key in range(99)]
     signals = measure_texts(documents(spark, rows))

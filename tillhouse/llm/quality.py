@@ -37,12 +37,14 @@ _GROUP = ("lang", "source")
 class Rule(NamedTuple):
     """A ratio of signals, in SQL, that must not be unusually high, or with ``two_sided`` unusually low either.
 
-    ``least_spread`` stands in for a smaller interquartile range, as when most texts have the ratio 0.
+    An interquartile range below ``narrow_spread`` says little, as when most texts have the ratio 0. The range from
+    the 1st to the 99th percentile then stands in for it: at most ``narrow_spread``, since junk may fill that range,
+    and at least half of it, so that a stray symbol or line does not reject a text from a uniform source.
     """
 
     name: str
     ratio: str
-    least_spread: float
+    narrow_spread: float
     two_sided: bool = False
 
 
@@ -80,7 +82,7 @@ def learn_thresholds(
 ) -> DataFrame:
     """For each ``lang`` and ``source``, ``limits``: a map from each rule to its ``low`` and ``high`` threshold.
 
-    They lie ``reach`` interquartile ranges beyond the quartiles. A group with fewer than ``min_documents``
+    They lie ``reach`` spreads (see ``Rule``) beyond the quartiles. A group with fewer than ``min_documents``
     takes the merged sketches of its language, and if those are still too few, those of the whole corpus.
     """
     own = _quartiles(sketches, _GROUP).select("rule", "scope.*", F.col("quartiles").alias("own"))
@@ -91,7 +93,8 @@ def learn_thresholds(
     quartiles = F.coalesce(*trusted, "overall")
 
     def limits(rule: Rule) -> Column:
-        margin = reach * F.greatest(quartiles["upper"] - quartiles["lower"], F.lit(rule.least_spread))
+        stand_in = F.least(F.greatest(quartiles["range"], F.lit(rule.narrow_spread / 2)), F.lit(rule.narrow_spread))
+        margin = reach * F.greatest(quartiles["upper"] - quartiles["lower"], stand_in)
         low = quartiles["lower"] - margin if rule.two_sided else F.lit(0.0)
         high = quartiles["upper"] + margin
         return F.when(F.col("rule") == rule.name, F.struct(low.alias("low"), high.alias("high")))
@@ -146,10 +149,15 @@ def _quartiles(sketches: DataFrame, scope: Sequence[str]) -> DataFrame:
             "value": F.coalesce(F.pow(F.lit(_BIN_RATIO), "bin") * (1 - RELATIVE_ERROR), F.lit(0.0)),
         }
     )
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("share") >= share, F.col("value")))
+
     quartiles = F.struct(
         F.sum("documents").alias("documents"),
-        F.min(F.when(F.col("share") >= 0.25, F.col("value"))).alias("lower"),
-        F.min(F.when(F.col("share") >= 0.75, F.col("value"))).alias("upper"),
+        quantile(0.25).alias("lower"),
+        quantile(0.75).alias("upper"),
+        (quantile(0.99) - quantile(0.01)).alias("range"),
     )
     found = ranked.groupBy(*scope, "rule").agg(quartiles.alias("quartiles"))
     return found.select("rule", F.struct(*scope).alias("scope"), "quartiles")
