@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, keeps_own_columns, prose
-from tests.support import bag
+from tests.support import bag, rows_shuffled
 from tillhouse.llm.chunking import GEARS, chunk_texts, gear_hashes
 from tillhouse.llm.passages import cut_repeated_passages, drop_repeated_passages
 from tillhouse.llm.queries import repeated_passages
 from tillhouse.llm.texts import Texts
+from tillhouse.runtime.scratch import materialize
 
 
 def chunks_of(*column):
@@ -104,6 +105,13 @@ def test_odd_rows_and_a_passage_that_most_documents_share(spark, no_broadcasts):
     assert bag(kept, "doc_id", "text") == {row: expected.count(row) for row in expected} and keeps_own_columns(kept)
 
 
+def test_texts_that_lose_nothing_are_not_shuffled(spark, no_broadcasts):
+    texts = [prose(seed % 490, 60) for seed in range(500)]
+    cut = cut_repeated_passages(materialize(documents(spark, enumerate(texts))))
+    assert rows_shuffled(cut) < 100
+    assert bag(cut, "doc_id", "removed_words") == {(key, 60 * (key >= 490)): 1 for key in range(500)}
+
+
 def test_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).count() == 0
 

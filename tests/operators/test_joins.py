@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, physical_plan, rows_of
-from tillhouse.operators.joins import key_ranges, lookup
+from tests.support import bag, frame, physical_plan, rows_of, rows_shuffled
+from tillhouse.operators import joins
+from tillhouse.operators.joins import key_ranges, lookup, sparse_lookup
 from tillhouse.runtime.session import BROADCAST_LIMIT_SETTING, session_settings
 
 
@@ -64,3 +65,20 @@ def test_key_ranges_hold_the_batch_but_not_the_gap_to_a_stray_id(spark):
 def test_key_ranges_lose_no_id_when_the_first_one_is_the_stray(spark):
     batch = frame(spark, [(key,) for key in (-(2**63), *(3**n for n in range(40)))], key="bigint")
     assert bag(batch.where(key_ranges(batch, "key"))) == bag(batch)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_shuffles_little_more_than_its_matches(spark, no_broadcasts, table, how):
+    rows = spark.range(0, 100_000, 1, 3).selectExpr("id AS _word", "nullif(id div 2, 4) AS key")
+    found = sparse_lookup(rows, table, "key", how)
+    assert found.columns == lookup(rows, table, "key", how).columns
+    assert bag(found) == bag(rows.join(table, "key", how), *found.columns)
+    assert rows_shuffled(found) < 10_000
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_a_full_filter_or_another_key_type_loses_no_match(spark, no_broadcasts, monkeypatch, table, kind):
+    monkeypatch.setattr(joins, "_MOST_WORDS", 40)
+    rows = spark.range(-1000, 3000).selectExpr("id", f"CAST(nullif(id, 4) AS {kind}) AS key")
+    found = sparse_lookup(rows, table, "key")
+    assert bag(found) == bag(rows.join(table, "key", "left"), *found.columns)

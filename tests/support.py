@@ -93,13 +93,21 @@ def physical_plan(result):
 
 def rows_scanned(result):
     """The rows that computing a result takes from Parquet files, after skipping what their statistics rule out."""
+    return _metric_total(result, "Scan parquet", "numOutputRows")
 
+
+def rows_shuffled(result):
+    """The rows that computing a result writes to shuffles."""
+    return _metric_total(result, "Exchange", "shuffleRecordsWritten")
+
+
+def _metric_total(result, operator, metric):
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
         return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
 
     result.collect()

@@ -3,7 +3,8 @@
 A *window* is a run of as many words as the shortest passage has. Its *anchor* is the longest chunk that the window's
 own bytes decide, so equal windows have equal anchors, and neighbouring ones mostly share theirs. Windows whose anchor
 no other document has are thus ruled out many at a time. The others are grouped by digest, and each belongs to the
-lowest ``doc_id`` that has it. Documents never meet in pairs, however many share a passage.
+lowest ``doc_id`` that has it. Documents never meet in pairs, however many share a passage, and texts that
+share nothing stay out of the shuffles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tillhouse.llm.arrays import equal_runs, hash_together, owners, ranges
 from tillhouse.llm.chunking import WINDOW_BYTES, chunk_texts
 from tillhouse.llm.texts import WORD_PATTERN, Spans, Texts
 from tillhouse.llm.workers import Columns, map_batches, slices
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import sparse_lookup
 from tillhouse.runtime.scratch import Store, materialize, working_tables
 
 # Rows that share an id may differ, so places in a text are filed under its hash as well.
@@ -59,7 +60,7 @@ def cut_repeated_passages(
 
     key = F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version")
     rows = docs.select(*key, "text", F.struct(*keep).alias("kept"))
-    joined = lookup(rows, _repeated_windows(rows.drop("kept").dropna(), width, radius), _TEXT_KEY)
+    joined = sparse_lookup(rows, _repeated_windows(rows.drop("kept").dropna(), width, radius), _TEXT_KEY)
     return map_batches(joined, cut, StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(_CUT_COLUMNS)]))
 
 
@@ -76,7 +77,7 @@ def _repeated_windows(texts: DataFrame, width: int, radius: int) -> DataFrame:
     with working_tables(texts.sparkSession) as store:
         runs = _shared(store(_anchored_runs(texts, width, radius)), ["anchor"], store)
         suspects = store(runs.groupBy(_TEXT_KEY).agg(F.collect_set(F.struct("first", "count", "anchor")).alias("runs")))
-        windows = store(_windows(lookup(texts, suspects, _TEXT_KEY, "inner"), width))
+        windows = store(_windows(sparse_lookup(texts, suspects, _TEXT_KEY, "inner"), width))
         # With the anchor in the key, a chance match of digests alone cuts nothing.
         repeats = _shared(windows, ["anchor", "digest"], store).where("id > owner")
         return materialize(repeats.groupBy(_TEXT_KEY).agg(F.collect_set("first").alias("firsts")))
@@ -85,7 +86,7 @@ def _repeated_windows(texts: DataFrame, width: int, radius: int) -> DataFrame:
 def _shared(rows: DataFrame, key: list[str], store: Store) -> DataFrame:
     """The rows whose key several ids have, with the lowest of those as their ``owner``."""
     holders = rows.groupBy(key).agg(F.min("id").alias("owner"), F.max("id").alias("latest"))
-    return lookup(rows, store(holders.where("owner < latest").drop("latest")), key, "inner")
+    return sparse_lookup(rows, store(holders.where("owner < latest").drop("latest")), key, "inner")
 
 
 def _anchored_runs(texts: DataFrame, width: int, radius: int) -> DataFrame:

@@ -25,6 +25,11 @@ SALTS_PER_TASK = 8
 _NEAR_IDS = 2**24
 _LISTED_IDS = 100
 
+# A Bloom filter of 64-bit words. It lets about one absent key in 200 through, and more once it has all its words.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per key, however unevenly the rows use the keys.
@@ -71,6 +76,36 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return salted.join(copies, [*keys, salt], how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``lookup``, for many or wide rows of which few have a match. The others are not shuffled.
+
+    Of a table that is too large to broadcast, a Bloom filter of bounded size is broadcast instead. It decides only
+    which rows enter the exact join, never the result. Both sides are read more than once, so they should be stored.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    # Equal keys of different types have different hashes.
+    if fits_broadcast(table) or fits_broadcast(rows) or rows.select(keys).dtypes != table.select(keys).dtypes:
+        return lookup(rows, table, keys, how)
+    words, passes = _bloom_filter(table, keys, spare_name("_word", rows), spare_name("_bits", rows))
+    joined = lookup(rows.join(words, passes, "left_semi"), table, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    absent = (F.lit(None).cast(field.dataType) for field in joined.schema[len(rows.columns) :])
+    return joined.union(rows.join(words, passes, "left_anti").select("*", *absent))
+
+
+def _bloom_filter(table: DataFrame, keys: list[str], word: str, bits: str) -> tuple[DataFrame, Column]:
+    """The ``bits`` that the table's keys set in each ``word``, and a join condition that every such key meets."""
+    hashed = F.xxhash64(*(f"`{key}`" for key in keys))
+    size = min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    own_word, own_bits = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % size, F.lit(0)
+    for turn in range(_BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int")
+        own_bits = own_bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = table.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    return F.broadcast(words), (F.col(word) == own_word) & (F.bitwise_not(bits).bitwiseAND(own_bits) == 0)
+
+
 def spare_name(wish: str, *tables: DataFrame) -> str:
     """A lower-case name for a working column that none of the tables' own columns has."""
     taken = {name.lower() for table in tables for name in table.columns}
