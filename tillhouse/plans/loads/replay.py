@@ -9,6 +9,7 @@ The facts after a night are therefore the same however many nights led up to it.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from tillhouse.functions.dates import OPEN_END, date_key, fixed_day, midnight, p
 from tillhouse.jobs import TODAY, job
 from tillhouse.operators.changes import FINGERPRINT, changed_parts, fingerprints
 from tillhouse.operators.constraints import require_passing
-from tillhouse.operators.joins import key_ranges, lookup
+from tillhouse.operators.joins import key_ranges, lookup, sparse_lookup
 from tillhouse.operators.merge import latest_per_key, union_all, update_from
 from tillhouse.runtime.scratch import Store, materialize, working_tables
+from tillhouse.runtime.session import hash_joins, run_together
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import CUSTOMER_UPDATE_ARRIVALS, ORDER_UPDATE_ARRIVALS, Extracts
 from tillhouse.sources.table import Table
@@ -27,7 +29,7 @@ from tillhouse.warehouse.audit import AUDIT, RowCounts
 from tillhouse.warehouse.facts import rebuild_facts, restate_facts
 from tillhouse.warehouse.load import RUN_LOG, last_load_time, load_dimensions, load_run
 from tillhouse.warehouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES, QUARANTINE
-from tillhouse.warehouse.orders import with_final_status
+from tillhouse.warehouse.orders import lines_near, with_final_status
 from tillhouse.warehouse.staging import classify
 
 # The column of each feed that says when a row became known.
@@ -80,16 +82,19 @@ def night_after_last_arrival(data: Extracts) -> date | None:
 
 
 def corrected_lines(known: Extracts, store: Store) -> DataFrame:
-    """The order lines, each as the till last sent it in a valid delivery."""
+    """The order lines, each as the till last sent it in a valid delivery.
+
+    A line can only change if some delivery differs from it, so only such lines' deliveries are validated and ranked.
+    """
     keys, values = ["order_id", "order_line_id"], F.struct(*CORRECTABLE)
-    valid = classify(known.staged_sales, known).where("violation IS NULL").select(*keys, "received_at", *CORRECTABLE)
-    corrections = (
-        latest_per_key(valid, keys, ["received_at"])
-        .join(known.lines.select(*keys, values.alias("as_ordered")), keys)
-        .where(values != F.col("as_ordered"))
-        .select("order_line_id", *CORRECTABLE)
-    )
-    return update_from(known.lines, store(corrections), "order_line_id")
+    differs, staged = values != F.col("as_ordered"), known.staged_sales
+    ordered = lines_near(known.lines, staged).select(*keys, values.alias("as_ordered"))
+    compared = lookup(staged.select(*keys, *CORRECTABLE), ordered, keys, "inner")
+    disputed = store(compared.where(differs).select(ordered.columns).distinct())
+    deliveries = store(sparse_lookup(staged, disputed.select(keys), keys, "left_semi"))
+    valid = classify(deliveries, known).where("violation IS NULL").select(*keys, "received_at", *CORRECTABLE)
+    corrections = latest_per_key(valid, keys, ["received_at"]).join(disputed, keys).where(differs)
+    return update_from(known.lines, store(corrections.select("order_line_id", *CORRECTABLE)), "order_line_id")
 
 
 def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
@@ -98,7 +103,7 @@ def load_night(catalog: Catalog, data: Extracts, night: date) -> None:
     A night that the warehouse has already done is repeated only if something has turned up for it since.
     """
     known, applied = known_before(data, midnight(night)), catalog.read(APPLIED_PARTS)
-    with working_tables(catalog.spark) as store:
+    with working_tables(catalog.spark) as store, hash_joins(catalog.spark):
         parts = store(union_all(_fingerprints(known, source) for source in WATCHED))
         changed = store(changed_parts(parts, applied))
         if midnight(night) == last_load_time(catalog) and changed.isEmpty():
@@ -129,11 +134,25 @@ def _in_parts(known: Extracts, parts: DataFrame) -> Extracts:
     return known.replacing(**{name: lookup(_with_part(known, name), own[name], "part", "left_semi") for name in own})
 
 
+def _of_orders(known: Extracts, order_ids: DataFrame, store: Store) -> Extracts:
+    """The extracts narrowed to some orders. The rows are stored, so that no later step searches the sources again."""
+    names, near = ("orders", "lines", "order_updates", "staged_sales"), key_ranges(order_ids, "order_id")
+
+    def narrow(name: str) -> DataFrame:
+        return store(sparse_lookup(getattr(known, name).where(near), order_ids, "order_id", "left_semi"))
+
+    return known.replacing(**dict(zip(names, run_together(known.spark, *(partial(narrow, name) for name in names)))))
+
+
 def _as_they_stand(catalog: Catalog, known: Extracts, store: Store) -> Extracts:
     """The extracts with the orders' final statuses and the lines' corrections."""
     registered = known.replacing(customers=catalog.read(DIM_CUSTOMER).where("is_current"))
-    orders = store(with_final_status(known.orders, known.order_updates))
-    return known.replacing(orders=orders, lines=corrected_lines(registered, store))
+    orders, lines = run_together(
+        catalog.spark,
+        lambda: store(with_final_status(known.orders.drop("recorded_at"), known.order_updates)),
+        lambda: corrected_lines(registered, store),
+    )
+    return known.replacing(orders=orders, lines=lines)
 
 
 def _apply_news(catalog: Catalog, known: Extracts, news: Extracts, night: date, store: Store) -> RowCounts:
@@ -159,12 +178,7 @@ def _apply_news(catalog: Catalog, known: Extracts, news: Extracts, night: date,
         mentions += [lookup(rows, newcomers, key, "left_semi") for rows in waiting]
 
     order_ids = store(union_all(rows.select("order_id") for rows in mentions).distinct())
-    near = key_ranges(order_ids, "order_id")
-    narrowed = {
-        name: lookup(getattr(known, name).where(near), order_ids, "order_id", "left_semi")
-        for name in ("orders", "lines", "order_updates", "staged_sales")
-    }
-    counts = restate_facts(catalog, _as_they_stand(catalog, known.replacing(**narrowed), store), night, store)
+    counts = restate_facts(catalog, _as_they_stand(catalog, _of_orders(known, order_ids, store), store), night, store)
 
     exposed = catalog.read(FACT_SALES).where(F.col("date_key") >= date_key(fixed_day(first_move)))
     orphans = 0 if removed.isEmpty() else lookup(exposed, removed, "customer_key", "left_semi").count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_HASH_JOIN_LIMIT_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 # No job's result depends on these. The time zone only affects how timestamps print, and ad hoc SQL.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    _HASH_JOIN_LIMIT_SETTING: "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -54,6 +56,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def hash_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, let shuffled joins skip their sorts if one side's partitions turn out small enough to hash.
+
+    A limit that the session names itself is kept.
+    """
+    name = _HASH_JOIN_LIMIT_SETTING
+    return session_settings(spark, {name: spark.conf.get(name, RECOMMENDED_SETTINGS[name])})
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that small ones do not leave the cluster idle.
 

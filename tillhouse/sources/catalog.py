@@ -28,6 +28,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.layout import gathered
 from tillhouse.runtime.filesystem import Location
 from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.session import fits_broadcast
 from tillhouse.sources.files import Write, read_folders, write_folder
 from tillhouse.sources.table import Partitioning, Table
 
@@ -163,11 +164,19 @@ class Catalog:
         return write
 
     def replace_rows(self, table: Table, key: str, old: DataFrame, new: DataFrame) -> Write:
-        """Take out the rows with the keys of ``old`` and add ``new``. Only partitions that lose rows are rewritten."""
-        touched = table.partitioning.values(old)
-        kept = lookup(self.read(table, touched), old.select(key), key, "left_anti")
-        rows = table.partitioning.with_column(kept.unionByName(table.conform(new)))
-        return self.replace_partitions(table, gathered(rows, table.partitioning.column), touched, append_rest=True)
+        """Take out the rows with the keys of ``old`` and add ``new``. Only partitions that lose rows are rewritten.
+
+        Where few of many rows go, the others pass from file to file without a shuffle; they lie by partition already.
+        """
+        touched, column = table.partitioning.values(old), table.partitioning.column
+        stored, leaving = self.read(table, touched), old.select(key)
+        kept = table.partitioning.with_column(lookup(stored, leaving, key, "left_anti"))
+        added = table.partitioning.with_column(table.conform(new))
+        if fits_broadcast(leaving) and not fits_broadcast(stored):
+            rows = kept.unionByName(gathered(added, column))
+        else:
+            rows = gathered(kept.unionByName(added), column)
+        return self.replace_partitions(table, rows, touched, append_rest=True)
 
     def merge(self, table: Table, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite just the partitions that a batch falls into; ``combine`` maps their rows to the new ones."""

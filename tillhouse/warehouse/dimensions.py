@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.operators.joins import key_ranges, lookup
+from tillhouse.operators.joins import key_ranges, lookup, sparse_lookup
 from tillhouse.operators.merge import differences, union_all, update_from
 from tillhouse.operators.numbering import assign_keys, highest_key
 from tillhouse.operators.versions import supersede, versions_to_open
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import fits_broadcast
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.extracts import Extracts
 from tillhouse.warehouse.customers import CUSTOMER_VERSIONING, customer_timeline, with_first_day
@@ -25,6 +26,9 @@ from tillhouse.warehouse.model import (
     NO_PROMOTION_NAME,
 )
 
+# The share of the orders that count as early, as a sample of that size tells. It only divides the work.
+_EARLY_SHARE = 0.01
+
 
 def load_stores(catalog: Catalog, data: Extracts) -> None:
     """Insert the stores that the dimension has not seen. Stored ones are never updated."""
@@ -63,7 +67,22 @@ def load_products(catalog: Catalog, data: Extracts, today: date) -> None:
         # After the first load new products are few and recent, and so are the orders that need reading.
         lines = materialize(lines)
         orders = orders.where(key_ranges(lines, "order_id"))
-    store_products(catalog, unseen, lookup(lines, orders, "order_id", "inner"), today)
+    store_products(catalog, unseen, _first_orderings(lines, orders), today)
+
+
+def _first_orderings(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each ordered ``product_key`` with some ``sale_day`` of its orders, among them the first.
+
+    A product of the earliest orders has its first day among those. Only the other products' lines meet all orders.
+    """
+    if fits_broadcast(orders) or fits_broadcast(lines):
+        return lookup(lines, orders, "order_id", "inner")
+    day = F.unix_date("sale_day")
+    (cutoff,) = orders.sample(_EARLY_SHARE, seed=0).agg(F.percentile_approx(day, _EARLY_SHARE)).first()
+    early = sparse_lookup(lines, materialize(orders.where(day <= F.lit(cutoff))), "order_id", "inner")
+    dated = materialize(early.groupBy("product_key").agg(F.min("sale_day").alias("sale_day")))
+    undated = materialize(lookup(lines, dated, "product_key", "left_anti"))
+    return dated.union(lookup(undated, orders, "order_id", "inner").select(dated.columns))
 
 
 def no_promotion(spark: SparkSession) -> DataFrame:
